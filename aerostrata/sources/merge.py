@@ -1,0 +1,69 @@
+"""Changing some keys of a stored dataset without rewriting all of it.
+
+A dataset that is merged into is kept in hash buckets of its key, and a merge rewrites only the
+buckets that its changes fall in. The number of buckets follows the size of the dataset.
+"""
+
+import math
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aerostrata.sources.store import Draft
+
+BUCKET_BYTES = 128_000_000
+
+
+def merge(
+    draft: Draft,
+    name: str,
+    key: Sequence[str],
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace the stored rows around the keys of ``changes`` by ``combine`` of those rows.
+
+    ``combine`` gets all stored rows with those keys, and others that it must hand back as they
+    are. If the dataset is new, it gets no rows, in the columns of ``changes``. All merges into a
+    dataset must use the same key.
+    """
+    if name not in draft:
+        draft.replace(name, combine(changes.limit(0)))
+        return
+    current, wanted = _bucket_counts(draft, name)
+    if wanted == 1:
+        draft.replace(name, combine(draft.read(name)))
+        return
+
+    bucket = F.format_string(f"%dof{wanted}", F.pmod(F.xxhash64(*key), F.lit(wanted)))
+
+    def combined(slices: list[str] | None) -> DataFrame:
+        rows = combine(draft.read(name, slices))
+        return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+
+    if wanted == current:
+        touched = [row[0] for row in changes.select(bucket).distinct().collect()]
+        draft.replace_slices(name, combined(touched), bucket, touched)
+    else:
+        draft.replace(name, combined(None), slice_by=bucket)
+
+
+def replace_keys(draft: Draft, name: str, key: Sequence[str], rows: DataFrame) -> None:
+    """Put ``rows`` in place of the stored rows with the same key."""
+    merge(draft, name, key, rows, lambda old: old.join(rows, list(key), "anti").unionByName(rows))
+
+
+def _bucket_counts(draft: Draft, name: str) -> tuple[int, int]:
+    """How many buckets a dataset has, and how many once they have grown to twice their size."""
+    folders = draft.folders(name)
+    layouts = [re.search(r"=\d+of(\d+)$", folder) for folder in folders]
+    if folders and all(layouts):
+        # The least of a few buckets is typical even if a hot key swells one of them.
+        count, size = int(layouts[0][1]), min(map(draft.store.files.size, folders[:3]))
+        total = size * len(folders)
+    else:
+        count, total = 1, sum(map(draft.store.files.size, folders))
+    needed = math.ceil(total / BUCKET_BYTES)
+    return count, needed if needed > 2 * count else count
