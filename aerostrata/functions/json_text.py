@@ -32,7 +32,7 @@ def is_blank(text: Column) -> Column:
 
 def opens_array(text: Column) -> Column:
     """Whether a text begins as a JSON array does."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)).startswith("[")
+    return ~text.startswith("{") & F.ltrim(text, F.lit(WHITE_SPACE)).startswith("[")
 
 
 def text_struct(fields: Iterable[str]) -> str:
@@ -44,19 +44,18 @@ def parse_exact(text: Column, schema: str, *, allow_mistyped: bool = False) -> C
     """Parse a text that is exactly one JSON value of type ``schema``; any other text gives null.
 
     ``from_json`` alone ignores whatever follows the first value and salvages part of a text that
-    is cut off. So the text is parsed inside a wrapper that ends in the text's own hash: only
-    after one complete value does the parser reach that seal, and no text can supply it itself.
+    is cut off. So the text is parsed inside a wrapper, whose last member the parser reaches only
+    after exactly one complete value.
 
     With ``allow_mistyped``, a member of the wrong type is null and the others are kept.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"body":{"":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
+    wrapped = F.concat(F.lit('{"body":{"text":['), text, F.lit('],"end of text":[]}}'))
     parsed = F.from_json(wrapped, f"body map<string, array<{schema}>>, fault string", STANDARD_JSON)
 
     def unwrap(wrapper: Column) -> Column:
         body = wrapper["body"]
-        values = body[""]
-        intact = (F.map_keys(body) == F.array(F.lit(""), seal)) & (F.size(values) == 1)
+        values = body["text"]
+        intact = (F.size(body) == 2) & F.isnotnull(body["end of text"]) & (F.size(values) == 1)
         if not allow_mistyped:
             intact &= F.isnull(wrapper["fault"])
         return F.when(intact, F.get(values, 0))

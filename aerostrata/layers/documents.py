@@ -1,4 +1,4 @@
-"""Typed views of the stored documents. Columns that a job does not use are never decoded."""
+"""Typed views of the stored documents."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +8,20 @@ from aerostrata.functions.binding import let, once
 from aerostrata.functions.fields import in_metres, measure, measure_in_metres, number
 from aerostrata.functions.geojson import read_shape
 from aerostrata.functions.sphere import POSITION, is_located
+from aerostrata.sources.files import spread
 from aerostrata.sources.tables import read_documents
 
 
+def documents_to_parse(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's stored documents, in enough partitions for decoding the JSON inside them."""
+    return spread(read_documents(spark, data_dir, feed), "doc_id")
+
+
 def point_documents(spark: SparkSession, data_dir: str, feed: Feed, *measures: str) -> DataFrame:
     """Stored airports or obstacles with a numeric position and ``<measure>_m`` for each measure."""
     numbers = {name: number(F.col(field)) for name, field in zip(POSITION, feed.position)}
     metres = {f"{field}_m": let(measure(F.col(field)), measure_in_metres) for field in measures}
-    documents = read_documents(spark, data_dir, feed)
+    documents = (documents_to_parse if measures else read_documents)(spark, data_dir, feed)
     return documents.select("doc_id", "name", "country", "type", once(**numbers, **metres))
 
 
@@ -40,4 +46,5 @@ def with_polygons(rows: DataFrame) -> DataFrame:
 
 def sound_airspaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored airspaces with a sound geometry, with ``polygons``, ``lower_m`` and ``upper_m``."""
-    return with_polygons(read_documents(spark, data_dir, AIRSPACES).withColumns(limits_in_metres()))
+    documents = documents_to_parse(spark, data_dir, AIRSPACES)
+    return with_polygons(documents.withColumns(limits_in_metres()))

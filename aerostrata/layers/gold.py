@@ -11,8 +11,6 @@ from aerostrata.functions.sphere import POSITION
 from aerostrata.layers.processed import current_features
 from aerostrata.operators.distance_join import distance_join
 from aerostrata.operators.grouped import union_labelled
-from aerostrata.scratch import cut_lineage
-from aerostrata.session import in_parallel
 
 
 @dataclass(frozen=True)
@@ -38,16 +36,20 @@ class Proximity:
     def columns(self) -> tuple[str, ...]:
         return ("airport_name", "country", self.other_name, self.other_type, "distance_km")
 
-    def pairs(self, airports: DataFrame, others: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The dataset's rows, from the ``places`` of both feeds, matched also in ``on``."""
-        airports = airports.select(*on, F.col("name").alias("airport_name"), "country", *POSITION)
-        others = others.select(
-            *on,
-            F.col("name").alias(self.other_name),
-            F.col("type").alias(self.other_type),
-            *POSITION,
-        )
-        return distance_join(airports, others, self.radius_km, on=on).select(*on, *self.columns)
+    def pairs(
+        self, airports: DataFrame, others: DataFrame, on: Sequence[str] = (), few_others=False
+    ) -> DataFrame:
+        """The dataset's rows, from the ``places`` of both feeds, matched also in ``on``.
+
+        The airports are taken to be the smaller side unless ``few_others`` is set.
+        """
+        names = {"name": self.other_name, "type": self.other_type}
+        sides = [
+            airports.select(*on, F.col("name").alias("airport_name"), "country", *POSITION),
+            others.select(*on, *names, *POSITION).withColumnsRenamed(names),
+        ]
+        smaller, larger = reversed(sides) if few_others else sides
+        return distance_join(smaller, larger, self.radius_km, on=on).select(*on, *self.columns)
 
 
 AIRPORT_AIRSPACES = Proximity(AIRSPACES, 30.0)
@@ -61,14 +63,9 @@ def places(features: DataFrame, *keep: str) -> DataFrame:
     return points.select(*keep, "name", "country", "type", *POSITION)
 
 
-def current_places(topics: dict[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-    """The ``places`` of each topic's current records, computed once."""
-
-    def compute(feed: Feed) -> DataFrame:
-        return cut_lineage(places(current_features(topics[feed], feed, feed.texts + feed.position)))
-
-    spark = next(iter(topics.values())).sparkSession
-    return dict(zip(topics, in_parallel(spark, compute, topics)))
+def current_places(messages: DataFrame, feed: Feed) -> DataFrame:
+    """The ``places`` of a topic's current records."""
+    return places(current_features(messages, feed, feed.texts + feed.position))
 
 
 def stacked_pairs(pairs: dict[Proximity, DataFrame]) -> DataFrame:

@@ -7,27 +7,28 @@ from aerostrata.feeds import Feed
 from aerostrata.functions.json_text import text_digest
 from aerostrata.layers.records import MESSAGE_ORDER, message_texts
 from aerostrata.operators.grouped import latest_per_key
+from aerostrata.scratch import Measured
 from aerostrata.sources.landing import FILE_COLUMNS
 from aerostrata.sources.store import Release
 
 
-def build_raw(messages: DataFrame, *keys: str) -> DataFrame:
+def build_raw(messages: DataFrame) -> DataFrame:
     """One row per text, corrupt ones and null included, with the place of its latest message.
 
     A record can only be current in the latest message that carried it, so the processed layer
     comes out the same from these rows as from all messages. Messages that came from files also
     keep the file's path and modification time. ``digest`` lets later loads see which texts are
-    stored without reading them. Texts that differ in a column of ``keys`` are kept apart.
+    stored without reading them.
     """
     origin = [column for column in FILE_COLUMNS if column in messages.columns]
-    distinct = latest_per_key(message_texts(messages, *origin, *keys), [*keys, "json"], MESSAGE_ORDER)
+    distinct = latest_per_key(message_texts(messages, *origin), ["json"], MESSAGE_ORDER)
     return distinct.withColumn("digest", text_digest(F.col("json")))
 
 
-def unseen_texts(arrived: DataFrame, release: Release, feed: Feed) -> DataFrame:
+def unseen_texts(arrived: Measured, release: Release, feed: Feed) -> DataFrame:
     """Those of the ``arrived`` raw rows whose text the stored raw dataset lacks."""
     if feed.raw not in release:
-        return arrived
+        return arrived.rows
     # Narrowing the stored digests first spares shuffling them whenever the arrivals are few.
-    known = release.read(feed.raw).select("digest").join(arrived, "digest", "semi")
-    return arrived.join(known, "digest", "anti").select(*arrived.columns)
+    known = release.read(feed.raw).select("digest").join(arrived.for_join, "digest", "semi")
+    return arrived.rows.join(known, "digest", "anti").select(*arrived.rows.columns)

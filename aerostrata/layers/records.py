@@ -20,6 +20,7 @@ from aerostrata.functions.json_text import (
     text_struct,
     utf8_text,
 )
+from aerostrata.sources.files import spread
 
 # Of two messages or records, the later is the greater in these columns.
 MESSAGE_ORDER = ("msg_time", "msg_offset", "msg_partition")
@@ -51,8 +52,8 @@ def split_records(
     if keep_corrupt:
         records = F.coalesce(records, F.array(F.lit(None)))
     kept = [column for column in texts.columns if column != "json"]
-    exploded = texts.select(*kept, F.posexplode(records).alias("record_no", "fields"))
-    return exploded.select(*kept, "record_no", "fields.*")
+    exploded = F.posexplode(records).alias("record_no", "fields")
+    return spread(texts, *MESSAGE_ORDER).select(*kept, exploded).select(*kept, "record_no", "fields.*")
 
 
 def named_records(texts: DataFrame, fields: Sequence[str], *, verbatim: bool = False) -> DataFrame:
@@ -76,7 +77,8 @@ def rejected_records(texts: DataFrame) -> DataFrame:
         .otherwise("no_name")
     )
     return (
-        texts.select("*", F.posexplode(records).alias("record_no", "fields"))
+        spread(texts, *MESSAGE_ORDER)
+        .select("*", F.posexplode(records).alias("record_no", "fields"))
         .where(F.isnull("fields.name"))
         .select(*texts.columns, "record_no", reason.alias("reason"))
     )

@@ -1,8 +1,9 @@
-"""A many-to-many equi-join that spreads the work of crowded keys over many tasks.
+"""An equi-join that never leaves the work of a crowded key to one task.
 
 Adaptive execution splits partitions that are large in bytes. The work of a spatial join grows
 with the *product* of a cell's rows on both sides, so a cell of modest size can still keep one
-task busy for hours. Such keys are cut into tiles here.
+task busy for hours. Here a side that proves small is broadcast, which leaves the other where it
+is; otherwise both are shuffled, with crowded keys cut into tiles.
 """
 
 from collections.abc import Sequence
@@ -10,60 +11,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.scratch import cut_lineage
+from aerostrata import limits
+from aerostrata.scratch import Measured, measured
 from aerostrata.session import shuffle_partitions, small_table
 
-# The number of a key's rows, per side, that one tile should hold.
-TILE_ROWS = 1024
 # Crowded keys are spotted in a sample that holds about this many rows of a full tile.
 _SAMPLED_PER_TILE = 16
-# Bounds the broadcast table of splits. A key beyond these holds under 0.001% of the rows.
+# Bounds the broadcast table of splits. A key beyond these holds under 0.001% of the work.
 _MOST_SPLIT_KEYS = 100_000
 
 
-def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The same rows as ``left.join(right, on)``.
+def balanced_join(
+    left: DataFrame | Measured, right: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The same rows as ``left.join(right, on, how)``, for an 'inner' or a 'left' join.
 
-    Both sides are scanned once beforehand to find crowded keys, so they should be cheap to read.
+    The side that is expected to be smaller belongs on the right.
     """
-    left, right = (side.withColumn("_key", F.xxhash64(*on)) for side in (left, right))
-    keys = ["_key", *on]
-    partitions = shuffle_partitions(left.sparkSession)
-    splits = _splits_of_crowded_keys(left, right, partitions)
+    right = measured(right)
+    if right.is_small:
+        rows = left.rows if isinstance(left, Measured) else left
+        return rows.join(right.for_join, list(on), how)
+
+    left, right = (measured(side).rows.withColumn("_key", F.xxhash64(*on)) for side in (left, right))
+    keys, partitions = ["_key", *on], shuffle_partitions(left.sparkSession)
+    # A left row can only tell that it has no partner if it sees the whole right side of its key.
+    splits = _crowded_keys(left, right, partitions, partitions if how == "inner" else 1)
     if splits is not None:
         keys += ["_left", "_right"]
         left = _tiled(left, splits, "_left", "_right").repartition(partitions, *keys)
         right = _tiled(right, splits, "_right", "_left").repartition(partitions, *keys)
-    # Size estimates ignore how rows multiply over cells, so neither side may be broadcast.
-    return left.join(right.hint("merge"), keys).drop("_key", "_left", "_right")
+    # Spark's size estimates ignore how rows multiply over cells; it must not broadcast by them.
+    return left.join(right.hint("merge"), keys, how).drop("_key", "_left", "_right")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without the one task per group that a window needs."""
-    rows = cut_lineage(rows)
-    return balanced_join(rows, rows.groupBy(*keys).agg(*totals), keys)
+    stored = measured(rows)
+    return balanced_join(stored, stored.rows.groupBy(*keys).agg(*totals), keys)
 
 
-def _splits_of_crowded_keys(left: DataFrame, right: DataFrame, most: int) -> DataFrame | None:
+def _crowded_keys(
+    left: DataFrame, right: DataFrame, most_left: int, most_right: int
+) -> DataFrame | None:
     """Into how many parts each side of each crowded key is cut; None if no key is crowded."""
-    fraction = min(_SAMPLED_PER_TILE / TILE_ROWS, 1.0)
+    fraction = min(_SAMPLED_PER_TILE / limits.TILE_ROWS, 1.0)
     sample = (
         left.select("_key", F.lit(True).alias("is_left"))
         .union(right.select("_key", F.lit(False)))
         .sample(fraction, seed=0)
     )
 
-    def parts(on_side):
-        return F.least(F.floor(F.count_if(on_side) / (fraction * TILE_ROWS)) + 1, F.lit(most))
+    def parts(is_left: bool, most: int) -> Column:
+        rows = F.count_if(F.col("is_left") == is_left) / fraction
+        return F.least(F.floor(rows / limits.TILE_ROWS) + 1, F.lit(most))
 
-    crowded = (
+    found = (
         sample.groupBy("_key")
-        .agg(parts("is_left").alias("_left"), parts(~F.col("is_left")).alias("_right"))
+        .agg(parts(True, most_left).alias("_left"), parts(False, most_right).alias("_right"))
         .where("_left > 1 OR _right > 1")
         .orderBy((F.col("_left") * F.col("_right")).desc())
         .limit(_MOST_SPLIT_KEYS)
+        .collect()
     )
-    found = crowded.collect()
     schema = "_key bigint, _left bigint, _right bigint"
     return small_table(left.sparkSession, found, schema) if found else None
 

@@ -7,48 +7,64 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.planar import boxes_meet
 from aerostrata.operators.balanced_join import balanced_join
+from aerostrata.scratch import Measured, measured
 
 # The cells of grid level 0, in degrees. Each further level has cells four times as wide.
 FINEST_CELL = 2.0**-10
+# Enough levels for a box around the whole map.
+_LEVELS = 10
 
 
-def box_join(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Every pair of a left ``box`` and a right ``other_box`` that meet, exactly once.
+def boxes(rows: DataFrame) -> Measured:
+    """Compute rows with a ``box`` once, noting which grid levels they need, for ``box_join``."""
+    levelled = rows.withColumn("_own", _level(F.col("box")))
+    return measured(levelled, levels=F.expr("coalesce(bit_or(shiftleft(1, _own)), 1)"))
+
+
+def box_join(left: Measured, right: Measured, on: Sequence[str] = ()) -> DataFrame:
+    """Every left and right row of ``boxes`` that meet, once; the right box becomes ``other_box``.
 
     Each box belongs to the grid level whose cells are about its own size, and a pair is looked
     for at the coarser of its two levels. No box is therefore cut into many cells, and small boxes
     never meet each other in large cells. Pairs must also be equal in the ``on`` columns.
-    Both sides are read more than once.
     """
     one, other = F.col("box"), F.col("other_box")
-    left, right = left.withColumn("_own", _level(one)), right.withColumn("_own", _level(other))
-    used = left.select("_own", F.lit(True)).union(right.select("_own", F.lit(False)))
+    right = right.derive(lambda rows: rows.withColumnRenamed("box", "other_box"))
+    used = {
+        is_left: [level for level in range(_LEVELS) if side.metrics["levels"] >> level & 1]
+        for is_left, side in ((True, left), (False, right))
+    }
     # A grid is a level and the side whose boxes have it. Equal levels meet in the left one's grid.
-    grids = [tuple(row) for row in used.distinct().collect()] or [(0, True)]
-    finest = {side: min((lv for lv, s in grids if s == side), default=0) for side in (True, False)}
     grids = [
         F.struct(F.lit(level).alias("_level"), F.lit(is_left).alias("_is_left"))
-        for level, is_left in grids
-        if level >= finest[not is_left]
+        for is_left, levels in used.items()
+        for level in levels
+        if level >= min(used[not is_left])
     ]
 
-    def placed(rows: DataFrame, area: Column, is_left: bool) -> DataFrame:
+    def placed(side: Measured, area: Column, is_left: bool) -> Measured:
         def takes_part(grid: Column) -> Column:
             own, level = F.col("_own"), grid["_level"]
             visits = own < level if is_left else own <= level
             return F.when(grid["_is_left"] == is_left, own == level).otherwise(visits)
 
-        rows = rows.select("*", F.inline(F.filter(F.array(*grids), takes_part))).drop("_own")
-        for index, low, high in (("_column", "west", "east"), ("_row", "south", "north")):
-            rows = rows.withColumn(index, F.explode(F.sequence(_cell(area[low]), _cell(area[high]))))
-        return rows
+        def in_cells(rows: DataFrame) -> DataFrame:
+            rows = rows.select("*", F.inline(F.filter(F.array(*grids), takes_part))).drop("_own")
+            for index, *ends in (("_column", "west", "east"), ("_row", "south", "north")):
+                rows = rows.withColumn(index, F.explode(F.sequence(*(_cell(area[e]) for e in ends))))
+            return rows
+
+        # A box has up to nine cells in its own grid, and in each grid of the other side it visits.
+        visited = sum(level >= min(used[is_left]) for level in used[not is_left])
+        return side.derive(in_cells, copies=9 * (1 + visited))
 
     cell = ("_level", "_is_left", "_column", "_row")
     # Of the cells that two boxes share, only the one with their common corner reports the pair.
     is_corner = (_cell(F.greatest(one["west"], other["west"])) == F.col("_column")) & (
         _cell(F.greatest(one["south"], other["south"])) == F.col("_row")
     )
-    candidates = balanced_join(placed(left, one, True), placed(right, other, False), [*cell, *on])
+    sides = sorted([placed(left, one, True), placed(right, other, False)], key=lambda s: -s.size)
+    candidates = balanced_join(*sides, [*cell, *on])
     return candidates.where(boxes_meet(one, other) & is_corner).drop(*cell)
 
 

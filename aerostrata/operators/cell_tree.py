@@ -3,16 +3,17 @@
 A distance join lists every pair, and in a dense city that is the square of its size. Jobs that
 only count, rank or pick among the neighbours can take a whole cell of them at once. The tree here
 is a table of nested cubes that is only as deep as the data is dense: cubes are split where they
-are crowded, and a search opens a cube only if it cannot take or skip it whole.
+are crowded, and a search, one join per level, opens a cube only if it cannot take or skip it whole.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.functions.sphere import EARTH_RADIUS_KM, POSITION, chord, haversine_km
+from aerostrata import limits
+from aerostrata.functions.sphere import EARTH_RADIUS_KM, POSITION, chord, haversine_km, unit_vector
 from aerostrata.operators.balanced_join import balanced_join
 from aerostrata.operators.distance_join import (
     CUBE,
@@ -21,21 +22,18 @@ from aerostrata.operators.distance_join import (
     bounding_box,
     box_chords,
     chord_between,
-    cube_index,
     in_cubes_within,
     with_vector,
 )
 from aerostrata.operators.grouped import first_per_key, union_all
-from aerostrata.scratch import BROADCAST_ROWS, cut_lineage, write_and_count
+from aerostrata.scratch import cut_lineage, measured
 
 # A crowded cube is cut into this many parts along each axis.
 BRANCHING = 4
-# A cube is crowded beyond about this many distinct positions.
-LEAF_SITES = 128
 # At this depth even a cube that began around the whole Earth is a few millimetres wide.
 MOST_LEVELS = 16
 
-_SAMPLED_PER_LEAF = 8
+_SAMPLED_PER_LEAF = 16
 _MEMBER = tuple(f"_member{axis}" for axis in VECTOR)
 _MEMBER_POSITION = ("_member_lat", "_member_lon")
 
@@ -58,22 +56,30 @@ class CellTree:
         self.points = self._points.drop(*VECTOR)
 
         # A sample decides where to split. That shapes the tree but never changes a result.
-        sites = self._points.select(*by, *VECTOR).distinct()
-        fraction = min(_SAMPLED_PER_LEAF / LEAF_SITES, 1.0)
-        crowded, count = write_and_count(
-            self._in_levels(sites.sample(fraction, seed=0), MOST_LEVELS - 1)
-            .groupBy(self._cube(F.col("_level")).alias("parent"))
+        leaf_sites = limits.GLOBAL_LEAF_SITES if self._is_global else limits.RADIUS_LEAF_SITES
+        fraction = min(_SAMPLED_PER_LEAF / leaf_sites, 1.0)
+        sample = self._points.sample(fraction, seed=0).select(*by, *VECTOR).distinct()
+        self._crowded = measured(
+            self._in_levels(sample, MOST_LEVELS - 1)
+            .groupBy(self._cube("_level").alias("parent"))
             .count()
-            .where(F.col("count") > LEAF_SITES * fraction)
-            .select("parent")
+            .where(F.col("count") > leaf_sites * fraction),
+            depth=F.coalesce(F.max("parent.level") + 1, F.lit(0)),
         )
-        self.depth = crowded.select(F.max("parent.level")).first()[0] + 1 if count else 0
-        self._crowded = F.broadcast(crowded) if count <= BROADCAST_ROWS else crowded
+        self.depth: int = self._crowded.metrics["depth"]
+        if self.depth:
+            member = F.min(F.struct(*VECTOR, *POSITION))
+            names = zip((*_MEMBER, *_MEMBER_POSITION), (*VECTOR, *POSITION))
+            self._cubes = measured(
+                self._in_cubes()
+                .groupBy("parent", F.col("block").alias("_child"))
+                .agg(*bounding_box(), *(member[old].alias(new) for new, old in names)),
+                **{f"below{n}": F.count_if(F.col("parent.level") == n) for n in range(self.depth)},
+            )
 
     def members(self) -> DataFrame:
         """Each point once for every ``block`` that holds it. Group this to summarise blocks."""
-        at_sites = self._points.withColumn("block", self._site())
-        parts = [at_sites, self._in_cubes()] if self.depth else [at_sites]
+        parts = [self._at_sites(), self._in_cubes()] if self.depth else [self._at_sites()]
         return union_all(part.select("block", *self.points.columns) for part in parts)
 
     def blocks_within(
@@ -93,23 +99,25 @@ class CellTree:
                 for length in (F.greatest(nearest - SLACK, F.lit(0.0)), farthest + SLACK)
             )
             is_whole &= inner == outer
-
-        opened, taken = [self._start(probes)], []
-        for _ in range(self.depth):
-            reached = self._join_cubes(opened[-1]).where(nearest <= self._reach)
-            reached = cut_lineage(
-                reached.select(
-                    *probes.columns, *VECTOR, "block", *_MEMBER_POSITION, is_whole.alias("_whole")
-                )
+        to_member = haversine_km(*POSITION, *_MEMBER_POSITION)
+
+        # A cube that is taken whole has its distance in ``_whole_km`` and is opened no further.
+        reached = self._start(probes).withColumn("_whole_km", F.lit(None).cast("double"))
+        for level in range(self.depth):
+            reached = self._open(reached, level).where(nearest <= self._reach).select(
+                *probes.columns,
+                *VECTOR,
+                F.coalesce("_child", "parent").alias("parent"),
+                F.coalesce(is_whole, "_is_whole").alias("_is_whole"),
+                F.coalesce("_whole_km", F.when(is_whole, to_member)).alias("_whole_km"),
             )
-            taken.append(reached.where("_whole"))
-            opened.append(self._opened(reached.where("NOT _whole"), probes.columns))
-
-        found = [self._join_sites(union_all(opened), summary, F.lit(self._reach))]
-        if taken:
-            found.append(self._with_distance(balanced_join(union_all(taken), summary, ["block"])))
-        columns = (*probes.columns, *summary.columns, "distance_km")
-        return union_all(part.select(*columns) for part in found)
+        return (
+            self._join_blocks(reached, summary)
+            .where(F.col("_is_whole") | (chord_between(VECTOR, _MEMBER) <= self._reach))
+            .withColumn("distance_km", F.coalesce("_whole_km", to_member))
+            .where(F.col("distance_km") < self.radius_km)
+            .select(*probes.columns, *summary.columns, "distance_km")
+        )
 
     def nearest(
         self, probes: DataFrame, probe_id: str, point_id: str, count: int = 1, min_km: float = 0.0
@@ -127,104 +135,104 @@ class CellTree:
         eligible = F.when(to_member > least + SLACK, to_member) if min_km > 0 else to_member
         rivals = Window.partitionBy(probe_id)
         if count == 1:
-            tightest = F.min(eligible).over(rivals)
+            tightest = F.min("_eligible").over(rivals)
         else:
-            ranked = rivals.orderBy(eligible.asc_nulls_last())
+            ranked = rivals.orderBy(F.asc_nulls_last("_eligible"))
             whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            tightest = F.nth_value(eligible, count).over(whole)
-        may_win = nearest <= F.col("_bound")
-
-        opened = [self._start(probes).withColumn("_bound", F.lit(self._reach))]
-        for _ in range(self.depth):
-            reached = self._join_cubes(opened[-1]).where(may_win & (farthest >= least - SLACK))
-            reached = reached.withColumn("_bound", F.least("_bound", tightest + SLACK))
-            kept = self._opened(reached.where(may_win), [*probes.columns, "_bound"])
-            opened.append(cut_lineage(kept))
-
-        at_sites = self._points.select(self._site().alias("block"), *self.points.columns)
-        firsts = first_per_key(at_sites, ["block"], [point_id], count)
-        candidates = self._join_sites(
-            union_all(opened), firsts.drop("place", *POSITION, *self._by), F.col("_bound")
-        ).where(F.col("distance_km") >= min_km)
-        found = [name for name in self.points.columns if name not in (*POSITION, *self._by)]
-        candidates = candidates.select(*probes.columns, *found, "distance_km")
-        return first_per_key(candidates, [probe_id], ["distance_km", point_id], count)
+            tightest = F.nth_value("_eligible", count).over(whole)
+
+        reached = self._start(probes).withColumn("_bound", F.lit(self._reach))
+        carried = reached.drop("parent").columns
+        for level in range(self.depth):
+            reached = (
+                self._open(reached.repartition(probe_id) if level == 0 else reached, level)
+                .where((nearest <= F.col("_bound")) & ~(farthest < least - SLACK).eqNullSafe(True))
+                .select(
+                    *carried,
+                    F.coalesce("_child", "parent").alias("parent"),
+                    nearest.alias("_nearest"),
+                    eligible.alias("_eligible"),
+                )
+                .withColumn("_bound", F.least("_bound", tightest + SLACK))
+                .where("_nearest <= _bound")
+            )
 
-    def _key(self, level: Column, coordinates: Sequence[Column]) -> Column:
-        named = (value.cast("double").alias(name) for name, value in zip("ijk", coordinates))
-        return F.struct(level.alias("level"), *named, *self._by)
+        found = self.points.drop(*POSITION, *self._by).columns
+        firsts = first_per_key(self._at_sites(), ["block"], [point_id], count).select("block", *found)
+        candidates = (
+            self._join_blocks(reached, firsts)
+            .where(to_member <= F.col("_bound"))
+            .select(*probes.columns, *found, haversine_km(*POSITION, *_MEMBER_POSITION).alias("distance_km"))
+            .where((F.col("distance_km") >= min_km) & (F.col("distance_km") < self.radius_km))
+        )
+        return first_per_key(candidates, [probe_id], ["distance_km", point_id], count)
 
-    def _site(self) -> Column:
-        return self._key(F.lit(-1), [*map(F.col, POSITION), F.lit(0)])
+    def _key(self, level: str, coordinates: Sequence[str]) -> Column:
+        named = (f"double({value}) AS {name}" for name, value in zip("ijk", coordinates))
+        return F.expr(f"struct({', '.join([f'{level} AS level', *named, *self._by])})")
 
-    def _cube(self, level: Column) -> Column:
-        # Dividing by a power of two is exact, so the cubes of all levels nest exactly.
-        side = self._top_side / F.pow(F.lit(BRANCHING), level)
-        return self._key(level, [cube_index(F.col(axis), side) for axis in VECTOR])
+    def _cube(self, level: str, vector: Sequence[str] = VECTOR) -> Column:
+        # Multiplying by a power of two is exact, so the cubes of all levels nest exactly.
+        scale = f"{self._top_side!r}D * pow({BRANCHING}, {level})"
+        return self._key(level, [f"floor(({axis} + 1) / {scale})" for axis in vector])
 
     @staticmethod
     def _in_levels(rows: DataFrame, deepest: int) -> DataFrame:
-        return rows.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+        return rows.withColumn("_level", F.expr(f"explode(sequence(0, {deepest}))"))
 
     def _in_cubes(self) -> DataFrame:
         """Each point once per crowded ``parent`` cube, with the ``block`` it has inside that."""
         return (
             self._in_levels(self._points, self.depth - 1)
-            .withColumn("parent", self._cube(F.col("_level")))
-            .join(self._crowded, "parent", "semi")
-            .withColumn("block", self._cube(F.col("_level") + 1))
+            .withColumn("parent", self._cube("_level"))
+            .join(self._crowded.for_join, "parent", "semi")
+            .withColumn("block", self._cube("_level + 1"))
         )
 
-    @cached_property
-    def _cubes(self) -> tuple[DataFrame, int]:
-        """The parts of all crowded cubes, each with its members' bounding box and one member."""
-        cubes = self._in_cubes().groupBy("parent", "block")
-        described = cubes.agg(*bounding_box(), F.min(F.struct(*VECTOR, *POSITION)).alias("member"))
-        members = zip((*_MEMBER, *_MEMBER_POSITION), (*VECTOR, *POSITION))
-        flat = described.withColumns({new: F.col("member")[old] for new, old in members})
-        return write_and_count(flat.drop("member"))
-
-    @cached_property
-    def _sites(self) -> DataFrame:
-        """Each site under its ``parent``, the largest cube around it that is not crowded."""
-        site = (*self._by, *POSITION, *VECTOR)
-        if self.depth:
-            levels = self._in_levels(self._points, self.depth)
-            placed = levels.withColumn("parent", self._cube(F.col("_level")))
-            roomy = placed.join(self._crowded, "parent", "anti")
-            sites = roomy.groupBy(*site).agg(F.min("_level").alias("_level"))
-        else:
-            sites = self._points.select(*site, F.lit(0).alias("_level")).distinct()
-        members = zip((*_MEMBER, *_MEMBER_POSITION), (*VECTOR, *POSITION))
-        return sites.select(
-            self._cube(F.col("_level")).alias("parent"),
-            self._site().alias("block"),
-            *(F.col(old).alias(new) for new, old in members),
+    def _at_sites(self) -> DataFrame:
+        """Each point with its site as ``block``.
+
+        The key of a site holds its position and, as -1 - level, the level of its *leaf*: the
+        largest cube around it that is not crowded.
+        """
+        if not self.depth:
+            return self._points.withColumn("block", self._key("-1", [*POSITION, "0"]))
+        crowded = self._crowded.for_join
+        return (
+            self._in_levels(self._points, self.depth)
+            .withColumn("parent", self._cube("_level"))
+            .join(crowded, "parent", "anti")
+            .withColumn("parent", self._cube("_level - 1"))
+            .join(crowded, "parent", "left")
+            .where("_level = 0 OR count IS NOT NULL")
+            .withColumn("block", self._key("-1 - _level", [*POSITION, "0"]))
         )
 
     def _start(self, probes: DataFrame) -> DataFrame:
         """Each located probe with every top-level cube that it reaches, as ``parent``."""
-        located = with_vector(probes)
+        located = with_vector(probes).withColumn("_is_whole", F.lit(False))
         if self._is_global:
-            return located.withColumn("parent", self._cube(F.lit(0)))
+            return located.withColumn("parent", self._cube("0"))
         reached = in_cubes_within(located, self._reach, self._top_side)
-        return reached.withColumn("parent", self._key(F.lit(0), [*map(F.col, CUBE)])).drop(*CUBE)
-
-    @staticmethod
-    def _opened(reached: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return reached.select(*columns, *VECTOR, F.col("block").alias("parent"))
-
-    def _join_cubes(self, opened: DataFrame) -> DataFrame:
-        cubes, count = self._cubes
-        if count <= BROADCAST_ROWS:
-            return opened.join(F.broadcast(cubes), "parent")
-        return balanced_join(opened, cubes, ["parent"])
-
-    def _join_sites(self, opened: DataFrame, summary: DataFrame, bound: Column) -> DataFrame:
-        sites = cut_lineage(self._sites.join(summary, "block"))
-        near = balanced_join(opened, sites, ["parent"]).where(chord_between(VECTOR, _MEMBER) <= bound)
-        return self._with_distance(near).where(F.col("distance_km") < self.radius_km)
-
-    @staticmethod
-    def _with_distance(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("distance_km", haversine_km(*POSITION, *_MEMBER_POSITION))
+        return reached.withColumn("parent", self._key("0", CUBE)).drop(*CUBE)
+
+    def _open(self, reached: DataFrame, level: int) -> DataFrame:
+        """Join the crowded cubes of one level to their parts, as ``_child``; keep all other rows."""
+        cubes, count = self._cubes, self._cubes.metrics[f"below{level}"]
+        parts = cubes.rows.where(F.col("parent.level") == level)
+        # Computed and not a constant, so that the optimizer keeps it as a key of the join.
+        parts = parts.withColumn("_is_whole", F.isnull("_child.i"))
+        share = replace(cubes, rows=parts, count=count, size=cubes.size * count // cubes.count)
+        return balanced_join(reached, share, ["parent", "_is_whole"], "left")
+
+    def _join_blocks(self, reached: DataFrame, summary: DataFrame) -> DataFrame:
+        """Join cubes taken whole to their own summary rows, and leaves to those of their sites."""
+        lat, lon, is_cube = F.col("block.i"), F.col("block.j"), F.col("block.level") >= 0
+        place = dict(zip((*_MEMBER_POSITION, *_MEMBER), (lat, lon, *unit_vector(lat, lon))))
+        parent = F.when(is_cube, F.col("block")).otherwise(self._cube("-1 - block.level", _MEMBER))
+        blocks = (
+            summary.withColumns(place | {name: F.col("block")[name] for name in self._by})
+            .withColumns({"parent": parent, "_is_whole": is_cube})
+            .drop(*self._by)
+        )
+        return balanced_join(reached, blocks, ["parent", "_is_whole"])

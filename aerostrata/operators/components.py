@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata import limits
 from aerostrata.kernels.graphs import local_roots
-from aerostrata.scratch import write_and_count
-
-# The most edges that one task holds in memory.
-EDGES_PER_TASK = 500_000
+from aerostrata.operators.balanced_join import balanced_join
+from aerostrata.operators.ordered import in_equal_ranges
+from aerostrata.scratch import cut_lineage, measured, scratch_table
 
 
 def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
@@ -24,25 +24,24 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
     node_type = edges.schema["src"].dataType.simpleString()
     mappings: list[DataFrame] = []
     while True:
-        edges, count = write_and_count(edges)
-        tasks = max(math.ceil(count / EDGES_PER_TASK), 1)
-        seed = F.lit(len(mappings))
+        graph, seed = measured(edges), F.lit(len(mappings))
+        tasks = math.ceil(graph.count / limits.TASK_ROWS)
         ranks = (F.xxhash64(end, seed).alias(f"{end}_rank") for end in ("src", "dst"))
-        stars, _ = write_and_count(
-            edges.repartitionByRange(tasks, *locality, "src", "dst")
+        stars = (
+            in_equal_ranges(graph.rows, tasks, [*locality, "src", "dst"])
             .select("src", "dst", *ranks)
             .mapInArrow(local_roots, f"node {node_type}, root {node_type}")
         )
-        if tasks == 1:
+        if tasks <= 1:
             break
+        stars = scratch_table(stars)
         chosen = F.min_by("root", F.xxhash64("root", seed))
-        mapping, _ = write_and_count(stars.groupBy("node").agg(chosen.alias("via")))
-        mappings.append(mapping)
-        links = stars.join(mapping, "node").where(F.col("root") != F.col("via"))
+        mappings.append(cut_lineage(stars.groupBy("node").agg(chosen.alias("via"))))
+        links = stars.join(mappings[-1], "node").where(F.col("root") != F.col("via"))
         edges, locality = links.selectExpr("root AS src", "via AS dst").distinct(), ()
 
     roots = stars
     for mapping in reversed(mappings):
-        resolved = mapping.join(roots.withColumnRenamed("node", "via"), "via", "left")
-        roots, _ = write_and_count(resolved.select("node", F.coalesce("root", "via").alias("root")))
+        resolved = balanced_join(mapping, roots.withColumnRenamed("node", "via"), ["via"], "left")
+        roots = resolved.select("node", F.coalesce("root", "via").alias("root"))
     return roots

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.sphere import POSITION, chord, haversine_km, is_located, unit_vector
 from aerostrata.operators.balanced_join import balanced_join
+from aerostrata.scratch import Measured, measured
 
 VECTOR = ("_x", "_y", "_z")
 CUBE = ("_i", "_j", "_k")
@@ -66,7 +67,7 @@ def in_cubes_within(points: DataFrame, reach: float, side: float) -> DataFrame:
 
 
 def distance_join(
-    left: DataFrame,
+    left: DataFrame | Measured,
     right: DataFrame,
     radius_km: float,
     *,
@@ -80,20 +81,21 @@ def distance_join(
     ``distance_km``. Pairs must also be equal in the ``on`` columns.
 
     Left rows are repeated for each cube they reach, so the smaller side belongs on the left.
-    ``cube_radii`` is a cube's side in radii: wider cubes repeat fewer rows but compare more.
+    ``cube_radii`` is a cube's side in radii, from 2: wider ones repeat fewer rows but compare more.
     """
     if math.isnan(radius_km):
         raise ValueError("the radius must be a number")
     reach = chord(radius_km) + SLACK
     side = reach * cube_radii
-    probes = in_cubes_within(with_vector(left), reach, side)
+    probes = measured(left).derive(with_vector)
+    probes = probes.derive(lambda points: in_cubes_within(points, reach, side), copies=8)
     others = {name: f"_other{name}" for name in (*VECTOR, *POSITION)}
     targets = with_vector(right).withColumns(own_cube(side)).withColumnsRenamed(others)
 
     is_candidate = chord_between(VECTOR, [others[axis] for axis in VECTOR]) <= reach
     distance = haversine_km(*POSITION, *(others[name] for name in POSITION))
     return (
-        balanced_join(probes, targets, [*CUBE, *on])
+        balanced_join(targets, probes, [*CUBE, *on])
         # Plain arithmetic rejects most candidates before any trigonometry is done.
         .where(is_candidate & (distance < radius_km))
         .withColumn("distance_km", distance)

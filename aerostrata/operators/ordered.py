@@ -1,8 +1,8 @@
 """Running values over ordered groups of any size.
 
-A window puts each group in one task. Here the rows are range-partitioned by key *and* order, so
-a large group is cut into chunks; each chunk runs its own window and is told what the chunks
-before it add up to.
+A window puts each group in one task. Unless all rows together are few enough for that, they are
+range-partitioned by key *and* order, so that a large group is cut into chunks; each chunk runs
+its own window and is told what the chunks before it add up to.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,12 +11,18 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.scratch import cut_lineage
+from aerostrata import limits
+from aerostrata.scratch import cut_lineage, measured
 from aerostrata.session import small_table
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
+def in_equal_ranges(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
+    """The rows in ``count`` partitions (at least one) of about equal size, cut along ``order``."""
+    return rows.repartitionByRange(count, *order) if count > 1 else rows.coalesce(1)
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -30,9 +36,15 @@ def with_preceding(
     aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
     values = {**sums, **maxima}
 
+    stored = measured(rows)
+    if stored.count <= limits.TASK_ROWS:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_BEFORE)
+        running = {name: agg(values[name]).over(earlier) for name, agg in aggregates.items()}
+        return stored.rows.withColumns(running | {name: F.zeroifnull(running[name]) for name in sums})
+
     # Range bounds are drawn at random, so the chunks must be fixed before they are read twice.
     chunked = cut_lineage(
-        rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+        stored.rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
     ).withColumn("_group", F.struct(*keys))
     totals = chunked.groupBy("_chunk", "_group").agg(
         *(aggregate(values[name]).alias(name) for name, aggregate in aggregates.items())

@@ -9,87 +9,89 @@ from aerostrata.functions.sphere import POSITION, chord, haversine_km
 from aerostrata.operators.balanced_join import balanced_join
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.distance_join import (
-    CUBE,
     SLACK,
     VECTOR,
     bounding_box,
     box_chords,
-    chord_between,
     distance_join,
     own_cube,
     with_vector,
 )
-from aerostrata.scratch import cut_lineage, write_and_count
+from aerostrata.operators.grouped import first_per_key
+from aerostrata.scratch import Measured, cut_lineage, measured
+
+# How many points of each cube are compared with all the points around it.
+SCOUTS = 8
 
 
 def chain_clusters(points: DataFrame, point_id: str, link_km: float) -> DataFrame:
     """Each located point's id with a ``cluster`` label; links are strictly under ``link_km``.
 
     The pairs within a crowded place are never listed. Points are grouped in cubes so small that
-    each is a cluster in itself, and cubes are linked through one *leader* point each. Only cubes
-    that might touch and are still apart after that have their points compared.
+    each is a cluster in itself, and cubes are linked through a few *scouts* each. That can only
+    miss a link between two full cubes, so those that are still apart then get a closer look.
     """
     if not link_km > 0:
         raise ValueError("the link distance must be positive")
-    reach = chord(link_km)
-    located = cut_lineage(with_vector(points).withColumns(own_cube(0.99 * reach / math.sqrt(3))))
-    leader = F.min(F.struct(F.col(point_id).alias("cube"), *POSITION)).alias("leader")
-    cubes = cut_lineage(
-        located.groupBy(*CUBE).agg(leader, *bounding_box()).select("*", "leader.*").drop("leader")
+    cube = F.concat_ws(" ", *own_cube(0.99 * chord(link_km) / math.sqrt(3)).values())
+    located = cut_lineage(with_vector(points).withColumns({"cube": cube, "cluster": cube}))
+    scouts = measured(
+        first_per_key(located, ["cube"], [point_id], SCOUTS).selectExpr("cube AS src", "place", *POSITION),
+        full_cubes=F.count_if(F.col("place") == SCOUTS),
     )
-    members = balanced_join(located, cubes.select(*CUBE, "cube"), CUBE)
-
-    # No member is farther from its leader than the diagonal of the cube's bounding box.
-    spread = chord_between([f"_min{axis}" for axis in VECTOR], [f"_max{axis}" for axis in VECTOR])
-    spread_km = spread * (link_km / reach)
-    one, other = (
-        cubes.select(F.col("cube").alias(end), spread_km.alias(f"{end}_km"), *POSITION)
-        for end in ("src", "dst")
+    links = (
+        distance_join(scouts, located.selectExpr("cube AS dst", *POSITION), link_km)
+        .where("src != dst")
+        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .agg(F.min("latitude").alias("latitude"))
     )
-    neighbours = cut_lineage(
-        distance_join(one, other, 3 * link_km).where(
-            (F.col("src") < F.col("dst"))
-            & (F.col("distance_km") < F.col("src_km") + F.col("dst_km") + link_km * (1 + 1e-9))
-        )
-    )
-    is_linked = F.col("distance_km") < link_km
-    links = neighbours.where(is_linked).select("src", "dst", "latitude")
-    labels = _relabelled(cubes.selectExpr("cube", "cube AS cluster"), links, ["latitude"])
+    labelled = _relabelled(located, connected_components(links, ["latitude"]))
+
+    if scouts.metrics["full_cubes"] > 1:
+        labelled = cut_lineage(labelled)
+        apart = measured(_full_cubes_apart(labelled, link_km))
+        if apart.count:
+            labelled = _relabelled(labelled, connected_components(_touching(apart, labelled, link_km)))
+    return labelled.select(point_id, "cluster")
 
-    apart = neighbours.where(~is_linked).select("src", "dst")
-    for end in ("src", "dst"):
-        apart = apart.join(labels.toDF(end, f"{end}_cluster"), end)
-    apart, doubtful = write_and_count(apart.where("src_cluster != dst_cluster"))
-    if doubtful:
-        members = cut_lineage(members)
-        labels = _relabelled(labels, _touching(apart, cubes, members, link_km))
-    return balanced_join(members, labels, ["cube"]).select(point_id, "cluster")
 
+def _relabelled(points: DataFrame, roots: DataFrame) -> DataFrame:
+    merged = balanced_join(points, roots.withColumnRenamed("node", "cluster"), ["cluster"], "left")
+    return merged.withColumn("cluster", F.coalesce("root", "cluster")).drop("root")
 
-def _relabelled(labels: DataFrame, links: DataFrame, locality=()) -> DataFrame:
-    """Give one label to all the clusters that ``links`` connect."""
-    roots = connected_components(links, locality).withColumnRenamed("node", "cluster")
-    merged = labels.join(roots, "cluster", "left")
-    return cut_lineage(merged.select("cube", F.coalesce("root", "cluster").alias("cluster")))
+
+def _full_cubes_apart(points: DataFrame, link_km: float) -> DataFrame:
+    """Each full ``cube`` with every full cube of another cluster ``facing`` it, and that one's box."""
+    full = cut_lineage(
+        points.groupBy("cube", "cluster")
+        .agg(F.count("*").alias("size"), F.min(F.struct(*POSITION)).alias("at"), *bounding_box())
+        .where(F.col("size") > SCOUTS)
+        .select("*", "at.*")
+        .drop("size", "at")
+    )
+    facing = full.withColumnsRenamed({"cube": "facing", "cluster": "facing_cluster"})
+    # Any two points of a cube are under one link apart, so those of linked cubes under three.
+    near = distance_join(full.select("cube", "cluster", *POSITION), facing, 3 * link_km)
+    return near.where("cluster != facing_cluster").drop("cluster", "distance_km", *POSITION)
 
 
-def _touching(pairs: DataFrame, cubes: DataFrame, members: DataFrame, link_km: float) -> DataFrame:
-    """Links between the clusters of those cube pairs that do hold two linked points."""
-    sides = F.stack(F.lit(2), "src", "dst", "dst", "src")
-    boxes = cubes.drop(*CUBE, *POSITION).withColumnRenamed("cube", "facing")
-    facing = pairs.select("*", sides.alias("cube", "facing")).join(boxes, "facing")
+def _touching(apart: Measured, points: DataFrame, link_km: float) -> DataFrame:
+    """Links between the clusters of those facing cubes that do hold two linked points."""
     # Only the points within reach of the other cube's box can be part of a link.
-    rim = cut_lineage(
-        balanced_join(facing, members.select("cube", *POSITION, *VECTOR), ["cube"])
+    sites = points.select("cube", "cluster", *POSITION, *VECTOR).distinct()
+    rim = measured(
+        balanced_join(sites, apart, ["cube"])
         .where(box_chords()[0] <= chord(link_km) + SLACK)
-        .select(*pairs.columns, "cube", *POSITION)
-        .distinct()
+        .select("cube", "facing", "cluster", "facing_cluster", *POSITION)
+    )
+    opposite = rim.derive(
+        lambda rows: rows.where("cube < facing").selectExpr(
+            "facing AS cube", "cube AS facing", "latitude AS lat", "longitude AS lon"
+        )
     )
-    one = rim.where("cube = src").drop("cube")
-    other = rim.where("cube = dst").selectExpr("src", "dst", "latitude AS lat", "longitude AS lon")
     return (
-        balanced_join(one, other, ["src", "dst"])
+        balanced_join(rim, opposite, ["cube", "facing"])
         .where(haversine_km(*POSITION, "lat", "lon") < link_km)
-        .selectExpr("src_cluster AS src", "dst_cluster AS dst")
+        .selectExpr("cluster AS src", "facing_cluster AS dst")
         .distinct()
     )

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata import limits
 from aerostrata.kernels.graphs import improved_routes
-from aerostrata.scratch import write_and_count
-
-# The most edges that one task holds in memory.
-EDGES_PER_TILE = 500_000
+from aerostrata.operators.ordered import in_equal_ranges
+from aerostrata.scratch import measured, scratch_table
 
 
 def shortest_routes(edges: DataFrame, starts: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
@@ -22,31 +21,34 @@ def shortest_routes(edges: DataFrame, starts: DataFrame, locality: Sequence[str]
     routes as far as its own edges go, so the number of rounds is the number of tiles that a route
     crosses and not its number of legs. Only tiles with an improved node take part again.
     """
-    edges, count = write_and_count(edges)
-    tiles = max(math.ceil(count / EDGES_PER_TILE), 1)
-    edges, _ = write_and_count(
-        edges.repartitionByRange(tiles, *locality, "dst", "src").select(
-            F.spark_partition_id().alias("tile"), "src", "dst", "km"
-        )
+    graph, routes = measured(edges), starts.select("node", "legs", "km")
+    tiles = math.ceil(graph.count / limits.TASK_ROWS)
+    edges = in_equal_ranges(graph.rows, tiles, [*locality, "dst", "src"]).select(
+        F.spark_partition_id().alias("tile"), "src", "dst", "km"
     )
-    tiles_of_nodes, _ = write_and_count(
+    if tiles <= 1:
+        return _best(routes, _improved(edges, routes.withColumn("tile", F.lit(0))))
+
+    edges = scratch_table(edges)
+    nodes = scratch_table(
         edges.select("tile", F.explode(F.array("src", "dst")).alias("node")).distinct()
     )
-
-    def best_of(routes: DataFrame) -> DataFrame:
-        return routes.groupBy("node").agg(F.min("legs").alias("legs"), F.min("km").alias("km"))
-
-    routes, active = starts.select("node", "legs", "km"), list(range(tiles))
+    active = list(range(tiles))
     while active:
         is_active = F.col("tile").isin(active)
-        known = tiles_of_nodes.where(is_active).join(routes, "node")
-        by_tile = edges.where(is_active).groupBy("tile").cogroup(known.groupBy("tile"))
-        improved, found = write_and_count(
-            by_tile.applyInArrow(improved_routes, "node bigint, legs int, km double")
-        )
-        if tiles == 1 or not found:
-            return best_of(routes.union(improved))
-        routes, _ = write_and_count(best_of(routes.union(improved)))
-        touched = tiles_of_nodes.join(improved, "node", "semi").select("tile").distinct()
+        known = nodes.where(is_active).join(routes, "node")
+        improved = scratch_table(_improved(edges.where(is_active), known))
+        routes = scratch_table(_best(routes, improved))
+        touched = nodes.join(improved, "node", "semi").select("tile").distinct()
         active = [row.tile for row in touched.collect()]
     return routes
+
+
+def _improved(edges: DataFrame, known: DataFrame) -> DataFrame:
+    by_tile = edges.groupBy("tile").cogroup(known.groupBy("tile"))
+    return by_tile.applyInArrow(improved_routes, "node bigint, legs int, km double")
+
+
+def _best(routes: DataFrame, improved: DataFrame) -> DataFrame:
+    by_node = routes.union(improved).groupBy("node")
+    return by_node.agg(F.min("legs").alias("legs"), F.min("km").alias("km"))

@@ -21,9 +21,10 @@ from aerostrata.functions.planar import (
     total,
 )
 from aerostrata.functions.sphere import EARTH_RADIUS_KM, POSITION, unit_vector
-from aerostrata.operators.box_join import box_join
+from aerostrata.operators.box_join import box_join, boxes
 from aerostrata.operators.distance_join import distance_join, vector_length
-from aerostrata.scratch import cut_lineage
+from aerostrata.scratch import Measured, cut_lineage
+from aerostrata.session import in_parallel, together
 
 STRIP_EDGES = 32
 # Outlines are measured in pieces of at most this length, each taken for a straight line that
@@ -64,7 +65,7 @@ def _strips(rings: Column) -> Column:
     return let(edges_of(rings), plan)
 
 
-def strips_of(shapes: DataFrame) -> DataFrame:
+def strips_of(shapes: DataFrame) -> Measured:
     """The shapes' strips, computed once, with ``edges``, ``box`` and ``anchors`` for ``polygons``.
 
     The anchors are the first vertices of the rings that begin in the strip.
@@ -74,7 +75,7 @@ def strips_of(shapes: DataFrame) -> DataFrame:
         F.transform("rings", lambda ring: ring[0]),
         lambda vertex: vertex["y"].between(F.col("box.south"), F.col("box.north")),
     )
-    return cut_lineage(
+    return boxes(
         shapes.select(*rest, F.explode("polygons").alias("rings"))
         .select("*", F.inline(_strips(F.col("rings"))))
         .where(F.size("edges") > 0)
@@ -102,8 +103,9 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     The result has the columns of both sides but ``polygons``; each side needs an id among them.
     """
     lat, lon = map(F.col, POSITION)
-    probes = cut_lineage(points).withColumn("other_box", box(lon, lat, lon, lat))
-    inside = box_join(strips_of(shapes), probes).where(covers(F.col("edges"), lon, lat))
+    probes = points.withColumn("box", box(lon, lat, lon, lat))
+    sides = together(points.sparkSession, lambda: strips_of(shapes), lambda: boxes(probes))
+    inside = box_join(*sides).where(covers(F.col("edges"), lon, lat))
     return inside.select(*points.columns, *shapes.drop("polygons").columns).distinct()
 
 
@@ -116,7 +118,9 @@ def meeting_shapes(
     meet if their outlines do, or else if some ring of one, and so its anchor, is within the other.
     """
     strips = strips_of(shapes)
-    others = strips.toDF(*(name if name in on else f"other_{name}" for name in strips.columns))
+    rest = shapes.drop("polygons", *on).columns
+    renamed = {name: f"other_{name}" for name in (*rest, "edges", "anchors")}
+    others = strips.derive(lambda rows: rows.withColumnsRenamed(renamed))
 
     def holds_anchor(host: str, guest: str) -> Column:
         area, edges = F.col(f"{host}box"), F.col(f"{host}edges")
@@ -141,7 +145,6 @@ def meeting_shapes(
     )
     is_wanted = (F.col(shape_id) < F.col(f"other_{shape_id}")) & condition
     areas_meet = holds_anchor("", "other_") | holds_anchor("other_", "") | outlines_meet
-    rest = shapes.drop("polygons", *on).columns
     return (
         box_join(strips, others, on)
         .where(is_wanted & areas_meet)
@@ -156,7 +159,7 @@ def shapes_within(points: DataFrame, shapes: DataFrame, radius_km: float) -> Dat
     The distance is 0 inside a shape. Outside, it is to the nearest point of any edge, and right
     to a few metres. The result has the columns of both sides but the position and ``polygons``.
     """
-    points, shapes = cut_lineage(points), cut_lineage(shapes)
+    points, shapes = in_parallel(points.sparkSession, cut_lineage, [points, shapes])
     pair = [*points.drop(*POSITION).columns, *shapes.drop("polygons").columns]
     axes = range(3)
     along = " + ".join(f"(at{i} - start{i}) * step{i}" for i in axes)

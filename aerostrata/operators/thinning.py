@@ -18,7 +18,7 @@ from aerostrata.operators.distance_join import (
     with_vector,
 )
 from aerostrata.operators.grouped import first_per_key, union_all
-from aerostrata.scratch import write_and_count
+from aerostrata.scratch import measured
 
 # A tile's side and the margin that it shares with its neighbours, in units of the spacing.
 TILE_SPACINGS = 24
@@ -44,15 +44,16 @@ def thin_points(points: DataFrame, rank: Sequence[str], spacing_km: float) -> Da
     offsets = (F.col(axis) + 1 - (F.col(index) + 0.5) * side for index, axis in zip(CUBE, VECTOR))
     is_inner = reduce(and_, (F.abs(offset) < inner_half for offset in offsets))
 
-    kept = [points.limit(0)]
-    undecided, remaining = write_and_count(points)
-    while remaining:
-        tiles = in_cubes_within(with_vector(undecided), margin, side)
+    kept, undecided = [points.limit(0)], measured(points)
+    while undecided.count:
+        tiles = in_cubes_within(with_vector(undecided.rows), margin, side)
         earliest = first_per_key(tiles, CUBE, rank, POINTS_PER_ROUND).withColumn("inner", is_inner)
         certain = earliest.groupBy(*CUBE).applyInArrow(
             lambda tile: certain_markers(tile, reach), earliest.schema.toNullable()
         )
-        kept.append(write_and_count(certain.select(*points.columns).distinct())[0])
-        retired = distance_join(kept[-1].select(*POSITION), undecided, spacing_km)
-        undecided, remaining = write_and_count(undecided.join(retired, list(rank), "anti"))
+        markers = measured(certain.select(*points.columns).distinct())
+        kept.append(markers.rows)
+        positions = markers.derive(lambda rows: rows.select(*POSITION))
+        retired = distance_join(positions, undecided.rows, spacing_km)
+        undecided = measured(undecided.rows.join(retired, list(rank), "anti"))
     return union_all(kept)

@@ -12,7 +12,7 @@ from aerostrata.operators.distance_join import distance_join, with_vector
 from aerostrata.operators.grouped import first_per_key
 from aerostrata.operators.pair_counts import estimate_pairs
 from aerostrata.operators.routes import shortest_routes
-from aerostrata.scratch import cut_lineage, write_and_count
+from aerostrata.scratch import cut_lineage, measured
 from aerostrata.session import in_parallel, small_table
 from aerostrata.sources.tables import read_documents
 
@@ -77,8 +77,7 @@ def airport_hub_routes(spark: SparkSession, data_dir: str, leg_km: float = 50.0)
     )
     routes = shortest_routes(legs, direct, ["band", "longitude"])
     routes = routes.union(hubs.selectExpr("node", "0", "0D"))
-    by_site = cut_lineage(sites.join(routes, "node", "left"))
-    return balanced_join(airports, by_site, site).selectExpr(
+    return balanced_join(airports, sites.join(routes, "node"), site, "left").selectExpr(
         "doc_id", "legs AS min_legs", "km AS min_km"
     )
 
@@ -125,10 +124,9 @@ def obstacle_slope_breaches(
     tops = _points(spark, data_dir, OBSTACLES, "elevation", "height").selectExpr(
         "obstacle_id", *POSITION, "elevation_m + height_m AS top_m"
     )
-    airports, tops = in_parallel(spark, cut_lineage, [airports, tops.where(F.isnotnull("top_m"))])
     allowed = F.col("elevation_m") + F.col("distance_km") * metres_per_km
     return (
-        distance_join(airports, tops, radius_km)
+        distance_join(airports, tops.where(F.isnotnull("top_m")), radius_km)
         .withColumn("excess_m", F.col("top_m") - allowed)
         .where(F.col("excess_m") > 0.001)
         .select("airport_id", "obstacle_id", "distance_km", "top_m", "excess_m")
@@ -139,13 +137,13 @@ def proximity_pair_estimate(
     spark: SparkSession, data_dir: str, radii_km: tuple[int, ...] = (5, 30, 100, 500, 10_000)
 ) -> DataFrame:
     """About how many airport-obstacle pairs each radius would give, before they are built."""
-    (airports, airport_count), (obstacles, obstacle_count) = in_parallel(
+    airports, obstacles = in_parallel(
         spark,
-        lambda feed: write_and_count(with_vector(_points(spark, data_dir, feed))),
+        lambda feed: measured(with_vector(_points(spark, data_dir, feed))),
         [AIRPORTS, OBSTACLES],
     )
     radii, rows, pairs = sorted(set(radii_km)), [], 0
-    for radius, estimate in zip(radii, estimate_pairs(airports, obstacles, radii)):
-        pairs = min(max(pairs, round(estimate)), airport_count * obstacle_count)
-        rows.append((radius, airport_count, obstacle_count, pairs))
+    for radius, estimate in zip(radii, estimate_pairs(airports.rows, obstacles.rows, radii)):
+        pairs = min(max(pairs, round(estimate)), airports.count * obstacles.count)
+        rows.append((radius, airports.count, obstacles.count, pairs))
     return small_table(spark, rows, "radius_km int, airports bigint, obstacles bigint, pairs bigint")

@@ -14,7 +14,7 @@ from aerostrata.layers.records import envelope_records, message_texts
 from aerostrata.layers.updates import merge_processed, refresh_gold
 from aerostrata.operators.grouped import latest_per_key, union_labelled
 from aerostrata.plans.medallion import write_gold, write_processed, write_raw
-from aerostrata.scratch import cut_lineage
+from aerostrata.scratch import measured
 from aerostrata.session import in_parallel
 from aerostrata.sources.merge import replace_keys
 from aerostrata.sources.store import Store
@@ -45,10 +45,10 @@ def upsert_by_name(store: Store, dataset: str, source: DataFrame) -> DataFrame:
     action = F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
     with store.release() as draft:
         compared = _side_by_side(draft.read(dataset), source).where(new.isNotNull())
-        matched = cut_lineage(compared.select("name", "new.*", action.alias("action")))
-        changed = matched.where(F.col("action") != "unchanged").drop("action")
+        matched = measured(compared.select("name", "new.*", action.alias("action")))
+        changed = matched.derive(lambda rows: rows.where("action != 'unchanged'").drop("action"))
         replace_keys(draft, dataset, ["name"], changed)
-    merged = draft.read(dataset).join(matched.select("name", "action"), "name", "left")
+    merged = draft.read(dataset).join(matched.for_join.select("name", "action"), "name", "left")
     return merged.fillna({"action": "kept"})
 
 
@@ -130,7 +130,7 @@ def replay_envelopes(store: Store) -> DataFrame:
         envelopes = draft.read(feed.rejected).where(F.col("reason") == "envelope")
         recovered = processed_rows(envelope_records(envelopes, feed.fields), feed)
         action = F.when(F.col("is_new"), "inserted").otherwise("replaced").alias("action")
-        return merge_processed(draft, feed, recovered).select(
+        return merge_processed(draft, feed, recovered).rows.select(
             "name", action, "msg_partition", "msg_offset", "record_no", "type", "country"
         )
 

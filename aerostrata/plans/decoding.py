@@ -7,13 +7,14 @@ from aerostrata.feeds import AIRPORTS, AIRSPACES, FEEDS, OBSTACLES, Feed
 from aerostrata.functions.binding import once
 from aerostrata.functions.fields import measure, measure_in_metres, number
 from aerostrata.functions.json_text import objects_under, text_struct
+from aerostrata.layers.documents import documents_to_parse
 from aerostrata.layers.inference import as_columns, infer_fields
 from aerostrata.layers.processed import latest_per_name, with_representative_point
 from aerostrata.layers.records import message_texts, named_records, split_records
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.session import in_parallel
 from aerostrata.sources.store import Store
-from aerostrata.sources.tables import MESSAGE_ID, read_all_messages, read_documents, read_messages
+from aerostrata.sources.tables import MESSAGE_ID, read_all_messages, read_messages
 
 
 def message_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def obstacle_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elevation, height and top of every stored obstacle in metres, datums ignored."""
     parsed = once(**{field: measure(F.col(field)) for field in OBSTACLES.measures})
     return (
-        read_documents(spark, data_dir, OBSTACLES)
+        documents_to_parse(spark, data_dir, OBSTACLES)
         .select("doc_id", parsed)
         .select(
             "doc_id",
@@ -93,5 +94,5 @@ def obstacle_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airspace_first_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The representative point of every stored airspace: the first vertex of its geometry."""
-    airspaces = with_representative_point(read_documents(spark, data_dir, AIRSPACES))
+    airspaces = with_representative_point(documents_to_parse(spark, data_dir, AIRSPACES))
     return airspaces.select("doc_id", "geometry_type", "rep_lon", "rep_lat")

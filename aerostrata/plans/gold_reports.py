@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.feeds import AIRPORTS
+from aerostrata.feeds import AIRPORTS, Feed
 from aerostrata.functions.sphere import POSITION, is_located
 from aerostrata.kernels.text import fold_names
 from aerostrata.layers.gold import AIRPORT_AIRSPACES, GOLD, Proximity, current_places, stacked_pairs
@@ -13,18 +13,19 @@ from aerostrata.layers.processed import current_features
 from aerostrata.operators.balanced_join import balanced_join, with_group_totals
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.distance_join import distance_join
-from aerostrata.scratch import cut_lineage
+from aerostrata.scratch import cut_lineage, measured
 from aerostrata.session import in_parallel
-from aerostrata.sources.tables import read_messages, read_topics
+from aerostrata.sources.tables import read_messages
 
 
 def _airports_and_pairs(
     spark: SparkSession, data_dir: str, datasets: Sequence[Proximity]
 ) -> tuple[DataFrame, dict[Proximity, DataFrame]]:
-    feeds = [AIRPORTS, *(gold.other for gold in datasets)]
-    current = current_places(read_topics(spark, data_dir, feeds))
-    airports = current[AIRPORTS]
-    pairs = in_parallel(spark, lambda gold: gold.pairs(airports, current[gold.other]), datasets)
+    def current(feed: Feed) -> DataFrame:
+        return current_places(read_messages(spark, data_dir, feed), feed)
+
+    airports = cut_lineage(current(AIRPORTS))
+    pairs = in_parallel(spark, lambda gold: gold.pairs(airports, current(gold.other)), datasets)
     return airports.withColumnRenamed("name", "airport_name"), dict(zip(datasets, pairs))
 
 
@@ -85,13 +86,13 @@ def airport_airspace_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     airports, pairs = _airports_and_pairs(spark, data_dir, [AIRPORT_AIRSPACES])
     pairs = cut_lineage(pairs[AIRPORT_AIRSPACES].select("airport_name", "airspace_name"))
     # Each airspace is stood for by its least airport, which leaves a graph of airports alone.
-    hosts = cut_lineage(pairs.groupBy("airspace_name").agg(F.min("airport_name").alias("node")))
+    hosts = measured(pairs.groupBy("airspace_name").agg(F.min("airport_name").alias("node")))
     links = balanced_join(pairs, hosts, ["airspace_name"])
     roots = connected_components(links.selectExpr("node AS src", "airport_name AS dst").distinct())
     members = (
         airports.select(F.col("airport_name").alias("node"))
         .join(roots, "node", "left")
-        .join(hosts.groupBy("node").count(), "node", "left")
+        .join(hosts.rows.groupBy("node").count(), "node", "left")
         .select(F.col("node").alias("airport_name"), F.coalesce("root", "node").alias("root"), "count")
     )
     return with_group_totals(

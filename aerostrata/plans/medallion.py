@@ -21,7 +21,7 @@ from aerostrata.layers.processed import build_processed
 from aerostrata.layers.raw import build_raw
 from aerostrata.layers.records import rejected_records
 from aerostrata.operators.grouped import union_labelled
-from aerostrata.session import in_parallel
+from aerostrata.session import in_parallel, together
 from aerostrata.sources.store import Draft, Release, Store
 from aerostrata.sources.tables import read_topics
 
@@ -44,12 +44,16 @@ def write_raw(draft: Draft, topics: dict[Feed, DataFrame]) -> None:
 
 def write_processed(draft: Draft, feeds: Iterable[Feed]) -> None:
     """Replace the processed and the rejected datasets from the stored raw ones."""
-    datasets = {}
-    for feed in feeds:
+
+    def write(feed: Feed) -> None:
         raw = draft.read(feed.raw)
-        datasets[feed.processed] = build_processed(raw, feed)
-        datasets[feed.rejected] = rejected_records(raw)
-    draft.replace_all(datasets)
+        together(
+            draft.store.spark,
+            lambda: draft.replace(feed.processed, build_processed(raw, feed)),
+            lambda: draft.replace(feed.rejected, rejected_records(raw)),
+        )
+
+    in_parallel(draft.store.spark, write, feeds)
 
 
 def write_gold(draft: Draft, datasets: Sequence[Proximity] = GOLD) -> None:
@@ -178,8 +182,8 @@ def obstacles_processed(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _rebuild(spark: SparkSession, data_dir: str, gold: Proximity, output: str | None) -> DataFrame:
-    current = current_places(read_topics(spark, data_dir, [AIRPORTS, gold.other]))
-    pairs = gold.pairs(current[AIRPORTS], current[gold.other])
+    topics = read_topics(spark, data_dir, [AIRPORTS, gold.other])
+    pairs = gold.pairs(*(current_places(messages, feed) for feed, messages in topics.items()))
     return Store(spark, output).replace(gold.name, pairs)
 
 

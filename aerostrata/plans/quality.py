@@ -8,7 +8,7 @@ from aerostrata.functions.binding import let, once
 from aerostrata.functions.fields import measure, measure_in_metres, number
 from aerostrata.functions.geojson import first_vertex
 from aerostrata.functions.sphere import POSITION, haversine_km, is_located
-from aerostrata.layers.documents import limits_in_metres
+from aerostrata.layers.documents import documents_to_parse, limits_in_metres
 from aerostrata.layers.processed import typed
 from aerostrata.layers.records import (
     RECORD_ORDER,
@@ -21,7 +21,7 @@ from aerostrata.operators.balanced_join import balanced_join
 from aerostrata.operators.grouped import latest_per_key, union_labelled
 from aerostrata.scratch import cut_lineage
 from aerostrata.sources.store import Store
-from aerostrata.sources.tables import MESSAGE_ID, read_documents, read_messages, read_topics
+from aerostrata.sources.tables import MESSAGE_ID, read_messages, read_topics
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,7 +75,8 @@ def document_validation(spark: SparkSession, data_dir: str, output: str | None =
 
     def with_reasons(feed: Feed) -> DataFrame:
         broken = F.array(*(F.when(breaks, rule) for rule, breaks in document_rules(feed).items()))
-        return read_documents(spark, data_dir, feed).select("*", once(reasons=F.array_compact(broken)))
+        documents = documents_to_parse(spark, data_dir, feed)
+        return documents.select("*", once(reasons=F.array_compact(broken)))
 
     verdict = F.when(F.size("reasons") == 0, "passed").otherwise("quarantined")
     with Store(spark, output).release() as draft:

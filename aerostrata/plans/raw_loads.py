@@ -13,7 +13,7 @@ from aerostrata.layers.raw import build_raw, unseen_texts
 from aerostrata.layers.records import MESSAGE_ORDER, message_texts, named_records
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.plans.medallion import write_raw
-from aerostrata.scratch import write_and_count
+from aerostrata.scratch import measured
 from aerostrata.sources.landing import FILE_COLUMNS, read_landing
 from aerostrata.sources.store import Store
 from aerostrata.sources.tables import MESSAGE_ID, read_messages, read_topics
@@ -56,7 +56,7 @@ def append_new_messages(messages: DataFrame, feed: Feed, store: Store) -> None:
 
     texts = build_raw(pending.where(_up_to(reached)))
     if feed.raw in draft:
-        texts = unseen_texts(write_and_count(texts)[0], draft, feed)
+        texts = unseen_texts(measured(texts), draft, feed)
     run_no = progress["runs"] + 1
     draft.append(feed.raw, texts.withColumn("run_no", F.lit(run_no)))
     offsets = sorted((saved | reached).items())

@@ -1,4 +1,8 @@
-"""What dashboards and API clients read: datasets by name, as rows, JSON documents or pages."""
+"""What dashboards and API clients read: datasets by name, as rows, JSON documents or pages.
+
+The jobs here serve what the main job has stored in ``output``, and build a dataset from the
+topics only if it is not there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +14,8 @@ from aerostrata.layers.processed import build_processed
 from aerostrata.layers.records import message_texts
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.operators.ordered import with_row_index
-from aerostrata.plans.medallion import run_medallion
+from aerostrata.plans.medallion import write_gold
+from aerostrata.session import in_parallel
 from aerostrata.sources.connectors import DocumentDatabase
 from aerostrata.sources.store import Release, Store
 from aerostrata.sources.tables import read_documents, read_messages, read_topics
@@ -62,11 +67,25 @@ def as_pages(features: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def dataset_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the main job and export the public datasets; return the documents read back."""
+def _with_datasets(spark: SparkSession, data_dir: str, output: str | None, names) -> Store:
+    """The store, once those of the named public datasets that it lacks are built from the topics."""
     store = Store(spark, output)
-    run_medallion(read_topics(spark, data_dir), store)
-    release = export_served(store)
+    missing = set(names) - set(store.latest().datasets)
+
+    def process(feed: Feed) -> None:
+        texts = message_texts(read_messages(spark, data_dir, feed))
+        draft.replace(feed.processed, build_processed(texts, feed))
+
+    if missing:
+        with store.release() as draft:
+            in_parallel(spark, process, [feed for feed in FEEDS if feed.processed in missing])
+            write_gold(draft, [gold for gold in GOLD if gold.name in missing])
+    return store
+
+
+def dataset_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the public datasets as JSON; return the documents read back, with their key fields."""
+    release = export_served(_with_datasets(spark, data_dir, output, SERVED))
     lines = {name: spark.read.text(release.folders(f"{name}_json")) for name in SERVED}
     names = ("name", "airport_name", *(gold.other_name for gold in GOLD))
     numbers = ("latitude", "upperLimit_value", "distance_km")
@@ -84,8 +103,8 @@ def dataset_json_export(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def dataset_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the main job and show the names in the first five rows of each public dataset."""
-    release = run_medallion(read_topics(spark, data_dir), Store(spark, output))
+    """The names in the first five rows of each public dataset."""
+    release = _with_datasets(spark, data_dir, output, SERVED).latest()
     previews = {
         name: preview(release, name).select(
             "row_no", *(F.col(old).alias(new) for old, new in zip(key, ("name", "other_name")))
@@ -95,18 +114,9 @@ def dataset_preview(spark: SparkSession, data_dir: str, output: str | None = Non
     return union_labelled("dataset", previews)
 
 
-def _processed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return build_processed(message_texts(read_messages(spark, data_dir, feed)), feed)
-
-
 def airport_map_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The map dashboard's four columns for every processed airport, located or not.
-
-    They are read from the store, where the processed airports are built first if it lacks them.
-    """
-    store = Store(spark, output)
-    if AIRPORTS.processed not in store.latest():
-        store.replace(AIRPORTS.processed, _processed(spark, data_dir, AIRPORTS))
+    """The map dashboard's four columns for every processed airport, located or not."""
+    store = _with_datasets(spark, data_dir, output, [AIRPORTS.processed])
     airports = read_served(store.latest(), AIRPORTS.processed)
     return airports.select("latitude", "longitude", "name", "country")
 
@@ -115,8 +125,9 @@ def obstacle_paged_export(
     spark: SparkSession, data_dir: str, output: str | None = None, page_size: int = 1000
 ) -> DataFrame:
     """Export the processed obstacles as one JSON document per page; return each item's place."""
-    pages = as_pages(_processed(spark, data_dir, OBSTACLES), page_size)
-    stored = Store(spark, output).replace("obstacle_pages_json", pages, format="json")
+    store = _with_datasets(spark, data_dir, output, [OBSTACLES.processed])
+    pages = as_pages(read_served(store.latest(), OBSTACLES.processed), page_size)
+    stored = store.replace("obstacle_pages_json", pages, format="json")
     return stored.select("page", "totalPages", F.posexplode("items")).select(
         "col.name",
         "col.type",

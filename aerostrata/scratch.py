@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-# A table of narrow rows is broadcast up to this many of them, and shuffled beyond.
-BROADCAST_ROWS = 200_000
+from aerostrata import limits
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,19 +36,62 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``rows`` to a scratch table; return that table and its number of rows.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, once, into a Parquet table.
 
-    Loops prefer this to a checkpoint. The count comes with the write, and the optimizer sees the
-    table's true size, where a checkpoint hands on an estimate that compounds with every join.
+    Loops prefer this to a checkpoint, whose size estimate compounds with every join until the
+    planner spends its time multiplying huge numbers.
     """
-    spark, written = rows.sparkSession, Observation()
-    path = new_folder(spark, "step")
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), written.get["rows"]
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once for use in joins, marked for broadcast only if it proves small."""
-    table, count = write_and_count(rows)
-    return F.broadcast(table) if count <= BROADCAST_ROWS else table
+@dataclass(frozen=True)
+class Measured:
+    """Rows that are cheap to read again, with upper bounds on their ``count`` and their bytes."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    metrics: dict
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= limits.BROADCAST_BYTES
+
+    @property
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small enough."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def derive(self, step: Callable[[DataFrame], DataFrame], copies: int = 1) -> "Measured":
+        """Apply a step that adds at most four numbers to a row and repeats it ``copies`` times."""
+        size = (self.size + 32 * self.count) * copies
+        return replace(self, rows=step(self.rows), count=self.count * copies, size=size)
+
+
+def measured(rows: DataFrame | Measured, **metrics: Column) -> Measured:
+    """Checkpoint ``rows``, measuring them and any aggregate ``metrics`` in the same pass."""
+    if isinstance(rows, Measured):
+        return rows
+    width = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    metrics |= {"_count": F.count("*"), "_size": F.expr(f"coalesce(sum({width}), 0)")}
+    observation = Observation()
+    stored = cut_lineage(rows.observe(observation, *(v.alias(k) for k, v in metrics.items())))
+    found = dict(observation.get)
+    return Measured(stored, found.pop("_count"), found.pop("_size"), found)
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        each = _bytes("_item", kind.elementType)
+        if "_item" in each:
+            return f"24 + coalesce(aggregate({value}, 0L, (_sum, _item) -> _sum + {each}), 0)"
+        return f"24 + coalesce(bigint(array_size({value})) * ({each}), 0)"
+    return "8"

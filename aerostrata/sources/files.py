@@ -1,8 +1,12 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop path."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Files of this total size are worth parsing in many tasks, but Spark reads them in one or two.
+_SPREAD_BYTES = range(250_000, 32_000_000)
 
 
 class Files:
@@ -55,3 +59,16 @@ class Files:
 
     def _glob(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share rows that come from a few small files among all cores, ahead of costly parsing.
+
+    Any other input is left as it is, so large tables are never shuffled for this.
+    """
+    spark = rows.sparkSession
+    files = [] if rows.isStreaming else [unquote(uri) for uri in rows.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < 2 * len(files) < cores and sum(map(Files(spark, files[0]).size, files)) in _SPREAD_BYTES:
+        return rows.repartition(cores, *key)
+    return rows

@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata import limits
+from aerostrata.scratch import Measured, measured
 from aerostrata.sources.store import Draft
 
-BUCKET_BYTES = 128_000_000
-
 
 def merge(
     draft: Draft,
@@ -34,7 +34,7 @@ def merge(
         return
     current, wanted = _bucket_counts(draft, name)
     if wanted == 1:
-        draft.replace(name, combine(draft.read(name)))
+        draft.replace(name, combine(draft.read(name)).hint("rebalance"))
         return
 
     bucket = F.format_string(f"%dof{wanted}", F.pmod(F.xxhash64(*key), F.lit(wanted)))
@@ -50,9 +50,15 @@ def merge(
         draft.replace(name, combined(None), slice_by=bucket)
 
 
-def replace_keys(draft: Draft, name: str, key: Sequence[str], rows: DataFrame) -> None:
+def replace_keys(draft: Draft, name: str, key: Sequence[str], rows: DataFrame | Measured) -> None:
     """Put ``rows`` in place of the stored rows with the same key."""
-    merge(draft, name, key, rows, lambda old: old.join(rows, list(key), "anti").unionByName(rows))
+    new = measured(rows)
+
+    def replaced(old: DataFrame) -> DataFrame:
+        return new.rows.unionByName(old.join(new.for_join, list(key), "anti"))
+
+    if new.count or name not in draft:
+        merge(draft, name, key, new.rows, replaced)
 
 
 def _bucket_counts(draft: Draft, name: str) -> tuple[int, int]:
@@ -65,5 +71,5 @@ def _bucket_counts(draft: Draft, name: str) -> tuple[int, int]:
         total = size * len(folders)
     else:
         count, total = 1, sum(map(draft.store.files.size, folders))
-    needed = math.ceil(total / BUCKET_BYTES)
+    needed = math.ceil(total / limits.BUCKET_BYTES)
     return count, needed if needed > 2 * count else count

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.feeds import FEEDS, Feed
 from aerostrata.operators.grouped import union_labelled
-from aerostrata.sources.files import Files
 
 MESSAGE_ID = ("msg_partition", "msg_offset")
 MESSAGE_SCHEMA = (
@@ -25,20 +24,10 @@ DOCUMENT_SCHEMAS = {
     ),
 }
 
-# A lone file in this range of sizes is worth several tasks but has too few row groups to give them.
-_SPREAD_BYTES = range(100_000, 128_000_000)
-
-
-def _read(spark: SparkSession, path: str, schema: str, key: tuple[str, ...]) -> DataFrame:
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) == 1 and Files(spark, path).size(path) in _SPREAD_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism, *key)
-    return table
-
 
 def read_messages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's archived topic, from its earliest message. Rows may repeat a message."""
-    return _read(spark, f"{data_dir}/{feed.feature}_messages.parquet", MESSAGE_SCHEMA, MESSAGE_ID)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir}/{feed.feature}_messages.parquet")
 
 
 def read_topics(spark: SparkSession, data_dir: str, feeds=FEEDS) -> dict[Feed, DataFrame]:
@@ -54,9 +43,9 @@ def read_all_messages(spark: SparkSession, data_dir: str, feeds=FEEDS) -> DataFr
 def read_documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The flat, uncleaned documents that earlier loads left for a feed."""
     path = f"{data_dir}/{feed.feature}_docs.parquet"
-    return _read(spark, path, DOCUMENT_SCHEMAS[feed.name], ("doc_id",))
+    return spark.read.schema(DOCUMENT_SCHEMAS[feed.name]).parquet(path)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's answers that wait to be published. Rows may repeat a response."""
-    return _read(spark, f"{data_dir}/poll_responses.parquet", RESPONSE_SCHEMA, ("response_id",))
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{data_dir}/poll_responses.parquet")

@@ -12,10 +12,11 @@ from aerostrata.functions.sphere import POSITION, haversine_km, is_located
 from aerostrata.layers.documents import located_documents
 from aerostrata.layers.processed import typed
 from aerostrata.layers.records import RECORD_ORDER, message_texts, named_records
+from aerostrata.operators.balanced_join import balanced_join
 from aerostrata.operators.distance_join import distance_join
 from aerostrata.operators.grouped import latest_per_key
 from aerostrata.operators.ordered import with_previous
-from aerostrata.scratch import write_and_count
+from aerostrata.scratch import cut_lineage, measured
 from aerostrata.sources.merge import merge
 from aerostrata.sources.store import Draft, Store
 from aerostrata.sources.tables import MESSAGE_ID
@@ -52,7 +53,8 @@ def alerts_stream(
     )
 
     def update(draft: Draft, reports: DataFrame) -> None:
-        draft.append(ALERTS, distance_join(reports, airports, radius_km))
+        pairs = distance_join(reports, airports, radius_km)
+        draft.append(ALERTS, pairs.select(*report, "airport_id", "distance_km"))
 
     first_reports = without_local_copies(tall, report).select(*report).dropDuplicates()
     return into_store(first_reports, store, ALERTS, update)
@@ -68,10 +70,10 @@ def moves_stream(messages: DataFrame, store: Store, min_km: float = 1.0) -> Data
     is_affected = order >= F.col("since")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        draft.append(SIGHTINGS, batch)
-        touched, _ = write_and_count(batch.groupBy("name").agg(F.min(order).alias("since")))
+        batch = draft.append(SIGHTINGS, batch)
+        touched = measured(batch.groupBy("name").agg(F.min(order).alias("since")))
         # All of a name's earlier sightings share the null slot, which keeps the last of them.
-        slotted = draft.read(SIGHTINGS).join(touched, "name")
+        slotted = balanced_join(draft.read(SIGHTINGS), touched, ["name"])
         slotted = slotted.select(*batch.columns, F.when(is_affected, order).alias("slot"))
         recent = latest_per_key(slotted, ["name", "slot"], RECORD_ORDER).drop("slot")
         jumps = with_previous(recent, ["name"], RECORD_ORDER, POSITION).select(
@@ -85,11 +87,11 @@ def moves_stream(messages: DataFrame, store: Store, min_km: float = 1.0) -> Data
         jumps = jumps.where(F.col("moved_km") >= min_km)
 
         def corrected(stored: DataFrame) -> DataFrame:
-            judged = stored.join(touched, "name", "left")
+            judged = balanced_join(stored, touched, ["name"], "left")
             return judged.where(F.isnull("since") | ~is_affected).select(*jumps.columns).union(jumps)
 
         if MOVES in draft:
-            merge(draft, MOVES, ["name"], touched, corrected)
+            merge(draft, MOVES, ["name"], touched.rows, corrected)
         else:
             draft.replace(MOVES, jumps)
 
@@ -101,7 +103,7 @@ def stream_obstacle_alerts(
 ) -> DataFrame:
     """Stream the obstacle topic; return the alerts for obstacles of 100 m within 5 km of an airport."""
     stored = located_documents(spark, data_dir, AIRPORTS)
-    airports, _ = write_and_count(stored.selectExpr("doc_id AS airport_id", *POSITION))
+    airports = cut_lineage(stored.selectExpr("doc_id AS airport_id", *POSITION))
     job = partial(alerts_stream, airports=airports)
     return backfill(spark, data_dir, [OBSTACLES], job, output).read(ALERTS)
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from aerostrata.feeds import FEEDS
 from aerostrata.functions.json_text import records_in, utf8_text
 from aerostrata.functions.times import micros, period_start
+from aerostrata.scratch import cut_lineage
 from aerostrata.sources.merge import merge, replace_keys
 from aerostrata.sources.store import Draft, Store
 from aerostrata.sources.tables import MESSAGE_ID
@@ -84,7 +85,7 @@ def sessions_stream(
             F.max("msg_time").alias("last_time"),
             F.count("*").alias("messages"),
         )
-        new = stretches.drop("period")
+        new = cut_lineage(stretches.drop("period"))
         merge(draft, SESSIONS, _LOG, new, lambda old: joined_sessions(old.unionByName(new), gap))
 
     distinct = messages.select("feed", *MESSAGE_ID, "msg_time").dropDuplicates(["feed", *MESSAGE_ID])
