@@ -9,6 +9,8 @@ DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)
 
 # The members of an elevation or a height, as the provider sends them.
 MEASURE = "struct<value: double, unit: int, referenceDatum: int>"
+# How nearly all measures are spelled. Cutting those up is several times faster than parsing them.
+_USUAL_MEASURE = r'\A\{"value":-?(?:0|[1-9]\d*+)(?:\.\d++)?,"unit":\d,"referenceDatum":\d\}\z'
 # Metres per unit code: metres, feet, flight levels.
 METRES_PER_UNIT = {0: 1.0, 1: 0.3048, 6: 30.48}
 # The datum code of a limit that is measured from the ground.
@@ -24,7 +26,14 @@ def number(text: Column) -> Column:
 
 def measure(text: Column) -> Column:
     """The ``MEASURE`` struct in a text. A mistyped member is null and leaves the others intact."""
-    return parse_exact(text, MEASURE, allow_mistyped=True)
+
+    def member(place: int) -> Column:
+        up_to_member = F.substring_index(F.rtrim(text, F.lit("}")), ",", place)
+        return F.substring_index(up_to_member, ":", -1)
+
+    cut_out = F.struct(member(1), member(2), member(3)).try_cast(MEASURE)
+    parsed = parse_exact(text, MEASURE, allow_mistyped=True)
+    return F.when(text.rlike(_USUAL_MEASURE), cut_out).otherwise(parsed)
 
 
 def in_metres(value: Column, unit: Column) -> Column:

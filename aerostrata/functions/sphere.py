@@ -29,8 +29,9 @@ def haversine_km(
 
     narrowing = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
     half_chord = F.sqrt(haversine(lat2 - lat1) + narrowing * haversine(lon2 - lon1))
-    # Rounding can lift antipodes just above 1. Dividing clamps that and keeps null and NaN.
-    return F.asin(half_chord / F.greatest(half_chord, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+    # Rounding can lift antipodes just above 1. The ceiling is null or NaN whenever a coordinate is.
+    ceiling = (lat1 + lon1 + lat2 + lon2) * 0 + 1
+    return F.asin(F.least(half_chord, ceiling)) * (2 * EARTH_RADIUS_KM)
 
 
 def map_square(degrees: float) -> Column:
@@ -53,3 +54,8 @@ def direction(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
 def chord(distance_km: float) -> float:
     """The straight-line distance between unit vectors that lie ``distance_km`` apart."""
     return 2 * math.sin(min(max(distance_km, 0.0) / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def arc_km(length: Column) -> Column:
+    """The distance along the ground between unit vectors that lie a chord of ``length`` apart."""
+    return F.asin(F.least(length / 2, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)

@@ -17,6 +17,7 @@ COLUMN_TYPES = {
     "struct": "map<string, string>",
     "array": "array<string>",
 }
+_BITS = {kind: 1 << place for place, kind in enumerate(COLUMN_TYPES)}
 # A feed that invents field names must not make a table of unbounded width. The least filled
 # fields beyond this number share one map column.
 MOST_COLUMNS = 500
@@ -29,39 +30,36 @@ def infer_fields(records: DataFrame, *aggregates: Column) -> DataFrame:
     Whole numbers are 'long', and 'double' once mixed with other numbers. Any other mixture, or
     nothing but nulls, is 'string'. ``aggregates`` run over the records that have the field.
     """
-    members = F.map_entries(F.from_json("record", "map<string, string>"))
+    texts = F.from_json("record", "map<string, string>")
     variants = F.map_values(F.from_json("record", "map<string, variant>"))
-    described = F.zip_with(
-        members,
-        F.coalesce(variants, F.array()),
-        lambda member, variant: F.struct(
-            member["key"].alias("field"), _kind(member["value"], variant).alias("value_kind")
-        ),
+    parsed = records.select("*", once(_texts=texts, _variant=F.coalesce(variants, F.array())))
+    members = F.arrays_zip(
+        F.map_keys("_texts").alias("field"), F.map_values("_texts").alias("_text"), "_variant"
     )
-    kind = F.col("value_kind")
-    merged = F.when(F.every(kind == "long"), "long")
-    merged = merged.when(F.every(kind.isin("long", "double")), "double")
-    for uniform in ("boolean", "struct", "array"):
-        merged = merged.when(F.every(kind == uniform), uniform)
+    seen = F.bit_or("_kind")
+    merged = F.when(seen == _BITS["long"] | _BITS["double"], "double")
+    for kind, bit in _BITS.items():
+        merged = merged.when(seen == bit, kind)
     return (
-        records.select("*", F.inline(described))
+        parsed.select(*records.columns, F.inline(members))
+        .withColumn("_kind", _kind_bit(F.col("_text"), F.col("_variant")))
         .groupBy("field")
-        .agg(merged.otherwise("string").alias("kind"), F.count(kind).alias("filled"), *aggregates)
+        .agg(merged.otherwise("string").alias("kind"), F.count("_text").alias("filled"), *aggregates)
     )
 
 
-def _kind(text: Column, variant: Column) -> Column:
+def _kind_bit(text: Column, variant: Column) -> Column:
     """The kind of one JSON value. Only the variant tells the string "4" from the number 4."""
-    opening = F.left(text, F.lit(1))
+    is_whole = text.rlike(r"\A-?[0-9]++\z") & F.isnotnull(text.try_cast("bigint"))
     return (
         F.when(F.isnull(text), None)
-        .when(F.to_json(variant).startswith('"'), "string")
-        .when(opening == "{", "struct")
-        .when(opening == "[", "array")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.rlike(r"\A-?[0-9]+\z") & F.isnotnull(text.try_cast("bigint")), "long")
-        .when(F.isnotnull(text.try_cast("double")), "double")
-        .otherwise("string")
+        .when(F.schema_of_variant(variant) == "STRING", _BITS["string"])
+        .when(text.startswith("{"), _BITS["struct"])
+        .when(text.startswith("["), _BITS["array"])
+        .when(text.isin("true", "false"), _BITS["boolean"])
+        .when(is_whole, _BITS["long"])
+        .when(F.isnotnull(text.try_cast("double")), _BITS["double"])
+        .otherwise(_BITS["string"])
     )
 
 

@@ -10,7 +10,14 @@ from aerostrata.functions.binding import once
 from aerostrata.functions.fields import measure, number
 from aerostrata.functions.geojson import first_vertex
 from aerostrata.functions.sphere import POSITION
-from aerostrata.layers.records import RECORD_ORDER, message_texts, named_records
+from aerostrata.layers.records import (
+    RECORD_ORDER,
+    message_texts,
+    named_records,
+    rejection_reason,
+    verbatim_records,
+    with_fields,
+)
 from aerostrata.operators.grouped import latest_per_key
 
 
@@ -52,17 +59,36 @@ def latest_per_name(records: DataFrame) -> DataFrame:
 
 
 def processed_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of a processed dataset, from verbatim named records with all declared fields.
+    """The rows of a processed dataset, from ``verbatim_records``.
 
     ``record`` keeps the JSON with every undeclared field. The record's place in the topic stays
     too, so that later merges can tell which of two versions is newer.
     """
-    return typed(latest_per_name(records).select(*feed.fields, "record", *RECORD_ORDER), feed)
+    named = records.where(F.isnotnull("name")).select("name", "record", *RECORD_ORDER)
+    return typed(with_fields(latest_per_name(named), feed.fields), feed)
 
 
 def build_processed(texts: DataFrame, feed: Feed) -> DataFrame:
     """A feed's processed dataset, from its raw dataset or any other message texts."""
-    return processed_rows(named_records(texts, feed.fields, verbatim=True), feed)
+    return processed_rows(verbatim_records(texts), feed)
+
+
+def processed_and_rejected(texts: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of ``build_processed`` and of ``rejected_records``, from one pass over the texts.
+
+    Only the rejected rows have a ``reason`` and ``json``.
+    """
+    is_rejected = F.isnull("name")
+    records = verbatim_records(texts).select(
+        "name",
+        F.when(~is_rejected, F.col("record")).alias("record"),
+        *RECORD_ORDER,
+        F.when(is_rejected, F.col("json")).alias("json"),
+        rejection_reason().alias("reason"),
+        F.when(is_rejected, F.struct(*RECORD_ORDER)).alias("_own_key"),
+    )
+    latest = latest_per_key(records, ["name", "_own_key"], RECORD_ORDER).drop("_own_key")
+    return typed(with_fields(latest, feed.fields), feed)
 
 
 def current_features(messages: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:

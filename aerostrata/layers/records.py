@@ -7,7 +7,7 @@ a page of the provider's API that nobody unwrapped.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.binding import let, once
@@ -25,6 +25,7 @@ from aerostrata.sources.files import spread
 # Of two messages or records, the later is the greater in these columns.
 MESSAGE_ORDER = ("msg_time", "msg_offset", "msg_partition")
 RECORD_ORDER = (*MESSAGE_ORDER, "record_no")
+REJECTED_COLUMNS = ("json", *RECORD_ORDER, "reason")
 
 
 def message_texts(messages: DataFrame, *keep: str) -> DataFrame:
@@ -32,64 +33,67 @@ def message_texts(messages: DataFrame, *keep: str) -> DataFrame:
     return messages.select(utf8_text(F.col("msg_value")).alias("json"), *MESSAGE_ORDER, *keep)
 
 
-def split_records(
-    texts: DataFrame, fields: Sequence[str], *, verbatim: bool = False, keep_corrupt: bool = False
-) -> DataFrame:
-    """One row per record, with ``record_no`` and the given fields as text in place of ``json``.
+def split_records(texts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per record, with ``record_no`` and the given fields as text in place of ``json``."""
+    return _exploded(texts, records_in(F.col("json"), fields)).drop("json", "_fields")
 
-    ``verbatim`` adds the record's own JSON as ``record``, so that undeclared fields travel along.
-    ``keep_corrupt`` counts a corrupt message as one record whose fields are all null.
-    """
-    text = F.col("json")
-    records = records_in(text, fields)
-    if verbatim:
-        records = let(
-            records,
-            lambda found: F.zip_with(
-                found, record_texts(text), lambda row, own: row.withField("record", own)
-            ),
-        )
-    if keep_corrupt:
-        records = F.coalesce(records, F.array(F.lit(None)))
-    kept = [column for column in texts.columns if column != "json"]
-    exploded = F.posexplode(records).alias("record_no", "fields")
-    return spread(texts, *MESSAGE_ORDER).select(*kept, exploded).select(*kept, "record_no", "fields.*")
-
-
-def named_records(texts: DataFrame, fields: Sequence[str], *, verbatim: bool = False) -> DataFrame:
+
+def named_records(texts: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """The records that have a name, with it and the given fields. The empty string is a name."""
     fields = ["name", *(field for field in fields if field != "name")]
-    return split_records(texts, fields, verbatim=verbatim).where(F.isnotnull("name"))
+    return split_records(texts, fields).where(F.isnotnull("name"))
 
 
-def rejected_records(texts: DataFrame) -> DataFrame:
-    """One row per corrupt message and per nameless record, with ``record_no`` and ``reason``.
+def verbatim_records(texts: DataFrame) -> DataFrame:
+    """One row per record, with ``record_no``, its ``name``, and its own JSON as ``record``.
+
+    A corrupt message counts as one row whose name and record are null. The other fields can wait
+    until the superseded records are gone; see ``with_fields``.
+    """
+    text = F.col("json")
+
+    def with_texts(found: Column) -> Column:
+        return F.zip_with(found, record_texts(text), lambda row, own: row.withField("record", own))
+
+    records = let(records_in(text, ["name"]), with_texts)
+    return _exploded(texts, F.coalesce(records, F.array(F.lit(None)))).drop("_fields")
+
+
+def with_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Put the given fields of ``record``, as text, ahead of the other columns."""
+    others = records.drop(*fields).columns
+    parsed = records.select(*others, once(_fields=F.from_json("record", text_struct(fields))))
+    return parsed.select("_fields.*", *others)
+
+
+def rejection_reason() -> Column:
+    """Why one of the ``verbatim_records`` cannot be processed; null if it can.
 
     The reason is 'empty', 'corrupt', 'envelope' or 'no_name'.
     """
     text = F.col("json")
-    records = F.coalesce(records_in(text, ["name"]), F.array(F.lit(None)))
     has_items = F.isnotnull(F.from_json(text, "items array<string>")["items"])
-    reason = (
-        F.when(is_blank(text), "empty")
-        .when(F.isnull("fields"), "corrupt")
+    return (
+        F.when(F.isnotnull("name"), None)
+        .when(is_blank(text), "empty")
+        .when(F.isnull("record"), "corrupt")
         .when(~opens_array(text) & has_items, "envelope")
         .otherwise("no_name")
     )
-    return (
-        spread(texts, *MESSAGE_ORDER)
-        .select("*", F.posexplode(records).alias("record_no", "fields"))
-        .where(F.isnull("fields.name"))
-        .select(*texts.columns, "record_no", reason.alias("reason"))
-    )
 
 
-def envelope_records(envelopes: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The named items of envelopes, in the form of verbatim ``named_records``."""
+def rejected_records(texts: DataFrame) -> DataFrame:
+    """One row per corrupt message and per nameless record, with its ``rejection_reason``."""
+    nameless = verbatim_records(texts).where(F.isnull("name"))
+    return nameless.withColumn("reason", rejection_reason()).select(*REJECTED_COLUMNS)
+
+
+def envelope_records(envelopes: DataFrame) -> DataFrame:
+    """The items of envelopes, in the form of ``verbatim_records``."""
     items = F.posexplode(objects_under(F.col("json"), "items")).alias("record_no", "record")
-    return (
-        envelopes.select(*MESSAGE_ORDER, items)
-        .select("*", once(fields=F.from_json("record", text_struct(fields))))
-        .select(*RECORD_ORDER, "fields.*", "record")
-        .where(F.isnotnull("name"))
-    )
+    return with_fields(envelopes.select(*MESSAGE_ORDER, items), ["name"])
+
+
+def _exploded(texts: DataFrame, records: Column) -> DataFrame:
+    numbered = F.posexplode(records).alias("record_no", "_fields")
+    return spread(texts, *MESSAGE_ORDER).select("*", numbered).select("*", "_fields.*")

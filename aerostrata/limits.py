@@ -6,9 +6,11 @@ BROADCAST_BYTES = 64_000_000
 TASK_ROWS = 500_000
 # The rows of one join key, per side, beyond which the key is cut into tiles.
 TILE_ROWS = 1024
-# The distinct positions beyond which a cell is split: for searches within a radius, where a
-# cell's points are cheap to test, and for searches across the globe, where they must be ranked.
+# The distinct positions beyond which a cube is split: for searches within a radius, where a
+# cube's points are cheap to test, and for searches across the globe, where they must be ranked.
 RADIUS_LEAF_SITES = 512
-GLOBAL_LEAF_SITES = 128
+GLOBAL_LEAF_SITES = 64
+# Crowded keys and cubes are spotted in a sample that holds about this many rows of a full one.
+SAMPLED_ROWS = 16
 # The size of one hash bucket of a dataset that is merged into.
 BUCKET_BYTES = 128_000_000

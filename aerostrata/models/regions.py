@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import AIRPORTS
-from aerostrata.functions.sphere import POSITION, direction
+from aerostrata.functions.sphere import POSITION, direction, map_square
 from aerostrata.layers.documents import located_documents
-from aerostrata.operators.distance_join import VECTOR, with_vector
-from aerostrata.scratch import cut_lineage
+from aerostrata.operators.cubes import VECTOR, with_vector
+from aerostrata.scratch import cut_lineage, measured
 from aerostrata.sources.store import Store
 
+SQUARE_DEGREES = 0.5
 # Refining stops once no more than this share of the points would still change regions.
 UNSETTLED_SHARE = 0.01
 MOST_REFINEMENTS = 200
@@ -32,12 +33,16 @@ def region_of(points: DataFrame, count: int) -> Column:
 
     With no more distinct positions than that, each is a region.
     """
-    if points.select(*POSITION).distinct().limit(count + 1).count() <= count:
+    # The squares of the map are few however many points there are, so k-means runs on them.
+    middle = array_to_vector(F.array(*map(F.avg, VECTOR))).alias("features")
+    by_square = points.groupBy(map_square(SQUARE_DEGREES).alias("square"))
+    squares = measured(by_square.agg(middle, F.count("*").alias("weight")))
+    if squares.count <= count and points.select(*POSITION).distinct().count() <= count:
         return F.struct(*POSITION)
-    features = points.select(array_to_vector(F.array(*VECTOR)).alias("features"))
-    centres = KMeans(k=count, maxIter=10, tol=0.0, seed=0).fit(features).clusterCenters()
+    k_means = KMeans(k=count, maxIter=10, tol=0.0, seed=0, weightCol="weight")
+    centres = k_means.fit(squares.rows).clusterCenters()
 
-    # KMeans neither refills a region that runs empty nor tells how settled the points are.
+    # The points themselves then move until they settle, and refill any region that ran empty.
     for _ in range(MOST_REFINEMENTS):
         region = _nearest(centres)["region"]
         means = [row[1:] for row in sorted(points.groupBy(region).avg(*VECTOR).collect())]

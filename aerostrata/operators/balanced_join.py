@@ -15,8 +15,6 @@ from aerostrata import limits
 from aerostrata.scratch import Measured, measured
 from aerostrata.session import shuffle_partitions, small_table
 
-# Crowded keys are spotted in a sample that holds about this many rows of a full tile.
-_SAMPLED_PER_TILE = 16
 # Bounds the broadcast table of splits. A key beyond these holds under 0.001% of the work.
 _MOST_SPLIT_KEYS = 100_000
 
@@ -33,7 +31,7 @@ def balanced_join(
         rows = left.rows if isinstance(left, Measured) else left
         return rows.join(right.for_join, list(on), how)
 
-    left, right = (measured(side).rows.withColumn("_key", F.xxhash64(*on)) for side in (left, right))
+    left, right = (s.rows.withColumn("_key", F.xxhash64(*on)) for s in (measured(left), right))
     keys, partitions = ["_key", *on], shuffle_partitions(left.sparkSession)
     # A left row can only tell that it has no partner if it sees the whole right side of its key.
     splits = _crowded_keys(left, right, partitions, partitions if how == "inner" else 1)
@@ -55,7 +53,7 @@ def _crowded_keys(
     left: DataFrame, right: DataFrame, most_left: int, most_right: int
 ) -> DataFrame | None:
     """Into how many parts each side of each crowded key is cut; None if no key is crowded."""
-    fraction = min(_SAMPLED_PER_TILE / limits.TILE_ROWS, 1.0)
+    fraction = min(limits.SAMPLED_ROWS / limits.TILE_ROWS, 1.0)
     sample = (
         left.select("_key", F.lit(True).alias("is_left"))
         .union(right.select("_key", F.lit(False)))

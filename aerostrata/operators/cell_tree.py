@@ -1,21 +1,27 @@
 """Searches around points that stay cheap where the points are crowded.
 
 A distance join lists every pair, and in a dense city that is the square of its size. Jobs that
-only count, rank or pick among the neighbours can take a whole cell of them at once. The tree here
-is a table of nested cubes that is only as deep as the data is dense: cubes are split where they
-are crowded, and a search, one join per level, opens a cube only if it cannot take or skip it whole.
+only count, rank or pick among the neighbours can take a whole cube of them at once::
+
+    tree = CellTree(obstacles, radius_km=5)
+    tallest = tree.members().groupBy(*BLOCK).agg(F.max("height_m").alias("height_m"))
+    tree.blocks_within(airports, tallest).groupBy("airport_id").max("height_m")
+
+The tree is a table of nested cubes that is only as deep as the data is dense: a cube is split
+where it is crowded. A search is one join per level, and it opens a cube only if it can neither
+take it whole nor skip it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata import limits
-from aerostrata.functions.sphere import EARTH_RADIUS_KM, POSITION, chord, haversine_km, unit_vector
+from aerostrata.functions.sphere import POSITION, arc_km, chord, haversine_km, unit_vector
 from aerostrata.operators.balanced_join import balanced_join
-from aerostrata.operators.distance_join import (
+from aerostrata.operators.cubes import (
     CUBE,
     SLACK,
     VECTOR,
@@ -23,64 +29,56 @@ from aerostrata.operators.distance_join import (
     box_chords,
     chord_between,
     in_cubes_within,
+    is_within,
     with_vector,
 )
-from aerostrata.operators.grouped import first_per_key, union_all
-from aerostrata.scratch import cut_lineage, measured
+from aerostrata.operators.grouped import first_per_key
+from aerostrata.scratch import Measured, cut_lineage, measured
+from aerostrata.session import shuffle_partitions
 
-# A crowded cube is cut into this many parts along each axis.
-BRANCHING = 4
-# At this depth even a cube that began around the whole Earth is a few millimetres wide.
-MOST_LEVELS = 16
+# A crowded cube is cut into 2^2 parts along each axis.
+BITS_PER_LEVEL = 2
+# At this depth even a cube that began around the whole Earth is a centimetre wide.
+MOST_LEVELS = 15
+# Top-level cubes are this wide if that is within the range of radii. Wide ones spare the points
+# of sparse areas from being repeated for the cubes next to their own.
+TOP_SIDE_KM = 16.0
+TOP_SIDE_RADII = (4, 64)
 
-_SAMPLED_PER_LEAF = 16
+_SITE = ("_site_lat", "_site_lon")
 _MEMBER = tuple(f"_member{axis}" for axis in VECTOR)
-_MEMBER_POSITION = ("_member_lat", "_member_lon")
+# The columns that identify a block. None of them is ever null.
+BLOCK = ("_cube", *_SITE)
 
 
 class CellTree:
     """Located points, grouped into nested *blocks* for searches within ``radius_km``.
 
     A block is a *site* (all points at one position) or a cube inside a crowded cube. Points that
-    differ in a ``by`` column never share a block, and a search only finds those that match it.
-    Without a radius, searches span the globe.
+    differ in the text column ``by`` never share a block, and a probe only finds those that match
+    it there. Without a radius, searches span the globe.
     """
 
-    def __init__(self, points: DataFrame, radius_km: float | None = None, by: Sequence[str] = ()):
-        self.radius_km = float("inf") if radius_km is None else radius_km
-        self._by = tuple(by)
-        self._reach = chord(self.radius_km) + SLACK
+    def __init__(self, points: DataFrame, radius_km: float = float("inf"), by: str | None = None):
+        self.radius_km = radius_km
+        self._by = [by] if by else []
+        self._reach = chord(radius_km) + SLACK
         self._is_global = self._reach > 0.5
-        self._top_side = 2 + SLACK if self._is_global else 4 * self._reach
+        least, most = (self._reach * radii for radii in TOP_SIDE_RADII)
+        self._top_side = 2 + SLACK if self._is_global else min(max(chord(TOP_SIDE_KM), least), most)
+
         self._points = cut_lineage(with_vector(points))
         self.points = self._points.drop(*VECTOR)
-
-        # A sample decides where to split. That shapes the tree but never changes a result.
-        leaf_sites = limits.GLOBAL_LEAF_SITES if self._is_global else limits.RADIUS_LEAF_SITES
-        fraction = min(_SAMPLED_PER_LEAF / leaf_sites, 1.0)
-        sample = self._points.sample(fraction, seed=0).select(*by, *VECTOR).distinct()
-        self._crowded = measured(
-            self._in_levels(sample, MOST_LEVELS - 1)
-            .groupBy(self._cube("_level").alias("parent"))
-            .count()
-            .where(F.col("count") > leaf_sites * fraction),
-            depth=F.coalesce(F.max("parent.level") + 1, F.lit(0)),
-        )
+        self._crowded = self._crowded_cubes()
         self.depth: int = self._crowded.metrics["depth"]
-        if self.depth:
-            member = F.min(F.struct(*VECTOR, *POSITION))
-            names = zip((*_MEMBER, *_MEMBER_POSITION), (*VECTOR, *POSITION))
-            self._cubes = measured(
-                self._in_cubes()
-                .groupBy("parent", F.col("block").alias("_child"))
-                .agg(*bounding_box(), *(member[old].alias(new) for new, old in names)),
-                **{f"below{n}": F.count_if(F.col("parent.level") == n) for n in range(self.depth)},
-            )
+        self._parts = self._parts_of_crowded_cubes() if self.depth else None
 
     def members(self) -> DataFrame:
-        """Each point once for every ``block`` that holds it. Group this to summarise blocks."""
-        parts = [self._at_sites(), self._in_cubes()] if self.depth else [self._at_sites()]
-        return union_all(part.select("block", *self.points.columns) for part in parts)
+        """Each point once for every ``BLOCK`` that holds it. Group this to summarise blocks."""
+        if not self.depth:
+            return self._at_sites()
+        block = (_whole("_part"), F.lit(0.0), F.lit(0.0))
+        return self._at_sites().union(self._in_parts().select(*block, *self.points.columns))
 
     def blocks_within(
         self, probes: DataFrame, summary: DataFrame, ring_km: float | None = None
@@ -88,37 +86,41 @@ class CellTree:
         """Join each probe to the ``summary`` rows of the blocks that make up its neighbourhood.
 
         Every point strictly within the radius is in exactly one of a probe's blocks, and no other
-        point is. ``distance_km`` is the distance to one member of the block; with ``ring_km``, all
-        its members are in the same ring of that width around the probe.
+        point is. ``distance_km`` is the distance to a site, or to the near side of a cube. With
+        ``ring_km``, it and all of the block's points are in one ring of that width.
         """
         nearest, farthest = box_chords()
-        is_whole = farthest < self._reach - 2 * SLACK
+        is_whole = farthest < chord(self.radius_km) - SLACK
         if ring_km:
-            inner, outer = (
-                F.floor(F.asin(F.least(length / 2, F.lit(1.0))) * (2 * EARTH_RADIUS_KM / ring_km))
-                for length in (F.greatest(nearest - SLACK, F.lit(0.0)), farthest + SLACK)
-            )
-            is_whole &= inner == outer
-        to_member = haversine_km(*POSITION, *_MEMBER_POSITION)
+            inner, outer = F.greatest(nearest - SLACK, F.lit(0.0)), farthest + SLACK
+            is_whole &= F.floor(arc_km(inner) / ring_km) == F.floor(arc_km(outer) / ring_km)
 
-        # A cube that is taken whole has its distance in ``_whole_km`` and is opened no further.
-        reached = self._start(probes).withColumn("_whole_km", F.lit(None).cast("double"))
+        # A cube that is taken whole gets a key that no later level opens, and keeps its distance.
+        reached = self._start(with_vector(probes)).withColumn("_whole", F.lit(None).cast("double"))
         for level in range(self.depth):
-            reached = self._open(reached, level).where(nearest <= self._reach).select(
+            opened = self._open(reached, level).where(nearest <= self._reach)
+            reached = opened.select(
                 *probes.columns,
                 *VECTOR,
-                F.coalesce("_child", "parent").alias("parent"),
-                F.coalesce(is_whole, "_is_whole").alias("_is_whole"),
-                F.coalesce("_whole_km", F.when(is_whole, to_member)).alias("_whole_km"),
+                F.coalesce(F.when(is_whole, _whole("_part")), "_part", "_cube").alias("_cube"),
+                F.when(is_whole, nearest).otherwise(F.col("_whole")).alias("_whole"),
             )
+
+        to_site = haversine_km(*POSITION, *_SITE)
+        is_near = is_within(chord_between(VECTOR, _MEMBER), to_site, self.radius_km)
+        distance = F.when(F.isnull("_whole"), to_site).otherwise(arc_km(F.col("_whole")))
         return (
-            self._join_blocks(reached, summary)
-            .where(F.col("_is_whole") | (chord_between(VECTOR, _MEMBER) <= self._reach))
-            .withColumn("distance_km", F.coalesce("_whole_km", to_member))
-            .where(F.col("distance_km") < self.radius_km)
-            .select(*probes.columns, *summary.columns, "distance_km")
+            balanced_join(reached, _with_members(summary), ["_cube"])
+            .where(F.isnotnull("_whole") | is_near)
+            .select(*probes.columns, *summary.columns, distance.alias("distance_km"))
         )
 
+    def count_within(self, probes: DataFrame, probe_id: str) -> DataFrame:
+        """The ``count`` of points strictly within the radius, for each probe that has any."""
+        sizes = self.members().groupBy(*BLOCK).count()
+        found = self.blocks_within(probes, sizes)
+        return found.groupBy(probe_id).agg(F.sum("count").alias("count"))
+
     def nearest(
         self, probes: DataFrame, probe_id: str, point_id: str, count: int = 1, min_km: float = 0.0
     ) -> DataFrame:
@@ -126,113 +128,138 @@ class CellTree:
 
         Adds ``distance_km`` and ``place``, from 1. Ties go to the least ``point_id``.
 
-        Every cube names one of its members. The distance to the ``count``-th nearest of those
-        bounds the search, and the bound tightens from level to level.
+        The points that a probe has seen bound its search. It starts with those in its own cubes,
+        and at each level it sees one member of every cube that it has not ruled out.
         """
-        least = chord(min_km)
+        found = self.points.drop(*POSITION, *self._by).columns
+        firsts = first_per_key(self._at_sites(), BLOCK, [point_id], count)
+        sites = _with_members(firsts.select(*BLOCK, *found))
+
         nearest, farthest = box_chords()
-        to_member = chord_between(VECTOR, _MEMBER)
-        eligible = F.when(to_member > least + SLACK, to_member) if min_km > 0 else to_member
+        is_too_near = F.coalesce(farthest < chord(min_km) - SLACK, F.lit(False))
         rivals = Window.partitionBy(probe_id)
-        if count == 1:
-            tightest = F.min("_eligible").over(rivals)
-        else:
-            ranked = rivals.orderBy(F.asc_nulls_last("_eligible"))
-            whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            tightest = F.nth_value("_eligible", count).over(whole)
-
-        reached = self._start(probes).withColumn("_bound", F.lit(self._reach))
-        carried = reached.drop("parent").columns
+        first_bound = F.least(_bound(count, min_km, F.min), F.lit(self._reach))
+        bound = F.least(_bound(count, min_km, lambda seen: F.min(seen).over(rivals)), "_bound")
+
+        located = with_vector(probes).repartition(shuffle_partitions(probes.sparkSession), probe_id)
+        close_by = self._members_of_own_cubes(located, sites).groupBy(*located.columns)
+        reached = self._start(close_by.agg(first_bound.alias("_bound")))
         for level in range(self.depth):
             reached = (
-                self._open(reached.repartition(probe_id) if level == 0 else reached, level)
-                .where((nearest <= F.col("_bound")) & ~(farthest < least - SLACK).eqNullSafe(True))
+                self._open(reached, level)
+                .where((nearest <= F.col("_bound")) & ~is_too_near)
                 .select(
-                    *carried,
-                    F.coalesce("_child", "parent").alias("parent"),
+                    *located.columns,
+                    F.coalesce("_part", "_cube").alias("_cube"),
                     nearest.alias("_nearest"),
-                    eligible.alias("_eligible"),
+                    bound.alias("_bound"),
                 )
-                .withColumn("_bound", F.least("_bound", tightest + SLACK))
                 .where("_nearest <= _bound")
             )
 
-        found = self.points.drop(*POSITION, *self._by).columns
-        firsts = first_per_key(self._at_sites(), ["block"], [point_id], count).select("block", *found)
         candidates = (
-            self._join_blocks(reached, firsts)
-            .where(to_member <= F.col("_bound"))
-            .select(*probes.columns, *found, haversine_km(*POSITION, *_MEMBER_POSITION).alias("distance_km"))
+            balanced_join(reached, sites, ["_cube"])
+            .where(chord_between(VECTOR, _MEMBER) <= F.col("_bound"))
+            .select(*probes.columns, *found, haversine_km(*POSITION, *_SITE).alias("distance_km"))
             .where((F.col("distance_km") >= min_km) & (F.col("distance_km") < self.radius_km))
         )
         return first_per_key(candidates, [probe_id], ["distance_km", point_id], count)
 
-    def _key(self, level: str, coordinates: Sequence[str]) -> Column:
-        named = (f"double({value}) AS {name}" for name, value in zip("ijk", coordinates))
-        return F.expr(f"struct({', '.join([f'{level} AS level', *named, *self._by])})")
+    def _crowded_cubes(self) -> Measured:
+        """The cubes to split. A sample decides that: it shapes the tree, but never a result."""
+        leaf_sites = limits.GLOBAL_LEAF_SITES if self._is_global else limits.RADIUS_LEAF_SITES
+        fraction = min(limits.SAMPLED_ROWS / leaf_sites, 1.0)
+        sample = self._points.sample(fraction, seed=0).select(*self._by, *VECTOR).distinct()
+        return measured(
+            self._in_levels(sample, MOST_LEVELS)
+            .groupBy("_cube", "_level")
+            .count()
+            .where(F.col("count") > leaf_sites * fraction)
+            .select("_cube", F.col("_level").alias("_crowded_level")),
+            depth=F.zeroifnull(F.max("_crowded_level") + 1),
+        )
+
+    def _parts_of_crowded_cubes(self) -> Measured:
+        """Each non-empty ``_part`` of each crowded ``_cube``, with its box and one member."""
+        draw = F.xxhash64(*VECTOR)
+        member = (F.min_by(axis, draw).alias(name) for axis, name in zip(VECTOR, _MEMBER))
+        return measured(
+            self._in_parts().groupBy("_part", "_cube", "_level").agg(*bounding_box(), *member),
+            **{f"at{level}": F.count_if(F.col("_level") == level) for level in range(self.depth)},
+        )
+
+    def _key(self, level: str, indexes: Sequence[str]) -> Column:
+        return F.expr(f"concat_ws(' ', {', '.join([*indexes, level, *self._by])})")
 
-    def _cube(self, level: str, vector: Sequence[str] = VECTOR) -> Column:
+    def _own_cube(self, level: str) -> Column:
         # Multiplying by a power of two is exact, so the cubes of all levels nest exactly.
-        scale = f"{self._top_side!r}D * pow({BRANCHING}, {level})"
-        return self._key(level, [f"floor(({axis} + 1) / {scale})" for axis in vector])
+        scale = f"{self._top_side!r}D * shiftleft(1L, {BITS_PER_LEVEL} * ({level}))"
+        return self._key(level, [f"floor(({axis} + 1) / {scale})" for axis in VECTOR])
 
-    @staticmethod
-    def _in_levels(rows: DataFrame, deepest: int) -> DataFrame:
-        return rows.withColumn("_level", F.expr(f"explode(sequence(0, {deepest}))"))
+    def _in_levels(self, rows: DataFrame, levels: int) -> DataFrame:
+        """Each row once per ``_level``, with its own ``_cube`` there."""
+        repeated = rows.withColumn("_level", F.expr(f"explode(sequence(0, {levels - 1}))"))
+        return repeated.withColumn("_cube", self._own_cube("_level"))
 
-    def _in_cubes(self) -> DataFrame:
-        """Each point once per crowded ``parent`` cube, with the ``block`` it has inside that."""
-        return (
-            self._in_levels(self._points, self.depth - 1)
-            .withColumn("parent", self._cube("_level"))
-            .join(self._crowded.for_join, "parent", "semi")
-            .withColumn("block", self._cube("_level + 1"))
-        )
+    def _in_parts(self) -> DataFrame:
+        """Each point once per crowded ``_cube`` around it, with the ``_part`` it has in that."""
+        repeated = self._in_levels(self._points, self.depth)
+        crowded = balanced_join(repeated, self._crowded, ["_cube"]).drop("_crowded_level")
+        return crowded.withColumn("_part", self._own_cube("_level + 1"))
 
     def _at_sites(self) -> DataFrame:
-        """Each point with its site as ``block``.
-
-        The key of a site holds its position and, as -1 - level, the level of its *leaf*: the
-        largest cube around it that is not crowded.
-        """
-        if not self.depth:
-            return self._points.withColumn("block", self._key("-1", [*POSITION, "0"]))
-        crowded = self._crowded.for_join
-        return (
-            self._in_levels(self._points, self.depth)
-            .withColumn("parent", self._cube("_level"))
-            .join(crowded, "parent", "anti")
-            .withColumn("parent", self._cube("_level - 1"))
-            .join(crowded, "parent", "left")
-            .where("_level = 0 OR count IS NOT NULL")
-            .withColumn("block", self._key("-1 - _level", [*POSITION, "0"]))
-        )
+        """Each point with its site as ``BLOCK``, filed under the largest uncrowded cube around it."""
+        leaves = self._points.select(self._own_cube("0").alias("_cube"), *self.points.columns)
+        if self.depth:
+            candidates = leaves.union(self._in_parts().select("_part", *self.points.columns))
+            judged = balanced_join(candidates, self._crowded, ["_cube"], "left")
+            leaves = judged.where(F.isnull("_crowded_level"))
+        site = (F.col(axis).alias(name) for axis, name in zip(POSITION, _SITE))
+        return leaves.select("_cube", *site, *self.points.columns)
 
-    def _start(self, probes: DataFrame) -> DataFrame:
-        """Each located probe with every top-level cube that it reaches, as ``parent``."""
-        located = with_vector(probes).withColumn("_is_whole", F.lit(False))
+    def _start(self, located: DataFrame) -> DataFrame:
+        """Each probe with every top-level ``_cube`` that it reaches."""
         if self._is_global:
-            return located.withColumn("parent", self._cube("0"))
+            return located.withColumn("_cube", self._own_cube("0"))
         reached = in_cubes_within(located, self._reach, self._top_side)
-        return reached.withColumn("parent", self._key("0", CUBE)).drop(*CUBE)
+        return reached.withColumn("_cube", self._key("0", CUBE)).drop(*CUBE)
 
     def _open(self, reached: DataFrame, level: int) -> DataFrame:
-        """Join the crowded cubes of one level to their parts, as ``_child``; keep all other rows."""
-        cubes, count = self._cubes, self._cubes.metrics[f"below{level}"]
-        parts = cubes.rows.where(F.col("parent.level") == level)
-        # Computed and not a constant, so that the optimizer keeps it as a key of the join.
-        parts = parts.withColumn("_is_whole", F.isnull("_child.i"))
-        share = replace(cubes, rows=parts, count=count, size=cubes.size * count // cubes.count)
-        return balanced_join(reached, share, ["parent", "_is_whole"], "left")
-
-    def _join_blocks(self, reached: DataFrame, summary: DataFrame) -> DataFrame:
-        """Join cubes taken whole to their own summary rows, and leaves to those of their sites."""
-        lat, lon, is_cube = F.col("block.i"), F.col("block.j"), F.col("block.level") >= 0
-        place = dict(zip((*_MEMBER_POSITION, *_MEMBER), (lat, lon, *unit_vector(lat, lon))))
-        parent = F.when(is_cube, F.col("block")).otherwise(self._cube("-1 - block.level", _MEMBER))
-        blocks = (
-            summary.withColumns(place | {name: F.col("block")[name] for name in self._by})
-            .withColumns({"parent": parent, "_is_whole": is_cube})
-            .drop(*self._by)
-        )
-        return balanced_join(reached, blocks, ["parent", "_is_whole"])
+        """Join the crowded cubes of one level to their parts, and keep all other rows."""
+        parts = self._parts
+        if not parts.is_small:
+            # The upper levels of even a huge tree are small.
+            count = parts.metrics[f"at{level}"]
+            rows = parts.rows.where(F.col("_level") == level)
+            parts = replace(parts, rows=rows, count=count, size=parts.size * count // parts.count)
+        return balanced_join(reached, parts, ["_cube"], "left")
+
+    def _members_of_own_cubes(self, located: DataFrame, sites: Measured) -> DataFrame:
+        """Join each probe to one member of each cube around it, and to the sites filed there."""
+        known = sites.derive(lambda rows: rows.select("_cube", *_MEMBER))
+        if self.depth:
+            known = known.union(self._parts.derive(lambda rows: rows.select("_part", *_MEMBER)))
+        return balanced_join(self._in_levels(located, self.depth + 1), known, ["_cube"], "left")
+
+
+def _whole(cube: str) -> Column:
+    """The key of a cube as one block. Its plain key stands for the sites that are filed under it."""
+    return F.concat(F.lit("*"), cube)
+
+
+def _with_members(summary: DataFrame) -> Measured:
+    """Summary rows, with the unit vector of their site as its member."""
+    return measured(summary.withColumns(dict(zip(_MEMBER, unit_vector(*_SITE)))))
+
+
+def _bound(count: int, min_km: float, least: Callable[[Column], Column]) -> Column:
+    """A chord within which a probe has seen ``count`` different members, none under ``min_km``.
+
+    Members are dealt into that many classes, so the ``least`` of each class stands in for a sort.
+    """
+    length = chord_between(VECTOR, _MEMBER)
+    eligible = F.when(length > chord(min_km) + SLACK, length) if min_km > 0 else length
+    dealt = F.pmod(F.xxhash64(*_MEMBER), F.lit(count))
+    classes = [F.when(dealt == no, eligible) for no in range(count)] if count > 1 else [eligible]
+    bounds = (F.coalesce(least(lengths), F.lit(float("inf"))) for lengths in classes)
+    return F.greatest(*bounds, F.lit(0.0)) + SLACK

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.planar import edges_of, polygon_area_km2, total
@@ -29,7 +29,7 @@ def covered_area(shapes: DataFrame, group: str) -> DataFrame:
     shapes and not with the number of their overlaps. A group too small to meet a line is absent.
     """
     rings = F.col("rings")
-    width_km = total(edges_of(rings), lambda e: F.abs(e["x2"] - e["x1"])) / 2 * _KM_PER_DEGREE
+    width_km = total(edges_of(rings), _east_west_km) / 2
     polygons = shapes.select(group, F.explode("polygons").alias("rings")).select(
         F.struct(group).alias("key"),
         F.array(rings).alias("polygons"),
@@ -68,3 +68,9 @@ def covered_area(shapes: DataFrame, group: str) -> DataFrame:
         .groupBy(group)
         .agg(F.sum("km2").alias("covered_km2"))
     )
+
+
+def _east_west_km(edge: Column) -> Column:
+    """How far an edge runs east or west, taken at its middle latitude."""
+    narrowing = F.cos(F.radians((edge["y1"] + edge["y2"]) / 2))
+    return F.abs(edge["x2"] - edge["x1"]) * narrowing * _KM_PER_DEGREE

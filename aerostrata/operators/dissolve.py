@@ -10,7 +10,8 @@ from aerostrata.operators.balanced_join import with_group_totals
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.grouped import union_all
 from aerostrata.operators.shape_joins import meeting_shapes
-from aerostrata.scratch import cut_lineage
+from aerostrata.scratch import cut_lineage, measured
+from aerostrata.session import shuffle_partitions
 
 # About how many shapes are united in one step.
 FAN_IN = 16
@@ -27,10 +28,11 @@ def dissolve(shapes: DataFrame) -> DataFrame:
     """
     witness = let(F.get("polygons", 0), _witness)
     stack = let(witness, lambda at: F.struct("group", at, F.when(at.isNull(), F.col("id"))))
-    stacks = _unite_by_key(shapes.withColumn("key", stack))
+    stacks = _unite_by_key(shapes.withColumn("key", F.to_json(stack)))
     links = meeting_shapes(stacks.drop("members"), "id", on=["group"]).toDF("src", "dst")
     roots = connected_components(links).withColumnRenamed("node", "id")
-    return _unite_by_key(stacks.join(roots, "id", "left").withColumn("key", F.coalesce("root", "id")))
+    linked = stacks.join(roots, "id", "left")
+    return _unite_by_key(linked.withColumn("key", F.coalesce("root", "id")))
 
 
 def _witness(rings: Column) -> Column:
@@ -51,14 +53,20 @@ def _unite_by_key(shapes: DataFrame) -> DataFrame:
     """One united shape per ``key``. Large groups go up a tree of small unions, a level a round."""
     columns = ("group", "id", "members", "polygons")
     unite = F.arrow_udf(union_of_polygons, shapes.schema.toNullable()["polygons"].dataType)
-    sized = cut_lineage(with_group_totals(shapes, ["key"], F.count("*").alias("parts")))
+    counted = measured(
+        with_group_totals(shapes, ["key"], F.count("*").alias("parts")),
+        largest=F.zeroifnull(F.max("parts")),
+    )
+    sized, largest = counted.rows, counted.metrics["largest"]
     finished = [sized.where("parts = 1")]
-    largest = sized.select(F.max("parts")).first()[0] or 0
     while largest > 1:
         sized = cut_lineage(
             sized.where("parts > 1")
             .withColumn("parts", F.ceil(F.col("parts") / FAN_IN))
-            .groupBy("key", "group", "parts", F.pmod(F.xxhash64("id", "parts"), "parts"))
+            .withColumn("share", F.pmod(F.xxhash64("id", "parts"), "parts"))
+            # A union is much work for few bytes, so the tasks must not be merged by their size.
+            .repartition(shuffle_partitions(shapes.sparkSession), "key", "share")
+            .groupBy("key", "share", "group", "parts")
             .agg(
                 F.min("id").alias("id"),
                 F.sum("members").alias("members"),

@@ -1,70 +1,24 @@
-"""Pairs of points within a distance of each other, found by an equi-join on grid cells.
-
-Positions become unit vectors and space is cut into cubes. Unlike a grid of latitudes and
-longitudes, that has no seam at the 180° meridian and no pinch at the poles.
-"""
+"""Pairs of points within a distance of each other, found by an equi-join on grid cubes."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from aerostrata.functions.sphere import POSITION, chord, haversine_km, is_located, unit_vector
+from aerostrata.functions.sphere import POSITION, chord, haversine_km
 from aerostrata.operators.balanced_join import balanced_join
+from aerostrata.operators.cubes import (
+    CUBE,
+    SLACK,
+    VECTOR,
+    chord_between,
+    in_cubes_within,
+    is_within,
+    own_cube,
+    with_vector,
+)
 from aerostrata.scratch import Measured, measured
 
-VECTOR = ("_x", "_y", "_z")
-CUBE = ("_i", "_j", "_k")
-# Far more than the rounding error of a unit vector, so that no pair is lost at a cube's edge.
-SLACK = 1e-12
-
-
-def with_vector(points: DataFrame) -> DataFrame:
-    """The rows with a valid ``latitude`` and ``longitude``, with their unit vector in ``VECTOR``."""
-    return points.where(is_located()).withColumns(dict(zip(VECTOR, unit_vector())))
-
-
-def vector_length(components: Iterable[str]) -> Column:
-    """The length of a vector whose components are SQL expressions."""
-    return F.expr("sqrt(" + " + ".join(f"({part}) * ({part})" for part in components) + ")")
-
-
-def chord_between(one: Sequence[str], other: Sequence[str]) -> Column:
-    """The straight-line distance between the vectors in two triples of columns."""
-    return vector_length(f"{a} - {b}" for a, b in zip(one, other))
-
-
-def bounding_box() -> list[Column]:
-    """Aggregates that give the box around a group's vectors, for ``box_chords``."""
-    return [F.expr(f"{end}({axis}) AS _{end}{axis}") for axis in VECTOR for end in ("min", "max")]
-
-
-def box_chords() -> tuple[Column, Column]:
-    """The least and the greatest distance from a row's ``VECTOR`` to its ``bounding_box``."""
-    return (
-        vector_length(f"greatest(_min{axis} - {axis}, {axis} - _max{axis}, 0)" for axis in VECTOR),
-        vector_length(f"greatest({axis} - _min{axis}, _max{axis} - {axis})" for axis in VECTOR),
-    )
-
-
-def cube_index(coordinate: Column, side: float | Column) -> Column:
-    """Which cube holds a coordinate of a unit vector, counting from 0 along its axis."""
-    return F.floor((coordinate + 1) / side)
-
-
-def own_cube(side: float) -> dict[str, Column]:
-    """The ``CUBE`` that holds a row's ``VECTOR``."""
-    return {index: cube_index(F.col(axis), side) for index, axis in zip(CUBE, VECTOR)}
-
-
-def in_cubes_within(points: DataFrame, reach: float, side: float) -> DataFrame:
-    """Repeat each row for every ``CUBE`` that comes within ``reach`` of it on all three axes."""
-    for index, axis in zip(CUBE, VECTOR):
-        first, last = (cube_index(F.col(axis) + step, side) for step in (-reach, reach))
-        points = points.withColumn(index, F.explode(F.sequence(first, last)))
-    return points
-
 
 def distance_join(
     left: DataFrame | Measured,
@@ -80,11 +34,14 @@ def distance_join(
     nothing. The result has the left columns, the right columns but the position, and
     ``distance_km``. Pairs must also be equal in the ``on`` columns.
 
-    Left rows are repeated for each cube they reach, so the smaller side belongs on the left.
-    ``cube_radii`` is a cube's side in radii, from 2: wider ones repeat fewer rows but compare more.
+    A right row goes to its own cube and a left row to every cube it reaches, so the smaller side
+    belongs on the left. ``cube_radii`` is a cube's side in radii: wider cubes repeat fewer rows
+    but compare more.
     """
     if math.isnan(radius_km):
         raise ValueError("the radius must be a number")
+    if not cube_radii >= 2:
+        raise ValueError("a cube must be at least two radii wide")
     reach = chord(radius_km) + SLACK
     side = reach * cube_radii
     probes = measured(left).derive(with_vector)
@@ -92,12 +49,11 @@ def distance_join(
     others = {name: f"_other{name}" for name in (*VECTOR, *POSITION)}
     targets = with_vector(right).withColumns(own_cube(side)).withColumnsRenamed(others)
 
-    is_candidate = chord_between(VECTOR, [others[axis] for axis in VECTOR]) <= reach
+    length = chord_between(VECTOR, [others[axis] for axis in VECTOR])
     distance = haversine_km(*POSITION, *(others[name] for name in POSITION))
     return (
         balanced_join(targets, probes, [*CUBE, *on])
-        # Plain arithmetic rejects most candidates before any trigonometry is done.
-        .where(is_candidate & (distance < radius_km))
+        .where(is_within(length, distance, radius_km))
         .withColumn("distance_km", distance)
         .drop(*CUBE, *VECTOR, *others.values())
     )

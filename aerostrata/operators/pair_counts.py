@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.sphere import chord
-from aerostrata.operators.distance_join import CUBE, VECTOR, cube_index, vector_length
+from aerostrata.operators.balanced_join import balanced_join
+from aerostrata.operators.cubes import CUBE, VECTOR, cube_index, own_cube, vector_length
 from aerostrata.operators.grouped import union_labelled
-from aerostrata.scratch import cut_lineage
+from aerostrata.scratch import Measured, cut_lineage, measured
 
 # Refining stops once the undecided pairs can move the estimate by no more than this share.
 TOLERANCE = 0.08
@@ -18,6 +19,7 @@ SAMPLING_SHARE = 1e-4
 
 _BRANCHING = 4
 _MOST_LEVELS = 20
+_SIDES = ("left", "right")
 
 
 def estimate_pairs(left: DataFrame, right: DataFrame, radii_km: Sequence[float]) -> list[float]:
@@ -28,83 +30,102 @@ def estimate_pairs(left: DataFrame, right: DataFrame, radii_km: Sequence[float])
     until they no longer matter. The error bound thus holds however unevenly the points lie.
     """
     reaches = F.lit([chord(radius) for radius in radii_km])
-    sides = {"left": left.select(*VECTOR), "right": right.select(*VECTOR)}
-    points = union_labelled("side", sides).select("*", F.posexplode(reaches).alias("radius", "reach"))
-    reach = reaches[F.col("radius")]
-    nearest = vector_length(
-        f"greatest(left.min{a} - right.max{a}, right.min{a} - left.max{a}, 0)" for a in VECTOR
-    )
-    farthest = vector_length(
-        f"greatest(left.max{a} - right.min{a}, right.max{a} - left.min{a})" for a in VECTOR
-    )
-    weight = F.expr("scale * left.points * right.points")
+    points = union_labelled("side", {"left": left.select(*VECTOR), "right": right.select(*VECTOR)})
+    points = points.select("*", F.posexplode(reaches).alias("radius", "reach"))
 
-    decided = [0.0] * len(radii_km)
-    estimates = list(decided)
-    pending, undecided = list(range(len(radii_km))), None
+    decided, estimates = [0.0] * len(radii_km), [0.0] * len(radii_km)
+    pending = list(range(len(radii_km)))
+    pairs = _top_pairs(_cubes(points, 0))
     for level in range(1, _MOST_LEVELS):
-        cubes = cut_lineage(_cubes(points.where(F.col("radius").isin(pending)), level))
-        one, other = (
-            cubes.where(F.col("side") == side).selectExpr(
-                "radius", f"parent AS {side}_parent", f"cube AS {side}"
-            )
-            for side in sides
-        )
-        pairs = (
-            (_adjacent(one) if undecided is None else undecided)
-            .join(one, ["radius", "left_parent"])
-            .join(other, ["radius", "right_parent"])
-            .where(nearest < reach)
-            .withColumn("is_within", farthest < reach)
-        )
-        totals = pairs.groupBy("radius").agg(
-            F.sum(F.when(F.col("is_within"), weight).otherwise(0.0)), F.sum(weight)
-        )
+        judged = _judged(pairs, pending)
         for radius in pending:
-            estimates[radius] = decided[radius]
-        for radius, within, possible in totals.collect():
-            decided[radius] += within
-            estimates[radius] = decided[radius] + (possible - within) / 2
+            decided[radius] += judged.metrics[f"within{radius}"]
+            estimates[radius] = decided[radius] + judged.metrics[f"open{radius}"] / 2
         pending = [r for r in pending if estimates[r] > decided[r] * (1 + TOLERANCE)]
         if not pending:
             break
-
-        unit = F.lit([max(count * SAMPLING_SHARE, 1.0) for count in decided])[F.col("radius")]
-        chance = F.least(weight / unit, F.lit(1.0))
-        draw = F.xxhash64("radius", "left.key", "right.key", F.lit(level)) / 2.0**64 + 0.5
-        undecided = cut_lineage(
-            pairs.where(F.col("radius").isin(pending) & ~F.col("is_within") & (draw <= chance)).select(
-                "radius",
-                F.col("left.key").alias("left_parent"),
-                F.col("right.key").alias("right_parent"),
-                (F.col("scale") / chance).alias("scale"),
-            )
-        )
+        undecided = judged.rows.where(F.col("radius").isin(pending) & ~F.col("is_within"))
+        pairs = _refined(_sampled(undecided, decided, level), points, level)
     return estimates
 
 
-def _cubes(points: DataFrame, level: int) -> DataFrame:
-    """Each side's non-empty cubes at a level. At level 0, a cube's side is the radius."""
+def _cube_key(level: int) -> Column:
+    """The cube that holds a point. At level 0, a cube's side is the radius."""
+    indexes = own_cube(F.col("reach") / float(_BRANCHING**level))
+    return F.struct(*(index.alias(name) for name, index in indexes.items()))
 
-    def key(depth: int) -> Column:
-        side = F.col("reach") / float(_BRANCHING**depth)
-        return F.struct(*(cube_index(F.col(a), side).alias(i) for i, a in zip(CUBE, VECTOR)))
 
+def _cubes(points: DataFrame, level: int) -> list[Measured]:
+    """Each side's non-empty cubes at a level, as structs of ``key``, ``points`` and their box."""
     box = ", ".join(f"{end}({axis}) AS {end}{axis}" for axis in VECTOR for end in ("min", "max"))
-    return (
-        points.withColumns({"parent": key(level - 1), "key": key(level)})
-        .groupBy("side", "radius", "parent", "key")
+    cubes = measured(
+        points.groupBy("side", "radius", "reach", _cube_key(level).alias("key"))
         .agg(F.expr(f"struct(key, count(*) AS points, {box}) AS cube"))
         .drop("key")
     )
 
+    def of_side(side: str) -> Measured:
+        own = ["radius", "reach", f"cube AS {side}"]
+        return cubes.derive(lambda rows: rows.where(F.col("side") == side).selectExpr(*own))
+
+    return [of_side(side) for side in _SIDES]
+
 
-def _adjacent(left: DataFrame) -> DataFrame:
-    """Each top-level cube of the left side, paired with itself and the 26 cubes around it."""
-    pairs = left.select("radius", "left_parent").distinct()
-    for index in CUBE:
-        own = F.col("left_parent")[index]
-        pairs = pairs.withColumn(index, F.explode(F.sequence(own - 1, own + 1)))
-    return pairs.select(
-        "radius", "left_parent", F.struct(*CUBE).alias("right_parent"), F.lit(1.0).alias("scale")
+def _top_pairs(cubes: list[Measured]) -> DataFrame:
+    """Each left cube with the right cubes that the radius reaches from its box."""
+    left, reach = cubes[0].rows, F.col("reach")
+    for index, axis in zip(CUBE, VECTOR):
+        first = cube_index(F.col(f"left.min{axis}") - reach, reach)
+        last = cube_index(F.col(f"left.max{axis}") + reach, reach)
+        left = left.withColumn(index, F.explode(F.sequence(first, last)))
+    # Most of those cubes lie inside or outside the unit sphere, where there are no points.
+    nearest = vector_length(f"greatest({i} * reach - 1, 1 - ({i} + 1) * reach, 0)" for i in CUBE)
+    farthest = vector_length(f"greatest(1 - {i} * reach, ({i} + 1) * reach - 1)" for i in CUBE)
+    left = left.where((nearest <= 1 + 1e-9) & (farthest >= 1 - 1e-9))
+    right = cubes[1].derive(lambda rows: rows.select("radius", "right", "right.key.*"))
+    return balanced_join(left, right, ["radius", *CUBE]).withColumn("scale", F.lit(1.0))
+
+
+def _judged(pairs: DataFrame, radii: Sequence[int]) -> Measured:
+    """The cube pairs that come within their radius, and per radius the weight of both kinds."""
+    nearest = vector_length(
+        f"greatest(left.min{a} - right.max{a}, right.min{a} - left.max{a}, 0)" for a in VECTOR
+    )
+    farthest = vector_length(
+        f"greatest(left.max{a} - right.min{a}, right.max{a} - left.min{a})" for a in VECTOR
+    )
+    rows = pairs.where(nearest < F.col("reach")).select(
+        "radius",
+        "scale",
+        *(F.col(f"{side}.key").alias(f"{side}_parent") for side in _SIDES),
+        F.expr("scale * left.points * right.points").alias("weight"),
+        (farthest < F.col("reach")).alias("is_within"),
     )
+    totals = {
+        f"{kind}{radius}": F.expr(f"zeroifnull(sum(if(radius = {radius} AND {test}, weight, 0)))")
+        for radius in radii
+        for kind, test in (("within", "is_within"), ("open", "NOT is_within"))
+    }
+    return measured(rows, **totals)
+
+
+def _sampled(undecided: DataFrame, decided: Sequence[float], seed: int) -> DataFrame:
+    """The heavy cube pairs, and a sample of the light ones that is scaled up to stand for all."""
+    unit = F.lit([max(count * SAMPLING_SHARE, 1.0) for count in decided])[F.col("radius")]
+    chance = F.least(F.col("weight") / unit, F.lit(1.0))
+    pair = ("radius", "left_parent", "right_parent")
+    draw = F.xxhash64(*pair, F.lit(seed)) / 2.0**64 + 0.5
+    scale = (F.col("scale") / chance).alias("scale")
+    return cut_lineage(undecided.where(draw <= chance).select(*pair, scale))
+
+
+def _refined(undecided: DataFrame, points: DataFrame, level: int) -> DataFrame:
+    """The pairs of the parts of undecided cube pairs. Only the points in those are counted."""
+    ends = (f"struct('{side}' AS side, {side}_parent AS parent)" for side in _SIDES)
+    parents = undecided.select("radius", F.inline(F.array(*map(F.expr, ends)))).distinct()
+    points = points.withColumn("parent", _cube_key(level - 1))
+    parent = F.struct(*(F.floor(F.col(i) / _BRANCHING).alias(i) for i in CUBE))
+    for side, cubes in zip(_SIDES, _cubes(balanced_join(points, parents, parents.columns), level)):
+        parts = cubes.for_join.select("*", f"{side}.key.*").withColumn(f"{side}_parent", parent)
+        undecided = undecided.drop("reach").join(parts.drop(*CUBE), ["radius", f"{side}_parent"])
+    return undecided

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from aerostrata.functions.sphere import POSITION, chord, haversine_km
 from aerostrata.operators.balanced_join import balanced_join
 from aerostrata.operators.components import connected_components
-from aerostrata.operators.distance_join import (
+from aerostrata.operators.cubes import (
     SLACK,
     VECTOR,
     bounding_box,
     box_chords,
-    distance_join,
     own_cube,
     with_vector,
 )
+from aerostrata.operators.distance_join import distance_join
 from aerostrata.operators.grouped import first_per_key
 from aerostrata.scratch import Measured, cut_lineage, measured
 

@@ -22,7 +22,8 @@ from aerostrata.functions.planar import (
 )
 from aerostrata.functions.sphere import EARTH_RADIUS_KM, POSITION, unit_vector
 from aerostrata.operators.box_join import box_join, boxes
-from aerostrata.operators.distance_join import distance_join, vector_length
+from aerostrata.operators.cubes import vector_length
+from aerostrata.operators.distance_join import distance_join
 from aerostrata.scratch import Measured, cut_lineage
 from aerostrata.session import in_parallel, together
 

@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.sphere import POSITION, chord
 from aerostrata.kernels.graphs import certain_markers
-from aerostrata.operators.distance_join import (
-    CUBE,
-    SLACK,
-    VECTOR,
-    distance_join,
-    in_cubes_within,
-    with_vector,
-)
+from aerostrata.operators.cubes import CUBE, SLACK, VECTOR, in_cubes_within, with_vector
+from aerostrata.operators.distance_join import distance_join
 from aerostrata.operators.grouped import first_per_key, union_all
 from aerostrata.scratch import measured
 

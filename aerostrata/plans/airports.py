@@ -7,8 +7,9 @@ from aerostrata.feeds import AIRPORTS, INTERNATIONAL, OBSTACLES, Feed
 from aerostrata.functions.sphere import POSITION, haversine_km
 from aerostrata.layers.documents import located_documents
 from aerostrata.operators.balanced_join import balanced_join
-from aerostrata.operators.cell_tree import CellTree
-from aerostrata.operators.distance_join import distance_join, with_vector
+from aerostrata.operators.cell_tree import BLOCK, CellTree
+from aerostrata.operators.cubes import with_vector
+from aerostrata.operators.distance_join import distance_join
 from aerostrata.operators.grouped import first_per_key
 from aerostrata.operators.pair_counts import estimate_pairs
 from aerostrata.operators.routes import shortest_routes
@@ -88,8 +89,8 @@ def tallest_obstacles_per_airport(
     """The tallest obstacles of known height within ``radius_km`` of each airport."""
     obstacles = _points(spark, data_dir, OBSTACLES, "height").where(F.isnotnull("height_m"))
     tree, order = CellTree(obstacles, radius_km), [F.desc("height_m"), "obstacle_id"]
-    tallest = first_per_key(tree.members(), ["block"], order, count).selectExpr(
-        "block", "obstacle_id", "height_m", "latitude AS lat", "longitude AS lon"
+    tallest = first_per_key(tree.members(), BLOCK, order, count).selectExpr(
+        *BLOCK, "obstacle_id", "height_m", "latitude AS lat", "longitude AS lon"
     )
     candidates = tree.blocks_within(_points(spark, data_dir, AIRPORTS), tallest)
     return first_per_key(candidates, ["airport_id"], order, count).select(
@@ -104,7 +105,7 @@ def tallest_obstacles_per_airport(
 def obstacle_distance_rings(spark: SparkSession, data_dir: str, rings: int = 15) -> DataFrame:
     """The obstacles around each airport, counted in rings of one kilometre and cumulatively."""
     tree = CellTree(_points(spark, data_dir, OBSTACLES, "height"), rings)
-    blocks = tree.members().groupBy("block")
+    blocks = tree.members().groupBy(*BLOCK)
     summary = blocks.agg(F.count("*").alias("size"), F.max("height_m").alias("tallest"))
     inwards = Window.partitionBy("airport_id").orderBy("ring_km")
     return (

@@ -1,6 +1,6 @@
 """The stored airspaces as whole shapes, where the gold layer knows only their first vertex."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import AIRPORTS, AIRSPACES, OBSTACLES
@@ -9,8 +9,14 @@ from aerostrata.functions.fields import GROUND
 from aerostrata.functions.geojson import read_shape
 from aerostrata.functions.planar import box_around, edges_of, polygon_area_km2, total
 from aerostrata.functions.sphere import POSITION, haversine_km
-from aerostrata.layers.documents import located_documents, sound_airspaces, with_polygons
+from aerostrata.layers.documents import (
+    documents_to_parse,
+    located_documents,
+    sound_airspaces,
+    with_polygons,
+)
 from aerostrata.operators.covered_area import covered_area
+from aerostrata.operators.ordered import with_preceding
 from aerostrata.operators.shape_joins import (
     crosses_itself,
     meeting_shapes,
@@ -26,7 +32,7 @@ def airspace_geometry_validation(spark: SparkSession, data_dir: str) -> DataFram
     polygons = F.col("shape.polygons")
     crossing = F.when(crosses_itself(polygons), "self_crossing").otherwise("ok")
     return (
-        read_documents(spark, data_dir, AIRSPACES)
+        documents_to_parse(spark, data_dir, AIRSPACES)
         .select("doc_id", once(shape=read_shape(F.col("geometry"))))
         .select(
             "doc_id",
@@ -65,9 +71,14 @@ def airports_inside_airspaces(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = sound_airspaces(spark, data_dir).selectExpr(
         "doc_id AS airspace_id", "lower_m", "upper_m", "polygons"
     )
-    upwards = Window.partitionBy("airport_id").orderBy(F.asc_nulls_last("lower_m"), "airspace_id")
     stacked = points_in_shapes(_airports(spark, data_dir), shapes).drop(*POSITION)
-    return stacked.withColumn("layer_no", F.row_number().over(upwards))
+    counted = with_preceding(
+        stacked.withColumn("is_unknown", F.isnull("lower_m")),
+        ["airport_id"],
+        ["is_unknown", "lower_m", "airspace_id"],
+        sums={"below": F.lit(1)},
+    )
+    return counted.select(*stacked.columns, (F.col("below") + 1).cast("int").alias("layer_no"))
 
 
 def airport_airspace_edge_distance(

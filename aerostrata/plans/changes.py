@@ -128,7 +128,7 @@ def replay_envelopes(store: Store) -> DataFrame:
 
     def replay(feed: Feed) -> DataFrame:
         envelopes = draft.read(feed.rejected).where(F.col("reason") == "envelope")
-        recovered = processed_rows(envelope_records(envelopes, feed.fields), feed)
+        recovered = processed_rows(envelope_records(envelopes), feed)
         action = F.when(F.col("is_new"), "inserted").otherwise("replaced").alias("action")
         return merge_processed(draft, feed, recovered).rows.select(
             "name", action, "msg_partition", "msg_offset", "record_no", "type", "country"

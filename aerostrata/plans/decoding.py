@@ -9,8 +9,8 @@ from aerostrata.functions.fields import measure, measure_in_metres, number
 from aerostrata.functions.json_text import objects_under, text_struct
 from aerostrata.layers.documents import documents_to_parse
 from aerostrata.layers.inference import as_columns, infer_fields
-from aerostrata.layers.processed import latest_per_name, with_representative_point
-from aerostrata.layers.records import message_texts, named_records, split_records
+from aerostrata.layers.processed import build_processed, with_representative_point
+from aerostrata.layers.records import message_texts, split_records, verbatim_records
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.session import in_parallel
 from aerostrata.sources.store import Store
@@ -34,7 +34,7 @@ def feed_schema_inference(
 
     def infer(feed: Feed) -> DataFrame:
         texts = message_texts(read_messages(spark, data_dir, feed)).distinct()
-        records = split_records(texts, ["name"], verbatim=True).drop("name")
+        records = verbatim_records(texts).where(F.isnotnull("record")).drop("json", "name")
         first_seen = F.min("msg_time").alias("first_seen")
         fields = draft.replace(f"{feed.name}_fields", infer_fields(records, first_seen))
         draft.replace(f"{feed.name}_records", as_columns(records, fields))
@@ -72,7 +72,7 @@ def runways_of(airports: DataFrame) -> DataFrame:
 def airport_runways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runways, radio frequency and access of every current airport."""
     texts = message_texts(read_messages(spark, data_dir, AIRPORTS))
-    return runways_of(latest_per_name(named_records(texts, [], verbatim=True)))
+    return runways_of(build_processed(texts, AIRPORTS))
 
 
 def obstacle_measures(spark: SparkSession, data_dir: str) -> DataFrame:

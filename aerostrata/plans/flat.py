@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aerostrata.feeds import FEEDS, Feed
 from aerostrata.layers.inference import as_columns, infer_fields
 from aerostrata.layers.processed import latest_per_name, typed
-from aerostrata.layers.records import message_texts, split_records
+from aerostrata.layers.records import message_texts, verbatim_records, with_fields
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.scratch import cut_lineage
 from aerostrata.session import in_parallel
@@ -22,10 +22,11 @@ def flat_documents(messages: DataFrame, feed: Feed) -> DataFrame:
 
     Nameless records and corrupt messages together give one row with a null name.
     """
-    records = split_records(message_texts(messages), feed.fields, verbatim=True, keep_corrupt=True)
-    survivors = cut_lineage(latest_per_name(records).select(*feed.fields, "record"))
+    records = verbatim_records(message_texts(messages)).drop("json")
+    survivors = cut_lineage(latest_per_name(records).select("record"))
+    declared = with_fields(survivors, feed.fields)
     undeclared = infer_fields(survivors).where(~F.col("field").isin(*feed.fields))
-    return as_columns(survivors, undeclared, reserved=typed(survivors, feed).columns)
+    return as_columns(declared, undeclared, reserved=typed(declared, feed).columns)
 
 
 def run_flat(topics: dict[Feed, DataFrame], store: Store) -> Release:

@@ -1,69 +1,101 @@
-"""Reports on the processed airports and on what the gold datasets pair them with."""
+"""Reports on the processed airports and on what the gold datasets pair them with.
+
+None of them lists the pairs if it can do without, because a crowded place has very many.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import AIRPORTS, Feed
 from aerostrata.functions.sphere import POSITION, is_located
 from aerostrata.kernels.text import fold_names
-from aerostrata.layers.gold import AIRPORT_AIRSPACES, GOLD, Proximity, current_places, stacked_pairs
+from aerostrata.layers.gold import AIRPORT_AIRSPACES, GOLD, Proximity, current_places
 from aerostrata.layers.processed import current_features
 from aerostrata.operators.balanced_join import balanced_join, with_group_totals
+from aerostrata.operators.cell_tree import BLOCK, CellTree
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.distance_join import distance_join
+from aerostrata.operators.grouped import union_labelled
 from aerostrata.scratch import cut_lineage, measured
-from aerostrata.session import in_parallel
+from aerostrata.session import in_parallel, together
 from aerostrata.sources.tables import read_messages
 
 
-def _airports_and_pairs(
-    spark: SparkSession, data_dir: str, datasets: Sequence[Proximity]
-) -> tuple[DataFrame, dict[Proximity, DataFrame]]:
-    def current(feed: Feed) -> DataFrame:
-        return current_places(read_messages(spark, data_dir, feed), feed)
+def _places(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's current places, named in ``airport_name``, ``airspace_name`` or ``obstacle_name``."""
+    places = current_places(read_messages(spark, data_dir, feed), feed)
+    return places.withColumnRenamed("name", f"{feed.feature}_name")
+
+
+def _airports_and_trees(spark: SparkSession, data_dir: str, datasets: Sequence[Proximity]) -> list:
+    """The current airports, followed by a tree of the other side of each gold dataset."""
 
-    airports = cut_lineage(current(AIRPORTS))
-    pairs = in_parallel(spark, lambda gold: gold.pairs(airports, current(gold.other)), datasets)
-    return airports.withColumnRenamed("name", "airport_name"), dict(zip(datasets, pairs))
+    def tree(gold: Proximity) -> CellTree:
+        others = _places(spark, data_dir, gold.other)
+        return CellTree(others.select(gold.other_name, *POSITION), gold.radius_km)
+
+    airports, trees = together(
+        spark,
+        lambda: cut_lineage(_places(spark, data_dir, AIRPORTS)),
+        lambda: in_parallel(spark, tree, datasets),
+    )
+    return [airports, *trees]
 
 
 def airport_proximity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard row per airport: how many airspaces and obstacles are near, and the nearest."""
-    airports, pairs = _airports_and_pairs(spark, data_dir, GOLD)
-    profile = airports.select("airport_name", "country")
-    for gold, rows in pairs.items():
-        nearest = F.min(F.struct("distance_km", gold.other_name))
-        summary = rows.groupBy("airport_name").agg(
-            F.count("*").alias(gold.other.name),
-            nearest[gold.other_name].alias(f"nearest_{gold.other.feature}"),
-            nearest["distance_km"].alias(f"{gold.other.feature}_km"),
+    airports, *trees = _airports_and_trees(spark, data_dir, GOLD)
+    probes = airports.select("airport_name", *POSITION)
+
+    def surroundings(gold: Proximity) -> DataFrame:
+        tree = trees[GOLD.index(gold)]
+        counts, nearest = together(
+            spark,
+            lambda: tree.count_within(probes, "airport_name"),
+            lambda: tree.nearest(probes, "airport_name", gold.other_name),
         )
-        profile = profile.join(summary, "airport_name", "left").fillna({gold.other.name: 0})
-    return profile
+        return counts.join(nearest, "airport_name").select(
+            "airport_name",
+            F.col("count").alias(gold.other.name),
+            F.col(gold.other_name).alias(f"nearest_{gold.other.feature}"),
+            F.col("distance_km").alias(f"{gold.other.feature}_km"),
+        )
+
+    profile = airports.select("airport_name", "country")
+    for summary in in_parallel(spark, surroundings, GOLD):
+        profile = profile.join(summary, "airport_name", "left")
+    return profile.fillna(0, [gold.other.name for gold in GOLD])
 
 
 def airports_without_airspace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports that ``airport_airspaces`` leaves out, for 'no_position' or 'none_in_range'."""
-    airports, pairs = _airports_and_pairs(spark, data_dir, [AIRPORT_AIRSPACES])
-    paired = pairs[AIRPORT_AIRSPACES].select("airport_name").distinct()
+    airports, tree = _airports_and_trees(spark, data_dir, [AIRPORT_AIRSPACES])
+    paired = tree.count_within(airports, "airport_name")
     reason = F.when(is_located(), "none_in_range").otherwise("no_position").alias("reason")
     return airports.join(paired, "airport_name", "anti").select("airport_name", "country", reason)
 
 
 def proximity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both gold datasets summarised by country and type, by each of the two, and in all."""
-    _, pairs = _airports_and_pairs(spark, data_dir, GOLD)
+    airports = measured(_places(spark, data_dir, AIRPORTS).drop("type"))
+
+    def pairs(gold: Proximity) -> DataFrame:
+        # A mean needs every distance, but features of one type and position share theirs.
+        others = _places(spark, data_dir, gold.other).withColumnRenamed("type", "other_type")
+        sites = others.groupBy("other_type", *POSITION).count()
+        return distance_join(airports, sites, gold.radius_km)
+
     groups = ("dataset", "country", "other_type")
     # Pairs shrink to one row per airport and type before they are repeated for the four levels.
     per_airport = (
-        stacked_pairs(pairs)
+        union_labelled("dataset", {gold.name: pairs(gold) for gold in GOLD})
         .groupBy(*groups, "airport_name")
         .agg(
-            F.count("*").alias("pairs"),
+            F.sum("count").alias("pairs"),
             F.min("distance_km").alias("min_km"),
-            F.sum("distance_km").alias("sum_km"),
+            F.sum(F.col("distance_km") * F.col("count")).alias("sum_km"),
         )
     )
     level = F.lit(["country_type", "country", "type", "all"])[F.grouping_id().cast("int")]
@@ -83,20 +115,32 @@ def airport_airspace_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A group is named after its least airport. An airport without airspaces is a group of its own.
     """
-    airports, pairs = _airports_and_pairs(spark, data_dir, [AIRPORT_AIRSPACES])
-    pairs = cut_lineage(pairs[AIRPORT_AIRSPACES].select("airport_name", "airspace_name"))
-    # Each airspace is stood for by its least airport, which leaves a graph of airports alone.
-    hosts = measured(pairs.groupBy("airspace_name").agg(F.min("airport_name").alias("node")))
-    links = balanced_join(pairs, hosts, ["airspace_name"])
-    roots = connected_components(links.selectExpr("node AS src", "airport_name AS dst").distinct())
-    members = (
+    airports, tree = _airports_and_trees(spark, data_dir, [AIRPORT_AIRSPACES])
+    members = cut_lineage(tree.members().select(*BLOCK, "airspace_name"))
+    reached = tree.blocks_within(airports, members.select(*BLOCK).distinct())
+
+    # The least airport that reaches a block is its host, and the least host of an airspace's
+    # blocks is the airspace's owner. Linking to those leaves a graph of airports alone.
+    visits = with_group_totals(
+        reached.select(*BLOCK, "airport_name"), BLOCK, F.min("airport_name").alias("host")
+    )
+    hosts = visits.where("airport_name = host").select(*BLOCK, "host")
+    hosted = balanced_join(members, hosts, BLOCK).select("airspace_name", "host").distinct()
+    # An airspace is in one block per level of the tree at most, so its window is tiny.
+    owner = F.min("host").over(Window.partitionBy("airspace_name"))
+    owned = cut_lineage(hosted.select("host", owner.alias("owner")))
+    links = visits.select("airport_name", "host").union(owned).toDF("src", "dst")
+    roots = connected_components(links.where("src != dst").distinct())
+
+    airspaces = owned.where("host = owner").groupBy(F.col("owner").alias("node")).count()
+    grouped = (
         airports.select(F.col("airport_name").alias("node"))
         .join(roots, "node", "left")
-        .join(hosts.rows.groupBy("node").count(), "node", "left")
-        .select(F.col("node").alias("airport_name"), F.coalesce("root", "node").alias("root"), "count")
+        .join(airspaces, "node", "left")
+        .selectExpr("node AS airport_name", "coalesce(root, node) AS root", "count")
     )
     return with_group_totals(
-        members,
+        grouped,
         ["root"],
         F.min("airport_name").alias("group_name"),
         F.count("*").alias("airports"),

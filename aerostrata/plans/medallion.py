@@ -17,11 +17,11 @@ from aerostrata.layers.gold import (
     places,
     stacked_pairs,
 )
-from aerostrata.layers.processed import build_processed
+from aerostrata.layers.processed import processed_and_rejected
 from aerostrata.layers.raw import build_raw
-from aerostrata.layers.records import rejected_records
+from aerostrata.layers.records import REJECTED_COLUMNS
 from aerostrata.operators.grouped import union_labelled
-from aerostrata.session import in_parallel, together
+from aerostrata.session import in_parallel
 from aerostrata.sources.store import Draft, Release, Store
 from aerostrata.sources.tables import read_topics
 
@@ -46,11 +46,11 @@ def write_processed(draft: Draft, feeds: Iterable[Feed]) -> None:
     """Replace the processed and the rejected datasets from the stored raw ones."""
 
     def write(feed: Feed) -> None:
-        raw = draft.read(feed.raw)
-        together(
-            draft.store.spark,
-            lambda: draft.replace(feed.processed, build_processed(raw, feed)),
-            lambda: draft.replace(feed.rejected, rejected_records(raw)),
+        rows = processed_and_rejected(draft.read(feed.raw), feed)
+        draft.route(
+            rows,
+            F.when(F.isnull("reason"), feed.processed).otherwise(feed.rejected),
+            {feed.processed: rows.drop("json", "reason").columns, feed.rejected: REJECTED_COLUMNS},
         )
 
     in_parallel(draft.store.spark, write, feeds)

@@ -98,7 +98,7 @@ def frequent_names(spark: SparkSession, data_dir: str, share: float = 0.005) ->
     candidates = min(int(2 / least_share), TRACKED_NAMES)
     top = F.call_function("approx_top_k", F.col("name"), F.lit(candidates), F.lit(TRACKED_NAMES))
     return (
-        named_records(message_texts(read_all_messages(spark, data_dir), "feed"), [])
+        named_records(message_texts(read_all_messages(spark, data_dir), "feed"))
         .groupBy("feed")
         .agg(top.alias("top"), F.count("*").alias("total"))
         .select("feed", F.inline("top").alias("name", "records"), "total")

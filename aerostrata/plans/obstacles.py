@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from aerostrata.feeds import OBSTACLES
 from aerostrata.functions.sphere import POSITION, haversine_km
 from aerostrata.layers.documents import located_documents, point_documents
-from aerostrata.operators.balanced_join import with_group_totals
-from aerostrata.operators.cell_tree import CellTree
+from aerostrata.operators.balanced_join import balanced_join, with_group_totals
+from aerostrata.operators.cell_tree import BLOCK, CellTree
 from aerostrata.operators.grouped import union_all
+from aerostrata.operators.neighbour_medians import median_outliers
 from aerostrata.operators.ordered import with_preceding
 from aerostrata.operators.point_clusters import chain_clusters
 from aerostrata.scratch import cut_lineage
@@ -21,36 +22,39 @@ def duplicate_obstacles(spark: SparkSession, data_dir: str, radius_m: float = 50
     """
     obstacles = located_documents(spark, data_dir, OBSTACLES).where(F.isnotnull("type"))
     obstacles = obstacles.select("doc_id", F.upper("type").alias("kind"), *POSITION)
-    tree = CellTree(obstacles, radius_m / 1000, by=["kind"])
+    tree = CellTree(obstacles, radius_m / 1000, by="kind")
     members = tree.members()
-    summary = members.groupBy("block").agg(
-        F.min(F.struct("doc_id", *POSITION)).alias("first"),
+    summary = members.groupBy(*BLOCK).agg(
+        F.min("doc_id").alias("first_id"),
+        *(F.min_by(axis, "doc_id").alias(f"first_{axis}") for axis in POSITION),
         F.max("doc_id").alias("last_id"),
         F.count("*").alias("size"),
     )
-    distance = haversine_km(*POSITION, "first.latitude", "first.longitude") * 1000
-    match = F.struct(F.col("first.doc_id").alias("duplicate_of"), distance.alias("distance_m"))
+    distance = haversine_km(*POSITION, "first_latitude", "first_longitude") * 1000
     matched = cut_lineage(
         tree.blocks_within(tree.points, summary)
-        .where(F.col("first.doc_id") < F.col("doc_id"))
-        .select("doc_id", "block", "last_id", "size", match.alias("match"))
+        .where(F.col("first_id") < F.col("doc_id"))
+        .select("doc_id", *BLOCK, "first_id", "last_id", "size", distance.alias("distance_m"))
     )
 
     # Where a block has both earlier and later documents, a running count tells how many of each.
     is_split = F.col("doc_id") <= F.col("last_id")
-    split = matched.where(is_split).select("block", "doc_id", "match", F.lit(0).alias("counts"))
-    counted = members.join(split.select("block").distinct(), "block", "semi")
+    split = matched.where(is_split).drop("last_id", "size").withColumn("is_member", F.lit(False))
+    counted = balanced_join(members, split.select(*BLOCK).distinct(), BLOCK)
     ranked = with_preceding(
-        union_all([split, counted.select("block", "doc_id", F.lit(1).alias("counts"))]),
-        ["block"],
-        ["doc_id", "counts"],
-        sums={"size": F.col("counts")},
+        union_all([split, counted.select(*BLOCK, "doc_id", F.lit(True).alias("is_member"))]),
+        BLOCK,
+        ["doc_id", "is_member"],
+        sums={"size": F.col("is_member").cast("int")},
     )
     return (
-        union_all([matched.where(~is_split), ranked.where(F.col("counts") == 0)])
+        union_all([matched.where(~is_split), ranked.where(~F.col("is_member"))])
         .groupBy("doc_id")
-        .agg(F.min("match").alias("match"), F.sum("size").alias("earlier_matches"))
-        .select("doc_id", "match.*", "earlier_matches")
+        .agg(
+            F.min("first_id").alias("duplicate_of"),
+            F.min_by("distance_m", "first_id").alias("distance_m"),
+            F.sum("size").alias("earlier_matches"),
+        )
     )
 
 
@@ -72,42 +76,17 @@ def obstacle_elevation_outliers(
     limit_m: float = 100.0,
     min_neighbours: int = 3,
 ) -> DataFrame:
-    """Obstacles whose elevation is more than ``limit_m`` from the exact median of their neighbours'.
+    """Obstacles whose elevation is over ``limit_m`` from the exact median of their neighbours'.
 
-    That takes at least half of the neighbours to be that far off on one side. A first pass counts
-    them in coarse bands, and only the few obstacles that it cannot clear get an exact median.
+    The ground hardly varies that much nearby, so most are feet that were entered as metres.
     """
     obstacles = located_documents(spark, data_dir, OBSTACLES, "elevation")
-    own = F.col("elevation_m")
-    tree = CellTree(obstacles.where(own.isNotNull()).select("doc_id", own, *POSITION), radius_km)
-    members = tree.members()
-
-    bands = members.groupBy("block", F.floor(own / (limit_m / 2)).alias("band")).agg(
-        F.min(own).alias("lowest"), F.max(own).alias("highest"), F.count("*").alias("size")
-    )
-    size = F.col("size")
-    suspects = cut_lineage(
-        tree.blocks_within(tree.points, bands)
-        .groupBy(*tree.points.columns)
-        .agg(
-            (F.sum(size) - 1).alias("neighbours"),
-            F.sum(F.when(F.col("highest") >= own + limit_m, size)).alias("above"),
-            F.sum(F.when(F.col("lowest") <= own - limit_m, size)).alias("below"),
-        )
-        .where(F.col("neighbours").between(min_neighbours, 2 * F.greatest("above", "below")))
-        .drop("above", "below")
-    )
-
-    levels = members.groupBy("block", own.alias("level")).agg(F.count("*").alias("size"))
-    without_own = F.sum(size) - (F.col("level") == own).cast("bigint")
+    points = obstacles.select("doc_id", "elevation_m", *POSITION)
+    is_far = F.round(F.abs(F.col("elevation_m") - F.col("median")), 5) > limit_m
     return (
-        tree.blocks_within(suspects, levels)
-        .groupBy("doc_id", own, "neighbours", "level")
-        .agg(without_own.alias("size"))
-        .groupBy("doc_id", own, "neighbours")
-        .agg(F.percentile("level", 0.5, size).alias("median_m"))
-        .where(F.round(F.abs(own - F.col("median_m")), 5) > limit_m)
-        .select("doc_id", own, "median_m", "neighbours")
+        median_outliers(points, "elevation_m", radius_km, limit_m)
+        .where(is_far & (F.col("neighbours") >= min_neighbours))
+        .select("doc_id", "elevation_m", F.col("median").alias("median_m"), "neighbours")
     )
 
 

@@ -1,7 +1,7 @@
 """The producer's side: poll responses and stored documents become messages.
 
 Messages go to an *outbox*: a stored dataset with one folder per topic, in the columns that
-``Broker.publish`` sends (``topic``, and binary ``key`` and ``value``).
+``deliver`` sends on to a broker (``topic``, and binary ``key`` and ``value``).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from aerostrata.functions.binding import let, once
 from aerostrata.functions.json_text import objects_under, parse_exact, utf8_text
 from aerostrata.scratch import cut_lineage
 from aerostrata.session import together
+from aerostrata.sources.connectors import Broker
 from aerostrata.sources.store import Release, Store
 from aerostrata.sources.tables import read_documents, read_responses
 
@@ -88,6 +89,17 @@ def publish_items(responses: DataFrame, store: Store) -> DataFrame:
     return draft.read(ITEM_OUTBOX)
 
 
+def deliver(store: Store, outbox: str, broker: Broker) -> None:
+    """Send an outbox's new messages to the broker.
+
+    What was sent is noted afterwards, so a run that stops in between sends it again.
+    """
+    with store.release() as draft:
+        sent = draft.progress.get(f"deliver:{outbox}", [])
+        broker.publish(draft.read_except(outbox, sent))
+        draft.progress[f"deliver:{outbox}"] = draft.datasets[outbox]["folders"]
+
+
 def as_messages(documents: DataFrame, topic: str) -> DataFrame:
     """Each row as a message whose key is its name and whose value is the row in JSON."""
     return documents.select(

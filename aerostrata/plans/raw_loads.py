@@ -97,7 +97,7 @@ def retained_texts(raw: DataFrame, retention: timedelta) -> DataFrame:
     within ``retention`` of the feed's newest message.
     """
     raw = raw.drop("reason")
-    current = latest_per_name(named_records(raw.select("json", *MESSAGE_ORDER), []))
+    current = latest_per_name(named_records(raw.select("json", *MESSAGE_ORDER)))
     needed = current.select(*MESSAGE_ID, F.lit("current").alias("reason")).distinct()
     sent = F.unix_micros("msg_time")
     is_recent = sent >= raw.select(F.max(sent)).scalar() - micros(retention)

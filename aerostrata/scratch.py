@@ -66,9 +66,17 @@ class Measured:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
     def derive(self, step: Callable[[DataFrame], DataFrame], copies: int = 1) -> "Measured":
-        """Apply a step that adds at most four numbers to a row and repeats it ``copies`` times."""
+        """Apply a step that adds up to four numbers to a row and makes up to ``copies`` of it."""
         size = (self.size + 32 * self.count) * copies
-        return replace(self, rows=step(self.rows), count=self.count * copies, size=size)
+        derived = replace(self, rows=step(self.rows), count=self.count * copies, size=size)
+        # Few rows are repeated as often as they could be, so a close call is worth measuring.
+        is_close_call = copies > 1 and self.is_small and not derived.is_small
+        return measured(derived.rows) if is_close_call else derived
+
+    def union(self, other: "Measured") -> "Measured":
+        """The rows of both, matched by position."""
+        rows = self.rows.union(other.rows)
+        return Measured(rows, self.count + other.count, self.size + other.size, {})
 
 
 def measured(rows: DataFrame | Measured, **metrics: Column) -> Measured:

@@ -1,6 +1,6 @@
 """Named datasets that are replaced together or not at all.
 
-Spark writes every dataset to a new folder, ``<root>/<dataset>/<id>``. A *release* is a small file,
+Spark writes every dataset to a new folder under the store's root. A *release* is a small file,
 ``<root>/_releases/<number>.json``, that says which folders make up each dataset. Readers follow
 the newest release, so a job that stops half way is never seen. Job progress (offsets, batch
 numbers) is saved in the same file, which makes repeated runs harmless.
@@ -10,7 +10,7 @@ A store has one writer at a time. Old folders are never deleted; see ``Store.unr
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,12 @@ from aerostrata.session import in_parallel
 from aerostrata.sources.files import Files
 
 _SLICE = "slice"
+_ROUTED = "routed"
+
+
+def _in_slices(folders: Sequence[str], slices: Collection) -> list[str]:
+    wanted = {f"{_SLICE}={value}" for value in slices}
+    return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
 
 
 class MissingDataset(LookupError):
@@ -45,14 +51,18 @@ class Release:
             raise MissingDataset(f"no dataset {name!r} in {self.store.root}")
         folders = self.datasets[name]["folders"]
         if slices is not None:
-            wanted = {f"{_SLICE}={value}" for value in slices}
-            folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+            folders = _in_slices(folders, slices)
         return [f"{self.store.root}/{folder}" for folder in folders]
 
     def read(self, name: str, slices: Collection | None = None) -> DataFrame:
         """A dataset, or some of its slices."""
         return self._load(name, self.folders(name, slices))
 
+    def read_except(self, name: str, seen: Collection[str]) -> DataFrame:
+        """What was added to a dataset since it consisted of the ``seen`` folders."""
+        old = {f"{self.store.root}/{folder}" for folder in seen}
+        return self._load(name, [folder for folder in self.folders(name) if folder not in old])
+
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         dataset = self.datasets[name]
         reader = self.store.spark.read.schema(StructType.fromJson(dataset["schema"]))
@@ -94,13 +104,29 @@ class Draft(Release):
         self, name: str, rows: DataFrame, slice_by: Column | None, slices: Collection
     ) -> DataFrame:
         """Put ``rows`` in place of the given slices and leave the other files untouched."""
-        replaced = {f"{_SLICE}={value}" for value in slices}
         stored = self.datasets[name]["folders"] if name in self else []
-        kept = [folder for folder in stored if folder.rpartition("/")[2] not in replaced]
+        kept = sorted(set(stored) - set(_in_slices(stored, slices)))
         added = self._write(name, rows, slice_by, "parquet")
         self._set(name, rows, kept + added, "parquet")
         return self._load(name, [f"{self.store.root}/{folder}" for folder in added])
 
+    def route(
+        self,
+        rows: DataFrame,
+        target: Column,
+        columns: Mapping[str, Sequence[str]],
+        *,
+        append: bool = False,
+    ) -> None:
+        """Replace or extend several datasets in one pass, each row going to its ``target``.
+
+        ``columns`` names the datasets and the columns that each has.
+        """
+        added = self._write(_ROUTED, rows, target, "parquet")
+        for name, own in columns.items():
+            kept = self.datasets[name]["folders"] if append and name in self else []
+            self._set(name, rows.select(*own), kept + _in_slices(added, [name]), "parquet")
+
     def save_step(self) -> None:
         """Note what is written so far, unseen by readers, for a restart of a named run."""
         self.steps_saved += 1
@@ -167,12 +193,14 @@ class Store:
 
     def unreferenced(self) -> list[str]:
         """The folders that the newest release no longer uses, for a retention policy to remove."""
-        unused = []
-        for name, dataset in self.latest().datasets.items():
-            used = {folder.split("/")[1] for folder in dataset["folders"]}
-            found = self.files.matching(f"{self.root}/{name}/*")
-            unused += [f"{self.root}/{name}/{entry}" for entry in found if entry not in used]
-        return unused
+        datasets = self.latest().datasets
+        used = {folder.split("/")[1] for dataset in datasets.values() for folder in dataset["folders"]}
+        return [
+            f"{self.root}/{parent}/{entry}"
+            for parent in (*datasets, _ROUTED)
+            for entry in self.files.matching(f"{self.root}/{parent}/*")
+            if entry not in used
+        ]
 
     def _last_state(self, folder: str, pattern: str) -> dict:
         name = self.files.last_matching(f"{self.root}/{folder}/{pattern}")

@@ -30,6 +30,11 @@ def read_messages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data_dir}/{feed.feature}_messages.parquet")
 
 
+def watch_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the messages in the Parquet files that appear in a folder."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder)
+
+
 def read_topics(spark: SparkSession, data_dir: str, feeds=FEEDS) -> dict[Feed, DataFrame]:
     """The archived topics of several feeds."""
     return {feed: read_messages(spark, data_dir, feed) for feed in feeds}

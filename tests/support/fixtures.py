@@ -19,6 +19,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # On small tables the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
