@@ -1,4 +1,4 @@
-"""Ways to compute a costly expression once although it is used many times.
+"""Ways to keep Spark from inlining what is better computed apart. None changes a result.
 
 The optimizer copies an expression into every filter and field access that refers to it, which
 for a JSON parse multiplies the cost of a job.
@@ -6,7 +6,7 @@ for a JSON parse multiplies the cost of a job.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def once(**columns: Column) -> Column:
     """The named columns, for use in ``select``, in a form that later filters cannot inline."""
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, with whatever follows them compiled into a method of its own.
+
+    Spark fuses a chain of joins into one generated method. Past 8 kB the JVM only interprets such
+    a method, which makes it many times slower.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

@@ -62,26 +62,3 @@ def _dijkstra(onward: dict, start: dict, by_legs: bool) -> dict:
                 best[other] = total
                 heapq.heappush(queue, (total, other))
     return best
-
-
-def certain_markers(tile: pa.Table, reach: float) -> pa.Table:
-    """The rows of a tile that a greedy pass in ``place`` order keeps, whatever lies outside it.
-
-    Only an ``inner`` row has all its neighbours in the tile. The fate of any other row is open
-    unless a kept row hides it, and so is the fate of the later rows near it.
-    """
-    tile = tile.sort_by("place")
-    vectors = np.column_stack([tile[axis] for axis in ("_x", "_y", "_z")])
-    is_open = ~tile["inner"].to_numpy()
-    is_hidden = np.zeros(len(tile), bool)
-    kept = []
-    for row in range(len(tile)):
-        if is_hidden[row]:
-            continue
-        is_near = np.square(vectors[row:] - vectors[row]).sum(axis=1) < reach * reach
-        if is_open[row]:
-            is_open[row:] |= is_near
-        else:
-            is_hidden[row:] |= is_near
-            kept.append(row)
-    return tile.take(np.array(kept, np.int64))

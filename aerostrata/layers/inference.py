@@ -37,7 +37,7 @@ def infer_fields(records: DataFrame, *aggregates: Column) -> DataFrame:
         F.map_keys("_texts").alias("field"), F.map_values("_texts").alias("_text"), "_variant"
     )
     seen = F.bit_or("_kind")
-    merged = F.when(seen == _BITS["long"] | _BITS["double"], "double")
+    merged = F.when(seen == (_BITS["long"] | _BITS["double"]), "double")
     for kind, bit in _BITS.items():
         merged = merged.when(seen == bit, kind)
     return (

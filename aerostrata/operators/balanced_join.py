@@ -43,6 +43,14 @@ def balanced_join(
     return left.join(right.hint("merge"), keys, how).drop("_key", "_left", "_right")
 
 
+def evenly_spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows out to all tasks by a key, or by all columns, ahead of much work per row.
+
+    Left to itself, adaptive execution would hand a few megabytes of such rows to a single task.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *(key or rows.columns))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without the one task per group that a window needs."""
     stored = measured(rows)

@@ -12,21 +12,22 @@ where it is crowded. A search is one join per level, and it opens a cube only if
 take it whole nor skip it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata import limits
+from aerostrata.functions.binding import fenced
 from aerostrata.functions.sphere import POSITION, arc_km, chord, haversine_km, unit_vector
-from aerostrata.operators.balanced_join import balanced_join
+from aerostrata.operators.balanced_join import balanced_join, evenly_spread
 from aerostrata.operators.cubes import (
+    CENTRE,
     CUBE,
     SLACK,
     VECTOR,
-    bounding_box,
-    box_chords,
+    bounding_ball,
     chord_between,
     in_cubes_within,
     is_within,
@@ -34,19 +35,17 @@ from aerostrata.operators.cubes import (
 )
 from aerostrata.operators.grouped import first_per_key
 from aerostrata.scratch import Measured, cut_lineage, measured
-from aerostrata.session import shuffle_partitions
 
 # A crowded cube is cut into 2^2 parts along each axis.
 BITS_PER_LEVEL = 2
 # At this depth even a cube that began around the whole Earth is a centimetre wide.
 MOST_LEVELS = 15
-# Top-level cubes are this wide if that is within the range of radii. Wide ones spare the points
-# of sparse areas from being repeated for the cubes next to their own.
+# Top-level cubes are this wide if that is within the range of radii. Wide ones spare the probes
+# in sparse areas from being repeated for the cubes next to their own.
 TOP_SIDE_KM = 16.0
 TOP_SIDE_RADII = (4, 64)
 
 _SITE = ("_site_lat", "_site_lon")
-_MEMBER = tuple(f"_member{axis}" for axis in VECTOR)
 # The columns that identify a block. None of them is ever null.
 BLOCK = ("_cube", *_SITE)
 
@@ -54,9 +53,9 @@ BLOCK = ("_cube", *_SITE)
 class CellTree:
     """Located points, grouped into nested *blocks* for searches within ``radius_km``.
 
-    A block is a *site* (all points at one position) or a cube inside a crowded cube. Points that
-    differ in the text column ``by`` never share a block, and a probe only finds those that match
-    it there. Without a radius, searches span the globe.
+    A block is a *site* (all points at one position) or a *part* (a cube inside a crowded cube).
+    Points that differ in the text column ``by`` never share a block, and a probe only finds those
+    that match it there. Without a radius, searches span the globe.
     """
 
     def __init__(self, points: DataFrame, radius_km: float = float("inf"), by: str | None = None):
@@ -86,32 +85,34 @@ class CellTree:
         """Join each probe to the ``summary`` rows of the blocks that make up its neighbourhood.
 
         Every point strictly within the radius is in exactly one of a probe's blocks, and no other
-        point is. ``distance_km`` is the distance to a site, or to the near side of a cube. With
-        ``ring_km``, it and all of the block's points are in one ring of that width.
+        point is. ``distance_km`` is the distance to the site, or to the middle of the part. With
+        ``ring_km``, that and all of the block's points are in one ring of that width.
         """
-        nearest, farthest = box_chords()
-        is_whole = farthest < chord(self.radius_km) - SLACK
+        nearest, farthest = _nearest_and_farthest()
+        is_whole = farthest < chord(self.radius_km)
         if ring_km:
-            inner, outer = F.greatest(nearest - SLACK, F.lit(0.0)), farthest + SLACK
-            is_whole &= F.floor(arc_km(inner) / ring_km) == F.floor(arc_km(outer) / ring_km)
+            is_whole &= F.floor(arc_km(nearest) / ring_km) == F.floor(arc_km(farthest) / ring_km)
 
-        # A cube that is taken whole gets a key that no later level opens, and keeps its distance.
-        reached = self._start(with_vector(probes)).withColumn("_whole", F.lit(None).cast("double"))
+        located = with_vector(evenly_spread(probes) if self.depth else probes)
+        reached = self._start(located).withColumn("_to_whole", F.lit(None).cast("double"))
         for level in range(self.depth):
-            opened = self._open(reached, level).where(nearest <= self._reach)
-            reached = opened.select(
-                *probes.columns,
-                *VECTOR,
-                F.coalesce(F.when(is_whole, _whole("_part")), "_part", "_cube").alias("_cube"),
-                F.when(is_whole, nearest).otherwise(F.col("_whole")).alias("_whole"),
+            opened = self._open(reached, level, F.lit(self._reach))
+            # A part that is taken whole gets a key that no later level opens.
+            key = F.when(F.col("_is_whole"), _whole("_part")).otherwise(F.col("_cube"))
+            reached = fenced(
+                opened.withColumn("_is_whole", is_whole).select(
+                    *located.columns,
+                    key.alias("_cube"),
+                    F.expr("if(_is_whole, _to_part, _to_whole) AS _to_whole"),
+                )
             )
 
         to_site = haversine_km(*POSITION, *_SITE)
-        is_near = is_within(chord_between(VECTOR, _MEMBER), to_site, self.radius_km)
-        distance = F.when(F.isnull("_whole"), to_site).otherwise(arc_km(F.col("_whole")))
+        is_near = is_within(chord_between(VECTOR, CENTRE), to_site, self.radius_km)
+        distance = F.when(F.isnull("_to_whole"), to_site).otherwise(arc_km(F.col("_to_whole")))
         return (
-            balanced_join(reached, _with_members(summary), ["_cube"])
-            .where(F.isnotnull("_whole") | is_near)
+            balanced_join(reached, _with_centre(summary), ["_cube"])
+            .where(F.isnotnull("_to_whole") | is_near)
             .select(*probes.columns, *summary.columns, distance.alias("distance_km"))
         )
 
@@ -128,38 +129,30 @@ class CellTree:
 
         Adds ``distance_km`` and ``place``, from 1. Ties go to the least ``point_id``.
 
-        The points that a probe has seen bound its search. It starts with those in its own cubes,
-        and at each level it sees one member of every cube that it has not ruled out.
+        The sites in a probe's own cube give a first bound on its search. At each level, the far
+        side of any part with enough points tightens it.
         """
         found = self.points.drop(*POSITION, *self._by).columns
         firsts = first_per_key(self._at_sites(), BLOCK, [point_id], count)
-        sites = _with_members(firsts.select(*BLOCK, *found))
+        sites = _with_centre(firsts.select(*BLOCK, *found))
 
-        nearest, farthest = box_chords()
-        is_too_near = F.coalesce(farthest < chord(min_km) - SLACK, F.lit(False))
-        rivals = Window.partitionBy(probe_id)
-        first_bound = F.least(_bound(count, min_km, F.min), F.lit(self._reach))
-        bound = F.least(_bound(count, min_km, lambda seen: F.min(seen).over(rivals)), "_bound")
-
-        located = with_vector(probes).repartition(shuffle_partitions(probes.sparkSession), probe_id)
-        close_by = self._members_of_own_cubes(located, sites).groupBy(*located.columns)
-        reached = self._start(close_by.agg(first_bound.alias("_bound")))
+        nearest, farthest = _nearest_and_farthest()
+        has_enough = (F.col("_points") >= count) & (nearest >= chord(min_km))
+        bound = F.min(F.when(has_enough, farthest)).over(Window.partitionBy(probe_id))
+        located = evenly_spread(with_vector(probes), probe_id)
+        reached = self._start(self._with_first_bound(located, sites, count, min_km))
         for level in range(self.depth):
             reached = (
-                self._open(reached, level)
-                .where((nearest <= F.col("_bound")) & ~is_too_near)
-                .select(
-                    *located.columns,
-                    F.coalesce("_part", "_cube").alias("_cube"),
-                    nearest.alias("_nearest"),
-                    bound.alias("_bound"),
-                )
-                .where("_nearest <= _bound")
+                self._open(reached, level, F.col("_bound"))
+                .select(*reached.columns, "_to_part", "_radius", "_points")
+                .withColumn("_bound", F.least("_bound", bound))
+                .where((nearest <= F.col("_bound")) & ~(farthest < chord(min_km)).eqNullSafe(True))
+                .select(*reached.columns)
             )
 
         candidates = (
             balanced_join(reached, sites, ["_cube"])
-            .where(chord_between(VECTOR, _MEMBER) <= F.col("_bound"))
+            .where(chord_between(VECTOR, CENTRE) <= F.col("_bound"))
             .select(*probes.columns, *found, haversine_km(*POSITION, *_SITE).alias("distance_km"))
             .where((F.col("distance_km") >= min_km) & (F.col("distance_km") < self.radius_km))
         )
@@ -180,11 +173,10 @@ class CellTree:
         )
 
     def _parts_of_crowded_cubes(self) -> Measured:
-        """Each non-empty ``_part`` of each crowded ``_cube``, with its box and one member."""
-        draw = F.xxhash64(*VECTOR)
-        member = (F.min_by(axis, draw).alias(name) for axis, name in zip(VECTOR, _MEMBER))
+        """Each ``_part`` of each crowded ``_cube``, with its ``_points`` and the ball around them."""
+        parts = self._in_parts().groupBy("_part", "_cube", "_level")
         return measured(
-            self._in_parts().groupBy("_part", "_cube", "_level").agg(*bounding_box(), *member),
+            parts.agg(F.count("*").alias("_points"), *bounding_ball()),
             **{f"at{level}": F.count_if(F.col("_level") == level) for level in range(self.depth)},
         )
 
@@ -208,7 +200,7 @@ class CellTree:
         return crowded.withColumn("_part", self._own_cube("_level + 1"))
 
     def _at_sites(self) -> DataFrame:
-        """Each point with its site as ``BLOCK``, filed under the largest uncrowded cube around it."""
+        """Each point with its site as ``BLOCK``, filed under the largest cube that is not split."""
         leaves = self._points.select(self._own_cube("0").alias("_cube"), *self.points.columns)
         if self.depth:
             candidates = leaves.union(self._in_parts().select("_part", *self.points.columns))
@@ -224,42 +216,51 @@ class CellTree:
         reached = in_cubes_within(located, self._reach, self._top_side)
         return reached.withColumn("_cube", self._key("0", CUBE)).drop(*CUBE)
 
-    def _open(self, reached: DataFrame, level: int) -> DataFrame:
-        """Join the crowded cubes of one level to their parts, and keep all other rows."""
+    def _open(self, reached: DataFrame, level: int, reach: Column) -> DataFrame:
+        """Replace each crowded ``_cube`` of one level by its parts that come within ``reach``.
+
+        ``_to_part`` is the distance to a part's centre, and null for the rows that stay as they are.
+        """
         parts = self._parts
         if not parts.is_small:
             # The upper levels of even a huge tree are small.
             count = parts.metrics[f"at{level}"]
             rows = parts.rows.where(F.col("_level") == level)
             parts = replace(parts, rows=rows, count=count, size=parts.size * count // parts.count)
-        return balanced_join(reached, parts, ["_cube"], "left")
+        opened = balanced_join(reached, parts, ["_cube"], "left").withColumns(
+            {"_cube": F.coalesce("_part", "_cube"), "_to_part": chord_between(VECTOR, CENTRE)}
+        )
+        return opened.where(_nearest_and_farthest()[0] <= reach)
 
-    def _members_of_own_cubes(self, located: DataFrame, sites: Measured) -> DataFrame:
-        """Join each probe to one member of each cube around it, and to the sites filed there."""
-        known = sites.derive(lambda rows: rows.select("_cube", *_MEMBER))
-        if self.depth:
-            known = known.union(self._parts.derive(lambda rows: rows.select("_part", *_MEMBER)))
-        return balanced_join(self._in_levels(located, self.depth + 1), known, ["_cube"], "left")
+    def _with_first_bound(
+        self, located: DataFrame, sites: Measured, count: int, min_km: float
+    ) -> DataFrame:
+        """Add a ``_bound`` within which each probe's own cube has ``count`` eligible sites.
+
+        The sites are dealt into that many classes, so that a minimum per class replaces a sort.
+        """
+        length = chord_between(VECTOR, CENTRE)
+        seen = balanced_join(self._in_levels(located, self.depth + 1), sites, ["_cube"], "left")
+        seen = seen.select(
+            *located.columns,
+            F.when(F.greatest(length - SLACK, F.lit(0.0)) >= chord(min_km), length).alias("_length"),
+            F.pmod(F.xxhash64(*_SITE), F.lit(count)).alias("_class"),
+        )
+        least = (F.expr(f"min(if(_class = {no}, _length, NULL))") for no in range(count))
+        bounds = (F.least(length + SLACK, F.lit(self._reach)) for length in least)
+        return seen.groupBy(*located.columns).agg(F.greatest(*bounds, F.lit(0.0)).alias("_bound"))
 
 
 def _whole(cube: str) -> Column:
-    """The key of a cube as one block. Its plain key stands for the sites that are filed under it."""
+    """The key of a cube as one block. Its plain key stands for the sites filed under it."""
     return F.concat(F.lit("*"), cube)
 
 
-def _with_members(summary: DataFrame) -> Measured:
-    """Summary rows, with the unit vector of their site as its member."""
-    return measured(summary.withColumns(dict(zip(_MEMBER, unit_vector(*_SITE)))))
-
+def _nearest_and_farthest() -> tuple[Column, Column]:
+    """Bounds on the distance from a probe to the points of a part; zero and null without one."""
+    margin = F.col("_radius") + SLACK
+    return F.greatest(F.col("_to_part") - margin, F.lit(0.0)), F.col("_to_part") + margin
 
-def _bound(count: int, min_km: float, least: Callable[[Column], Column]) -> Column:
-    """A chord within which a probe has seen ``count`` different members, none under ``min_km``.
 
-    Members are dealt into that many classes, so the ``least`` of each class stands in for a sort.
-    """
-    length = chord_between(VECTOR, _MEMBER)
-    eligible = F.when(length > chord(min_km) + SLACK, length) if min_km > 0 else length
-    dealt = F.pmod(F.xxhash64(*_MEMBER), F.lit(count))
-    classes = [F.when(dealt == no, eligible) for no in range(count)] if count > 1 else [eligible]
-    bounds = (F.coalesce(least(lengths), F.lit(float("inf"))) for lengths in classes)
-    return F.greatest(*bounds, F.lit(0.0)) + SLACK
+def _with_centre(summary: DataFrame) -> Measured:
+    return measured(summary.withColumns(dict(zip(CENTRE, unit_vector(*_SITE)))))

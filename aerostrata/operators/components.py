@@ -16,10 +16,10 @@ from aerostrata.scratch import cut_lineage, measured, scratch_table
 def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
     """Each ``node`` of the edges (``src``, ``dst``) with a ``root`` that its whole component shares.
 
-    In each round, every task collapses the components of its share of the edges. A node that two
-    tasks have seen links their roots, and those links are the next round's far smaller graph.
-    Roots are picked by a fresh hash each round, so no numbering of the nodes can slow this down.
-    Edges with similar ``locality`` columns start in the same task, which saves rounds.
+    In each pass, every task collapses the components of its share of the edges. A node that two
+    tasks have seen links their roots, and those links are the next pass's far smaller graph.
+    Roots are picked by a fresh hash each pass, so no numbering of the nodes can slow this down.
+    Edges with similar ``locality`` columns start in the same task, which saves passes.
     """
     node_type = edges.schema["src"].dataType.simpleString()
     mappings: list[DataFrame] = []

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aerostrata.functions.sphere import chord, is_located, unit_vector
 
 VECTOR = ("_x", "_y", "_z")
+CENTRE = ("_centre_x", "_centre_y", "_centre_z")
 CUBE = ("_i", "_j", "_k")
 # Far more than the rounding error of a unit vector, so that no pair is lost at a cube's edge.
 SLACK = 1e-12
@@ -25,7 +26,7 @@ def with_vector(points: DataFrame) -> DataFrame:
 
 def vector_length(components: Iterable[str]) -> Column:
     """The length of a vector whose components are SQL expressions."""
-    return F.expr("sqrt(" + " + ".join(f"({part}) * ({part})" for part in components) + ")")
+    return F.expr("sqrt(" + " + ".join(f"pow({part}, 2)" for part in components) + ")")
 
 
 def chord_between(one: Sequence[str], other: Sequence[str]) -> Column:
@@ -39,20 +40,11 @@ def is_within(length: Column, distance_km: Column, radius_km: float) -> Column:
     return (length <= limit + SLACK) & ((length < limit - SLACK) | (distance_km < radius_km))
 
 
-def bounding_box() -> list[Column]:
-    """Aggregates that give the box around a group's vectors, for ``box_chords``."""
-    return [F.expr(f"{end}({axis}) AS _{end}{axis}") for axis in VECTOR for end in ("min", "max")]
-
-
-def box_chords() -> tuple[Column, Column]:
-    """The least and the greatest distance from a row's ``VECTOR`` to its ``bounding_box``.
-
-    For a row without a box, as after an outer join, they are zero and null.
-    """
-    return (
-        vector_length(f"greatest(_min{axis} - {axis}, {axis} - _max{axis}, 0)" for axis in VECTOR),
-        vector_length(f"greatest({axis} - _min{axis}, _max{axis} - {axis})" for axis in VECTOR),
-    )
+def bounding_ball() -> list[Column]:
+    """Aggregates that give the ``CENTRE`` and the ``_radius`` of a ball around a group's vectors."""
+    centre = (F.expr(f"(min({a}) + max({a})) / 2 AS {name}") for a, name in zip(VECTOR, CENTRE))
+    diameter = vector_length(f"max({axis}) - min({axis})" for axis in VECTOR)
+    return [*centre, (diameter / 2).alias("_radius")]
 
 
 def cube_index(coordinate: Column, side: float | Column) -> Column:

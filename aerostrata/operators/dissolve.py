@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from aerostrata.functions.binding import let
 from aerostrata.functions.planar import box_around, covers, edges_of
 from aerostrata.kernels.union import union_of_polygons
-from aerostrata.operators.balanced_join import with_group_totals
+from aerostrata.operators.balanced_join import evenly_spread, with_group_totals
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.grouped import union_all
 from aerostrata.operators.shape_joins import meeting_shapes
 from aerostrata.scratch import cut_lineage, measured
-from aerostrata.session import shuffle_partitions
 
 # About how many shapes are united in one step.
 FAN_IN = 16
@@ -50,7 +49,7 @@ def _witness(rings: Column) -> Column:
 
 
 def _unite_by_key(shapes: DataFrame) -> DataFrame:
-    """One united shape per ``key``. Large groups go up a tree of small unions, a level a round."""
+    """One united shape per ``key``. Large groups go up a tree of small unions, level by level."""
     columns = ("group", "id", "members", "polygons")
     unite = F.arrow_udf(union_of_polygons, shapes.schema.toNullable()["polygons"].dataType)
     counted = measured(
@@ -60,12 +59,13 @@ def _unite_by_key(shapes: DataFrame) -> DataFrame:
     sized, largest = counted.rows, counted.metrics["largest"]
     finished = [sized.where("parts = 1")]
     while largest > 1:
-        sized = cut_lineage(
+        shared_out = (
             sized.where("parts > 1")
             .withColumn("parts", F.ceil(F.col("parts") / FAN_IN))
             .withColumn("share", F.pmod(F.xxhash64("id", "parts"), "parts"))
-            # A union is much work for few bytes, so the tasks must not be merged by their size.
-            .repartition(shuffle_partitions(shapes.sparkSession), "key", "share")
+        )
+        sized = cut_lineage(
+            evenly_spread(shared_out, "key", "share")
             .groupBy("key", "share", "group", "parts")
             .agg(
                 F.min("id").alias("id"),

@@ -3,10 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from aerostrata import limits
 from aerostrata.functions.sphere import POSITION, chord, haversine_km
-from aerostrata.operators.balanced_join import balanced_join
+from aerostrata.operators.balanced_join import balanced_join, evenly_spread
 from aerostrata.operators.cubes import (
     CUBE,
     SLACK,
@@ -17,11 +19,11 @@ from aerostrata.operators.cubes import (
     own_cube,
     with_vector,
 )
-from aerostrata.scratch import Measured, measured
+from aerostrata.scratch import measured
 
 
 def distance_join(
-    left: DataFrame | Measured,
+    left: DataFrame,
     right: DataFrame,
     radius_km: float,
     *,
@@ -44,8 +46,12 @@ def distance_join(
         raise ValueError("a cube must be at least two radii wide")
     reach = chord(radius_km) + SLACK
     side = reach * cube_radii
-    probes = measured(left).derive(with_vector)
+    probes = measured(with_vector(left), fullest=_fullest_cube(side))
+    is_crowded = probes.metrics["fullest"] > limits.TILE_ROWS
     probes = probes.derive(lambda points: in_cubes_within(points, reach, side), copies=8)
+    if is_crowded and probes.is_small:
+        # A broadcast leaves the right rows where they are, and those near the crowd may be together.
+        right = evenly_spread(right)
     others = {name: f"_other{name}" for name in (*VECTOR, *POSITION)}
     targets = with_vector(right).withColumns(own_cube(side)).withColumnsRenamed(others)
 
@@ -57,3 +63,10 @@ def distance_join(
         .withColumn("distance_km", distance)
         .drop(*CUBE, *VECTOR, *others.values())
     )
+
+
+def _fullest_cube(side: float) -> Column:
+    """About how many rows the fullest cube holds, from a sketch of a few hundred counters."""
+    cube = F.xxhash64(*own_cube(side).values())
+    commonest = F.call_function("approx_top_k", cube, F.lit(1), F.lit(256))
+    return F.zeroifnull(F.get(commonest, 0)["count"])

@@ -9,10 +9,11 @@ from aerostrata.functions.sphere import POSITION, chord, haversine_km
 from aerostrata.operators.balanced_join import balanced_join
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.cubes import (
+    CENTRE,
     SLACK,
     VECTOR,
-    bounding_box,
-    box_chords,
+    bounding_ball,
+    chord_between,
     own_cube,
     with_vector,
 )
@@ -36,11 +37,12 @@ def chain_clusters(points: DataFrame, point_id: str, link_km: float) -> DataFram
     cube = F.concat_ws(" ", *own_cube(0.99 * chord(link_km) / math.sqrt(3)).values())
     located = cut_lineage(with_vector(points).withColumns({"cube": cube, "cluster": cube}))
     scouts = measured(
-        first_per_key(located, ["cube"], [point_id], SCOUTS).selectExpr("cube AS src", "place", *POSITION),
+        first_per_key(located, ["cube"], [point_id], SCOUTS).select("cube", "place", *POSITION),
         full_cubes=F.count_if(F.col("place") == SCOUTS),
     )
+    sources = scouts.rows.selectExpr("cube AS src", *POSITION)
     links = (
-        distance_join(scouts, located.selectExpr("cube AS dst", *POSITION), link_km)
+        distance_join(sources, located.selectExpr("cube AS dst", *POSITION), link_km)
         .where("src != dst")
         .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .agg(F.min("latitude").alias("latitude"))
@@ -49,9 +51,11 @@ def chain_clusters(points: DataFrame, point_id: str, link_km: float) -> DataFram
 
     if scouts.metrics["full_cubes"] > 1:
         labelled = cut_lineage(labelled)
-        apart = measured(_full_cubes_apart(labelled, link_km))
+        full = scouts.rows.where(F.col("place") == SCOUTS).select("cube")
+        crowd = balanced_join(labelled, full, ["cube"])
+        apart = measured(_full_cubes_apart(crowd, link_km))
         if apart.count:
-            labelled = _relabelled(labelled, connected_components(_touching(apart, labelled, link_km)))
+            labelled = _relabelled(labelled, connected_components(_touching(apart, crowd, link_km)))
     return labelled.select(point_id, "cluster")
 
 
@@ -61,10 +65,10 @@ def _relabelled(points: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _full_cubes_apart(points: DataFrame, link_km: float) -> DataFrame:
-    """Each full ``cube`` with every full cube of another cluster ``facing`` it, and that one's box."""
+    """Each full ``cube`` with every full cube of another cluster ``facing`` it, and its ball."""
     full = cut_lineage(
         points.groupBy("cube", "cluster")
-        .agg(F.count("*").alias("size"), F.min(F.struct(*POSITION)).alias("at"), *bounding_box())
+        .agg(F.count("*").alias("size"), F.min(F.struct(*POSITION)).alias("at"), *bounding_ball())
         .where(F.col("size") > SCOUTS)
         .select("*", "at.*")
         .drop("size", "at")
@@ -77,11 +81,11 @@ def _full_cubes_apart(points: DataFrame, link_km: float) -> DataFrame:
 
 def _touching(apart: Measured, points: DataFrame, link_km: float) -> DataFrame:
     """Links between the clusters of those facing cubes that do hold two linked points."""
-    # Only the points within reach of the other cube's box can be part of a link.
+    # Only the points within reach of the other cube's ball can be part of a link.
     sites = points.select("cube", "cluster", *POSITION, *VECTOR).distinct()
     rim = measured(
         balanced_join(sites, apart, ["cube"])
-        .where(box_chords()[0] <= chord(link_km) + SLACK)
+        .where(chord_between(VECTOR, CENTRE) - F.col("_radius") <= chord(link_km) + SLACK)
         .select("cube", "facing", "cluster", "facing_cluster", *POSITION)
     )
     opposite = rim.derive(

@@ -17,8 +17,8 @@ def shortest_routes(edges: DataFrame, starts: DataFrame, locality: Sequence[str]
 
     ``edges`` lead from ``src`` to ``dst`` over ``km``; ``starts`` has the result's columns.
 
-    The edges are cut into tiles of equal size along ``locality``. In each round, a tile follows
-    routes as far as its own edges go, so the number of rounds is the number of tiles that a route
+    The edges are cut into tiles of equal size along ``locality``. In each pass, a tile follows
+    routes as far as its own edges go, so the number of passes is the number of tiles that a route
     crosses and not its number of legs. Only tiles with an improved node take part again.
     """
     graph, routes = measured(edges), starts.select("node", "legs", "km")

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.sphere import POSITION, chord
-from aerostrata.kernels.graphs import certain_markers
+from aerostrata.kernels.markers import certain_markers
 from aerostrata.operators.cubes import CUBE, SLACK, VECTOR, in_cubes_within, with_vector
 from aerostrata.operators.distance_join import distance_join
 from aerostrata.operators.grouped import first_per_key, union_all
-from aerostrata.scratch import measured
+from aerostrata.scratch import cut_lineage, measured
 
 # A tile's side and the margin that it shares with its neighbours, in units of the spacing.
 TILE_SPACINGS = 24
 MARGIN_SPACINGS = 6
-# How many of a tile's earliest undecided points one round looks at.
-POINTS_PER_ROUND = 1000
+# How many of a tile's earliest undecided points one pass looks at.
+POINTS_PER_PASS = 1000
 
 
 def thin_points(points: DataFrame, rank: Sequence[str], spacing_km: float) -> DataFrame:
@@ -26,9 +26,9 @@ def thin_points(points: DataFrame, rank: Sequence[str], spacing_km: float) -> Da
 
     Points need a valid position and distinct ranks. The result is that of one sequential pass.
 
-    A point's fate depends only on earlier points nearby. So in each round, every tile works
+    A point's fate depends only on earlier points nearby. So in each pass, every tile works
     through its earliest undecided points and reports those that are certainly kept; a distance
-    join then retires all points near these, however many. Rounds go on until none is left.
+    join then retires all points near these, however many. Passes go on until none is left.
     """
     if spacing_km <= 0:
         return points
@@ -41,13 +41,11 @@ def thin_points(points: DataFrame, rank: Sequence[str], spacing_km: float) -> Da
     kept, undecided = [points.limit(0)], measured(points)
     while undecided.count:
         tiles = in_cubes_within(with_vector(undecided.rows), margin, side)
-        earliest = first_per_key(tiles, CUBE, rank, POINTS_PER_ROUND).withColumn("inner", is_inner)
-        certain = earliest.groupBy(*CUBE).applyInArrow(
-            lambda tile: certain_markers(tile, reach), earliest.schema.toNullable()
+        earliest = first_per_key(tiles, CUBE, rank, POINTS_PER_PASS).withColumn("inner", is_inner)
+        certain = earliest.sortWithinPartitions(*CUBE, *rank).mapInArrow(
+            lambda batches: certain_markers(batches, reach), earliest.schema.toNullable()
         )
-        markers = measured(certain.select(*points.columns).distinct())
-        kept.append(markers.rows)
-        positions = markers.derive(lambda rows: rows.select(*POSITION))
-        retired = distance_join(positions, undecided.rows, spacing_km)
+        kept.append(cut_lineage(certain.select(*points.columns).distinct()))
+        retired = distance_join(kept[-1].select(*POSITION), undecided.rows, spacing_km)
         undecided = measured(undecided.rows.join(retired, list(rank), "anti"))
     return union_all(kept)

@@ -18,7 +18,7 @@ from aerostrata.operators.cell_tree import BLOCK, CellTree
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.distance_join import distance_join
 from aerostrata.operators.grouped import union_labelled
-from aerostrata.scratch import cut_lineage, measured
+from aerostrata.scratch import cut_lineage
 from aerostrata.session import in_parallel, together
 from aerostrata.sources.tables import read_messages
 
@@ -79,7 +79,7 @@ def airports_without_airspace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proximity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both gold datasets summarised by country and type, by each of the two, and in all."""
-    airports = measured(_places(spark, data_dir, AIRPORTS).drop("type"))
+    airports = cut_lineage(_places(spark, data_dir, AIRPORTS).drop("type"))
 
     def pairs(gold: Proximity) -> DataFrame:
         # A mean needs every distance, but features of one type and position share theirs.
@@ -87,10 +87,10 @@ def proximity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         sites = others.groupBy("other_type", *POSITION).count()
         return distance_join(airports, sites, gold.radius_km)
 
-    groups = ("dataset", "country", "other_type")
+    names, groups = [gold.name for gold in GOLD], ("dataset", "country", "other_type")
     # Pairs shrink to one row per airport and type before they are repeated for the four levels.
     per_airport = (
-        union_labelled("dataset", {gold.name: pairs(gold) for gold in GOLD})
+        union_labelled("dataset", dict(zip(names, in_parallel(spark, pairs, GOLD))))
         .groupBy(*groups, "airport_name")
         .agg(
             F.sum("count").alias("pairs"),

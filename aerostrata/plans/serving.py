@@ -18,7 +18,7 @@ from aerostrata.plans.medallion import write_gold
 from aerostrata.session import in_parallel
 from aerostrata.sources.connectors import DocumentDatabase
 from aerostrata.sources.store import Release, Store
-from aerostrata.sources.tables import read_documents, read_messages, read_topics
+from aerostrata.sources.tables import read_documents, read_messages
 
 # The public datasets, each with the columns that identify and order its rows.
 SERVED = {feed.processed: ("name",) for feed in FEEDS} | {

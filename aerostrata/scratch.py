@@ -73,11 +73,6 @@ class Measured:
         is_close_call = copies > 1 and self.is_small and not derived.is_small
         return measured(derived.rows) if is_close_call else derived
 
-    def union(self, other: "Measured") -> "Measured":
-        """The rows of both, matched by position."""
-        rows = self.rows.union(other.rows)
-        return Measured(rows, self.count + other.count, self.size + other.size, {})
-
 
 def measured(rows: DataFrame | Measured, **metrics: Column) -> Measured:
     """Checkpoint ``rows``, measuring them and any aggregate ``metrics`` in the same pass."""

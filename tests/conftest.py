@@ -1,3 +1,3 @@
-from tests.support.fixtures import odd, spark, store, tables
+from tests.support.fixtures import any_size, as_if_huge, odd, spark, store, tables, uncoalesced
 
-__all__ = ["odd", "spark", "store", "tables"]
+__all__ = ["any_size", "as_if_huge", "odd", "spark", "store", "tables", "uncoalesced"]

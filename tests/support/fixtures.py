@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from aerostrata import limits
 from aerostrata.session import build_session
 from aerostrata.sources.store import Store
 from tests.support.made_up import write_odd_tables, write_tables
@@ -47,3 +48,34 @@ def tables(request, tmp_path_factory) -> Tables:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch) -> None:
+    """Lower the limits so far that small tables take the paths that are meant for huge ones."""
+    lowered = {
+        "BROADCAST_BYTES": 0,
+        "TASK_ROWS": 150,
+        "TILE_ROWS": 32,
+        "RADIUS_LEAF_SITES": 32,
+        "GLOBAL_LEAF_SITES": 32,
+        "BUCKET_BYTES": 2000,
+    }
+    for name, value in lowered.items():
+        monkeypatch.setattr(limits, name, value)
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request) -> None:
+    """Run a test as it is, and once more ``as_if_huge``."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffles in all their partitions, as large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)
