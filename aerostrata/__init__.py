@@ -1,3 +1,3 @@
-"""Aeronautical feeds (airports, airspaces, obstacles) as raw, processed and gold layers on Spark."""
+"""Airport, airspace and obstacle feeds as raw, processed and gold layers on Spark."""
 
 __version__ = "0.1.0"

@@ -141,7 +141,9 @@ def _parser() -> ArgumentParser:
 
     def add_kafka(own: ArgumentParser, sources) -> None:
         sources.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-        own.add_argument("--topic-prefix", default="", help="what precedes the feed in a topic name")
+        own.add_argument(
+            "--topic-prefix", default="", help="what precedes the feed in a topic name"
+        )
 
     own = command(run)
     sources = own.add_mutually_exclusive_group(required=True)

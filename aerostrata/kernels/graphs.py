@@ -39,7 +39,9 @@ def improved_routes(edges: pa.Table, known: pa.Table) -> pa.Table:
     nodes = known["node"].to_pylist()
     old_legs, old_km = (dict(zip(nodes, known[name].to_pylist())) for name in ("legs", "km"))
     legs, km = _dijkstra(onward, old_legs, by_legs=True), _dijkstra(onward, old_km, by_legs=False)
-    better = [node for node in km if (legs[node], km[node]) != (old_legs.get(node), old_km.get(node))]
+    better = [
+        node for node in km if (legs[node], km[node]) != (old_legs.get(node), old_km.get(node))
+    ]
     return pa.table(
         {
             "node": pa.array(better, pa.int64()),

@@ -18,7 +18,9 @@ def union_of_polygons(shapes: pa.Array) -> pa.Array:
     """For each list of polygons, which may overlap, the separate polygons that cover the same."""
 
     def unite(polygons: list) -> list:
-        points = [[np.array([complex(v["x"], v["y"]) for v in ring]) for ring in p] for p in polygons]
+        points = [
+            [np.array([complex(v["x"], v["y"]) for v in ring]) for ring in p] for p in polygons
+        ]
         nested = _nest(_stitch(*_boundary(points)))
         return [[[{"x": z.real, "y": z.imag} for z in ring] for ring in rings] for rings in nested]
 
@@ -43,7 +45,9 @@ def _holders(points: np.ndarray, polygons: list) -> tuple[np.ndarray, np.ndarray
     point, along = order[low[edge] + step], (b - a)[edge]
     offset = points[point] - a[edge]
     is_crossed = offset.real < along.real * offset.imag / along.imag
-    pairs, crossings = np.unique((point * len(polygons) + owner[edge])[is_crossed], return_counts=True)
+    pairs, crossings = np.unique(
+        (point * len(polygons) + owner[edge])[is_crossed], return_counts=True
+    )
     return np.divmod(pairs[crossings % 2 == 1], len(polygons))
 
 
@@ -114,7 +118,7 @@ def _stitch(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
 
 
 def _nest(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Make a polygon of each anticlockwise ring; a clockwise one is a hole in the least around it."""
+    """Make polygons of the anticlockwise rings; any other is a hole in the least around it."""
     areas = [(np.conj(ring[:-1] - ring[0]) * (ring[1:] - ring[0])).imag.sum() for ring in rings]
     polygons = [[rings[no]] for no in np.argsort(areas) if areas[no] > 0]
     holes = [ring for ring, area in zip(rings, areas) if area < 0]

@@ -25,7 +25,7 @@ OVERFLOW_COLUMN = "other_fields"
 
 
 def infer_fields(records: DataFrame, *aggregates: Column) -> DataFrame:
-    """Every ``field`` in the JSON objects of ``record``, its ``kind`` and how often it is ``filled``.
+    """Every ``field`` of the objects in ``record``, its ``kind`` and how often it is ``filled``.
 
     Whole numbers are 'long', and 'double' once mixed with other numbers. Any other mixture, or
     nothing but nulls, is 'string'. ``aggregates`` run over the records that have the field.
@@ -44,7 +44,9 @@ def infer_fields(records: DataFrame, *aggregates: Column) -> DataFrame:
         parsed.select(*records.columns, F.inline(members))
         .withColumn("_kind", _kind_bit(F.col("_text"), F.col("_variant")))
         .groupBy("field")
-        .agg(merged.otherwise("string").alias("kind"), F.count("_text").alias("filled"), *aggregates)
+        .agg(
+            merged.otherwise("string").alias("kind"), F.count("_text").alias("filled"), *aggregates
+        )
     )
 
 

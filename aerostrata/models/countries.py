@@ -11,7 +11,9 @@ from aerostrata.operators.cell_tree import CellTree
 from aerostrata.sources.store import Store
 
 
-def airport_country_fill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def airport_country_fill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Predict each located airport's country as that of the nearest training airport.
 
     Stores ``airports_country_filled``, where ``is_filled`` marks the countries that were missing,
@@ -25,12 +27,9 @@ def airport_country_fill(spark: SparkSession, data_dir: str, output: str | None
     )
     nearest = CellTree(known).nearest(airports.select("doc_id", *POSITION), "doc_id", "known_id")
     is_filled = F.isnull("label") & F.isnotnull("predicted_country")
-    filled = airports.join(nearest.select("doc_id", "predicted_country"), "doc_id", "left").withColumns(
-        {
-            "country": F.when(is_filled, F.col("predicted_country")).otherwise(F.col("country")),
-            "is_filled": is_filled,
-        }
-    )
+    country = F.when(is_filled, F.col("predicted_country")).otherwise(F.col("country"))
+    scored = airports.join(nearest.select("doc_id", "predicted_country"), "doc_id", "left")
+    filled = scored.withColumns({"country": country, "is_filled": is_filled})
     with Store(spark, output).release() as draft:
         stored = draft.replace("airports_country_filled", filled)
         is_right = F.col("predicted_country") == F.col("label")

@@ -23,16 +23,17 @@ SQUARE_DEGREES = 0.1
 
 def _group(level: str) -> Column:
     features = {"kind": F.upper("type"), "square": map_square(SQUARE_DEGREES)}
-    return F.struct(
-        *(F.when(F.lit(name in LEVELS[level]), value).alias(name) for name, value in features.items())
-    )
+    used = (F.when(F.lit(name in LEVELS[level]), features[name]).alias(name) for name in features)
+    return F.struct(*used)
 
 
 def fit_heights(training: DataFrame) -> DataFrame:
     """The model: the median ``height_m`` of every ``group`` at every ``level``."""
     # Steps of 1% leave few distinct heights, so the exact median of any group takes little memory.
     step = F.round(F.least(F.log("height_m"), F.lit(700.0)), 2)
-    groups = F.array(*(F.struct(F.lit(lv).alias("level"), _group(lv).alias("group")) for lv in LEVELS))
+    groups = F.array(
+        *(F.struct(F.lit(lv).alias("level"), _group(lv).alias("group")) for lv in LEVELS)
+    )
     steps = training.select(F.inline(groups), step.alias("step")).groupBy("level", "group", "step")
     median = F.round(F.exp(F.percentile("step", 0.5, F.col("count"))), 4)
     return steps.count().groupBy("level", "group").agg(median.alias("median_m"))

@@ -66,7 +66,9 @@ def predict_types(obstacles: DataFrame, release: Release) -> DataFrame:
     """Add ``predicted_type`` to rows with ``features``, from the model saved in a release."""
     labels, folder = (release.progress[MODEL][key] for key in ("labels", "folder"))
     if len(labels) < 2:
-        return obstacles.withColumn("predicted_type", F.lit(min(labels, default=None)).cast("string"))
+        return obstacles.withColumn(
+            "predicted_type", F.lit(min(labels, default=None)).cast("string")
+        )
     forest = RandomForestClassificationModel.load(f"{release.store.root}/{folder}")
     predicted = F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_type")
     return forest.transform(obstacles).select(*obstacles.columns, predicted)

@@ -51,7 +51,9 @@ def box_join(left: Measured, right: Measured, on: Sequence[str] = ()) -> DataFra
         def in_cells(rows: DataFrame) -> DataFrame:
             rows = rows.select("*", F.inline(F.filter(F.array(*grids), takes_part))).drop("_own")
             for index, *ends in (("_column", "west", "east"), ("_row", "south", "north")):
-                rows = rows.withColumn(index, F.explode(F.sequence(*(_cell(area[e]) for e in ends))))
+                rows = rows.withColumn(
+                    index, F.explode(F.sequence(*(_cell(area[e]) for e in ends)))
+                )
             return rows
 
         # A box has up to nine cells in its own grid, and in each grid of the other side it visits.

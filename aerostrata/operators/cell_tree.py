@@ -116,11 +116,11 @@ class CellTree:
             .select(*probes.columns, *summary.columns, distance.alias("distance_km"))
         )
 
-    def count_within(self, probes: DataFrame, probe_id: str) -> DataFrame:
+    def count_within(self, probes: DataFrame, *probe_key: str) -> DataFrame:
         """The ``count`` of points strictly within the radius, for each probe that has any."""
         sizes = self.members().groupBy(*BLOCK).count()
         found = self.blocks_within(probes, sizes)
-        return found.groupBy(probe_id).agg(F.sum("count").alias("count"))
+        return found.groupBy(*probe_key).agg(F.sum("count").alias("count"))
 
     def nearest(
         self, probes: DataFrame, probe_id: str, point_id: str, count: int = 1, min_km: float = 0.0
@@ -173,7 +173,7 @@ class CellTree:
         )
 
     def _parts_of_crowded_cubes(self) -> Measured:
-        """Each ``_part`` of each crowded ``_cube``, with its ``_points`` and the ball around them."""
+        """Each ``_part`` of each crowded ``_cube``, with its ``_points`` and their ball."""
         parts = self._in_parts().groupBy("_part", "_cube", "_level")
         return measured(
             parts.agg(F.count("*").alias("_points"), *bounding_ball()),
@@ -219,7 +219,7 @@ class CellTree:
     def _open(self, reached: DataFrame, level: int, reach: Column) -> DataFrame:
         """Replace each crowded ``_cube`` of one level by its parts that come within ``reach``.
 
-        ``_to_part`` is the distance to a part's centre, and null for the rows that stay as they are.
+        ``_to_part`` is the distance to a part's centre, and null for all other rows.
         """
         parts = self._parts
         if not parts.is_small:
@@ -243,7 +243,9 @@ class CellTree:
         seen = balanced_join(self._in_levels(located, self.depth + 1), sites, ["_cube"], "left")
         seen = seen.select(
             *located.columns,
-            F.when(F.greatest(length - SLACK, F.lit(0.0)) >= chord(min_km), length).alias("_length"),
+            F.when(F.greatest(length - SLACK, F.lit(0.0)) >= chord(min_km), length).alias(
+                "_length"
+            ),
             F.pmod(F.xxhash64(*_SITE), F.lit(count)).alias("_class"),
         )
         least = (F.expr(f"min(if(_class = {no}, _length, NULL))") for no in range(count))

@@ -14,7 +14,7 @@ from aerostrata.scratch import cut_lineage, measured, scratch_table
 
 
 def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
-    """Each ``node`` of the edges (``src``, ``dst``) with a ``root`` that its whole component shares.
+    """Each ``node`` of the edges (``src``, ``dst``) with the ``root`` of its component.
 
     In each pass, every task collapses the components of its share of the edges. A node that two
     tasks have seen links their roots, and those links are the next pass's far smaller graph.

@@ -19,6 +19,7 @@ WIDEST_SPACING_KM = 5.0
 # Lines are merged in stretches of this many degrees, so that no task gets a whole parallel.
 STRETCH_DEGREES = 2.0
 
+_INTERVAL = "group string, spacing double, line bigint, west double, east double"
 _KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
 
@@ -47,9 +48,7 @@ def covered_area(shapes: DataFrame, group: str) -> DataFrame:
         with_group_totals(polygons, ["key"], (spacing_km / _KM_PER_DEGREE).alias("spacing"))
         .select(F.col("key")[group].alias("group"), "spacing", "polygons")
         .repartition(shuffle_partitions(shapes.sparkSession))
-        .mapInArrow(
-            scanline_intervals, "group string, spacing double, line bigint, west double, east double"
-        )
+        .mapInArrow(scanline_intervals, _INTERVAL)
     )
 
     first, last = (F.floor(F.col(end) / STRETCH_DEGREES) for end in ("west", "east"))

@@ -41,7 +41,7 @@ def is_within(length: Column, distance_km: Column, radius_km: float) -> Column:
 
 
 def bounding_ball() -> list[Column]:
-    """Aggregates that give the ``CENTRE`` and the ``_radius`` of a ball around a group's vectors."""
+    """Aggregates for the ``CENTRE`` and the ``_radius`` of a ball around a group's vectors."""
     centre = (F.expr(f"(min({a}) + max({a})) / 2 AS {name}") for a, name in zip(VECTOR, CENTRE))
     diameter = vector_length(f"max({axis}) - min({axis})" for axis in VECTOR)
     return [*centre, (diameter / 2).alias("_radius")]

@@ -50,7 +50,7 @@ def distance_join(
     is_crowded = probes.metrics["fullest"] > limits.TILE_ROWS
     probes = probes.derive(lambda points: in_cubes_within(points, reach, side), copies=8)
     if is_crowded and probes.is_small:
-        # A broadcast leaves the right rows where they are, and those near the crowd may be together.
+        # A broadcast would leave the right rows near the crowd in whichever tasks read them.
         right = evenly_spread(right)
     others = {name: f"_other{name}" for name in (*VECTOR, *POSITION)}
     targets = with_vector(right).withColumns(own_cube(side)).withColumnsRenamed(others)

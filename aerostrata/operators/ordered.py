@@ -40,7 +40,9 @@ def with_preceding(
     if stored.count <= limits.TASK_ROWS:
         earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_BEFORE)
         running = {name: agg(values[name]).over(earlier) for name, agg in aggregates.items()}
-        return stored.rows.withColumns(running | {name: F.zeroifnull(running[name]) for name in sums})
+        return stored.rows.withColumns(
+            running | {name: F.zeroifnull(running[name]) for name in sums}
+        )
 
     # Range bounds are drawn at random, so the chunks must be fixed before they are read twice.
     chunked = cut_lineage(

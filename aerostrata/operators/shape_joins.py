@@ -20,7 +20,7 @@ from aerostrata.functions.planar import (
     spans,
     total,
 )
-from aerostrata.functions.sphere import EARTH_RADIUS_KM, POSITION, unit_vector
+from aerostrata.functions.sphere import EARTH_RADIUS_KM, POSITION, is_located, unit_vector
 from aerostrata.operators.box_join import box_join, boxes
 from aerostrata.operators.cubes import vector_length
 from aerostrata.operators.distance_join import distance_join
@@ -95,7 +95,9 @@ def crosses_itself(polygons: Column) -> Column:
 
         return F.size(F.filter(edges, crosses_earlier)) > 0
 
-    return F.exists(F.flatten(polygons), lambda ring: F.exists(_strips(F.array(ring)), has_crossing))
+    return F.exists(
+        F.flatten(polygons), lambda ring: F.exists(_strips(F.array(ring)), has_crossing)
+    )
 
 
 def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     The result has the columns of both sides but ``polygons``; each side needs an id among them.
     """
     lat, lon = map(F.col, POSITION)
-    probes = points.withColumn("box", box(lon, lat, lon, lat))
+    probes = points.where(is_located()).withColumn("box", box(lon, lat, lon, lat))
     sides = together(points.sparkSession, lambda: strips_of(shapes), lambda: boxes(probes))
     inside = box_join(*sides).where(covers(F.col("edges"), lon, lat))
     return inside.select(*points.columns, *shapes.drop("polygons").columns).distinct()
@@ -127,7 +129,9 @@ def meeting_shapes(
         area, edges = F.col(f"{host}box"), F.col(f"{host}edges")
         return F.exists(
             f"{guest}anchors",
-            lambda at: at["y"].between(area["south"], area["north"]) & covers(edges, at["x"], at["y"]),
+            lambda at: at["y"].between(area["south"], area["north"]) & covers(
+                edges, at["x"], at["y"]
+            ),
         )
 
     def reaching(edges: str, area: Column) -> Column:

@@ -147,4 +147,6 @@ def proximity_pair_estimate(
     for radius, estimate in zip(radii, estimate_pairs(airports.rows, obstacles.rows, radii)):
         pairs = min(max(pairs, round(estimate)), airports.count * obstacles.count)
         rows.append((radius, airports.count, obstacles.count, pairs))
-    return small_table(spark, rows, "radius_km int, airports bigint, obstacles bigint, pairs bigint")
+    return small_table(
+        spark, rows, "radius_km int, airports bigint, obstacles bigint, pairs bigint"
+    )

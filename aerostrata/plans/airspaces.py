@@ -43,7 +43,7 @@ def airspace_geometry_validation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def airspace_shape_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extent, perimeter, area and centre (the mean vertex of the first ring) of each sound shape."""
+    """Extent, perimeter, area and centre (the first ring's mean vertex) of each sound shape."""
     rings = F.flatten("polygons")
     first_ring = rings[0]
     corners = F.slice(first_ring, 1, F.size(first_ring) - 1)
@@ -63,7 +63,8 @@ def airspace_shape_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return located_documents(spark, data_dir, AIRPORTS).selectExpr("doc_id AS airport_id", *POSITION)
+    airports = located_documents(spark, data_dir, AIRPORTS)
+    return airports.selectExpr("doc_id AS airport_id", *POSITION)
 
 
 def airports_inside_airspaces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,9 @@ def obstacles_piercing_airspaces(spark: SparkSession, data_dir: str) -> DataFram
     obstacles = (
         located_documents(spark, data_dir, OBSTACLES, "elevation", "height")
         .where(F.isnotnull("height_m"))
-        .selectExpr("doc_id AS obstacle_id", "height_m", "elevation_m + height_m AS top_m", *POSITION)
+        .selectExpr(
+            "doc_id AS obstacle_id", "height_m", "elevation_m + height_m AS top_m", *POSITION
+        )
     )
     raised = sound_airspaces(spark, data_dir).where(F.col("lower_m") > 0)
     shapes = raised.select(
@@ -129,8 +132,8 @@ def airspace_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airspace_covered_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ground area that each type of airspace covers, counting overlaps once."""
-    documents = read_documents(spark, data_dir, AIRSPACES)
-    shapes = cut_lineage(with_polygons(documents.groupBy("type", "geometry").count()).drop("geometry"))
+    distinct = read_documents(spark, data_dir, AIRSPACES).groupBy("type", "geometry").count()
+    shapes = cut_lineage(with_polygons(distinct).drop("geometry"))
     areas = covered_area(shapes, "type").selectExpr("type", "0L AS count", "covered_km2")
     return (
         areas.union(shapes.selectExpr("type", "count", "0D"))

@@ -53,10 +53,11 @@ def runways_of(airports: DataFrame) -> DataFrame:
     record = F.col("record")
     details = F.from_json(record, "radio struct<frequency: string>, private boolean")
     runways = F.posexplode_outer(objects_under(record, "runways")).alias("runway_no", "text")
+    runway = F.from_json("text", text_struct(["designator", "surface", "length"]))
     return (
         airports.select("name", "record", once(details=details))
         .select("name", "details", runways)
-        .select("*", once(runway=F.from_json("text", text_struct(["designator", "surface", "length"]))))
+        .select("*", once(runway=runway))
         .select(
             "name",
             "runway_no",

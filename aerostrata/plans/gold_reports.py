@@ -24,7 +24,7 @@ from aerostrata.sources.tables import read_messages
 
 
 def _places(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's current places, named in ``airport_name``, ``airspace_name`` or ``obstacle_name``."""
+    """A feed's current places, with the name as ``airport_name``, ``airspace_name`` and so on."""
     places = current_places(read_messages(spark, data_dir, feed), feed)
     return places.withColumnRenamed("name", f"{feed.feature}_name")
 

@@ -111,7 +111,9 @@ def airport_airspaces_as_of(
         # Only a name's last record between two instants can be current at any of them.
         candidates = typed(latest_per_key(records, ["name", "next"], RECORD_ORDER), feed)
         visible = places(candidates, *RECORD_ORDER).withColumn("as_of", F.explode(ahead))
-        return cut_lineage(places(latest_per_key(visible, ["name", "as_of"], RECORD_ORDER), "as_of"))
+        return cut_lineage(
+            places(latest_per_key(visible, ["name", "as_of"], RECORD_ORDER), "as_of")
+        )
 
     airports, airspaces = in_parallel(spark, places_as_of, [AIRPORTS, AIRSPACES])
     pairs = AIRPORT_AIRSPACES.pairs(airports, airspaces, on=["as_of"])

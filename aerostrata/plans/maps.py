@@ -132,7 +132,8 @@ def map_marker_thinning(spark: SparkSession, data_dir: str, spacing_km: float =
     airports = located_documents(spark, data_dir, AIRPORTS).select(
         (~F.col("type").eqNullSafe(INTERNATIONAL)).alias("is_minor"), "doc_id", *POSITION
     )
-    markers = thin_points(airports, rank, spacing_km).select(F.struct(*rank).alias("marker"), *POSITION)
+    shown = thin_points(airports, rank, spacing_km)
+    markers = shown.select(F.struct(*rank).alias("marker"), *POSITION)
     return (
         distance_join(markers, airports, spacing_km)
         .groupBy("doc_id")

@@ -157,7 +157,9 @@ def process_feed(spark: SparkSession, data_dir: str, feed: Feed, output: str | N
 
 def _members(measure: str) -> list[Column]:
     names = {"value": "value", "unit": "unit", "referenceDatum": "datum"}
-    return [F.col(f"{measure}_parsed.{key}").alias(f"{measure}_{end}") for key, end in names.items()]
+    return [
+        F.col(f"{measure}_parsed.{key}").alias(f"{measure}_{end}") for key, end in names.items()
+    ]
 
 
 def airports_processed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -188,7 +190,7 @@ def _rebuild(spark: SparkSession, data_dir: str, gold: Proximity, output: str |
 
 
 def airport_airspaces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the pairs of current airports and airspaces whose first vertex is under 30 km away."""
+    """Replace the pairs of airports and airspaces whose first vertex is under 30 km away."""
     return _rebuild(spark, data_dir, AIRPORT_AIRSPACES, output)
 
 

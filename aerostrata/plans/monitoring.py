@@ -44,7 +44,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sketches(messages: DataFrame) -> DataFrame:
-    """Per ``feed`` and UTC day: the number of rows, and sketches of the distinct texts and names."""
+    """Per ``feed`` and UTC day: the row count, and sketches of the distinct texts and names."""
 
     def sketch(text: Column) -> Column:
         # Sketches pass over the empty string, which here is a value; its hash is not passed over.

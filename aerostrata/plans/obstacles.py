@@ -108,8 +108,10 @@ def obstacle_height_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def obstacle_grid_ceiling(spark: SparkSession, data_dir: str, cells_per_degree: int = 2) -> DataFrame:
-    """The highest obstacle top in each cell of a chart, and in that cell and the eight around it."""
+def obstacle_grid_ceiling(
+    spark: SparkSession, data_dir: str, cells_per_degree: int = 2
+) -> DataFrame:
+    """The highest obstacle top in each cell of a chart, and in it and the eight around it."""
     columns, rows = 360 * cells_per_degree, 180 * cells_per_degree
     x = F.floor((F.col("longitude") + 180) * cells_per_degree) % columns
     y = F.least(F.floor((F.col("latitude") + 90) * cells_per_degree), F.lit(rows - 1))

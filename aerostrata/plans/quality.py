@@ -88,7 +88,7 @@ def document_validation(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def number_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many coordinates and limits are absent, readable or lost in conversion, and their range."""
+    """How many coordinates and limits are absent, readable or unreadable, and their range."""
 
     def profile(field: str) -> Column:
         value = F.col(f"{field}_number")

@@ -36,7 +36,9 @@ def read_served(release: Release, name: str) -> DataFrame:
 def export_served(store: Store, names=tuple(SERVED)) -> Release:
     """Replace ``<name>_json``, a folder of JSON documents, for each of the public datasets."""
     with store.release() as draft:
-        draft.replace_all({f"{name}_json": read_served(draft, name) for name in names}, format="json")
+        draft.replace_all(
+            {f"{name}_json": read_served(draft, name) for name in names}, format="json"
+        )
     return draft
 
 
@@ -68,7 +70,7 @@ def as_pages(features: DataFrame, page_size: int) -> DataFrame:
 
 
 def _with_datasets(spark: SparkSession, data_dir: str, output: str | None, names) -> Store:
-    """The store, once those of the named public datasets that it lacks are built from the topics."""
+    """The store, once the named public datasets that it lacks are built from the topics."""
     store = Store(spark, output)
     missing = set(names) - set(store.latest().datasets)
 

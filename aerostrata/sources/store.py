@@ -194,7 +194,9 @@ class Store:
     def unreferenced(self) -> list[str]:
         """The folders that the newest release no longer uses, for a retention policy to remove."""
         datasets = self.latest().datasets
-        used = {folder.split("/")[1] for dataset in datasets.values() for folder in dataset["folders"]}
+        used = {
+            folder.split("/")[1] for dataset in datasets.values() for folder in dataset["folders"]
+        }
         return [
             f"{self.root}/{parent}/{entry}"
             for parent in (*datasets, _ROUTED)

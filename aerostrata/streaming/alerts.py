@@ -88,7 +88,8 @@ def moves_stream(messages: DataFrame, store: Store, min_km: float = 1.0) -> Data
 
         def corrected(stored: DataFrame) -> DataFrame:
             judged = balanced_join(stored, touched, ["name"], "left")
-            return judged.where(F.isnull("since") | ~is_affected).select(*jumps.columns).union(jumps)
+            settled = judged.where(F.isnull("since") | ~is_affected)
+            return settled.select(*jumps.columns).union(jumps)
 
         if MOVES in draft:
             merge(draft, MOVES, ["name"], touched.rows, corrected)
@@ -101,13 +102,15 @@ def moves_stream(messages: DataFrame, store: Store, min_km: float = 1.0) -> Data
 def stream_obstacle_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the obstacle topic; return the alerts for obstacles of 100 m within 5 km of an airport."""
+    """Stream the obstacle topic; return the alerts for tall obstacles near an airport."""
     stored = located_documents(spark, data_dir, AIRPORTS)
     airports = cut_lineage(stored.selectExpr("doc_id AS airport_id", *POSITION))
     job = partial(alerts_stream, airports=airports)
     return backfill(spark, data_dir, [OBSTACLES], job, output).read(ALERTS)
 
 
-def stream_airport_moves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_airport_moves(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream the airport topic; return every jump of a kilometre or more between two records."""
     return backfill(spark, data_dir, [AIRPORTS], moves_stream, output).read(MOVES)

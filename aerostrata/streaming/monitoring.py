@@ -88,8 +88,8 @@ def sessions_stream(
         new = cut_lineage(stretches.drop("period"))
         merge(draft, SESSIONS, _LOG, new, lambda old: joined_sessions(old.unionByName(new), gap))
 
-    distinct = messages.select("feed", *MESSAGE_ID, "msg_time").dropDuplicates(["feed", *MESSAGE_ID])
-    return into_store(distinct, store, SESSIONS, update)
+    places = messages.select("feed", *MESSAGE_ID, "msg_time")
+    return into_store(places.dropDuplicates(["feed", *MESSAGE_ID]), store, SESSIONS, update)
 
 
 def stream_feed_throughput(
@@ -99,6 +99,8 @@ def stream_feed_throughput(
     return backfill(spark, data_dir, FEEDS, throughput_stream, output).read(THROUGHPUT)
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_feed_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream the three topics; return each partition's live stretches, with outages between."""
     return backfill(spark, data_dir, FEEDS, sessions_stream, output).read(SESSIONS)

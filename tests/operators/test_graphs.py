@@ -17,7 +17,12 @@ def groups_of(labelled) -> list[list]:
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark, any_size):
     chain = random.Random(0).sample(range(400), 400)
-    links = [*pairwise(chain), *((1000, 1000 + no) for no in range(250)), (7000, 7001), (7001, 7000)]
+    links = [
+        *pairwise(chain),
+        *((1000, 1000 + no) for no in range(250)),
+        (7000, 7001),
+        (7001, 7000),
+    ]
     found = connected_components(small_table(spark, links, "src bigint, dst bigint"))
     nodes = {node for link in links for node in link}
     assert groups_of(found) == sorted(map(sorted, plain.components(nodes, links)))

@@ -34,7 +34,10 @@ _MESSAGE = [
 
 
 def _document(*texts: str) -> list:
-    return [("doc_id", pa.int64()), *((n, pa.string()) for n in ("name", "country", "type", *texts))]
+    return [
+        ("doc_id", pa.int64()),
+        *((n, pa.string()) for n in ("name", "country", "type", *texts)),
+    ]
 
 
 SCHEMAS = {
@@ -44,7 +47,11 @@ SCHEMAS = {
     "airport_docs": _document("lat", "lon", "elevation"),
     "obstacle_docs": _document("latitude", "longitude", "elevation", "height"),
     "airspace_docs": _document("lowerlimit_value", "upperlimit_value", "geometry")
-    + [(f"{e}limit_{c}", pa.int32()) for e in ("lower", "upper") for c in ("unit", "referencedatum")],
+    + [
+        (f"{e}limit_{c}", pa.int32())
+        for e in ("lower", "upper")
+        for c in ("unit", "referencedatum")
+    ],
     "poll_responses": [
         ("response_id", pa.int64()),
         ("poll_id", pa.int64()),
@@ -56,7 +63,20 @@ SCHEMAS = {
 }
 
 ODD_NAMES = [None, "", " ", 7, 'a"b\\c\td', "Émile", "Émile", "emile.", "emil", "😀", "～"]
-ODD_NUMBERS = [None, "", " 12.5 ", "+1e1", "48,5", "1.2.3", "NaN", "Infinity", "1d", "0x1p3", 200, True]
+ODD_NUMBERS = [
+    None,
+    "",
+    " 12.5 ",
+    "+1e1",
+    "48,5",
+    "1.2.3",
+    "NaN",
+    "Infinity",
+    "1d",
+    "0x1p3",
+    200,
+    True,
+]
 ODD_MEASURES = [
     None,
     "",
@@ -128,8 +148,14 @@ ODD_GEOMETRIES = [
     {"type": "MultiPolygon", "coordinates": []},
     {"type": "MultiPolygon", "coordinates": [[square(0, 0, 1, 1)], []]},
     {"type": "MultiPolygon", "coordinates": [square(0, 0, 1, 1)]},
-    {"type": "MultiPolygon", "coordinates": [[square(179.9, 9, 180, 11)], [square(-180, 9, -179.9, 10)]]},
-    {"type": "MultiPolygon", "coordinates": [[square(59, -31, 60, -30)], [square(59.5, -31, 61, -29)]]},
+    {
+        "type": "MultiPolygon",
+        "coordinates": [[square(179.9, 9, 180, 11)], [square(-180, 9, -179.9, 10)]],
+    },
+    {
+        "type": "MultiPolygon",
+        "coordinates": [[square(59, -31, 60, -30)], [square(59.5, -31, 61, -29)]],
+    },
     polygon(),
     polygon([]),
     polygon(None),
@@ -201,7 +227,11 @@ class _Inventor(random.Random):
         }
 
     def airport(self) -> dict:
-        runway = {"designator": "09", "length": self.choice([800, "950", "long"]), "surface": "grass"}
+        runway = {
+            "designator": "09",
+            "length": self.choice([800, "950", "long"]),
+            "surface": "grass",
+        }
         return self.labels(150, self.mostly(2, [3], 0.02)) | {
             **self.coordinates("lat", "lon"),
             "elevation": self.measure(self.uniform(280, 320)),
@@ -245,7 +275,8 @@ class _Inventor(random.Random):
             partition = self.choice([0, 0, 1, 5])
             offsets[partition] += self.mostly(1, [2, 9])
             hours = round(672 * place / count) / 2 - self.mostly(0, [0.5, 1.0001, 24, 80])
-            rows.append(message(offsets[partition], value, hours, partition))
+            row = message(offsets[partition], value, hours, partition)
+            rows.append(row | {"msg_key": "HOT" if place % 2 else None})
         return rows + self.sample(rows, count // 20)
 
     def documents(self, records: list[dict]) -> list[dict]:
@@ -267,7 +298,9 @@ class _Inventor(random.Random):
             for page in self.choice([[1, 2], [1, 2], [1, 2, 2], [1]]):
                 items = [self.mostly(self.obstacle(), [3, None, "{}"]) for _ in range(2)]
                 totals = {"totalCount": 4, "totalPages": self.mostly(2, [2.0, "2"]), "page": page}
-                body = json.dumps(totals | {"items": self.mostly(items, [items[:1], [], "[]"], 0.15)})
+                body = json.dumps(
+                    totals | {"items": self.mostly(items, [items[:1], [], "[]"], 0.15)}
+                )
                 rows.append(
                     {
                         "response_id": len(rows),

@@ -104,7 +104,9 @@ def nearest(points, others, count=1, min_km=0.0):
         if is_valid(*point.at):
             away = distances(*point.at, lats, lons)
             order = np.argsort(away, kind="stable")
-            yield point, [(float(away[no]), others[no]) for no in order[away[order] >= min_km][:count]]
+            yield point, [
+                (float(away[no]), others[no]) for no in order[away[order] >= min_km][:count]
+            ]
 
 
 def first_vertex(geometry) -> tuple:

@@ -39,7 +39,9 @@ def inside(points, polygons) -> np.ndarray:
 def edges_cross(one, other) -> bool:
     """Whether an edge of one shape crosses one of the other away from the ends of both."""
     (a, b), (c, d) = (ends[:, None] for ends in edges(one)), edges(other)
-    return bool(((_turn(a, b, c) * _turn(a, b, d) < 0) & (_turn(c, d, a) * _turn(c, d, b) < 0)).any())
+    return bool(
+        ((_turn(a, b, c) * _turn(a, b, d) < 0) & (_turn(c, d, a) * _turn(c, d, b) < 0)).any()
+    )
 
 
 def meeting_pairs(airspaces):

@@ -47,7 +47,9 @@ def test_airports_inside(spark, tables):
     found = points_inside(tables.located("airports"), tables.sound_airspaces())
     expected = []
     for doc_id, pairs in grouped(found, lambda pair: pair[0].doc_id).items():
-        layers = sorted((s for _, s in pairs), key=lambda s: (s.lower_m is None, s.lower_m, s.doc_id))
+        layers = sorted(
+            (s for _, s in pairs), key=lambda s: (s.lower_m is None, s.lower_m, s.doc_id)
+        )
         expected += [(doc_id, s.doc_id, s.lower_m, s.upper_m, no) for no, s in enumerate(layers, 1)]
     assert_rows(airspaces.airports_inside_airspaces(spark, tables.folder), expected)
 
@@ -91,7 +93,9 @@ def test_overlaps(spark, tables):
         (a.doc_id, b.doc_id, max(a.lower_m, b.lower_m), min(a.upper_m, b.upper_m))
         for a, b in planar.meeting_pairs(limited)
     ]
-    assert_rows(airspaces.airspace_overlaps(spark, tables.folder), [p for p in pairs if p[2] < p[3]])
+    assert_rows(
+        airspaces.airspace_overlaps(spark, tables.folder), [p for p in pairs if p[2] < p[3]]
+    )
 
 
 def test_covered_area(spark, tables):

@@ -20,7 +20,9 @@ def test_upsert_replaces_rows_whole(spark, tables, store):
     for name, *versions in old_and_new(tables, "airports"):
         old, new = (v and (v.country, *v.at, *v.elevation[:2]) for v in versions)
         both = "unchanged" if old == new else "updated"
-        expected.append((name, *(new or old), both if old and new else "kept" if old else "inserted"))
+        expected.append(
+            (name, *(new or old), both if old and new else "kept" if old else "inserted")
+        )
     assert_rows(changes.airports_upsert(spark, tables.folder, store.root), expected)
     assert_rows(
         changes.airports_upsert(spark, tables.folder, store.root),
@@ -51,7 +53,10 @@ def test_snapshot_diff(spark, tables):
 
 def test_refresh_turns_the_old_pairs_into_the_new(spark, tables, store):
     old, new = (
-        {(a, o): (country, kind, km) for a, country, o, kind, km in tables.pairs("airport_obstacles", t)}
+        {
+            (a, o): (country, kind, km)
+            for a, country, o, kind, km in tables.pairs("airport_obstacles", t)
+        }
         for t in (datetime(2025, 3, 14, tzinfo=UTC), None)
     )
     expected = [(*key, "delete", *old[key]) for key in old.keys() - new.keys()]
@@ -77,13 +82,22 @@ def test_envelopes_are_replayed_once(spark, tables, store):
         ]
         ordinary, names[feed] = tables.by_name(feed), plain.latest(tables.records(feed) + items)
         expected += [
-            (feed, name, "replaced" if name in ordinary else "inserted", *r.place, r.type, r.country)
+            (
+                feed,
+                name,
+                "replaced" if name in ordinary else "inserted",
+                *r.place,
+                r.type,
+                r.country,
+            )
             for name, r in names[feed].items()
             if r.message.is_envelope
         ]
     assert_rows(changes.envelope_replay(spark, tables.folder, store.root), expected)
     assert changes.replay_envelopes(store).isEmpty()
     assert_rows(
-        store.read("obstacles_processed").select("name", "latitude", "longitude", "height_parsed.*"),
+        store.read("obstacles_processed").select(
+            "name", "latitude", "longitude", "height_parsed.*"
+        ),
         [(r.name, *r.at, *r.height) for r in names["obstacles"].values()],
     )

@@ -53,7 +53,9 @@ def test_stream_continues_from_its_saved_progress(odd, store, tmp_path):
 
 def test_job_takes_parameters_and_writes_its_result(spark, odd, tmp_path):
     result = str(tmp_path / "result")
-    main(["job", "map_tile_counts", "--data", odd.folder, "--set", "max_zoom=0", "--result", result])
+    main(
+        ["job", "map_tile_counts", "--data", odd.folder, "--set", "max_zoom=0", "--result", result]
+    )
     assert_rows(
         spark.read.parquet(result).select("feed", "points"),
         [(feed, len(odd.located(feed))) for feed in ("airports", "obstacles")],

@@ -8,7 +8,11 @@ from tests.support.plain import FEEDS, grouped
 def test_message_records(spark, tables):
     assert_rows(
         decoding.message_records(spark, tables.folder),
-        [(f, *r.place, r.time, r.name, r.type, r.country) for f in FEEDS for r in tables.records(f)],
+        [
+            (f, *r.place, r.time, r.name, r.type, r.country)
+            for f in FEEDS
+            for r in tables.records(f)
+        ],
     )
 
 

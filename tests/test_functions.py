@@ -65,6 +65,8 @@ def test_haversine_of_antipodes_and_of_missing_coordinates(spark):
     ends = [(31.3, 0.0, -31.3, 180.0), (1.0, 2.0, 1.0, 2.0), (1.0, None, 1.0, 2.0)]
     schema = "a double, b double, c double, d double"
     rows = small_table(spark, [*ends, (math.nan, 0.0, 0.0, 0.0)], schema)
-    opposite, same, missing, undefined = (km for (km,) in rows_of(rows.select(haversine_km(*"abcd"))))
+    opposite, same, missing, undefined = (
+        km for (km,) in rows_of(rows.select(haversine_km(*"abcd")))
+    )
     assert math.isclose(opposite, math.pi * 6371, rel_tol=1e-7)
     assert same == 0 and missing is None and math.isnan(undefined)

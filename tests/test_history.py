@@ -9,7 +9,9 @@ from tests.support.plain import FEEDS, grouped
 def test_limit_history(spark, tables):
     expected = []
     for name, records in tables.by_name("airspaces").items():
-        runs = [(s, list(run)) for s, run in groupby(records, lambda r: (r.type, r.lower_m, r.upper_m))]
+        runs = [
+            (s, list(run)) for s, run in groupby(records, lambda r: (r.type, r.lower_m, r.upper_m))
+        ]
         ends = [run[0].time for _, run in runs[1:]] + [None]
         expected += [
             (name, no, *state, run[0].time, end, len(run))

@@ -67,14 +67,21 @@ def test_simplified_rings_stay_within_tolerance(spark, tables, store):
             for ring_no, ring in enumerate(polygon):
                 own = rings.pop((airspace.doc_id, polygon_no, ring_no))
                 kept = [row[3] for row in own]
-                assert len(set(kept)) == len(kept) >= 4 and (kept[0], kept[-1]) == (0, len(ring) - 1)
+                assert len(set(kept)) == len(kept) >= 4 and (kept[0], kept[-1]) == (
+                    0,
+                    len(ring) - 1,
+                )
                 assert [list(row[4:]) for row in own] == ring[kept].tolist()
                 for a, b in zip(kept, kept[1:]):
-                    assert (planar.gaps_to_segment(ring[a:b], ring[a], ring[b]) <= 0.01 + 1e-12).all()
+                    assert (
+                        planar.gaps_to_segment(ring[a:b], ring[a], ring[b]) <= 0.01 + 1e-12
+                    ).all()
                 allowed += max(planar.douglas_peucker_count(ring, 0.01), 4)
     assert not rings and len(found) <= 1.05 * allowed
 
-    features = [plain.loads(text) for (text,) in rows_of(store.read("airspaces_simplified_geojson"))]
+    features = [
+        plain.loads(text) for (text,) in rows_of(store.read("airspaces_simplified_geojson"))
+    ]
     assert_rows(
         [tuple(feature["properties"].values()) for feature in features],
         [(a.doc_id, a.name, a.type) for a in tables.sound_airspaces()],

@@ -104,7 +104,9 @@ def check_regions(spark, tables):
 
     positions = [airport.at for airport in airports]
     vectors = vectors_of(positions)
-    ids, firsts, region = np.unique([row[1] for row in found], return_index=True, return_inverse=True)
+    ids, firsts, region = np.unique(
+        [row[1] for row in found], return_index=True, return_inverse=True
+    )
     assert len(ids) == min(len(set(positions)), 12)
     assert ids.tolist() == [airports[first].doc_id for first in firsts]
     assert len(set(zip(positions, region))) == len(set(positions))

@@ -35,7 +35,9 @@ def test_items_are_published_once_and_the_rest_quarantined(spark, tables, store)
         assert len(published) == len(expected)
         assert {row[:4]: plain.loads(row[4]) for row in published} == expected
     assert_rows(
-        store.read(polls.REJECTED_RESPONSES).where("reason IS NOT NULL").select("response_id", "body"),
+        store.read(polls.REJECTED_RESPONSES).where("reason IS NOT NULL").select(
+            "response_id", "body"
+        ),
         [(r.response_id, r.body) for r in tables.responses() if not page_of(r)],
     )
 

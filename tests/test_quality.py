@@ -37,7 +37,12 @@ def broken_rules(feed, d) -> list[str]:
 def test_each_document_passes_or_is_quarantined(spark, tables, store):
     assert_rows(
         quality.document_validation(spark, tables.folder, store.root),
-        [(f, d.doc_id, rule) for f in FEEDS for d in tables.documents(f) for rule in broken_rules(f, d)],
+        [
+            (f, d.doc_id, rule)
+            for f in FEEDS
+            for d in tables.documents(f)
+            for rule in broken_rules(f, d)
+        ],
     )
     for feed in FEEDS:
         assert_rows(
@@ -66,5 +71,7 @@ def test_name_collisions(spark, tables):
                 positions = {r.at for r in records if plain.is_valid(*r.at)}
                 away = [float(plain.distances(*at, *records[-1].at)) for at in positions]
                 if max(away) >= 10:
-                    expected.append((feed, name, len(away), sum(km >= 10 for km in away), max(away)))
+                    expected.append(
+                        (feed, name, len(away), sum(km >= 10 for km in away), max(away))
+                    )
     assert_rows(quality.name_collisions(spark, tables.folder), expected)

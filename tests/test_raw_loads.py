@@ -26,15 +26,21 @@ def test_incremental_runs_append_each_text_once(spark, tables):
     )
 
 
-def test_run_that_stops_before_publishing_appends_nothing_twice(spark, store, tmp_path, monkeypatch):
+def test_run_that_stops_before_publishing_appends_nothing_twice(
+    spark, store, tmp_path, monkeypatch
+):
     rows = [message(0, "a"), message(1, "b"), message(2, "a"), message(0, "c", partition=1)]
     messages = read_messages(spark, write_tables(tmp_path, obstacle_messages=rows), OBSTACLES)
-    raw_loads.append_new_messages(messages.where("msg_offset + msg_partition = 0"), OBSTACLES, store)
+    raw_loads.append_new_messages(
+        messages.where("msg_offset + msg_partition = 0"), OBSTACLES, store
+    )
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Draft, "publish", lambda draft: 1 / 0)
         raw_loads.append_new_messages(messages, OBSTACLES, store)
     raw_loads.append_new_messages(messages, OBSTACLES, store)
-    assert_rows(store.read("obstacles_raw").select("json", "run_no"), [("a", 1), ("b", 2), ("c", 2)])
+    assert_rows(
+        store.read("obstacles_raw").select("json", "run_no"), [("a", 1), ("b", 2), ("c", 2)]
+    )
 
 
 def test_compaction_keeps_what_processed_needs(spark, tables, store):
@@ -49,7 +55,9 @@ def test_compaction_keeps_what_processed_needs(spark, tables, store):
 
     raw_loads.compact_raw(store)
     again = store.read("airports_raw")
-    assert_rows(again.select("json", "reason"), [row[1:] for row in expected if row[0] == "airports"])
+    assert_rows(
+        again.select("json", "reason"), [row[1:] for row in expected if row[0] == "airports"]
+    )
     assert_rows(
         build_processed(again, AIRPORTS).select("name", "msg_partition", "msg_offset", "record_no"),
         [(airport.name, *airport.place) for airport in tables.current("airports")],

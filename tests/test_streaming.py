@@ -51,7 +51,9 @@ def test_medallion_stream_equals_the_batch_job(spark, tables, store):
     assert_rows(ingest.stream_medallion(spark, tables.folder, store.root), tables.all_pairs())
     assert store.latest().number >= 3
     for feed in FEEDS:
-        assert_rows(store.read(f"{feed}_raw").select("json"), {(m.text,) for m in tables.rows(feed)})
+        assert_rows(
+            store.read(f"{feed}_raw").select("json"), {(m.text,) for m in tables.rows(feed)}
+        )
         assert_rows(
             store.read(f"{feed}_processed").select("msg_partition", "msg_offset", "record_no"),
             [record.place for record in tables.current(feed)],
@@ -119,7 +121,9 @@ def test_batch_published_just_before_a_crash_is_not_applied_again(
 ):
     spark.range(5).write.parquet(str(tmp_path / "topic"))
     stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "topic"))
-    writer = into_store(stream.dropDuplicates(), store, "ids", lambda d, rows: d.append("ids", rows))
+    writer = into_store(
+        stream.dropDuplicates(), store, "ids", lambda d, rows: d.append("ids", rows)
+    )
     writer = writer.trigger(availableNow=True)
     publish = Draft.publish
 
