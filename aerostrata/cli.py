@@ -12,7 +12,7 @@ from aerostrata.jobs import JOBS, summary
 from aerostrata.layers.gold import AIRPORT_AIRSPACES, AIRPORT_OBSTACLES
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.plans import flat, medallion, polls, serving
-from aerostrata.session import build_session
+from aerostrata.session import STATE_ON_DISK, build_session
 from aerostrata.sources.connectors import Broker, DocumentDatabase
 from aerostrata.sources.landing import read_landing
 from aerostrata.sources.store import Store
@@ -30,7 +30,7 @@ STREAMS = {
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    return SparkSession.getActiveSession() or build_session(settings=STATE_ON_DISK)
 
 
 def _broker(options: Namespace) -> Broker:

@@ -19,9 +19,9 @@ GROUND = 0
 
 def number(text: Column) -> Column:
     """The finite decimal number in a text, which may have a sign, an exponent and padding."""
-    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    value = text.try_cast("double")
     # Adding zero turns -0.0 into 0.0, so that equal numbers are also equal as keys.
-    return F.when(F.abs(value) < float("inf"), value + 0.0)
+    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value + 0.0)
 
 
 def measure(text: Column) -> Column:

@@ -9,10 +9,11 @@ from aerostrata.feeds import AIRPORTS
 from aerostrata.functions.sphere import POSITION, direction, map_square
 from aerostrata.layers.documents import located_documents
 from aerostrata.operators.cubes import VECTOR, with_vector
-from aerostrata.scratch import cut_lineage, measured
+from aerostrata.scratch import Measured, cut_lineage, measured
 from aerostrata.sources.store import Store
 
 SQUARE_DEGREES = 0.5
+LEAST_SQUARES_PER_REGION = 20
 # Refining stops once no more than this share of the points would still change regions.
 UNSETTLED_SHARE = 0.01
 MOST_REFINEMENTS = 200
@@ -22,25 +23,31 @@ def _nearest(centres: list) -> Column:
     """A struct of the squared distance to the nearest centre, and that centre's ``region``."""
 
     def candidate(region: int, centre) -> str:
-        gaps = (f"({axis} - ({float(value)!r}D))" for axis, value in zip(VECTOR, centre))
-        return f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} AS gap, {region} AS region)"
+        squares = (f"pow({axis} - ({float(value)!r}D), 2)" for axis, value in zip(VECTOR, centre))
+        return f"struct({' + '.join(squares)} AS gap, {region} AS region)"
 
     return F.expr(f"array_min(array({', '.join(map(candidate, range(len(centres)), centres))}))")
 
 
+def _weighted(points: DataFrame, cell: Column) -> Measured:
+    middle = array_to_vector(F.array(*map(F.avg, VECTOR))).alias("features")
+    return measured(points.groupBy(cell.alias("cell")).agg(middle, F.count("*").alias("weight")))
+
+
 def region_of(points: DataFrame, count: int) -> Column:
     """Fit ``count`` non-empty regions to rows with a ``VECTOR``; return how to tell a row's region.
 
     With no more distinct positions than that, each is a region.
     """
-    # The squares of the map are few however many points there are, so k-means runs on them.
-    middle = array_to_vector(F.array(*map(F.avg, VECTOR))).alias("features")
-    by_square = points.groupBy(map_square(SQUARE_DEGREES).alias("square"))
-    squares = measured(by_square.agg(middle, F.count("*").alias("weight")))
-    if squares.count <= count and points.select(*POSITION).distinct().count() <= count:
+    # The squares of the map are few however many points there are, so k-means runs on them
+    # unless they are too coarse for points that lie close together.
+    cells = _weighted(points, map_square(SQUARE_DEGREES))
+    if cells.count < LEAST_SQUARES_PER_REGION * count:
+        cells = _weighted(points, F.struct(*POSITION))
+    if cells.count <= count:
         return F.struct(*POSITION)
     k_means = KMeans(k=count, maxIter=10, tol=0.0, seed=0, weightCol="weight")
-    centres = k_means.fit(squares.rows).clusterCenters()
+    centres = k_means.fit(cells.rows).clusterCenters()
 
     # The points themselves then move until they settle, and refill any region that ran empty.
     for _ in range(MOST_REFINEMENTS):

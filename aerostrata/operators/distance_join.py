@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata import limits
+from aerostrata.functions.binding import fenced
 from aerostrata.functions.sphere import POSITION, chord, haversine_km
 from aerostrata.operators.balanced_join import balanced_join, evenly_spread
 from aerostrata.operators.cubes import (
@@ -53,7 +54,7 @@ def distance_join(
         # A broadcast would leave the right rows near the crowd in whichever tasks read them.
         right = evenly_spread(right)
     others = {name: f"_other{name}" for name in (*VECTOR, *POSITION)}
-    targets = with_vector(right).withColumns(own_cube(side)).withColumnsRenamed(others)
+    targets = with_vector(fenced(right)).withColumns(own_cube(side)).withColumnsRenamed(others)
 
     length = chord_between(VECTOR, [others[axis] for axis in VECTOR])
     distance = haversine_km(*POSITION, *(others[name] for name in POSITION))

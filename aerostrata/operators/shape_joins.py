@@ -100,15 +100,18 @@ def crosses_itself(polygons: Column) -> Column:
     )
 
 
-def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
+def points_in_shapes(
+    points: DataFrame, shapes: DataFrame, condition: Column | bool = True
+) -> DataFrame:
     """Every located point with every shape that it is in or on, once. Holes are outside.
 
     The result has the columns of both sides but ``polygons``; each side needs an id among them.
+    Pairs must also fulfil ``condition``, which is tested before any geometry.
     """
     lat, lon = map(F.col, POSITION)
     probes = points.where(is_located()).withColumn("box", box(lon, lat, lon, lat))
     sides = together(points.sparkSession, lambda: strips_of(shapes), lambda: boxes(probes))
-    inside = box_join(*sides).where(covers(F.col("edges"), lon, lat))
+    inside = box_join(*sides).where(F.lit(condition) & covers(F.col("edges"), lon, lat))
     return inside.select(*points.columns, *shapes.drop("polygons").columns).distinct()
 
 

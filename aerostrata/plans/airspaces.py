@@ -110,11 +110,8 @@ def obstacles_piercing_airspaces(spark: SparkSession, data_dir: str) -> DataFram
         "polygons",
     )
     reach = F.when(F.col("over_ground"), F.col("height_m")).otherwise(F.col("top_m"))
-    return (
-        points_in_shapes(obstacles, shapes)
-        .where(reach - F.col("floor_m") > 0.00005)
-        .select("obstacle_id", "airspace_id", "floor_m", reach.alias("reach_m"))
-    )
+    piercing = points_in_shapes(obstacles, shapes, reach - F.col("floor_m") > 0.00005)
+    return piercing.select("obstacle_id", "airspace_id", "floor_m", reach.alias("reach_m"))
 
 
 def airspace_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

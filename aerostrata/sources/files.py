@@ -67,8 +67,10 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     Any other input is left as it is, so large tables are never shuffled for this.
     """
     spark = rows.sparkSession
-    files = [] if rows.isStreaming else [unquote(uri) for uri in rows.inputFiles()]
     cores = spark.sparkContext.defaultParallelism
-    if 0 < 2 * len(files) < cores and sum(map(Files(spark, files[0]).size, files)) in _SPREAD_BYTES:
-        return rows.repartition(cores, *key)
-    return rows
+    # The names stay in the JVM unless they are few.
+    uris = [] if rows.isStreaming else rows._jdf.inputFiles()
+    if not 0 < 2 * len(uris) < cores:
+        return rows
+    size = sum(Files(spark, path).size(path) for path in map(unquote, uris))
+    return rows.repartition(cores, *key) if size in _SPREAD_BYTES else rows

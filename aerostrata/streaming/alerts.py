@@ -20,7 +20,7 @@ from aerostrata.scratch import cut_lineage, measured
 from aerostrata.sources.merge import merge
 from aerostrata.sources.store import Draft, Store
 from aerostrata.sources.tables import MESSAGE_ID
-from aerostrata.streaming.ingest import without_local_copies
+from aerostrata.streaming.copies import without_local_copies
 from aerostrata.streaming.replay import backfill
 from aerostrata.streaming.sinks import into_store
 
@@ -56,7 +56,7 @@ def alerts_stream(
         pairs = distance_join(reports, airports, radius_km)
         draft.append(ALERTS, pairs.select(*report, "airport_id", "distance_km"))
 
-    first_reports = without_local_copies(tall, report).select(*report).dropDuplicates()
+    first_reports = without_local_copies(tall, report, "msg_time").select(*report).dropDuplicates()
     return into_store(first_reports, store, ALERTS, update)
 
 

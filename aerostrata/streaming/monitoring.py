@@ -1,7 +1,7 @@
 """Streams that watch the topics' volume and outages.
 
-They use no watermark, because every message must count however late it is. Their state is one
-small entry per message, so run them with the RocksDB state store.
+They use no watermark, because every message must count however late it is. Each increment's new
+messages are summed up, and the sums are merged into a stored table.
 """
 
 from datetime import timedelta
@@ -14,9 +14,10 @@ from aerostrata.feeds import FEEDS
 from aerostrata.functions.json_text import records_in, utf8_text
 from aerostrata.functions.times import micros, period_start
 from aerostrata.scratch import cut_lineage
-from aerostrata.sources.merge import merge, replace_keys
+from aerostrata.sources.merge import merge
 from aerostrata.sources.store import Draft, Store
 from aerostrata.sources.tables import MESSAGE_ID
+from aerostrata.streaming.copies import first_deliveries
 from aerostrata.streaming.replay import backfill
 from aerostrata.streaming.sinks import into_store
 
@@ -29,29 +30,32 @@ def throughput_stream(
     messages: DataFrame, store: Store, period: timedelta = timedelta(minutes=6)
 ) -> DataStreamWriter:
     """Keep the messages, bytes, corrupt messages and records of each feed and poll period."""
-    value = F.col("msg_value")
-    periods = (
-        messages.select(
-            "feed",
-            *MESSAGE_ID,
-            period_start(F.col("msg_time"), period).alias("period_start"),
-            F.zeroifnull(F.length(value)).alias("bytes"),
-            F.array_size(records_in(utf8_text(value), ["name"])).alias("records"),
-        )
-        .dropDuplicates(["feed", *MESSAGE_ID])
-        .groupBy("feed", "period_start")
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("bytes").alias("bytes"),
-            F.count_if(F.isnull("records")).alias("corrupt"),
-            F.zeroifnull(F.sum("records")).alias("records"),
-        )
+    value, key = F.col("msg_value"), ["feed", "period_start"]
+    sizes = messages.select(
+        "feed",
+        *MESSAGE_ID,
+        "msg_time",
+        F.zeroifnull(F.length(value)).alias("bytes"),
+        F.coalesce(F.array_size(records_in(utf8_text(value), ["name"])), F.lit(-1)).alias("held"),
     )
 
-    def update(draft: Draft, changed: DataFrame) -> None:
-        replace_keys(draft, THROUGHPUT, ["feed", "period_start"], changed)
+    def added_up(periods: DataFrame) -> DataFrame:
+        counters = periods.drop(*key).columns
+        return periods.groupBy(*key).agg(*(F.sum(counter).alias(counter) for counter in counters))
+
+    def update(draft: Draft, batch: DataFrame) -> None:
+        start = period_start(F.col("msg_time"), period).alias("period_start")
+        new = cut_lineage(
+            batch.groupBy("feed", start).agg(
+                F.count("*").alias("messages"),
+                F.sum("bytes").alias("bytes"),
+                F.count_if(F.col("held") < 0).alias("corrupt"),
+                F.sum(F.greatest("held", F.lit(0))).alias("records"),
+            )
+        )
+        merge(draft, THROUGHPUT, key, new, lambda old: added_up(old.unionByName(new)))
 
-    return into_store(periods, store, THROUGHPUT, update).outputMode("update")
+    return into_store(first_deliveries(sizes), store, THROUGHPUT, update)
 
 
 def joined_sessions(stretches: DataFrame, gap: timedelta) -> DataFrame:
@@ -89,7 +93,7 @@ def sessions_stream(
         merge(draft, SESSIONS, _LOG, new, lambda old: joined_sessions(old.unionByName(new), gap))
 
     places = messages.select("feed", *MESSAGE_ID, "msg_time")
-    return into_store(places.dropDuplicates(["feed", *MESSAGE_ID]), store, SESSIONS, update)
+    return into_store(first_deliveries(places), store, SESSIONS, update)
 
 
 def stream_feed_throughput(

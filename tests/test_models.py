@@ -124,7 +124,8 @@ def test_regions_are_compact(spark, tables):
     check_regions(spark, tables)
 
 
-@pytest.mark.parametrize("positions", [5, 13])
-def test_regions_of_few_positions_with_many_copies(spark, tmp_path, positions):
-    rows = [{"doc_id": no, "lat": "1", "lon": str(min(no, positions - 1))} for no in range(300)]
+@pytest.mark.parametrize("positions, step", [(5, 1), (13, 1), (40, 0.001)])
+def test_regions_of_few_positions_with_many_copies(spark, tmp_path, positions, step):
+    longitudes = [step * min(no, positions - 1) for no in range(300)]
+    rows = [{"doc_id": no, "lat": "1", "lon": str(lon)} for no, lon in enumerate(longitudes)]
     check_regions(spark, Tables(write_tables(tmp_path, airport_docs=rows)))

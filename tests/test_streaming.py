@@ -5,10 +5,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from aerostrata.sources.store import Draft
+from aerostrata.sources.tables import watch_messages
 from aerostrata.streaming import alerts, ingest, monitoring
 from aerostrata.streaming.sinks import into_store
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
+from tests.support.made_up import START, message, write_tables
 from tests.support.plain import FEEDS, grouped
 
 DAY = timedelta(hours=24)
@@ -136,3 +138,17 @@ def test_batch_published_just_before_a_crash_is_not_applied_again(
         writer.start().awaitTermination()
     writer.start().awaitTermination()
     assert_rows(store.read("ids"), [(value,) for value in range(5)])
+
+
+def test_message_that_is_delivered_again_after_a_restart_counts_once(spark, store, tmp_path):
+    first = [message(offset, "{}") for offset in (0, 1, 1, 2**14, 2**40)]
+    second = [*first, message(2, "not json", hours=0.01)]
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    stream = watch_messages(spark, str(topic)).selectExpr("'airports' AS feed", "*")
+    for no, rows in enumerate((first, second)):
+        write_tables(tmp_path, airport_messages=rows)
+        (tmp_path / "airport_messages.parquet").rename(topic / f"{no}.parquet")
+        writer = monitoring.throughput_stream(stream, store).trigger(availableNow=True)
+        writer.start().awaitTermination()
+    assert_rows(store.read(monitoring.THROUGHPUT), [("airports", START, 5, 16, 1, 4)])
