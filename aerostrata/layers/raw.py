@@ -12,16 +12,16 @@ from aerostrata.sources.landing import FILE_COLUMNS
 from aerostrata.sources.store import Release
 
 
-def build_raw(messages: DataFrame) -> DataFrame:
+def build_raw(messages: DataFrame, *by: str) -> DataFrame:
     """One row per text, corrupt ones and null included, with the place of its latest message.
 
     A record can only be current in the latest message that carried it, so the processed layer
     comes out the same from these rows as from all messages. Messages that came from files also
     keep the file's path and modification time. ``digest`` lets later loads see which texts are
-    stored without reading them.
+    stored without reading them. Texts that differ in a ``by`` column are kept apart.
     """
     origin = [column for column in FILE_COLUMNS if column in messages.columns]
-    distinct = latest_per_key(message_texts(messages, *origin), ["json"], MESSAGE_ORDER)
+    distinct = latest_per_key(message_texts(messages, *by, *origin), [*by, "json"], MESSAGE_ORDER)
     return distinct.withColumn("digest", text_digest(F.col("json")))
 
 

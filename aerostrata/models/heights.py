@@ -12,6 +12,7 @@ from aerostrata.feeds import OBSTACLES
 from aerostrata.functions.sphere import map_square
 from aerostrata.layers.documents import point_documents
 from aerostrata.models.holdout import held_out_score, training_rows, with_split
+from aerostrata.operators.balanced_join import balanced_join
 from aerostrata.scratch import cut_lineage
 from aerostrata.sources.store import Release, Store
 
@@ -45,7 +46,9 @@ def predict_heights(obstacles: DataFrame, release: Release) -> DataFrame:
     for level in LEVELS:
         medians = release.read(MODEL, [level]).select("group", F.col("median_m").alias(f"_{level}"))
         if LEVELS[level]:
-            scored = scored.withColumn("group", _group(level)).join(medians, "group", "left")
+            scored = balanced_join(
+                scored.withColumn("group", _group(level)), medians, ["group"], "left"
+            )
         else:
             scored = scored.withColumn(f"_{level}", medians.select(f"_{level}").scalar())
     predicted = F.coalesce(*(f"_{level}" for level in LEVELS)).alias("predicted_m")

@@ -26,7 +26,11 @@ def _points(spark: SparkSession, data_dir: str, feed: Feed, *measures: str) -> D
 
 
 def airport_neighbours(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
-    """Every two stored airports strictly under ``radius_km`` apart."""
+    """Every two stored airports strictly under ``radius_km`` apart.
+
+    Each pair comes once, with the lesser id as ``doc_id_a``. Documents with equal names or
+    positions are not merged.
+    """
     airports = _points(spark, data_dir, AIRPORTS)
     one, other = (airports.withColumnRenamed("airport_id", f"doc_id_{side}") for side in "ab")
     pairs = distance_join(one, other, radius_km).where(F.col("doc_id_a") < F.col("doc_id_b"))
@@ -36,7 +40,10 @@ def airport_neighbours(spark: SparkSession, data_dir: str, radius_km: float = 50
 def airport_alternates(
     spark: SparkSession, data_dir: str, count: int = 3, min_km: float = 1.0
 ) -> DataFrame:
-    """Each airport's nearest other airports, however far. ``min_km`` rules out its own copies."""
+    """Each airport's nearest other airports, however far. ``min_km`` rules out its own copies.
+
+    These are where a flight could divert to. ``place`` counts from 1, and ties go to the least id.
+    """
     airports = _points(spark, data_dir, AIRPORTS)
     tree = CellTree(airports.withColumnRenamed("airport_id", "alternate_id"))
     nearest = tree.nearest(airports, "airport_id", "alternate_id", count, min_km)
@@ -44,7 +51,10 @@ def airport_alternates(
 
 
 def obstacle_nearest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored obstacle's nearest airport, however far; nulls if it has no valid position."""
+    """Each stored obstacle's nearest airport, however far; nulls if it has no valid position.
+
+    This gives every obstacle an airport to report it to. Ties go to the least id.
+    """
     tree = CellTree(_points(spark, data_dir, AIRPORTS))
     nearest = tree.nearest(_points(spark, data_dir, OBSTACLES), "obstacle_id", "airport_id")
     obstacles = read_documents(spark, data_dir, OBSTACLES).selectExpr("doc_id AS obstacle_id")
@@ -86,7 +96,10 @@ def airport_hub_routes(spark: SparkSession, data_dir: str, leg_km: float = 50.0)
 def tallest_obstacles_per_airport(
     spark: SparkSession, data_dir: str, radius_km: float = 5.0, count: int = 3
 ) -> DataFrame:
-    """The tallest obstacles of known height within ``radius_km`` of each airport."""
+    """The tallest obstacles of known height within ``radius_km`` of each airport.
+
+    ``place`` counts from 1, and equal heights go by the least id. An airport without any is absent.
+    """
     obstacles = _points(spark, data_dir, OBSTACLES, "height").where(F.isnotnull("height_m"))
     tree, order = CellTree(obstacles, radius_km), [F.desc("height_m"), "obstacle_id"]
     tallest = first_per_key(tree.members(), BLOCK, order, count).selectExpr(
@@ -103,7 +116,11 @@ def tallest_obstacles_per_airport(
 
 
 def obstacle_distance_rings(spark: SparkSession, data_dir: str, rings: int = 15) -> DataFrame:
-    """The obstacles around each airport, counted in rings of one kilometre and cumulatively."""
+    """The obstacles around each airport, counted in rings of one kilometre and cumulatively.
+
+    ``obstacles_within`` shows what each radius would catch, which helps to choose one for gold.
+    Empty rings are left out.
+    """
     tree = CellTree(_points(spark, data_dir, OBSTACLES, "height"), rings)
     blocks = tree.members().groupBy(*BLOCK)
     summary = blocks.agg(F.count("*").alias("size"), F.max("height_m").alias("tallest"))
@@ -120,7 +137,11 @@ def obstacle_distance_rings(spark: SparkSession, data_dir: str, rings: int = 15)
 def obstacle_slope_breaches(
     spark: SparkSession, data_dir: str, radius_km: float = 5.0, metres_per_km: float = 20.0
 ) -> DataFrame:
-    """Obstacles near an airport whose top rises over a millimetre above a slope from it."""
+    """Obstacles near an airport whose top rises over a millimetre above a slope from it.
+
+    The slope starts at the airport's elevation and stands for the room that aircraft need to climb.
+    ``excess_m`` is how far the top is above it; a pair with an unknown measure is left out.
+    """
     airports = _points(spark, data_dir, AIRPORTS, "elevation").where(F.isnotnull("elevation_m"))
     tops = _points(spark, data_dir, OBSTACLES, "elevation", "height").selectExpr(
         "obstacle_id", *POSITION, "elevation_m + height_m AS top_m"
@@ -137,7 +158,11 @@ def obstacle_slope_breaches(
 def proximity_pair_estimate(
     spark: SparkSession, data_dir: str, radii_km: tuple[int, ...] = (5, 30, 100, 500, 10_000)
 ) -> DataFrame:
-    """About how many airport-obstacle pairs each radius would give, before they are built."""
+    """About how many airport-obstacle pairs each radius would give, before they are built.
+
+    Points cluster, so the count cannot be told from their density; ``estimate_pairs`` holds it to
+    about a tenth however they lie. ``airports`` and ``obstacles`` are exact.
+    """
     airports, obstacles = in_parallel(
         spark,
         lambda feed: measured(with_vector(_points(spark, data_dir, feed))),

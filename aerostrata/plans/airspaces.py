@@ -28,7 +28,11 @@ from aerostrata.sources.tables import read_documents
 
 
 def airspace_geometry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each airspace's geometry is a usable area ('ok') or why not, and its vertex count."""
+    """Whether each airspace's geometry is a usable area ('ok') or why not, and its vertex count.
+
+    The ``status`` is the first fault that ``read_shape`` finds, else 'self_crossing' if two edges
+    of one ring cross.
+    """
     polygons = F.col("shape.polygons")
     crossing = F.when(crosses_itself(polygons), "self_crossing").otherwise("ok")
     return (
@@ -43,7 +47,10 @@ def airspace_geometry_validation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def airspace_shape_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extent, perimeter, area and centre (the first ring's mean vertex) of each sound shape."""
+    """Extent, perimeter, area and centre (the first ring's mean vertex) of each sound shape.
+
+    Holes add to the perimeter and take from the area. Nothing wraps at the 180° meridian.
+    """
     rings = F.flatten("polygons")
     first_ring = rings[0]
     corners = F.slice(first_ring, 1, F.size(first_ring) - 1)
@@ -68,7 +75,10 @@ def _airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airports_inside_airspaces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airspaces that lie over each airport, numbered from the ground up in ``layer_no``."""
+    """The airspaces that lie over each airport, numbered from the ground up in ``layer_no``.
+
+    Layers go by their floor in metres, unknown ones last, then by id. A hole is outside.
+    """
     shapes = sound_airspaces(spark, data_dir).selectExpr(
         "doc_id AS airspace_id", "lower_m", "upper_m", "polygons"
     )
@@ -85,7 +95,11 @@ def airports_inside_airspaces(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_airspace_edge_distance(
     spark: SparkSession, data_dir: str, radius_km: float = 30.0
 ) -> DataFrame:
-    """Airports with the airspaces whose outline is under ``radius_km`` away or lies around them."""
+    """Airports with the airspaces whose outline is under ``radius_km`` away or lies around them.
+
+    This is what ``airport_airspaces`` approximates by the first vertex. ``distance_km`` is 0
+    inside.
+    """
     shapes = sound_airspaces(spark, data_dir).selectExpr("doc_id AS airspace_id", "polygons")
     return shapes_within(_airports(spark, data_dir), shapes, radius_km)
 
@@ -115,7 +129,11 @@ def obstacles_piercing_airspaces(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def airspace_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of airspaces that meet on the map, with the band of altitude that they share."""
+    """Pairs of airspaces that meet on the map, with the band of altitude that they share.
+
+    Such pairs are conflicts or double entries. Shapes that touch or nest meet; layers that are
+    stacked exactly on each other share no band.
+    """
     airspaces = sound_airspaces(spark, data_dir).where(F.col("lower_m") < F.col("upper_m"))
     lower, upper = F.greatest("lower_m", "other_lower_m"), F.least("upper_m", "other_upper_m")
     shapes = airspaces.select("doc_id", "lower_m", "upper_m", "polygons")

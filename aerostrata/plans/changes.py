@@ -53,7 +53,11 @@ def upsert_by_name(store: Store, dataset: str, source: DataFrame) -> DataFrame:
 
 
 def airports_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the airport topic into the stored airports by name and tell what became of each."""
+    """Merge the airport topic into the stored airports by name and tell what became of each.
+
+    Unlike an overwrite, this keeps the airports that the topic no longer has. The first run starts
+    from the last loaded document of each name; see ``upsert_by_name`` for the ``action``.
+    """
     elevation = (F.col(f"elevation_parsed.{m}").alias(f"elevation_{m}") for m in ("value", "unit"))
     columns = ("name", "country", *POSITION, *elevation)
     store = Store(spark, output)
@@ -140,7 +144,11 @@ def replay_envelopes(store: Store) -> DataFrame:
 
 
 def envelope_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the processed layer, then recover the records that came inside page envelopes."""
+    """Build the processed layer, then recover the records that came inside page envelopes.
+
+    A page that was published whole has no name, so the main job quarantines it with all its items.
+    Returns the items that became current, as 'inserted' or 'replaced'.
+    """
     store = Store(spark, output)
     with store.release() as draft:
         write_raw(draft, read_topics(spark, data_dir))

@@ -18,7 +18,11 @@ from aerostrata.sources.tables import MESSAGE_ID, read_all_messages, read_messag
 
 
 def message_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of every message, nameless ones too, with its place in the topic."""
+    """Every record of every message, nameless ones too, with its place in the topic.
+
+    An array gives one row per element, numbered in ``record_no``. Corrupt messages give none, and a
+    message that was delivered twice counts once.
+    """
     fields = ("name", "type", "country")
     records = split_records(message_texts(read_all_messages(spark, data_dir), "feed"), fields)
     return records.select("feed", *MESSAGE_ID, "record_no", "msg_time", *fields).distinct()
@@ -71,13 +75,20 @@ def runways_of(airports: DataFrame) -> DataFrame:
 
 
 def airport_runways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runways, radio frequency and access of every current airport."""
+    """The runways, radio frequency and access of every current airport.
+
+    No declared schema names these fields, so this also shows how to read them from ``record``.
+    """
     texts = message_texts(read_messages(spark, data_dir, AIRPORTS))
     return runways_of(build_processed(texts, AIRPORTS))
 
 
 def obstacle_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elevation, height and top of every stored obstacle in metres, datums ignored."""
+    """The elevation, height and top of every stored obstacle in metres, datums ignored.
+
+    Measures come in metres, feet or flight levels and cannot be compared as they are. One with an
+    unknown unit or an unreadable value is null.
+    """
     parsed = once(**{field: measure(F.col(field)) for field in OBSTACLES.measures})
     return (
         documents_to_parse(spark, data_dir, OBSTACLES)
@@ -94,6 +105,10 @@ def obstacle_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airspace_first_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The representative point of every stored airspace: the first vertex of its geometry."""
+    """The representative point of every stored airspace: the first vertex of its geometry.
+
+    This is where the gold layer takes the airspace to be. It is no centroid, and the shape need not
+    be sound.
+    """
     airspaces = with_representative_point(documents_to_parse(spark, data_dir, AIRSPACES))
     return airspaces.select("doc_id", "geometry_type", "rep_lon", "rep_lat")

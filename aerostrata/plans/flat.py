@@ -42,7 +42,10 @@ def run_flat(topics: dict[Feed, DataFrame], store: Store) -> Release:
 
 
 def flat_raw_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the flat mode over the archived topics; return the processed datasets as stored."""
+    """Run the flat mode over the archived topics; return the processed datasets as stored.
+
+    There is one row per ``feed`` and name, and a field that a feed lacks is null.
+    """
     release = run_flat(read_topics(spark, data_dir), Store(spark, output))
 
     def declared(feed: Feed) -> DataFrame:

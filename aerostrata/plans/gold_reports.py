@@ -45,7 +45,11 @@ def _airports_and_trees(spark: SparkSession, data_dir: str, datasets: Sequence[P
 
 
 def airport_proximity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dashboard row per airport: how many airspaces and obstacles are near, and the nearest."""
+    """One dashboard row per airport: how many airspaces and obstacles are near, and the nearest.
+
+    Near means paired in the gold datasets. An airport without pairs has counts of 0 and no nearest,
+    and ties go to the least name.
+    """
     airports, *trees = _airports_and_trees(spark, data_dir, GOLD)
     probes = airports.select("airport_name", *POSITION)
 
@@ -78,7 +82,11 @@ def airports_without_airspace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proximity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both gold datasets summarised by country and type, by each of the two, and in all."""
+    """Both gold datasets summarised by country and type, by each of the two, and in all.
+
+    ``level`` tells which columns a row is grouped by, since a null country or type is a group too.
+    ``airports`` counts distinct names exactly.
+    """
     airports = cut_lineage(_places(spark, data_dir, AIRPORTS).drop("type"))
 
     def pairs(gold: Proximity) -> DataFrame:
@@ -181,6 +189,10 @@ def name_variants(features: DataFrame, radius_km: float) -> DataFrame:
 
 
 def airport_name_variants(spark: SparkSession, data_dir: str, radius_km: float = 5.0) -> DataFrame:
-    """Current airports that are the same place under names that differ in spelling."""
+    """Current airports that are the same place under names that differ in spelling.
+
+    Names compare exactly in the processed layer, so each spelling is an airport of its own there.
+    Here case, spacing, punctuation and accents do not count, and ``edits`` is 0 or 1.
+    """
     messages = read_messages(spark, data_dir, AIRPORTS)
     return name_variants(current_features(messages, AIRPORTS, AIRPORTS.position), radius_km)

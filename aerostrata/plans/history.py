@@ -58,7 +58,11 @@ def versions_by_name(records: DataFrame) -> DataFrame:
 def airspace_limit_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store every version of each airspace's type and vertical limits, and when it held."""
+    """Store every version of each airspace's type and vertical limits, and when it held.
+
+    The processed layer forgets old values; this answers what applied on a given day. ``valid_to``
+    is null for the last version, and going back to earlier values starts a new one.
+    """
     fields = ("type", *AIRSPACES.numbers, "lowerLimit_unit", "upperLimit_unit")
     limits = (
         in_metres(F.col(f"{end}Limit_value"), F.col(f"{end}Limit_unit")).alias(f"{end}_m")
@@ -72,7 +76,11 @@ def airspace_limit_history(
 
 
 def obstacle_daily_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC day, how many obstacle records were new, changed or merely resent."""
+    """Per UTC day, how many obstacle records were new, changed or merely resent.
+
+    A record is changed if its type, position, elevation or height differs from that of the name's
+    record before. The resent ones are the cost of polling whole snapshots.
+    """
     metres = (measure_in_metres(F.col(f"{field}_parsed")) for field in OBSTACLES.measures)
     records = typed(_records(spark, data_dir, OBSTACLES, OBSTACLES.fields), OBSTACLES).select(
         "name", *RECORD_ORDER, F.struct("type", *OBSTACLES.position, *metres).alias("state")

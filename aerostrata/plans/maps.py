@@ -114,7 +114,10 @@ def map_viewport(
     output: str | None = None,
     views: Mapping[str, Viewport] = VIEWPORTS,
 ) -> DataFrame:
-    """Store the three map layers and answer each of the views from them."""
+    """Store the three map layers and answer each of the views from them.
+
+    An airspace shows if the box around one of its outer rings meets the view.
+    """
     with Store(spark, output).release() as draft:
         draft.replace_all({f"{feed.name}_map": map_layer(spark, data_dir, feed) for feed in FEEDS})
     answers = {name: features_in_view(draft, view) for name, view in views.items()}

@@ -110,12 +110,20 @@ def stored_pairs(release: Release) -> DataFrame:
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole job over the archived topics and return both gold datasets as stored."""
+    """Run the whole job over the archived topics and return both gold datasets as stored.
+
+    ``dataset`` tells the two apart, and ``other_name`` and ``other_type`` are the airspace's or the
+    obstacle's. Running again into the same ``output`` replaces every dataset.
+    """
     return stored_pairs(run_medallion(read_topics(spark, data_dir), Store(spark, output)))
 
 
 def dataset_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole job and count the rows of the eight datasets it stored."""
+    """Run the whole job and count the rows of the eight datasets it stored.
+
+    This is the quick check of a finished run. To count a store without running, use
+    ``stored_counts``.
+    """
     return stored_counts(run_medallion(read_topics(spark, data_dir), Store(spark, output)))
 
 
@@ -140,7 +148,11 @@ def medallion_restart(
 
 
 def raw_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the three raw datasets; return each text with the time it was last sent."""
+    """Replace the three raw datasets; return each text with the time it was last sent.
+
+    The provider is polled over and over, so most messages repeat a text. The raw layer keeps each
+    once, unchanged and even if it is corrupt, so that later layers can always be rebuilt.
+    """
     with Store(spark, output).release() as draft:
         write_raw(draft, read_topics(spark, data_dir))
     raw = union_labelled("feed", {feed.name: draft.read(feed.raw) for feed in FEEDS})
@@ -163,20 +175,32 @@ def _members(measure: str) -> list[Column]:
 
 
 def airports_processed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the processed airports; return position and elevation of each, as stored."""
+    """Replace the processed airports; return position and elevation of each, as stored.
+
+    There is one row per name, from its latest record. Coordinates out of range stay, and the
+    elevation keeps its unit.
+    """
     stored = process_feed(spark, data_dir, AIRPORTS, output).read(AIRPORTS.processed)
     return stored.select("name", "country", "latitude", "longitude", *_members("elevation"))
 
 
 def airspaces_processed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the processed airspaces; return limits and geometry of each, as stored."""
+    """Replace the processed airspaces; return limits and geometry of each, as stored.
+
+    There is one row per name, from its latest record. Limits keep their units, and the geometry is
+    JSON text whether it came nested or in a string.
+    """
     stored = process_feed(spark, data_dir, AIRSPACES, output).read(AIRSPACES.processed)
     limits = (F.col(f"{end}Limit_value").alias(f"{end}_limit") for end in ("lower", "upper"))
     return stored.select("name", "type", *limits, "geometry")
 
 
 def obstacles_processed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the processed obstacles; return position and both measures of each, as stored."""
+    """Replace the processed obstacles; return position and both measures of each, as stored.
+
+    There is one row per name, from its latest record, even if different obstacles share the name;
+    ``name_collisions`` shows where that happens. Measures keep their units.
+    """
     stored = process_feed(spark, data_dir, OBSTACLES, output).read(OBSTACLES.processed)
     return stored.select(
         "name", "type", "latitude", "longitude", *_members("elevation"), *_members("height")
@@ -190,10 +214,18 @@ def _rebuild(spark: SparkSession, data_dir: str, gold: Proximity, output: str |
 
 
 def airport_airspaces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the pairs of airports and airspaces whose first vertex is under 30 km away."""
+    """Replace the pairs of airports and airspaces whose first vertex is under 30 km away.
+
+    This rebuilds the one gold dataset from the topics' current records. A record without a valid
+    position pairs with nothing, even if an earlier one had one.
+    """
     return _rebuild(spark, data_dir, AIRPORT_AIRSPACES, output)
 
 
 def airport_obstacles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the pairs of current airports and obstacles under 5 km apart."""
+    """Replace the pairs of current airports and obstacles under 5 km apart.
+
+    This rebuilds the one gold dataset from the topics' current records, which tells planners what
+    stands close to each airport.
+    """
     return _rebuild(spark, data_dir, AIRPORT_OBSTACLES, output)

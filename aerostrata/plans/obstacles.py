@@ -59,7 +59,11 @@ def duplicate_obstacles(spark: SparkSession, data_dir: str, radius_m: float = 50
 
 
 def obstacle_clusters(spark: SparkSession, data_dir: str, link_km: float = 0.5) -> DataFrame:
-    """Group obstacles into wind farms, power lines and the like, by chains of close neighbours."""
+    """Group obstacles into wind farms, power lines and the like, by chains of close neighbours.
+
+    A cluster is named by its least ``doc_id``, and an obstacle with none under ``link_km`` away is
+    a cluster of one.
+    """
     obstacles = located_documents(spark, data_dir, OBSTACLES).select("doc_id", *POSITION)
     return with_group_totals(
         chain_clusters(obstacles, "doc_id", link_km),
@@ -111,7 +115,11 @@ def obstacle_height_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def obstacle_grid_ceiling(
     spark: SparkSession, data_dir: str, cells_per_degree: int = 2
 ) -> DataFrame:
-    """The highest obstacle top in each cell of a chart, and in it and the eight around it."""
+    """The highest obstacle top in each cell of a chart, and in it and the eight around it.
+
+    ``around_top_m`` is what a flight over the cell has to clear. Columns wrap at the 180° meridian,
+    and empty cells are left out.
+    """
     columns, rows = 360 * cells_per_degree, 180 * cells_per_degree
     x = F.floor((F.col("longitude") + 180) * cells_per_degree) % columns
     y = F.least(F.floor((F.col("latitude") + 90) * cells_per_degree), F.lit(rows - 1))

@@ -110,13 +110,20 @@ def as_messages(documents: DataFrame, topic: str) -> DataFrame:
 
 
 def poll_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish each successful poll response as one message; return the messages read back."""
+    """Publish each successful poll response as one message; return the messages read back.
+
+    The body is neither checked nor split. Running again into the same ``output`` adds nothing.
+    """
     outbox = publish_pages(read_responses(spark, data_dir), Store(spark, output))
     return outbox.select("response_id", "topic", utf8_text(F.col("value")).alias("json"))
 
 
 def poll_split_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish each item of the poll responses as a message; return the messages read back."""
+    """Publish each item of the poll responses as a message; return the messages read back.
+
+    One record per message is the form that the main job expects. Unusable responses go to
+    ``responses_rejected``, and a page that is cut off yields none of its items.
+    """
     return publish_items(read_responses(spark, data_dir), Store(spark, output)).select(
         "response_id",
         "item_no",
@@ -127,7 +134,10 @@ def poll_split_publish(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def obstacle_republish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the stored obstacles to refill their topic; return the messages decoded again."""
+    """Publish the stored obstacles to refill their topic; return the messages decoded again.
+
+    Every document becomes one message, keyed by its name, and decodes to exactly what was stored.
+    """
     documents = read_documents(spark, data_dir, OBSTACLES)
     outbox = Store(spark, output).replace(
         DOCUMENT_OUTBOX, as_messages(documents, OBSTACLES.name), slice_by=F.col("topic")

@@ -88,7 +88,11 @@ def document_validation(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def number_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many coordinates and limits are absent, readable or unreadable, and their range."""
+    """How many coordinates and limits are absent, readable or unreadable, and their range.
+
+    Conversion turns what it cannot read into null without complaint, so this is where such losses
+    show. Every record counts, superseded and nameless ones too.
+    """
 
     def profile(field: str) -> Column:
         value = F.col(f"{field}_number")

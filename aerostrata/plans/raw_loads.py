@@ -117,7 +117,10 @@ def compact_raw(store: Store, retention: timedelta = timedelta(hours=72)) -> Non
 
 
 def raw_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the raw layer, apply 72 hours of retention, and return the texts kept and why."""
+    """Load the raw layer, apply 72 hours of retention, and return the texts kept and why.
+
+    The processed layer comes out the same from what is kept; see ``retained_texts``.
+    """
     store = Store(spark, output)
     with store.release() as draft:
         write_raw(draft, read_topics(spark, data_dir))

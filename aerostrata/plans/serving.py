@@ -86,7 +86,11 @@ def _with_datasets(spark: SparkSession, data_dir: str, output: str | None, names
 
 
 def dataset_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the public datasets as JSON; return the documents read back, with their key fields."""
+    """Export the public datasets as JSON; return the documents read back, with their key fields.
+
+    ``json`` is the document. The other columns are parsed from it, and are null for the datasets
+    that lack them.
+    """
     release = export_served(_with_datasets(spark, data_dir, output, SERVED))
     lines = {name: spark.read.text(release.folders(f"{name}_json")) for name in SERVED}
     names = ("name", "airport_name", *(gold.other_name for gold in GOLD))
@@ -105,7 +109,10 @@ def dataset_json_export(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def dataset_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The names in the first five rows of each public dataset."""
+    """The names in the first five rows of each public dataset.
+
+    Rows are in the order of their names, by code point, so the preview is the same every time.
+    """
     release = _with_datasets(spark, data_dir, output, SERVED).latest()
     previews = {
         name: preview(release, name).select(
@@ -126,7 +133,11 @@ def airport_map_points(spark: SparkSession, data_dir: str, output: str | None =
 def obstacle_paged_export(
     spark: SparkSession, data_dir: str, output: str | None = None, page_size: int = 1000
 ) -> DataFrame:
-    """Export the processed obstacles as one JSON document per page; return each item's place."""
+    """Export the processed obstacles as one JSON document per page; return each item's place.
+
+    Pages follow the order of the names, so a client can fetch any of them without the rest.
+    ``page_no`` counts from 1 and ``item_no`` from 0.
+    """
     store = _with_datasets(spark, data_dir, output, [OBSTACLES.processed])
     pages = as_pages(read_served(store.latest(), OBSTACLES.processed), page_size)
     stored = store.replace("obstacle_pages_json", pages, format="json")
@@ -142,6 +153,9 @@ def obstacle_paged_export(
 def stored_documents_export(
     spark: SparkSession, data_dir: str, output: str | None = None, collection: Feed = AIRPORTS
 ) -> DataFrame:
-    """Export a stored collection, unchanged but for the id, as JSON; return it read back."""
+    """Export a stored collection, unchanged but for the id, as JSON; return it read back.
+
+    Nothing is cleaned, and documents that are equal once the id is gone all stay.
+    """
     documents = read_documents(spark, data_dir, collection).drop("doc_id")
     return Store(spark, output).replace(f"{collection.feature}_docs_json", documents, format="json")

@@ -102,7 +102,11 @@ def moves_stream(messages: DataFrame, store: Store, min_km: float = 1.0) -> Data
 def stream_obstacle_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the obstacle topic; return the alerts for tall obstacles near an airport."""
+    """Stream the obstacle topic; return the alerts for tall obstacles near an airport.
+
+    An obstacle of at least 100 m raises one alert per position and stored airport within 5 km,
+    however often it is resent.
+    """
     stored = located_documents(spark, data_dir, AIRPORTS)
     airports = cut_lineage(stored.selectExpr("doc_id AS airport_id", *POSITION))
     job = partial(alerts_stream, airports=airports)
@@ -112,5 +116,8 @@ def stream_obstacle_alerts(
 def stream_airport_moves(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the airport topic; return every jump of a kilometre or more between two records."""
+    """Stream the airport topic; return every jump of a kilometre or more between two records.
+
+    Airports do not move, so a jump is a correction, a typing error or two places under one name.
+    """
     return backfill(spark, data_dir, [AIRPORTS], moves_stream, output).read(MOVES)

@@ -31,6 +31,7 @@ def throughput_stream(
 ) -> DataStreamWriter:
     """Keep the messages, bytes, corrupt messages and records of each feed and poll period."""
     value, key = F.col("msg_value"), ["feed", "period_start"]
+    # A corrupt message counts as having held -1 records.
     sizes = messages.select(
         "feed",
         *MESSAGE_ID,
@@ -99,12 +100,18 @@ def sessions_stream(
 def stream_feed_throughput(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the three topics; return their volume and corrupt messages per six-minute period."""
+    """Stream the three topics; return their volume and corrupt messages per six-minute period.
+
+    Six minutes is the poll period. A message counts once, in the period of its own time.
+    """
     return backfill(spark, data_dir, FEEDS, throughput_stream, output).read(THROUGHPUT)
 
 
 def stream_feed_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the three topics; return each partition's live stretches, with outages between."""
+    """Stream the three topics; return each partition's live stretches, with outages between.
+
+    Silence of over 30 minutes ends a stretch, and a late message may join two into one.
+    """
     return backfill(spark, data_dir, FEEDS, sessions_stream, output).read(SESSIONS)

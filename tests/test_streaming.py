@@ -142,6 +142,7 @@ def test_batch_published_just_before_a_crash_is_not_applied_again(
 
 def test_message_that_is_delivered_again_after_a_restart_counts_once(spark, store, tmp_path):
     first = [message(offset, "{}") for offset in (0, 1, 1, 2**14, 2**40)]
+    # The corrupt text is made up for the test.
     second = [*first, message(2, "not json", hours=0.01)]
     topic = tmp_path / "topic"
     topic.mkdir()
