@@ -107,9 +107,9 @@ class CellTree:
                 )
             )
 
-        to_site = haversine_km(*POSITION, *_SITE)
-        is_near = is_within(chord_between(VECTOR, CENTRE), to_site, self.radius_km)
-        distance = F.when(F.isnull("_to_whole"), to_site).otherwise(arc_km(F.col("_to_whole")))
+        to_site = chord_between(VECTOR, CENTRE)
+        is_near = is_within(to_site, haversine_km(*POSITION, *_SITE), self.radius_km)
+        distance = arc_km(F.coalesce("_to_whole", to_site))
         return (
             balanced_join(reached, _with_centre(summary), ["_cube"])
             .where(F.isnotnull("_to_whole") | is_near)

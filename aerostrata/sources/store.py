@@ -21,7 +21,6 @@ from aerostrata.session import in_parallel
 from aerostrata.sources.files import Files
 
 _SLICE = "slice"
-_ROUTED = "routed"
 
 
 def _in_slices(folders: Sequence[str], slices: Collection) -> list[str]:
@@ -122,7 +121,7 @@ class Draft(Release):
 
         ``columns`` names the datasets and the columns that each has.
         """
-        added = self._write(_ROUTED, rows, target, "parquet")
+        added = self._write("-".join(columns), rows, target, "parquet")
         for name, own in columns.items():
             kept = self.datasets[name]["folders"] if append and name in self else []
             self._set(name, rows.select(*own), kept + _in_slices(added, [name]), "parquet")
@@ -194,14 +193,13 @@ class Store:
     def unreferenced(self) -> list[str]:
         """The folders that the newest release no longer uses, for a retention policy to remove."""
         datasets = self.latest().datasets
-        used = {
-            folder.split("/")[1] for dataset in datasets.values() for folder in dataset["folders"]
-        }
+        folders = (folder for dataset in datasets.values() for folder in dataset["folders"])
+        used = {tuple(folder.split("/")[:2]) for folder in folders}
         return [
             f"{self.root}/{parent}/{entry}"
-            for parent in (*datasets, _ROUTED)
+            for parent in sorted({*datasets, *(parent for parent, _ in used)})
             for entry in self.files.matching(f"{self.root}/{parent}/*")
-            if entry not in used
+            if (parent, entry) not in used
         ]
 
     def _last_state(self, folder: str, pattern: str) -> dict:
