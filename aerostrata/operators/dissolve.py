@@ -1,5 +1,7 @@
 """Merging shapes that overlap or touch into single outlines."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from aerostrata.kernels.union import union_of_polygons
 from aerostrata.operators.balanced_join import evenly_spread, with_group_totals
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.grouped import union_all
+from aerostrata.operators.ordered import with_preceding
 from aerostrata.operators.shape_joins import meeting_shapes
 from aerostrata.scratch import cut_lineage, measured
 
-# About how many shapes are united in one step.
+# How many shapes are united in one step.
 FAN_IN = 16
 
 
@@ -48,32 +51,42 @@ def _witness(rings: Column) -> Column:
     return let(middle, lambda at: F.when(covers(edges_of(rings), at["x"], at["y"]), at))
 
 
+def _map_order(polygons: Column) -> Column:
+    """A sort key under which shapes that lie close together are mostly close together."""
+    vertex = polygons[0][0][0]
+    sides = (4.0**power for power in range(3, -5, -1))
+    return F.array(*(F.floor(vertex[axis] / side) for side in sides for axis in "xy"))
+
+
 def _unite_by_key(shapes: DataFrame) -> DataFrame:
-    """One united shape per ``key``. Large groups go up a tree of small unions, level by level."""
-    columns = ("group", "id", "members", "polygons")
+    """One united shape per ``key``.
+
+    A large group goes up a tree of small unions. Neighbours are united first, so inner borders
+    vanish early and the last union sees only outlines.
+    """
     unite = F.arrow_udf(union_of_polygons, shapes.schema.toNullable()["polygons"].dataType)
     counted = measured(
         with_group_totals(shapes, ["key"], F.count("*").alias("parts")),
         largest=F.zeroifnull(F.max("parts")),
     )
-    sized, largest = counted.rows, counted.metrics["largest"]
-    finished = [sized.where("parts = 1")]
+    levels, largest = [counted.rows], counted.metrics["largest"]
+    placed = counted.rows.where("parts > 1").withColumn("place", _map_order(F.col("polygons")))
+    open_parts = with_preceding(placed, ["key"], ["place", "id"], sums={"part_no": F.lit(1)})
     while largest > 1:
-        shared_out = (
-            sized.where("parts > 1")
-            .withColumn("parts", F.ceil(F.col("parts") / FAN_IN))
-            .withColumn("share", F.pmod(F.xxhash64("id", "parts"), "parts"))
-        )
-        sized = cut_lineage(
-            evenly_spread(shared_out, "key", "share")
-            .groupBy("key", "share", "group", "parts")
+        fewer = {
+            "parts": F.ceil(F.col("parts") / FAN_IN),
+            "part_no": F.floor(F.col("part_no") / FAN_IN),
+        }
+        gathered = (
+            evenly_spread(open_parts.withColumns(fewer), "key", "part_no")
+            .groupBy("key", "part_no", "group", "parts")
             .agg(
                 F.min("id").alias("id"),
                 F.sum("members").alias("members"),
                 F.flatten(F.sort_array(F.collect_list("polygons"))).alias("polygons"),
             )
-            .withColumn("polygons", unite("polygons"))
         )
-        finished.append(sized.where("parts = 1"))
-        largest = -(-largest // FAN_IN)
-    return union_all(part.select(*columns) for part in finished)
+        levels.append(cut_lineage(gathered.withColumn("polygons", unite("polygons"))))
+        open_parts, largest = levels[-1].where("parts > 1"), math.ceil(largest / FAN_IN)
+    columns = ("group", "id", "members", "polygons")
+    return union_all(level.where("parts = 1").select(*columns) for level in levels)

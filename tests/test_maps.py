@@ -1,10 +1,12 @@
+import json
 import math
+from itertools import product
 from statistics import fmean
 
 import numpy as np
 
 from aerostrata.plans import maps
-from tests.support import plain, planar
+from tests.support import made_up, plain, planar
 from tests.support.compare import assert_rows, rows_of
 from tests.support.plain import POSITION_FIELDS, grouped
 
@@ -105,3 +107,16 @@ def test_dissolved_outlines_cover_what_their_members_cover(spark, tables):
         points = np.concatenate([planar.random_points(p, 200, generator) for p in polygons])
         assert fault is None
         assert (planar.inside(points, outline) == planar.inside(points, polygons)).all()
+
+
+def test_sectors_that_tile_a_country_dissolve_into_its_border(spark, tmp_path):
+    corners = [corner for corner in product(range(18), repeat=2) if corner != (7, 7)]
+    sectors = [
+        {"doc_id": no, "geometry": json.dumps(made_up.polygon(made_up.square(x, y, x + 1, y + 1)))}
+        for no, (x, y) in enumerate(corners)
+    ]
+    folder = made_up.write_tables(tmp_path, airspace_docs=sectors)
+    [(*_, members, _, geometry)] = rows_of(maps.airspace_dissolve(spark, folder))
+    fault, [(border, hole)] = plain.shape(geometry)
+    assert (fault, members, len(border)) == (None, len(sectors), 4 * 18 + 1)
+    assert set(map(tuple, hole)) == set(product((7, 8), repeat=2))
