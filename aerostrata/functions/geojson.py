@@ -47,7 +47,7 @@ def read_shape(geometry: Column) -> Column:
     """
 
     def from_header(header: Column) -> Column:
-        def judge(polygons: Column) -> Column:
+        def with_fault(polygons: Column) -> Column:
             fault = (
                 F.when(F.isnull(geometry) | (geometry == ""), "missing")
                 .when(F.isnull(header), "unreadable")
@@ -57,7 +57,7 @@ def read_shape(geometry: Column) -> Column:
             )
             return F.struct(polygons.alias("polygons"), fault.alias("fault"))
 
-        return let(let(_coordinates(geometry, header["type"]), _as_polygons), judge)
+        return let(let(_coordinates(geometry, header["type"]), _as_polygons), with_fault)
 
     return let(parse_exact(geometry, "struct<type: string>"), from_header)
 
