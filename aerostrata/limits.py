@@ -14,3 +14,5 @@ GLOBAL_LEAF_SITES = 64
 SAMPLED_ROWS = 16
 # The size of one hash bucket of a dataset that is merged into.
 BUCKET_BYTES = 128_000_000
+# After every so many appends to a dataset, its folders under the size of a bucket become one.
+FOLD_EVERY = 64

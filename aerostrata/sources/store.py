@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aerostrata import limits
 from aerostrata.scratch import new_folder
 from aerostrata.session import in_parallel
 from aerostrata.sources.files import Files
@@ -57,10 +58,10 @@ class Release:
         """A dataset, or some of its slices."""
         return self._load(name, self.folders(name, slices))
 
-    def read_except(self, name: str, seen: Collection[str]) -> DataFrame:
-        """What was added to a dataset since it consisted of the ``seen`` folders."""
-        old = {f"{self.store.root}/{folder}" for folder in seen}
-        return self._load(name, [folder for folder in self.folders(name) if folder not in old])
+    def read_except(self, name: str, left_out: Collection[str]) -> DataFrame:
+        """A dataset without some of its folders, which are named relative to the root."""
+        skipped = {f"{self.store.root}/{folder}" for folder in left_out}
+        return self._load(name, [folder for folder in self.folders(name) if folder not in skipped])
 
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         dataset = self.datasets[name]
@@ -97,7 +98,10 @@ class Draft(Release):
 
     def append(self, name: str, rows: DataFrame, *, slice_by: Column | None = None) -> DataFrame:
         """Add ``rows`` to a dataset, which need not exist yet, and return them as stored."""
-        return self.replace_slices(name, rows, slice_by, ())
+        added = self.replace_slices(name, rows, slice_by, ())
+        if slice_by is None:
+            self._fold_small_folders(name)
+        return added
 
     def replace_slices(
         self, name: str, rows: DataFrame, slice_by: Column | None, slices: Collection
@@ -125,6 +129,7 @@ class Draft(Release):
         for name, own in columns.items():
             kept = self.datasets[name]["folders"] if append and name in self else []
             self._set(name, rows.select(*own), kept + _in_slices(added, [name]), "parquet")
+            self._fold_small_folders(name)
 
     def save_step(self) -> None:
         """Note what is written so far, unseen by readers, for a restart of a named run."""
@@ -137,6 +142,17 @@ class Draft(Release):
         """Switch readers to this release. Fails if another writer has published meanwhile."""
         self._record(f"_releases/{self.number:012d}.json")
 
+    def _fold_small_folders(self, name: str) -> None:
+        """Now and then, rewrite the small folders that appends leave behind as one."""
+        folders = self.datasets[name]["folders"]
+        if len(folders) % limits.FOLD_EVERY:
+            return
+        paths = dict(zip(folders, self.folders(name)))
+        large = [f for f in folders if self.store.files.size(paths[f]) >= limits.BUCKET_BYTES]
+        if len(folders) - len(large) > 1:
+            small = self.read_except(name, large).hint("rebalance")
+            self._set(name, small, large + self._write(name, small, None, "parquet"), "parquet")
+
     def _write(self, name: str, rows: DataFrame, slice_by: Column | None, format: str) -> list[str]:
         folder = f"{name}/{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aerostrata import limits
 from aerostrata.scratch import measured, shared_root
 from aerostrata.sources.merge import replace_keys
 from aerostrata.sources.store import MissingDataset
@@ -50,6 +51,18 @@ def test_routed_rows_land_in_their_datasets_with_their_columns(spark, store):
     assert store.read("neither").isEmpty() and not store.unreferenced()
 
 
+def test_small_appends_are_folded_and_large_ones_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(limits, "FOLD_EVERY", 4)
+    monkeypatch.setattr(limits, "BUCKET_BYTES", 20_000)
+    store.replace("a", spark.range(20_000))
+    [large] = store.latest().folders("a")
+    for value in range(20_000, 20_007):
+        with store.release() as draft:
+            assert_rows(draft.append("a", spark.range(value, value + 1)), [(value,)])
+    assert len(draft.folders("a")) == 2 and large in draft.folders("a")
+    assert_rows(store.read("a"), [(value,) for value in range(20_007)])
+
+
 def test_merge_rewrites_only_the_buckets_that_change(spark, store, as_if_huge):
     def put(first: int, end: int, label: str) -> set[str]:
         with store.release() as draft:
