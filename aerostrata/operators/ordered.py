@@ -43,10 +43,25 @@ def with_preceding(
         return stored.rows.withColumns(
             running | {name: F.zeroifnull(running[name]) for name in sums}
         )
+    return with_preceding_in_chunks(stored.rows, keys, order, sums=sums, maxima=maxima)
+
+
+def with_preceding_in_chunks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``with_preceding`` that always cuts large groups up, for rows that are cheap to read twice."""
+    sums, maxima = sums or {}, maxima or {}
+    aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
+    values = {**sums, **maxima}
 
     # Range bounds are drawn at random, so the chunks must be fixed before they are read twice.
     chunked = cut_lineage(
-        stored.rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+        rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
     ).withColumn("_group", F.struct(*keys))
     totals = chunked.groupBy("_chunk", "_group").agg(
         *(aggregate(values[name]).alias(name) for name, aggregate in aggregates.items())
