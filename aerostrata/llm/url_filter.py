@@ -1,7 +1,7 @@
 """Filtering URLs by explicit rules and by a learned tree of path templates.
 
 A host's paths form a tree of segments. Segments that vary from page to page (numbers, identifiers,
-and any segment that few paths share) become wildcards. Sibling branches whose labelled pages are
+and any segment that few pages share) become wildcards. Sibling branches whose labelled pages are
 bad about equally often are then merged, from the leaves up, so that they pool their labels. What is
 left are templates like ``/*/tag/{n}``. A template is rejected if its purity, the share of good pages
 among its labelled ones, is low after smoothing towards its host and, through that, the whole crawl.
@@ -10,17 +10,20 @@ among its labelled ones, is low after smoothing towards its host and, through th
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerostrata.llm.salting import salted_join, with_totals
+from aerostrata.llm.salting import looked_up
 from aerostrata.llm.text import url_host, url_path
 from aerostrata.scratch import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 MIN_PURITY = 0.35
-# A segment is variable if fewer distinct paths of its host have it at the same depth.
-MIN_PATHS = 3
+# A segment is variable if fewer pages of its host have it at the same depth.
+MIN_PAGES = 3
+# A path is variable throughout if a smaller share of its host's pages have its template. However
+# large a host is, its tree thus has a bounded number of leaves.
+MIN_LEAF_SHARE = 1e-4
 # The tree has so many levels. The last one holds all the rest of a deeper path.
 LEVELS = 8
 # How many labels the share of a host, or of the crawl, is worth to what lies below it.
@@ -28,6 +31,7 @@ _PRIOR_LABELS = 5.0
 # The chi-squared value from which two shares differ, at the 5% level.
 _DIFFERENT = 3.84
 _WILDCARD = "*"
+_COUNTS = ("pages", "labels", "good")
 
 
 class Rule(NamedTuple):
@@ -42,7 +46,7 @@ def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = (),
     min_purity: float = MIN_PURITY,
-    min_paths: int = MIN_PATHS,
+    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """Allow or block each row of ``pages``: ``page_id``, ``url`` and ``is_good``, null if unknown.
 
@@ -59,7 +63,7 @@ def judge_urls(
         "page_id", url_host("url").alias("host"), url_path("url").alias("path"), "is_good"
     )
     urls = scratch_table(located.withColumn("shape", _shape(F.col("path"))))
-    judged = salted_join(urls, path_templates(urls, min_paths), ["host", "shape"], "page_id")
+    judged = looked_up(urls, path_templates(urls, min_pages), ["host", "shape"], "page_id")
     learned = F.when(F.col("purity") < min_purity, BLOCK).otherwise(ALLOW)
     return judged.withColumn("fitting", _longest_rule(rules)).select(
         "page_id",
@@ -72,81 +76,83 @@ def judge_urls(
     )
 
 
-def path_templates(urls: DataFrame, min_paths: int) -> DataFrame:
+def path_templates(urls: DataFrame, min_pages: int) -> DataFrame:
     """The ``template`` and ``purity`` of each ``host`` and ``shape`` of the URLs."""
+    counts = F.count("*"), F.count("is_good"), F.count_if("is_good")
     shapes = scratch_table(
-        urls.groupBy("host", "shape").agg(
-            F.count_distinct("path").alias("paths"),
-            F.count("is_good").alias("labels"),
-            F.count_if("is_good").alias("good"),
-        )
+        urls.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS)
     )
-    depth, labels, good = shapes.agg(F.max(F.size("shape")), F.sum("labels"), F.sum("good")).first()
-    leaves = scratch_table(_generalised(shapes, min_paths))
-
-    branches = leaves.groupBy("host", "leaf").agg(*(F.sum(n).alias(n) for n in ("labels", "good")))
-    branches = scratch_table(branches.withColumn("branch", F.col("leaf")))
-    for level in reversed(range(depth or 0)):
-        branches = scratch_table(_merged(branches, level))
-
-    totals = _with_labels(scratch_table(_with_labels(branches, "host")), "branch")
-    crawl_purity = ((good or 0) + 1) / ((labels or 0) + 1)
-    templates = totals.select(
-        "host",
-        "leaf",
-        F.concat(F.lit("/"), F.array_join("branch", "/")).alias("template"),
-        _smoothed("branch", _smoothed("host", F.lit(crawl_purity))).alias("purity"),
+    generalised = scratch_table(_generalised(shapes, min_pages))
+
+    host_pages = _summed(shapes).select("host", F.col("pages").alias("host_pages"))
+    is_rare = F.col("pages") < MIN_LEAF_SHARE * F.col("host_pages")
+    anything = F.array_repeat(F.lit(_WILDCARD), F.size("pattern"))
+    patterns = scratch_table(
+        looked_up(_summed(generalised, "pattern"), host_pages, ["host"], "pattern").withColumn(
+            "leaf", F.when(is_rare, anything).otherwise(F.col("pattern"))
+        )
     )
-    linked = salted_join(leaves, templates, ["host", "leaf"], "shape")
-    return linked.select("host", "shape", "template", "purity")
+    labels, good = (total or 0 for total in patterns.agg(F.sum("labels"), F.sum("good")).first())
+    templates = _templates(_summed(patterns, "leaf"), (good + 1) / (labels + 1))
+    by_pattern = looked_up(patterns, templates, ["host", "leaf"], "pattern")
+    by_pattern = by_pattern.select("host", "pattern", "template", "purity")
+    by_shape = looked_up(generalised, by_pattern, ["host", "pattern"], "shape")
+    return by_shape.select("host", "shape", "template", "purity")
 
 
 def _shape(path: Column) -> Column:
     """A path's segments, with long hexadecimal identifiers and numbers replaced by wildcards."""
-    plain = F.regexp_replace(F.regexp_replace(path, r"\b[0-9a-fA-F-]{16,}\b", "{id}"), r"\d+", "{n}")
+    plain = F.regexp_replace(path, r"\b[0-9a-fA-F-]{16,}+\b", "{id}")
+    plain = F.regexp_replace(plain, r"\d+", "{n}")
     return F.array_remove(F.split(F.btrim(plain, F.lit("/")), "/+", LEVELS), "")
 
 
-def _generalised(shapes: DataFrame, min_paths: int) -> DataFrame:
-    """Add each shape's ``leaf``: the shape with a wildcard for every rare segment."""
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy("host", *keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _generalised(shapes: DataFrame, min_pages: int) -> DataFrame:
+    """Add each shape's ``pattern``: the shape with a wildcard for every rare segment."""
     segments = shapes.select("*", F.posexplode_outer("shape").alias("level", "segment"))
-    nodes = segments.withColumn("node", F.struct("host", "level", "segment"))
-    counted = with_totals(nodes, ["node"], "shape", sums={"sharing": "paths"})
-    is_rare = F.isnotnull("segment") & (F.col("sharing") < min_paths)
-    step = F.struct("level", F.when(is_rare, _WILDCARD).otherwise(F.col("segment")).alias("segment"))
-    return counted.groupBy(*shapes.columns).agg(
-        F.array_compact(F.sort_array(F.collect_list(step))["segment"]).alias("leaf")
-    )
+    common = _summed(segments, "level", "segment").where(F.col("pages") >= min_pages)
+    literals = common.select("host", "level", "segment", F.col("segment").alias("literal"))
+    marked = looked_up(segments, literals, ["host", "level", "segment"], "shape", "left")
+    step = F.struct("level", F.coalesce("literal", F.lit(_WILDCARD)).alias("name"))
+    steps = F.collect_list(F.when(F.isnotnull("level"), step))
+    return marked.groupBy(*shapes.columns).agg(F.sort_array(steps)["name"].alias("pattern"))
+
+
+def _templates(leaves: DataFrame, crawl_purity: float) -> DataFrame:
+    """The ``template`` that each ``leaf`` is merged into, and its smoothed ``purity``."""
+    branches = leaves.repartition("host").withColumn("branch", F.col("leaf"))
+    for level in reversed(range(LEVELS)):
+        branches = _merged(branches, level)
+    purity = F.lit(crawl_purity)
+    for group in ((), ("branch",)):
+        _, labels, good = _totals(*group)
+        purity = (good + _PRIOR_LABELS * purity) / (labels + _PRIOR_LABELS)
+    template = F.concat(F.lit("/"), F.array_join("branch", "/"))
+    return branches.select("host", "leaf", template.alias("template"), purity.alias("purity"))
 
 
 def _merged(branches: DataFrame, level: int) -> DataFrame:
-    """Put a wildcard at ``level`` of each branch that is like those that differ from it only there."""
+    """Put a wildcard at ``level`` of each branch that is like those that differ only there."""
     family = F.transform("branch", lambda name, at: F.when(at == level, _WILDCARD).otherwise(name))
-    own = scratch_table(_with_labels(branches, "branch").withColumn("family", family))
-    labels, good, all_labels, all_good = (
-        F.col(name).cast("double")
-        for name in ("branch_labels", "branch_good", "family_labels", "family_good")
-    )
+    (pages, labels, good), (all_pages, all_labels, all_good) = _totals("branch"), _totals("family")
     # Pearson's test of the branch against its siblings. Without labels on both sides it is null.
     contrast = F.try_divide(
         all_labels * F.pow(good * all_labels - all_good * labels, 2),
         labels * (all_labels - labels) * all_good * (all_labels - all_good),
     )
-    has_siblings = F.col("family_leaves") > F.col("branch_leaves")
-    is_alike = has_siblings & (F.zeroifnull(contrast) < _DIFFERENT)
+    is_alike = (all_pages > pages) & (F.zeroifnull(contrast) < _DIFFERENT)
     merged = F.when(is_alike, F.col("family")).otherwise(F.col("branch"))
-    return _with_labels(own, "family").withColumn("branch", merged).select(branches.columns)
-
-
-def _with_labels(branches: DataFrame, group: str) -> DataFrame:
-    """Add the ``labels``, ``good`` labels and ``leaves`` of each row's group within its host."""
-    sums = {f"{group}_labels": "labels", f"{group}_good": "good", f"{group}_leaves": F.lit(1)}
-    return with_totals(branches, sorted({"host", group}), "leaf", sums=sums)
+    return branches.withColumn("family", family).withColumn("branch", merged).drop("family")
 
 
-def _smoothed(group: str, prior: Column) -> Column:
-    good, labels = F.col(f"{group}_good"), F.col(f"{group}_labels")
-    return (good + _PRIOR_LABELS * prior) / (labels + _PRIOR_LABELS)
+def _totals(*group: str) -> list[Column]:
+    """The pages, labels and good labels of each row's group within its host."""
+    window = Window.partitionBy("host", *group)
+    return [F.sum(name).over(window).cast("double") for name in _COUNTS]
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
