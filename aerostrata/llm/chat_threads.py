@@ -41,29 +41,28 @@ def thread_messages(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
     Other columns are ignored, and an empty table gives an empty result.
     """
     keyed = messages.select(*_message_key(), valid_text("text").alias("text"))
-    distinct = scratch_table(keyed.select("chat", "message").distinct())
-    numbered = scratch_table(
-        with_preceding_in_chunks(distinct, ["chat"], ["message"], sums={"number": F.lit(1)})
-    )
-    quoting = _quoted_parents(keyed, numbered)
-    previous = F.when(F.col("number") > 0, F.col("number") - 1)
-    replies = numbered.join(quoting, ["chat", "number"], "left").withColumn(
-        "parent", F.coalesce("parent", previous)
+    parsed = keyed.select("chat", "message", F.arrow_udf(passages, PASSAGES)("text").alias("said"))
+    said = scratch_table(parsed.dropDuplicates(["chat", "message"]))
+    linked = said.drop("said").join(_quoted_parents(said), ["chat", "message"], "left")
+    numbered = with_preceding_in_chunks(
+        scratch_table(linked),
+        ["chat"],
+        ["message"],
+        sums={"number": F.lit(1)},
+        maxima={"previous": F.col("message")},
     )
-    placed = scratch_table(_in_reply_order(scratch_table(replies)))
-    parents = numbered.selectExpr("chat", "number AS parent", "message.turn AS parent_turn")
-    threaded = salted_join(placed, parents, ["chat", "parent"], "number", "left")
+    replies = scratch_table(numbered.withColumn("parent", F.coalesce("parent", "previous")))
 
     texts = keyed.groupBy("chat", "message").agg(F.min("text").alias("text"))
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE))
     return (
-        texts.join(threaded.hint("merge"), ["chat", "message"])
+        texts.join(_in_reply_order(replies).hint("merge"), ["chat", "message"])
         .select(
             "chat.conv_id",
             "position",
             "message.turn",
             "message.role",
-            "parent_turn",
+            F.col("parent.turn").alias("parent_turn"),
             F.arrow_udf(own_texts, "string")("text").alias("text"),
             *(F.zeroifnull(name).alias(name) for name in ("quoted_passages", "linked_passages")),
         )
@@ -82,29 +81,26 @@ def _message_key() -> tuple[Column, Column]:
     return F.struct("conv_id").alias("chat"), message.alias("message")
 
 
-def _quoted_parents(keyed: DataFrame, numbered: DataFrame) -> DataFrame:
-    """For each message with quotes, its counts of passages and the ``parent`` that they point to."""
-    parsed = keyed.select("chat", "message", F.arrow_udf(passages, PASSAGES)("text").alias("said"))
-    said = scratch_table(
-        parsed.dropDuplicates(["chat", "message"])
-        .join(numbered.hint("merge"), ["chat", "message"])
-        .select("chat", "number", F.inline(F.array_distinct("said")))
-        .withColumn("is_original", F.col("level") == 0)
-    )
-    wanted = said.where("NOT is_original").select("chat", "hash").distinct()
-    met = scratch_table(salted_join(said, wanted, ["chat", "hash"], "number"))
+def _quoted_parents(said: DataFrame) -> DataFrame:
+    """For each message with quotes, its counts of passages and the ``parent`` they point to."""
+    sentences = said.select("chat", "message", F.inline(F.array_distinct("said")))
+    wanted = sentences.where("level > 0").select("chat", "hash").distinct()
+    met = salted_join(sentences, wanted, ["chat", "hash"], "message")
     # A running maximum pairs each quote with one original, however often a sentence was said.
-    original = F.when(F.col("is_original"), F.col("number"))
     quotes = with_preceding_in_chunks(
-        met, ["chat", "hash"], ["number", "is_original"], maxima={"source": original}
+        scratch_table(met.withColumn("is_original", F.col("level") == 0)),
+        ["chat", "hash"],
+        ["message", "is_original"],
+        maxima={"source": F.when(F.col("is_original"), F.col("message"))},
     ).where("NOT is_original")
 
-    sources = quotes.groupBy("chat", "number", "source").agg(
-        F.count("*").alias("passages"), F.min("level").alias("level"), F.sum("weight").alias("weight")
+    sources = quotes.groupBy("chat", "message", "source").agg(
+        F.count("*").alias("passages"),
+        F.struct(-F.min("level"), F.sum("weight")).alias("claim"),
     )
     is_linked = F.isnotnull("source")
-    return sources.groupBy("chat", "number").agg(
-        F.max_by("source", F.struct(is_linked, -F.col("level"), "weight", "source")).alias("parent"),
+    return sources.groupBy("chat", "message").agg(
+        F.max_by("source", F.struct(is_linked, "claim", "source")).alias("parent"),
         F.sum("passages").alias("quoted_passages"),
         F.sum(F.when(is_linked, F.col("passages"))).alias("linked_passages"),
     )
@@ -116,24 +112,24 @@ def _in_reply_order(replies: DataFrame) -> DataFrame:
     A run of messages that each answer the one before is a branch, named by its first ``number``.
     The walk keeps a branch together, so only the branches have to be placed.
     """
-    is_fork = F.col("parent") != F.col("number") - 1
+    is_fork = F.col("parent") != F.col("previous")
+    if replies.where(is_fork).isEmpty():
+        return replies.withColumn("position", F.col("number"))
     opening = F.when(is_fork, F.col("number"))
     running = with_preceding_in_chunks(replies, ["chat"], ["number"], maxima={"branch": opening})
     members = scratch_table(running.withColumn("branch", F.coalesce(opening, "branch", F.lit(0))))
 
     lengths = members.groupBy("chat", "branch").agg(F.count("*").alias("size"))
-    owners = members.selectExpr("chat", "number AS parent", "branch AS above")
+    owners = members.selectExpr("chat", "message AS parent", "number AS fork_at", "branch AS above")
     forks = members.where(is_fork).select("chat", "branch", "parent")
-    forks = scratch_table(salted_join(forks, owners, ["chat", "parent"], "branch"))
-    if forks.isEmpty():
-        return members.withColumn("position", F.col("number"))
-    starts = _branch_starts(forks, scratch_table(lengths))
+    forks = salted_join(forks, owners, ["chat", "parent"], "branch").drop("parent")
+    starts = _branch_starts(scratch_table(forks), scratch_table(lengths))
     placed = salted_join(members, starts, ["chat", "branch"], "number", "left")
     return placed.withColumn("position", F.zeroifnull("start") + F.col("number") - F.col("branch"))
 
 
 def _branch_starts(forks: DataFrame, lengths: DataFrame) -> DataFrame:
-    """The ``start`` of each branch that forks from a ``parent`` message in the branch ``above``.
+    """The ``start`` of each branch that forks from message ``fork_at`` of the branch ``above``.
 
     Pointers that double their reach in every pass sum sizes up the tree and offsets down it, so the
     passes grow with the logarithm of the depth.
@@ -158,7 +154,7 @@ def _branch_starts(forks: DataFrame, lengths: DataFrame) -> DataFrame:
     # On its way back up a branch, the walk meets the forks of its last messages first.
     siblings = from_above(forks, lengths, "size").join(sizes, ["chat", "branch"])
     starts = with_preceding_in_chunks(
-        scratch_table(siblings.withColumn("backwards", -F.col("parent"))),
+        scratch_table(siblings.withColumn("backwards", -F.col("fork_at"))),
         ["chat", "above"],
         ["backwards", "branch"],
         sums={"earlier": F.col("size")},
