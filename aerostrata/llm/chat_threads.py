@@ -157,8 +157,8 @@ def _branch_starts(forks: DataFrame, lengths: DataFrame) -> DataFrame:
         scratch_table(siblings.withColumn("backwards", -F.col("fork_at"))),
         ["chat", "above"],
         ["backwards", "branch"],
-        sums={"earlier": F.col("size")},
-    ).selectExpr("chat", "branch", "value + earlier AS start")
+        sums={"passed": F.col("size")},
+    ).selectExpr("chat", "branch", "value + passed AS start")
     for hop in hops:
         inherited = from_above(hop, starts, "start").select("chat", "branch", "value")
         starts = added(starts, inherited, "start")

@@ -2,7 +2,7 @@
 
 A host's paths form a tree of segments. Segments that vary from page to page (numbers, identifiers,
 and any segment that few pages share) become wildcards. Sibling branches whose labelled pages are
-bad about equally often are then merged, from the leaves up, so that they pool their labels. What is
+bad about equally often are then merged, level by level, so that they pool their labels. What is
 left are templates like ``/*/tag/{n}``. A template is rejected if its purity, the share of good pages
 among its labelled ones, is low after smoothing towards its host and, through that, the whole crawl.
 """
@@ -125,7 +125,7 @@ def _generalised(shapes: DataFrame, min_pages: int) -> DataFrame:
 def _templates(leaves: DataFrame, crawl_purity: float) -> DataFrame:
     """The ``template`` that each ``leaf`` is merged into, and its smoothed ``purity``."""
     branches = leaves.repartition("host").withColumn("branch", F.col("leaf"))
-    for level in reversed(range(LEVELS)):
+    for level in range(LEVELS):
         branches = _merged(branches, level)
     purity = F.lit(crawl_purity)
     for group in ((), ("branch",)):
