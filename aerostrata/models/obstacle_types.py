@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ from aerostrata.session import shuffle_partitions
 from aerostrata.sources.store import Draft, Release, Store
 
 MODEL = "obstacle_type_model"
-# The forest chooses among at most this many types, the commonest ones.
-MOST_TYPES = 100
 SQUARE_DEGREES = 0.05
 # Stands for an unknown feature. Real values are clipped to lie above it.
 _UNKNOWN = -100_000.0
@@ -51,14 +50,14 @@ def with_features(obstacles: DataFrame) -> DataFrame:
 
 
 def fit_types(training: DataFrame, draft: Draft) -> None:
-    """Train on rows of ``features`` and ``label``, and save the model in a draft."""
-    by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.limit(MOST_TYPES).collect()]
-    folder = f"_models/{MODEL}/{uuid.uuid4().hex}"
+    """Train on all rows of ``features`` and ``label``, and save the model in a draft."""
+    indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
+    labels, folder = list(indexer.labels), f"_models/{MODEL}/{uuid.uuid4().hex}"
     if len(labels) > 1:
-        indexed = training.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1)
-        forest = RandomForestClassifier(labelCol="class", numTrees=10, maxDepth=8, seed=0)
-        forest.fit(indexed.where("class >= 0")).save(f"{draft.store.root}/{folder}")
+        # The trees must be deep enough to have leaves for every type. Spark allows 30 levels.
+        depth = min(max(8, 2 * len(labels).bit_length()), 30)
+        forest = RandomForestClassifier(labelCol="class", numTrees=10, maxDepth=depth, seed=0)
+        forest.fit(indexer.transform(training)).save(f"{draft.store.root}/{folder}")
     draft.progress[MODEL] = {"labels": labels, "folder": folder}
 
 

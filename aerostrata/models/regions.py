@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import AIRPORTS
-from aerostrata.functions.sphere import POSITION, direction, map_square
+from aerostrata.functions.sphere import POSITION, direction
 from aerostrata.layers.documents import located_documents
 from aerostrata.operators.cubes import VECTOR, with_vector
-from aerostrata.scratch import Measured, cut_lineage, measured
+from aerostrata.scratch import cut_lineage, measured
 from aerostrata.sources.store import Store
 
-SQUARE_DEGREES = 0.5
-LEAST_SQUARES_PER_REGION = 20
 # Refining stops once no more than this share of the points would still change regions.
 UNSETTLED_SHARE = 0.01
 MOST_REFINEMENTS = 200
@@ -29,25 +27,18 @@ def _nearest(centres: list) -> Column:
     return F.expr(f"array_min(array({', '.join(map(candidate, range(len(centres)), centres))}))")
 
 
-def _weighted(points: DataFrame, cell: Column) -> Measured:
-    middle = array_to_vector(F.array(*map(F.avg, VECTOR))).alias("features")
-    return measured(points.groupBy(cell.alias("cell")).agg(middle, F.count("*").alias("weight")))
-
-
 def region_of(points: DataFrame, count: int) -> Column:
     """Fit ``count`` non-empty regions to rows with a ``VECTOR``; return how to tell a row's region.
 
-    With no more distinct positions than that, each is a region.
+    With no more distinct positions than that, each is a region. Raises ``RuntimeError`` if the
+    regions do not settle.
     """
-    # The squares of the map are few however many points there are, so k-means runs on them
-    # unless they are too coarse for points that lie close together.
-    cells = _weighted(points, map_square(SQUARE_DEGREES))
-    if cells.count < LEAST_SQUARES_PER_REGION * count:
-        cells = _weighted(points, F.struct(*POSITION))
-    if cells.count <= count:
+    vector = array_to_vector(F.array(*map(F.min, VECTOR))).alias("features")
+    sites = measured(points.groupBy(*POSITION).agg(vector, F.count("*").alias("weight")))
+    if sites.count <= count:
         return F.struct(*POSITION)
     k_means = KMeans(k=count, maxIter=10, tol=0.0, seed=0, weightCol="weight")
-    centres = k_means.fit(cells.rows).clusterCenters()
+    centres = k_means.fit(sites.rows).clusterCenters()
 
     # The points themselves then move until they settle, and refill any region that ran empty.
     for _ in range(MOST_REFINEMENTS):
@@ -57,9 +48,9 @@ def region_of(points: DataFrame, count: int) -> Column:
         remotest = F.max_by(F.array(*VECTOR), _nearest(means)["gap"])
         unsettled, outlier = points.agg(F.avg(moves), remotest).first()
         if len(means) == count and unsettled <= UNSETTLED_SHARE:
-            break
+            return region
         centres = (means + [outlier])[:count]
-    return region
+    raise RuntimeError(f"{count} regions did not settle in {MOST_REFINEMENTS} passes")
 
 
 def airport_map_regions(

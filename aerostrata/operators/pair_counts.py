@@ -43,10 +43,11 @@ def estimate_pairs(left: DataFrame, right: DataFrame, radii_km: Sequence[float])
             estimates[radius] = decided[radius] + judged.metrics[f"open{radius}"] / 2
         pending = [r for r in pending if estimates[r] > decided[r] * (1 + TOLERANCE)]
         if not pending:
-            break
+            return estimates
         undecided = judged.rows.where(F.col("radius").isin(pending) & ~F.col("is_within"))
         pairs = _refined(_sampled(undecided, decided, level), points, level)
-    return estimates
+    close_calls = [radii_km[radius] for radius in pending]
+    raise RuntimeError(f"too many pairs lie right at the radii {close_calls} to be estimated")
 
 
 def _cube_key(level: int) -> Column:

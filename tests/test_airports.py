@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 from pytest import approx
 
+from aerostrata.operators import pair_counts
 from aerostrata.plans import airports
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
@@ -112,3 +114,9 @@ def test_pair_estimate(spark, tables):
         (radius, len(located), len(lats), approx(count, rel=0.15, abs=50))
         for radius, count in zip(radii, counts)
     ]
+
+
+def test_a_pair_estimate_that_does_not_settle_is_an_error(spark, odd, monkeypatch):
+    monkeypatch.setattr(pair_counts, "_MOST_LEVELS", 2)
+    with pytest.raises(RuntimeError, match="to be estimated"):
+        airports.proximity_pair_estimate(spark, odd.folder, radii_km=(5,))

@@ -1,3 +1,4 @@
+import json
 import math
 from collections import Counter
 from statistics import fmean, median
@@ -6,6 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from aerostrata.models import regions
 from aerostrata.models.countries import airport_country_fill
 from aerostrata.models.heights import obstacle_height_model
 from aerostrata.models.obstacle_types import obstacle_type_model
@@ -129,3 +131,21 @@ def test_regions_of_few_positions_with_many_copies(spark, tmp_path, positions, s
     longitudes = [step * min(no, positions - 1) for no in range(300)]
     rows = [{"doc_id": no, "lat": "1", "lon": str(lon)} for no, lon in enumerate(longitudes)]
     check_regions(spark, Tables(write_tables(tmp_path, airport_docs=rows)))
+
+
+def test_regions_that_do_not_settle_are_an_error(spark, odd, monkeypatch):
+    monkeypatch.setattr(regions, "MOST_REFINEMENTS", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        airport_map_regions(spark, odd.folder)
+
+
+def test_all_types_are_learned_however_many(spark, tmp_path):
+    def metres(value: int) -> str:
+        return json.dumps({"value": value, "unit": 0})
+
+    rows = [
+        {"doc_id": no, "type": f"T{k}", "height": metres(k // 11), "elevation": metres(k % 11)}
+        for no, k in enumerate(list(range(121)) * 10)
+    ]
+    found = rows_of(obstacle_type_model(spark, write_tables(tmp_path, obstacle_docs=rows)))
+    assert len({label for _, label, _, predicted in found if predicted == label}) > 110
