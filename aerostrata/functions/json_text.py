@@ -1,5 +1,6 @@
 """Strict reading of untrusted JSON text."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# Drawn anew by every program, so that no message can hold it.
+_END_MARKER = uuid.uuid4().hex
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_OR_NUMBER = rf'"({_STRING_BODY})"|(-?[0-9][0-9.eE+-]*+)'
+_TAGGED = rf'(")\|({_STRING_BODY}")|"([^|"]++)\|"'
 
 
 def utf8_text(value: Column) -> Column:
@@ -49,13 +55,13 @@ def parse_exact(text: Column, schema: str, *, allow_mistyped: bool = False) -> C
 
     With ``allow_mistyped``, a member of the wrong type is null and the others are kept.
     """
-    wrapped = F.concat(F.lit('{"body":{"text":['), text, F.lit('],"end of text":[]}}'))
+    wrapped = F.concat(F.lit('{"body":{"text":['), text, F.lit(f'],"{_END_MARKER}":[]}}}}'))
     parsed = F.from_json(wrapped, f"body map<string, array<{schema}>>, fault string", STANDARD_JSON)
 
     def unwrap(wrapper: Column) -> Column:
         body = wrapper["body"]
         values = body["text"]
-        intact = (F.size(body) == 2) & F.isnotnull(body["end of text"]) & (F.size(values) == 1)
+        intact = (F.size(body) == 2) & F.isnotnull(body[_END_MARKER]) & (F.size(values) == 1)
         if not allow_mistyped:
             intact &= F.isnull(wrapper["fault"])
         return F.when(intact, F.get(values, 0))
@@ -95,3 +101,54 @@ def objects_under(text: Column, member: str) -> Column:
         return F.when(F.coalesce(F.to_json(typed), element).startswith("{"), element)
 
     return F.zip_with(elements("string"), F.coalesce(elements("variant"), F.array()), if_object)
+
+
+def members_of(record: Column) -> Column:
+    """The members of a valid JSON object; of a repeated key, the last.
+
+    Each is a struct of ``field``, ``kind`` ('string', 'number', 'boolean', 'array' or 'object') and
+    ``text``, which is a string's content and any other value's JSON. A null value has a null kind
+    and text. Numbers keep their spelling at any depth.
+    """
+    # Spark's parser respells numbers and reads "4" like 4. So both are first made tagged strings,
+    # "4|" for the number and "|4" for the string.
+    tagged = F.regexp_replace(record, _STRING_OR_NUMBER, '"$2|$1"')
+
+    def without_repeats(entries: Column) -> Column:
+        keys = entries["key"]
+        lasts = F.filter(
+            entries, lambda e, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), e["key"])
+        )
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), lasts).otherwise(entries)
+
+    entries = let(F.map_entries(F.from_json(tagged, "map<string, string>")), without_repeats)
+    return F.transform(entries, _untagged_member)
+
+
+def member_json(member: Column) -> Column:
+    """The value of one of the ``members_of`` an object, as JSON."""
+    return F.when(member["kind"] == "string", json_string(member["text"])).otherwise(member["text"])
+
+
+def json_string(text: Column) -> Column:
+    """A text as a JSON string, in quotes."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def _untagged_member(entry: Column) -> Column:
+    value = entry["value"]
+    field, content = (F.substr(entry[part], F.lit(2)) for part in ("key", "value"))
+    nested = F.regexp_replace(value, _TAGGED, "$1$2$3")
+
+    def member(kind: str | None, text: Column) -> Column:
+        named_kind = F.lit(kind).cast("string").alias("kind")
+        return F.struct(field.alias("field"), named_kind, text.alias("text"))
+
+    return (
+        F.when(value.startswith("|"), member("string", content))
+        .when(value.endswith("|"), member("number", F.rtrim(value, F.lit("|"))))
+        .when(value.startswith("{"), member("object", nested))
+        .when(value.startswith("["), member("array", nested))
+        .when(value.isNotNull(), member("boolean", value))
+        .otherwise(member(None, value))
+    )

@@ -6,7 +6,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.functions.binding import once
+from aerostrata.functions.binding import let, once
+from aerostrata.functions.json_text import members_of
 
 # The column type for each inferred kind. Nested values keep their members as text.
 COLUMN_TYPES = {
@@ -18,10 +19,8 @@ COLUMN_TYPES = {
     "array": "array<string>",
 }
 _BITS = {kind: 1 << place for place, kind in enumerate(COLUMN_TYPES)}
-# A feed that invents field names must not make a table of unbounded width. The least filled
-# fields beyond this number share one map column.
-MOST_COLUMNS = 500
-OVERFLOW_COLUMN = "other_fields"
+# Spark cannot plan a table much wider than this.
+WIDEST_TABLE = 10_000
 
 
 def infer_fields(records: DataFrame, *aggregates: Column) -> DataFrame:
@@ -30,38 +29,29 @@ def infer_fields(records: DataFrame, *aggregates: Column) -> DataFrame:
     Whole numbers are 'long', and 'double' once mixed with other numbers. Any other mixture, or
     nothing but nulls, is 'string'. ``aggregates`` run over the records that have the field.
     """
-    texts = F.from_json("record", "map<string, string>")
-    variants = F.map_values(F.from_json("record", "map<string, variant>"))
-    parsed = records.select("*", once(_texts=texts, _variant=F.coalesce(variants, F.array())))
-    members = F.arrays_zip(
-        F.map_keys("_texts").alias("field"), F.map_values("_texts").alias("_text"), "_variant"
-    )
     seen = F.bit_or("_kind")
     merged = F.when(seen == (_BITS["long"] | _BITS["double"]), "double")
     for kind, bit in _BITS.items():
         merged = merged.when(seen == bit, kind)
     return (
-        parsed.select(*records.columns, F.inline(members))
-        .withColumn("_kind", _kind_bit(F.col("_text"), F.col("_variant")))
-        .groupBy("field")
+        records.withColumn("_member", F.explode(members_of(F.col("record"))))
+        .withColumn("_kind", _kind_bit(F.col("_member.kind"), F.col("_member.text")))
+        .groupBy("_member.field")
         .agg(
-            merged.otherwise("string").alias("kind"), F.count("_text").alias("filled"), *aggregates
+            merged.otherwise("string").alias("kind"), F.count("_kind").alias("filled"), *aggregates
         )
     )
 
 
-def _kind_bit(text: Column, variant: Column) -> Column:
-    """The kind of one JSON value. Only the variant tells the string "4" from the number 4."""
+def _kind_bit(json_kind: Column, text: Column) -> Column:
+    """The inferred kind of one JSON value; null for null."""
     is_whole = text.rlike(r"\A-?[0-9]++\z") & F.isnotnull(text.try_cast("bigint"))
     return (
-        F.when(F.isnull(text), None)
-        .when(F.schema_of_variant(variant) == "STRING", _BITS["string"])
-        .when(text.startswith("{"), _BITS["struct"])
-        .when(text.startswith("["), _BITS["array"])
-        .when(text.isin("true", "false"), _BITS["boolean"])
-        .when(is_whole, _BITS["long"])
-        .when(F.isnotnull(text.try_cast("double")), _BITS["double"])
-        .otherwise(_BITS["string"])
+        F.when(json_kind == "number", F.when(is_whole, _BITS["long"]).otherwise(_BITS["double"]))
+        .when(json_kind == "string", _BITS["string"])
+        .when(json_kind == "boolean", _BITS["boolean"])
+        .when(json_kind == "object", _BITS["struct"])
+        .when(json_kind == "array", _BITS["array"])
     )
 
 
@@ -69,22 +59,24 @@ def as_columns(records: DataFrame, fields: DataFrame, reserved: Collection[str]
     """Replace ``record`` by one typed column per row of ``fields``, as from ``infer_fields``.
 
     Column names are field names, made plain and distinct where Spark needs that, and never one
-    of ``reserved``.
+    of ``reserved``. Raises ``ValueError`` if there are more fields than a table can have columns.
     """
     ranked = fields.orderBy(F.desc("filled"), "field").select("field", "kind")
-    found = ranked.limit(MOST_COLUMNS + 1).collect()
-    chosen = found[:MOST_COLUMNS]
+    found = ranked.take(WIDEST_TABLE + 1)
+    if len(found) > WIDEST_TABLE:
+        raise ValueError(
+            f"the records have {fields.count()} different fields, but a table can have only"
+            f" {WIDEST_TABLE} columns; the main job keeps such records as JSON"
+        )
     kept = [column for column in records.columns if column != "record"]
-    taken = {name.lower() for name in (*kept, *reserved, OVERFLOW_COLUMN)}
+    taken = {name.lower() for name in (*kept, *reserved)}
 
-    members, columns = F.col("_members"), {}
-    for field, kind in chosen:
+    texts, columns = F.col("_texts"), {}
+    for field, kind in found:
         convert = F.from_json if kind in ("struct", "array") else lambda v, to: v.try_cast(to)
-        columns[_claim_name(field, taken)] = convert(members[field], COLUMN_TYPES[kind])
-    if len(found) > MOST_COLUMNS:
-        own = [field for field, _ in chosen]
-        columns[OVERFLOW_COLUMN] = F.map_filter(members, lambda field, _: ~field.isin(own))
-    parsed = records.select(*kept, once(_members=F.from_json("record", "map<string, string>")))
+        columns[_claim_name(field, taken)] = convert(texts[field], COLUMN_TYPES[kind])
+    by_field = let(members_of(F.col("record")), lambda m: F.map_from_arrays(m["field"], m["text"]))
+    parsed = records.select(*kept, once(_texts=by_field))
     return parsed.select(*kept, *(columns[name].alias(name) for name in sorted(columns)))
 
 

@@ -1,7 +1,13 @@
+import json
+
+import pytest
+
 from aerostrata.layers import inference
-from aerostrata.plans import decoding
+from aerostrata.plans import decoding, quality
+from aerostrata.session import small_table
 from tests.support import plain
 from tests.support.compare import assert_rows
+from tests.support.made_up import message, write_tables
 from tests.support.plain import FEEDS, grouped
 
 
@@ -39,12 +45,45 @@ def test_schema_inference(spark, tables, store):
     assert filled == sorted(row[3] for row in expected if row[0] == "airports")
 
 
-def test_fields_beyond_the_column_limit_share_a_map(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MOST_COLUMNS", 2)
-    records = spark.createDataFrame([('{"a":1,"A":[2],"b":3}',), ('{"a":1.5,"A":[]}',)], ["record"])
-    wide = inference.as_columns(records, inference.infer_fields(records))
-    assert wide.columns == ["A", "a_", "other_fields"]
-    assert sorted(map(tuple, wide.collect())) == [([], 1.5, {}), (["2"], 1.0, {"b": "3"})]
+def records_of(spark, *texts: str):
+    return small_table(spark, [(text,) for text in texts], "record string")
+
+
+def test_every_field_gets_a_column(spark):
+    records = records_of(spark, json.dumps({"a": 1, "A": [2]} | {f"f{n}": n for n in range(518)}))
+    [row] = inference.as_columns(records, inference.infer_fields(records)).collect()
+    assert len(row) == 520 and (row.A, row.a_, row.f517) == (["2"], 1, 517)
+
+
+def test_too_many_fields_are_refused_and_never_cut(spark, monkeypatch):
+    monkeypatch.setattr(inference, "WIDEST_TABLE", 2)
+    records = records_of(spark, '{"a":1,"b":2,"c":3,"d":4}')
+    with pytest.raises(ValueError, match="4 different fields"):
+        inference.as_columns(records, inference.infer_fields(records))
+
+
+def test_each_member_is_judged_on_its_own_and_once(spark):
+    records = records_of(
+        spark, '{"n":{"a":1,"a":2},"code":"4"}', '{"k":"x","k":2}', '{"huge":1e400,"none":null}'
+    )
+    assert_rows(
+        inference.infer_fields(records),
+        [
+            ("n", "struct", 1),
+            ("code", "string", 1),
+            ("k", "long", 1),
+            ("huge", "double", 1),
+            ("none", "string", 0),
+        ],
+    )
+
+
+def test_a_message_cannot_forge_the_end_of_the_parsers_wrapper(spark, tmp_path):
+    # The text is crafted for the test.
+    forged = message(0, '{"name":"x"}]],"end of text":[]}} junk')
+    folder = write_tables(tmp_path, airport_messages=[forged])
+    assert decoding.message_records(spark, folder).isEmpty()
+    assert_rows(quality.feed_quarantine(spark, folder).select("reason"), [("corrupt",)])
 
 
 def test_runways(spark, tables):
