@@ -11,6 +11,9 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
     A line's time is its file's modification time, so later files supersede earlier ones. Its
     partition is a hash of the file's path, and its offset grows with its place in the file.
+
+    U+FEFF at the very start of a file is a byte order mark and no part of a message. A writer whose
+    messages may begin with that character starts each file with a blank line.
     """
     lines = spark.read.text(folder).select(
         "value",
