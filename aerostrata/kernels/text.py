@@ -1,12 +1,34 @@
-"""Unicode folding, which Spark has no function for."""
+"""Steps on names that Spark has no function for."""
 
 import unicodedata
 
+import numpy as np
 import pyarrow as pa
 
+# Any large odd number will do as the base of a polynomial hash.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 
 def fold_names(names: pa.Array) -> pa.Array:
     """Each name decomposed, lower-cased and reduced to its letters and decimal digits."""
     decomposed = (unicodedata.normalize("NFD", name).lower() for name in names.to_pylist())
     folded = ["".join(c for c in name if c.isalpha() or c.isdecimal()) for name in decomposed]
     return pa.array(folded, pa.string())
+
+
+def deletion_hashes(names: pa.Array) -> pa.Array:
+    """The distinct hashes of each name and of all that deleting one character leaves of it.
+
+    Running sums of a polynomial hash give them in time that is linear in the name's length.
+    """
+
+    def hashes(name: str) -> np.ndarray:
+        # Deleting the zero at the end leaves the name whole.
+        codes = np.frombuffer(f"{name}\0".encode("utf-32-le"), np.uint32)
+        powers = np.cumprod(np.full(len(codes), _BASE))
+        in_place, moved_up = codes * powers, np.roll(codes, -1) * powers
+        moved_up[-1] = 0
+        heads, tails = np.cumsum(in_place) - in_place, np.cumsum(moved_up[::-1])[::-1]
+        return np.unique(heads + tails).view(np.int64)
+
+    return pa.array([hashes(name) for name in names.to_pylist()], pa.list_(pa.int64()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.feeds import AIRPORTS, Feed
 from aerostrata.functions.sphere import POSITION, is_located
-from aerostrata.kernels.text import fold_names
+from aerostrata.kernels.text import deletion_hashes, fold_names
 from aerostrata.layers.gold import AIRPORT_AIRSPACES, GOLD, Proximity, current_places
 from aerostrata.layers.processed import current_features
 from aerostrata.operators.balanced_join import balanced_join, with_group_totals
@@ -161,30 +161,34 @@ def name_variants(features: DataFrame, radius_km: float) -> DataFrame:
 
     Two such names become equal once at most one character is deleted from each. Joining on those
     shortened names, and not on place alone, keeps a crowded place from comparing all its names.
+    Only their hashes and a number per feature take part, so a long name costs no more than its
+    length; the texts return for the pairs that are left.
     """
-    folded = F.col("folded")
+    folded = F.arrow_udf(fold_names, "string")("name").alias("folded")
     named = cut_lineage(
         features.where(is_located()).select(
-            "name", F.arrow_udf(fold_names, "string")("name").alias("folded"), *POSITION
+            F.monotonically_increasing_id().alias("no"), "name", folded, *POSITION
         )
-    ).where(folded != "")
-    # Deleting just past the end leaves the name whole.
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(folded) + 1),
-        lambda place: F.xxhash64(F.overlay(folded, F.lit(""), place, 1)),
-    )
-    keyed = named.withColumn("shortened", F.explode(F.array_distinct(shortened)))
+    ).where(F.col("folded") != "")
+    shortened = F.explode(F.arrow_udf(deletion_hashes, "array<bigint>")("folded"))
     one, other = (
-        keyed.withColumnsRenamed({"name": f"name_{side}", "folded": f"folded_{side}"})
+        named.select(F.col("no").alias(f"no_{side}"), *POSITION, shortened.alias("shortened"))
         for side in "ab"
     )
-    return (
+    pairs = (
         distance_join(one, other, radius_km, on=["shortened"], cube_radii=32)
-        .where(F.col("name_a") < F.col("name_b"))
+        .where("no_a != no_b")
+        .select("no_a", "no_b", "distance_km")
+        .distinct()
+    )
+    for side in "ab":
+        texts = named.select([F.col(c).alias(f"{c}_{side}") for c in ("no", "name", "folded")])
+        pairs = balanced_join(pairs, texts, [f"no_{side}"])
+    return (
+        pairs.where(F.col("name_a") < F.col("name_b"))
         .withColumn("edits", F.levenshtein("folded_a", "folded_b", 1))
         .where(F.col("edits") >= 0)
         .select("name_a", "name_b", "edits", "distance_km")
-        .distinct()
     )
 
 

@@ -1,7 +1,10 @@
 import unicodedata
+from pathlib import Path
 from statistics import fmean
 
 from aerostrata.plans import gold_reports
+from aerostrata.scratch import shared_root
+from aerostrata.session import small_table
 from tests.support import plain
 from tests.support.compare import assert_rows
 from tests.support.plain import GOLD, grouped
@@ -82,3 +85,16 @@ def test_name_variants(spark, tables):
             if a.name < b.name and within_one_edit(folded[a.name], folded[b.name])
         ],
     )
+
+
+def test_very_long_names_cost_no_more_than_their_length(spark):
+    def checkpoints() -> set[Path]:
+        return set(Path(shared_root(spark).removeprefix("file:")).rglob("rdd-*/part-*"))
+
+    name, before = "".join(map(str, range(10_000, 20_000))), checkpoints()
+    names = [name, name[:30_000] + name[30_001:], f"xx{name}"]
+    schema = "name string, latitude double, longitude double"
+    features = small_table(spark, [(name, 1.0, 1.0) for name in names], schema)
+    found = gold_reports.name_variants(features, 5)
+    assert_rows(found, [(*sorted(names[:2]), 1, 0.0)])
+    assert sum(file.stat().st_size for file in checkpoints() - before) < 120 * sum(map(len, names))
