@@ -16,15 +16,22 @@ BESIDE = 1e-8
 
 def union_of_polygons(shapes: pa.Array) -> pa.Array:
     """For each list of polygons, which may overlap, the separate polygons that cover the same."""
+    return pa.array([_united(polygons) for polygons in shapes.to_pylist()], shapes.type)
 
-    def unite(polygons: list) -> list:
-        points = [
-            [np.array([complex(v["x"], v["y"]) for v in ring]) for ring in p] for p in polygons
-        ]
-        nested = _nest(_stitch(*_boundary(points)))
-        return [[[{"x": z.real, "y": z.imag} for z in ring] for ring in rings] for rings in nested]
 
-    return pa.array([unite(polygons) for polygons in shapes.to_pylist()], shapes.type)
+def clipped_polygons(shapes: pa.Array, boxes: pa.Array) -> pa.Array:
+    """For each list of polygons, the separate polygons that cover what it does of its box."""
+    frames = (
+        [west, east, east, west, west] + 1j * np.array([south, south, north, north, south])
+        for west, south, east, north in map(dict.values, boxes.to_pylist())
+    )
+    return pa.array(list(map(_united, shapes.to_pylist(), frames)), shapes.type)
+
+
+def _united(polygons: list, frame: np.ndarray | None = None) -> list:
+    points = [[np.array([complex(v["x"], v["y"]) for v in ring]) for ring in p] for p in polygons]
+    nested = _nest(_stitch(*_boundary(points, frame)))
+    return [[[{"x": z.real, "y": z.imag} for z in ring] for ring in rings] for rings in nested]
 
 
 def _edges(polygons: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,9 +58,12 @@ def _holders(points: np.ndarray, polygons: list) -> tuple[np.ndarray, np.ndarray
     return np.divmod(pairs[crossings % 2 == 1], len(polygons))
 
 
-def _boundary(polygons: list) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the edges where they meet; keep the pieces with cover on one side, turned to the left."""
-    a, b, _ = _edges(polygons)
+def _boundary(polygons: list, frame: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the edges where they meet; keep the pieces with cover on one side, turned to the left.
+
+    Nothing counts as covered outside the ring ``frame``.
+    """
+    a, b, _ = _edges(polygons if frame is None else [*polygons, [frame]])
     by_west = np.argsort(np.minimum(a.real, b.real))
     a, b = a[by_west], b[by_west]
     index, length = np.arange(len(a)), np.abs(b - a)
@@ -82,10 +92,13 @@ def _boundary(polygons: list) -> tuple[np.ndarray, np.ndarray]:
     edge, point = edge[order], point[order]
     is_piece = (edge[:-1] == edge[1:]) & (point[:-1] != point[1:])
     start, end = point[:-1][is_piece], point[1:][is_piece]
-    left, right = (
-        np.isin(np.arange(len(start)), _holders(_beside(*ends), polygons)[0])
-        for ends in ((start, end), (end, start))
-    )
+
+    def is_covered(points: np.ndarray) -> np.ndarray:
+        layers = [polygons] if frame is None else [polygons, [[frame]]]
+        held = [np.isin(np.arange(len(points)), _holders(points, layer)[0]) for layer in layers]
+        return np.all(held, axis=0)
+
+    left, right = is_covered(_beside(start, end)), is_covered(_beside(end, start))
     return np.where(left, start, end)[left != right], np.where(left, end, start)[left != right]
 
 

@@ -1,4 +1,4 @@
-"""Merging shapes that overlap or touch into single outlines."""
+"""Merging shapes that overlap or touch into outlines, one piece per map tile."""
 
 import math
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.binding import let
-from aerostrata.functions.planar import box_around, covers, edges_of
-from aerostrata.kernels.union import union_of_polygons
+from aerostrata.functions.planar import box, box_around, covers, edges_of
+from aerostrata.kernels.union import clipped_polygons, union_of_polygons
 from aerostrata.operators.balanced_join import evenly_spread, with_group_totals
 from aerostrata.operators.components import connected_components
 from aerostrata.operators.grouped import union_all
@@ -19,11 +19,13 @@ from aerostrata.scratch import cut_lineage, measured
 FAN_IN = 16
 
 
-def dissolve(shapes: DataFrame) -> DataFrame:
+def dissolve(shapes: DataFrame, tile_degrees: float) -> DataFrame:
     """Merge the shapes of each ``group`` that are connected by chains of overlaps.
 
-    Rows, in and out, have ``group``, ``id``, ``members`` and ``polygons``; a merged row has the
-    least id and the sum of the members. A shape that meets no other stays as it is.
+    Rows, in and out, have ``group``, ``id``, ``members`` and ``polygons``. An outline may span a
+    continent, so it is never built whole: it comes as one row per ``tile`` (``x``, ``y``) that it
+    covers, each with the outline's least id and the sum of its members. A single airspace that
+    meets no other stays as it is, with a null tile.
 
     Shapes that hold the same point of a coarse grid are merged first, with no need to compare
     them. That shrinks a crowded place to a few outlines before any pairs are looked for.
@@ -33,8 +35,40 @@ def dissolve(shapes: DataFrame) -> DataFrame:
     stacks = _unite_by_key(shapes.withColumn("key", F.to_json(stack)))
     links = meeting_shapes(stacks.drop("members"), "id", on=["group"]).toDF("src", "dst")
     roots = connected_components(links).withColumnRenamed("node", "id")
-    linked = stacks.join(roots, "id", "left")
-    return _unite_by_key(linked.withColumn("key", F.coalesce("root", "id")))
+    linked = stacks.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    totals = F.struct(F.min("id").alias("id"), F.sum("members").alias("members"))
+    outlined = with_group_totals(linked, ["root"], totals.alias("outline"))
+
+    parts = _cut_into_tiles(outlined.where("outline.members > 1"), tile_degrees)
+    piece = F.struct("group", "outline", "tile")
+    pieces = _unite_by_key(
+        parts.select(F.to_json(piece).alias("key"), piece.alias("group"), *stacks.columns[1:])
+    )
+    merged = pieces.select("group.group", "group.outline.*", "polygons", "group.tile")
+    return union_all([merged, outlined.where("outline.members = 1").select(stacks.columns)])
+
+
+def _cut_into_tiles(shapes: DataFrame, degrees: float) -> DataFrame:
+    """Each polygon's part in each ``tile`` of which it covers some area."""
+
+    def tiles(low: str, high: str) -> Column:
+        first = F.floor(F.col(f"area.{low}") / degrees)
+        last = F.ceil(F.col(f"area.{high}") / degrees) - 1
+        return F.explode(F.sequence(first, F.greatest(first, last)))
+
+    x, y = F.col("x"), F.col("y")
+    frame = box(x * degrees, y * degrees, (x + 1) * degrees, (y + 1) * degrees)
+    clip = F.arrow_udf(clipped_polygons, shapes.schema.toNullable()["polygons"].dataType)
+    placed = (
+        shapes.withColumn("rings", F.explode("polygons"))
+        .withColumn("area", box_around(F.flatten("rings")))
+        .withColumn("x", tiles("west", "east"))
+        .withColumn("y", tiles("south", "north"))
+    )
+    clipped = evenly_spread(placed, "id", "x", "y").withColumns(
+        {"polygons": clip(F.array("rings"), frame), "tile": F.struct("x", "y")}
+    )
+    return cut_lineage(clipped.select(*shapes.columns, "tile")).where(F.size("polygons") > 0)
 
 
 def _witness(rings: Column) -> Column:

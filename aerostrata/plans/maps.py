@@ -178,21 +178,26 @@ def airspace_simplify(
     )
 
 
-def airspace_dissolve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def airspace_dissolve(
+    spark: SparkSession, data_dir: str, output: str | None = None, tile_degrees: float = 2.0
+) -> DataFrame:
     """Store an overview layer: per country and type, airspaces that meet become one outline.
 
-    ``outline_id`` is the least ``doc_id`` of an outline's ``airspaces``, and ``geometry`` their
-    union as a GeoJSON MultiPolygon. Vertical limits are ignored.
+    An outline is stored as one piece per map tile, whose south-west corner is ``tile_x`` and
+    ``tile_y`` times ``tile_degrees``; a lone airspace is one piece without a tile. ``outline_id``
+    is the least ``doc_id`` of the outline's ``airspaces``. ``geometry``, a GeoJSON MultiPolygon,
+    and ``area_km2`` are the piece's. Vertical limits are ignored.
     """
     distinct = (
         read_documents(spark, data_dir, AIRSPACES)
         .groupBy(F.struct("country", "type").alias("group"), "geometry")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("members"))
     )
-    outlines = dissolve(with_polygons(distinct).drop("geometry")).select(
+    outlines = dissolve(with_polygons(distinct).drop("geometry"), tile_degrees).select(
         "group.*",
         F.col("id").alias("outline_id"),
         F.col("members").alias("airspaces"),
+        *(F.col(f"tile.{axis}").alias(f"tile_{axis}") for axis in "xy"),
         F.round(total(F.col("polygons"), polygon_area_km2), 4).alias("area_km2"),
         F.to_json(multi_polygon(F.col("polygons"))).alias("geometry"),
     )

@@ -98,25 +98,29 @@ def test_dissolved_outlines_cover_what_their_members_cover(spark, tables):
         for ids in plain.components(shapes, links):
             members[*group, min(ids), len(ids)] = [p for doc_id in ids for p in shapes[doc_id]]
 
-    found = rows_of(maps.airspace_dissolve(spark, tables.folder))
-    assert_rows([row[:4] for row in found], members)
+    found = grouped(rows_of(maps.airspace_dissolve(spark, tables.folder)), lambda row: row[:4])
+    assert_rows(found, members)
     generator = np.random.default_rng(0)
-    for *key, _, geometry in found:
-        fault, outline = plain.shape(geometry)
-        polygons = members[tuple(key)]
+    for key, pieces in found.items():
+        faults, shapes = zip(*(plain.shape(piece[-1]) for piece in pieces))
+        polygons, outline = members[key], [polygon for shape in shapes for polygon in shape]
         points = np.concatenate([planar.random_points(p, 200, generator) for p in polygons])
-        assert fault is None
+        assert set(faults) == {None} and len({piece[4:6] for piece in pieces}) == len(pieces)
         assert (planar.inside(points, outline) == planar.inside(points, polygons)).all()
 
 
-def test_sectors_that_tile_a_country_dissolve_into_its_border(spark, tmp_path):
+def test_sectors_that_tile_a_country_dissolve_into_one_piece_per_map_tile(spark, tmp_path):
     corners = [corner for corner in product(range(18), repeat=2) if corner != (7, 7)]
     sectors = [
         {"doc_id": no, "geometry": json.dumps(made_up.polygon(made_up.square(x, y, x + 1, y + 1)))}
         for no, (x, y) in enumerate(corners)
     ]
     folder = made_up.write_tables(tmp_path, airspace_docs=sectors)
-    [(*_, members, _, geometry)] = rows_of(maps.airspace_dissolve(spark, folder))
-    fault, [(border, hole)] = plain.shape(geometry)
-    assert (fault, members, len(border)) == (None, len(sectors), 4 * 18 + 1)
-    assert set(map(tuple, hole)) == set(product((7, 8), repeat=2))
+    pieces = rows_of(maps.airspace_dissolve(spark, folder, tile_degrees=6.0))
+    tiles = product(range(3), repeat=2)
+    assert_rows([piece[2:6] for piece in pieces], [(0, len(sectors), *tile) for tile in tiles])
+    for *_, x, y, _, geometry in pieces:
+        fault, [(border, *holes)] = plain.shape(geometry)
+        assert (fault, len(border)) == (None, 4 * 6 + 1)
+        expected_holes = [set(product((7, 8), repeat=2))] if (x, y) == (1, 1) else []
+        assert [set(map(tuple, hole)) for hole in holes] == expected_holes
