@@ -20,7 +20,6 @@ from aerostrata.functions.json_text import (
     text_struct,
     utf8_text,
 )
-from aerostrata.sources.files import spread
 
 # Of two messages or records, the later is the greater in these columns.
 MESSAGE_ORDER = ("msg_time", "msg_offset", "msg_partition")
@@ -96,4 +95,4 @@ def envelope_records(envelopes: DataFrame) -> DataFrame:
 
 def _exploded(texts: DataFrame, records: Column) -> DataFrame:
     numbered = F.posexplode(records).alias("record_no", "_fields")
-    return spread(texts, *MESSAGE_ORDER).select("*", numbered).select("*", "_fields.*")
+    return texts.select("*", numbered).select("*", "_fields.*")

@@ -11,11 +11,10 @@ from aerostrata.layers.documents import point_documents, with_polygons
 from aerostrata.layers.gold import AIRPORT_AIRSPACES
 from aerostrata.layers.processed import current_features
 from aerostrata.layers.records import RECORD_ORDER, message_texts, named_records
-from aerostrata.operators.cell_tree import CellTree
+from aerostrata.operators.cell_tree import BLOCK, CellTree
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.operators.shape_joins import points_in_shapes
 from aerostrata.scratch import cut_lineage
-from aerostrata.sources.files import spread
 from aerostrata.sources.tables import MESSAGE_ID, read_all_messages, read_messages
 
 
@@ -63,7 +62,7 @@ def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("differs")
     )
     return (
-        spread(read_all_messages(spark, data_dir), *MESSAGE_ID)
+        read_all_messages(spark, data_dir)
         .select("feed", *MESSAGE_ID, "msg_key", once(names=names))
         .withColumn("records", F.zeroifnull(F.array_size("names")))
         .select("feed", *MESSAGE_ID, "records", verdict.alias("verdict"))
@@ -95,8 +94,9 @@ def swapped_coordinates(
 ) -> DataFrame:
     """Stored obstacles whose latitude and longitude seem swapped, with the repaired position.
 
-    As stored, such an obstacle has no other of its country within ``radius_km``, or is off the
-    map. Once swapped, it has at least ``min_neighbours`` of them.
+    As stored, such an obstacle is off the map, or no obstacle of its country stands at another
+    position within ``radius_km``; its own copies do not vouch for it. Once swapped, it has at least
+    ``min_neighbours`` obstacles of its country around it.
     """
     documents = point_documents(spark, data_dir, OBSTACLES).where(F.isnotnull("country"))
     stored = documents.select("doc_id", "country", *POSITION)
@@ -108,5 +108,7 @@ def swapped_coordinates(
         .select("doc_id", "country", *POSITION, F.col("count").alias("neighbours"))
     )
     as_stored = plausible.toDF("doc_id", "country", "longitude", "latitude", "neighbours")
-    in_company = tree.count_within(as_stored, "doc_id").where("count > 1")
+    sites = tree.members().groupBy(*BLOCK).agg(F.count_distinct(*POSITION).alias("sites"))
+    around = tree.blocks_within(as_stored, sites).groupBy("doc_id")
+    in_company = around.agg(F.sum("sites").alias("sites")).where("sites > 1")
     return plausible.join(in_company, "doc_id", "anti")

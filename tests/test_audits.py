@@ -57,7 +57,8 @@ def test_airspaces_missed_by_gold(spark, tables):
 def test_swapped_coordinates(spark, tables):
     expected = []
     for country, own in grouped(tables.documents("obstacles"), lambda o: o.country).items():
-        in_company = {o.doc_id for o, near in neighbours(own, own, 25) if len(near) > 1}
+        around = neighbours(own, own, 25)
+        in_company = {o.doc_id for o, near in around if any(n.at != o.at for _, n in near)}
         swapped = [SimpleNamespace(doc_id=o.doc_id, at=o.at[::-1]) for o in own]
         expected += [
             (o.doc_id, country, *o.at, len(near))
@@ -67,9 +68,10 @@ def test_swapped_coordinates(spark, tables):
     assert_rows(audits.swapped_coordinates(spark, tables.folder), expected)
 
 
-def test_swap_is_judged_within_the_country(spark, tmp_path):
+def test_swap_is_judged_within_the_country_and_copies_do_not_hide_it(spark, tmp_path):
     places = [("XA", "10", "120")] * 3 + [("XA", "120", "10"), ("XB", "120", "10")]
+    places += [("XC", "10", "60")] * 3 + [("XC", "10.01", "60")] + [("XC", "60", "10")] * 2
     columns = ("doc_id", "country", "latitude", "longitude")
     rows = [dict(zip(columns, (no, *place))) for no, place in enumerate(places)]
     found = audits.swapped_coordinates(spark, write_tables(tmp_path, obstacle_docs=rows))
-    assert_rows(found, [(3, "XA", 10.0, 120.0, 3)])
+    assert_rows(found, [(3, "XA", 10.0, 120.0, 3), *((no, "XC", 10.0, 60.0, 4) for no in (9, 10))])
