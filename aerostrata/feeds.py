@@ -19,10 +19,24 @@ class Feed:
     def fields(self) -> tuple[str, ...]:
         return self.texts + self.position + self.numbers + self.codes + self.measures
 
+    @property
+    def declared(self) -> tuple[str, ...]:
+        """The ``fields``, and those that processing derives from them for clients."""
+        position = ("latitude", "longitude") if self.position else ()
+        return (*self.fields, *position, *(f"{field}_parsed" for field in self.measures))
+
     @property
     def raw(self) -> str:
         return f"{self.name}_raw"
 
+    @property
+    def resent(self) -> str:
+        return f"{self.name}_raw_resent"
+
+    @property
+    def places(self) -> str:
+        return f"{self.name}_places"
+
     @property
     def processed(self) -> str:
         return f"{self.name}_processed"

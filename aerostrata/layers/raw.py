@@ -1,4 +1,9 @@
-"""The raw layer: every distinct message text once, verbatim."""
+"""The raw layer: every distinct message text once, verbatim.
+
+An incremental load stores a text only once, but the text may be sent again and so become current
+again. Each load therefore notes the latest message of every text it saw, by digest, in the feed's
+narrow ``resent`` dataset. ``read_raw`` puts the two together.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +14,7 @@ from aerostrata.layers.records import MESSAGE_ORDER, message_texts
 from aerostrata.operators.grouped import latest_per_key
 from aerostrata.scratch import Measured
 from aerostrata.sources.landing import FILE_COLUMNS
-from aerostrata.sources.store import Release
+from aerostrata.sources.store import Draft, Release
 
 
 def build_raw(messages: DataFrame, *by: str) -> DataFrame:
@@ -32,3 +37,31 @@ def unseen_texts(arrived: Measured, release: Release, feed: Feed) -> DataFrame:
     # Narrowing the stored digests first spares shuffling them whenever the arrivals are few.
     known = release.read(feed.raw).select("digest").join(arrived.for_join, "digest", "semi")
     return arrived.rows.join(known, "digest", "anti").select(*arrived.rows.columns)
+
+
+def note_resent(draft: Draft, feed: Feed, arrived: DataFrame) -> None:
+    """Remember the latest message of the ``arrived`` raw rows, whose digests are distinct."""
+    draft.upsert(feed.resent, arrived.select("digest", *MESSAGE_ORDER), ["digest"], MESSAGE_ORDER)
+
+
+def read_raw(release: Release, feed: Feed) -> DataFrame:
+    """A feed's raw dataset, each text at the place of the latest message that carried it."""
+    raw = release.read(feed.raw)
+    if feed.resent not in release:
+        return raw
+    place = F.struct(*MESSAGE_ORDER)
+    resent = release.read(feed.resent).select("digest", place.alias("_resent"))
+    latest = {column: F.greatest(place, "_resent")[column] for column in MESSAGE_ORDER}
+    return raw.join(resent, "digest", "left").withColumns(latest).select(raw.columns)
+
+
+def replace_raw(draft: Draft, feed: Feed, rows: DataFrame) -> None:
+    """Put rows that are all at their latest place in place of a feed's raw dataset."""
+    draft.replace(feed.raw, rows)
+    draft.drop(feed.resent)
+    draft.progress[f"replaced:{feed.raw}"] = draft.number
+
+
+def raw_generation(release: Release, feed: Feed) -> int:
+    """The release in which the feed's raw dataset was last replaced, and may have lost texts."""
+    return release.progress.get(f"replaced:{feed.raw}", 0)

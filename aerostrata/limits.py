@@ -10,9 +10,11 @@ TILE_ROWS = 1024
 # cube's points are cheap to test, and for searches across the globe, where they must be ranked.
 RADIUS_LEAF_SITES = 512
 GLOBAL_LEAF_SITES = 64
+# The same for searches with many borders or many probes, which open far more cubes.
+FINE_LEAF_SITES = 16
 # Crowded keys and cubes are spotted in a sample that holds about this many rows of a full one.
 SAMPLED_ROWS = 16
-# The size of one hash bucket of a dataset that is merged into.
-BUCKET_BYTES = 128_000_000
-# After every so many appends to a dataset, its folders under the size of a bucket become one.
-FOLD_EVERY = 64
+# Once a dataset has so many folders of appended or of changed rows, some of them become one.
+FOLD_EVERY = 32
+# Up to so many keys are looked up with a filter that lets the scan skip the rest of a dataset.
+LOOKUP_KEYS = 1000

@@ -35,6 +35,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(label: str, parts: Mapping[str | bool, DataFrame]) -> DataFrame:
     """``union_all`` with a first column ``label`` that tells which part a row came from."""
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in parts.items())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerostrata import limits
-from aerostrata.scratch import cut_lineage, measured
+from aerostrata.scratch import Measured, cut_lineage, measured
 from aerostrata.session import small_table
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -24,7 +24,7 @@ def in_equal_ranges(rows: DataFrame, count: int, order: Sequence[str]) -> DataFr
 
 
 def with_preceding(
-    rows: DataFrame,
+    rows: DataFrame | Measured,
     keys: Sequence[str],
     order: Sequence[str],
     *,
@@ -54,7 +54,7 @@ def with_preceding_in_chunks(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """``with_preceding`` that always cuts large groups up, for rows that are cheap to read twice."""
+    """``with_preceding`` that always cuts large groups up. It reads the rows twice."""
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
     values = {**sums, **maxima}
@@ -88,7 +88,7 @@ def with_preceding_in_chunks(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame | Measured, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: the ``order`` and ``columns`` of the row before, null for a key's first."""
     return with_preceding(rows, keys, order, maxima={"previous": F.struct(*order, *columns)})

@@ -16,7 +16,6 @@ from aerostrata.operators.grouped import latest_per_key, union_labelled
 from aerostrata.plans.medallion import write_gold, write_processed, write_raw
 from aerostrata.scratch import measured
 from aerostrata.session import in_parallel
-from aerostrata.sources.merge import replace_keys
 from aerostrata.sources.store import Store
 from aerostrata.sources.tables import read_documents, read_messages, read_topics
 
@@ -46,8 +45,7 @@ def upsert_by_name(store: Store, dataset: str, source: DataFrame) -> DataFrame:
     with store.release() as draft:
         compared = _side_by_side(draft.read(dataset), source).where(new.isNotNull())
         matched = measured(compared.select("name", "new.*", action.alias("action")))
-        changed = matched.derive(lambda rows: rows.where("action != 'unchanged'").drop("action"))
-        replace_keys(draft, dataset, ["name"], changed)
+        draft.upsert(dataset, matched.rows.where("action != 'unchanged'").drop("action"), ["name"])
     merged = draft.read(dataset).join(matched.for_join.select("name", "action"), "name", "left")
     return merged.fillna({"action": "kept"})
 
@@ -133,7 +131,7 @@ def replay_envelopes(store: Store) -> DataFrame:
     def replay(feed: Feed) -> DataFrame:
         envelopes = draft.read(feed.rejected).where(F.col("reason") == "envelope")
         recovered = processed_rows(envelope_records(envelopes), feed)
-        action = F.when(F.col("is_new"), "inserted").otherwise("replaced").alias("action")
+        action = F.when(F.isnull("before"), "inserted").otherwise("replaced").alias("action")
         return merge_processed(draft, feed, recovered).rows.select(
             "name", action, "msg_partition", "msg_offset", "record_no", "type", "country"
         )

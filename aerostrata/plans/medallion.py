@@ -18,7 +18,7 @@ from aerostrata.layers.gold import (
     stacked_pairs,
 )
 from aerostrata.layers.processed import processed_and_rejected
-from aerostrata.layers.raw import build_raw
+from aerostrata.layers.raw import build_raw, read_raw, replace_raw
 from aerostrata.layers.records import REJECTED_COLUMNS
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.session import in_parallel
@@ -37,7 +37,7 @@ def write_raw(draft: Draft, topics: dict[Feed, DataFrame]) -> None:
     """Replace the raw datasets. This is the only read of the topics, so it fixes the snapshot."""
 
     def write(feed: Feed) -> None:
-        draft.replace(feed.raw, build_raw(topics[feed]))
+        replace_raw(draft, feed, build_raw(topics[feed]))
 
     in_parallel(draft.store.spark, write, topics)
 
@@ -46,7 +46,7 @@ def write_processed(draft: Draft, feeds: Iterable[Feed]) -> None:
     """Replace the processed and the rejected datasets from the stored raw ones."""
 
     def write(feed: Feed) -> None:
-        rows = processed_and_rejected(draft.read(feed.raw), feed)
+        rows = processed_and_rejected(read_raw(draft, feed), feed)
         draft.route(
             rows,
             F.when(F.isnull("reason"), feed.processed).otherwise(feed.rejected),

@@ -9,11 +9,12 @@ from aerostrata.feeds import FEEDS, OBSTACLES, Feed
 from aerostrata.functions.json_text import text_digest
 from aerostrata.functions.times import micros
 from aerostrata.layers.processed import latest_per_name
-from aerostrata.layers.raw import build_raw, unseen_texts
+from aerostrata.layers.raw import build_raw, note_resent, read_raw, replace_raw, unseen_texts
 from aerostrata.layers.records import MESSAGE_ORDER, message_texts, named_records
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.plans.medallion import write_raw
 from aerostrata.scratch import measured
+from aerostrata.session import in_parallel
 from aerostrata.sources.landing import FILE_COLUMNS, read_landing
 from aerostrata.sources.store import Store
 from aerostrata.sources.tables import MESSAGE_ID, read_messages, read_topics
@@ -24,10 +25,10 @@ def ingest_landing_folders(folders: dict[Feed, str], store: Store) -> DataFrame:
 
     Each distinct line keeps the newest file that holds it and its number of ``copies``.
     """
-    datasets = {}
-    for feed, folder in folders.items():
-        lines = message_texts(read_landing(store.spark, folder), *FILE_COLUMNS)
-        datasets[feed.raw] = (
+
+    def distinct_lines(feed: Feed) -> DataFrame:
+        lines = message_texts(read_landing(store.spark, folders[feed]), *FILE_COLUMNS)
+        return (
             lines.groupBy(text_digest(F.col("json")).alias("digest"), "json")
             .agg(
                 F.max(F.struct(*MESSAGE_ORDER, *FILE_COLUMNS)).alias("newest"),
@@ -35,8 +36,9 @@ def ingest_landing_folders(folders: dict[Feed, str], store: Store) -> DataFrame:
             )
             .select("json", "newest.*", "digest", "copies")
         )
+
     with store.release() as draft:
-        draft.replace_all(datasets)
+        in_parallel(store.spark, lambda f: replace_raw(draft, f, distinct_lines(f)), folders)
     return union_labelled("feed", {feed.name: draft.read(feed.raw) for feed in folders})
 
 
@@ -56,7 +58,9 @@ def append_new_messages(messages: DataFrame, feed: Feed, store: Store) -> None:
 
     texts = build_raw(pending.where(_up_to(reached)))
     if feed.raw in draft:
-        texts = unseen_texts(measured(texts), draft, feed)
+        arrived = measured(texts)
+        note_resent(draft, feed, arrived.rows)
+        texts = unseen_texts(arrived, draft, feed)
     run_no = progress["runs"] + 1
     draft.append(feed.raw, texts.withColumn("run_no", F.lit(run_no)))
     offsets = sorted((saved | reached).items())
@@ -109,11 +113,16 @@ def retained_texts(raw: DataFrame, retention: timedelta) -> DataFrame:
 
 
 def compact_raw(store: Store, retention: timedelta = timedelta(hours=72)) -> None:
-    """Replace the raw datasets of a full load with their ``retained_texts``."""
+    """Replace the stored raw datasets, however they were loaded, with their ``retained_texts``.
+
+    A stream that writes to the store must be stopped for this, and built anew afterwards.
+    """
+
+    def compact(feed: Feed) -> None:
+        replace_raw(draft, feed, retained_texts(read_raw(draft, feed), retention))
+
     with store.release() as draft:
-        draft.replace_all(
-            {feed.raw: retained_texts(draft.read(feed.raw), retention) for feed in FEEDS}
-        )
+        in_parallel(store.spark, compact, [feed for feed in FEEDS if feed.raw in draft])
 
 
 def raw_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

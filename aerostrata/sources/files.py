@@ -1,12 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop path."""
 
 import uuid
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Files of this total size are worth parsing in many tasks, but Spark reads them in one or two.
-_SPREAD_BYTES = range(250_000, 32_000_000)
+from pyspark.sql import SparkSession
 
 
 class Files:
@@ -18,12 +14,8 @@ class Files:
 
     def matching(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
-
-    def last_matching(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        entries = self._glob(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+        entries = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().getName() for entry in entries]
 
     def size(self, path: str) -> int:
         """The number of bytes at or below a path."""
@@ -56,21 +48,3 @@ class Files:
         self._system.mkdirs(destination.getParent())
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
-
-    def _glob(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
-
-
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Share rows that come from a few small files among all cores, ahead of costly parsing.
-
-    Any other input is left as it is, so large tables are never shuffled for this.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # The names stay in the JVM unless they are few.
-    uris = [] if rows.isStreaming else rows._jdf.inputFiles()
-    if not 0 < 2 * len(uris) < cores:
-        return rows
-    size = sum(Files(spark, path).size(path) for path in map(unquote, uris))
-    return rows.repartition(cores, *key) if size in _SPREAD_BYTES else rows

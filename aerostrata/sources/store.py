@@ -1,10 +1,13 @@
 """Named datasets that are replaced together or not at all.
 
 Spark writes every dataset to a new folder under the store's root. A *release* is a small file,
-``<root>/_releases/<number>.json``, that says which folders make up each dataset. Readers follow
+numbered under ``<root>/_releases``, that says which folders make up each dataset. Readers follow
 the newest release, so a job that stops half way is never seen. Job progress (offsets, batch
 numbers) is saved in the same file, which makes repeated runs harmless.
 
+Rows are changed by adding a folder of changes, which readers lay over the rest. An update thus
+costs what it brings, and a dataset is only rewritten once its changes have grown to match it.
+
 A store has one writer at a time. Old folders are never deleted; see ``Store.unreferenced``.
 """
 
@@ -14,14 +17,18 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerostrata import limits
+from aerostrata.operators.grouped import latest_per_key
 from aerostrata.scratch import new_folder
 from aerostrata.session import in_parallel
 from aerostrata.sources.files import Files
 
 _SLICE = "slice"
+# The column of a change that removes its key.
+DELETED = "_deleted"
 
 
 def _in_slices(folders: Sequence[str], slices: Collection) -> list[str]:
@@ -46,7 +53,7 @@ class Release:
         return name in self.datasets
 
     def folders(self, name: str, slices: Collection | None = None) -> list[str]:
-        """The folders that hold a dataset, or some of its slices."""
+        """The folders that hold a dataset, or some of its slices, apart from its changes."""
         if name not in self:
             raise MissingDataset(f"no dataset {name!r} in {self.store.root}")
         folders = self.datasets[name]["folders"]
@@ -54,19 +61,42 @@ class Release:
             folders = _in_slices(folders, slices)
         return [f"{self.store.root}/{folder}" for folder in folders]
 
+    def version(self, name: str) -> str:
+        """A text that differs after every replacement and every upsert of a dataset."""
+        dataset = self.datasets[name]
+        return "".join((dataset.get("changes") or dataset["folders"])[-1:])
+
     def read(self, name: str, slices: Collection | None = None) -> DataFrame:
-        """A dataset, or some of its slices."""
-        return self._load(name, self.folders(name, slices))
+        """A dataset, or some of its slices. A filter on its key reaches all its files."""
+        rows = self._load(name, self.folders(name, slices))
+        if not self.datasets[name].get("changes"):
+            return rows
+        key, changes = self.datasets[name]["key"], self._changes(name)
+        contested = rows.join(changes, key, "semi").unionByName(changes, allowMissingColumns=True)
+        winners = self._latest(name, contested).where(~F.col(DELETED).eqNullSafe(True))
+        untouched = rows.join(changes, key, "anti")
+        return untouched.select(rows.columns).union(winners.select(rows.columns))
 
     def read_except(self, name: str, left_out: Collection[str]) -> DataFrame:
         """A dataset without some of its folders, which are named relative to the root."""
         skipped = {f"{self.store.root}/{folder}" for folder in left_out}
         return self._load(name, [folder for folder in self.folders(name) if folder not in skipped])
 
-    def _load(self, name: str, folders: list[str]) -> DataFrame:
+    def _changes(self, name: str) -> DataFrame:
+        folders = [f"{self.store.root}/{folder}" for folder in self.datasets[name]["changes"]]
+        return self._load(name, folders, (DELETED, "boolean"), ("_change_no", "long"))
+
+    def _latest(self, name: str, versions: DataFrame) -> DataFrame:
+        dataset = self.datasets[name]
+        return latest_per_key(versions, dataset["key"], [*dataset["order"], "_change_no"])
+
+    def _load(self, name: str, folders: list[str], *more_columns: tuple[str, str]) -> DataFrame:
         dataset = self.datasets[name]
-        reader = self.store.spark.read.schema(StructType.fromJson(dataset["schema"]))
-        return reader.format(dataset["format"]).option("recursiveFileLookup", True).load(folders)
+        schema = StructType.fromJson(dataset["schema"])
+        for column in more_columns:
+            schema.add(*column)
+        reader = self.store.spark.read.schema(schema).format(dataset["format"])
+        return reader.option("recursiveFileLookup", True).load(folders)
 
 
 class Draft(Release):
@@ -103,13 +133,41 @@ class Draft(Release):
             self._fold_small_folders(name)
         return added
 
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+    ) -> None:
+        """Put each row in place of the stored one with its ``key``, without reading the dataset.
+
+        Keys are distinct and not null. A stored row stays if it is greater in the ``order``
+        columns. A row whose optional ``DELETED`` is true removes its key. The dataset need not
+        exist yet.
+        """
+        marked = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        marked = marked.sortWithinPartitions(*key)
+        if name not in self:
+            self.replace(name, marked.where(~F.col(DELETED)).drop(DELETED))
+            return
+        dataset = self.datasets[name]
+        number = dataset.get("change_no", 0) + 1
+        added = self._write(name, marked.withColumn("_change_no", F.lit(number).cast("long")))
+        changes = dataset.get("changes", []) + added
+        dataset.update(key=list(key), order=list(order), change_no=number, changes=changes)
+        if len(changes) >= limits.FOLD_EVERY:
+            self._fold_changes(name)
+
+    def drop(self, name: str) -> None:
+        """Leave a dataset, if there is one, out of this release. Its files stay."""
+        self.datasets.pop(name, None)
+
     def replace_slices(
         self, name: str, rows: DataFrame, slice_by: Column | None, slices: Collection
     ) -> DataFrame:
         """Put ``rows`` in place of the given slices and leave the other files untouched."""
+        if name in self and self.datasets[name].get("changes"):
+            self.replace(name, self.read(name))
         stored = self.datasets[name]["folders"] if name in self else []
         kept = sorted(set(stored) - set(_in_slices(stored, slices)))
-        added = self._write(name, rows, slice_by, "parquet")
+        added = self._write(name, rows, slice_by)
         self._set(name, rows, kept + added, "parquet")
         return self._load(name, [f"{self.store.root}/{folder}" for folder in added])
 
@@ -125,7 +183,7 @@ class Draft(Release):
 
         ``columns`` names the datasets and the columns that each has.
         """
-        added = self._write("-".join(columns), rows, target, "parquet")
+        added = self._write("-".join(columns), rows, target)
         for name, own in columns.items():
             kept = self.datasets[name]["folders"] if append and name in self else []
             self._set(name, rows.select(*own), kept + _in_slices(added, [name]), "parquet")
@@ -140,20 +198,36 @@ class Draft(Release):
 
     def publish(self) -> None:
         """Switch readers to this release. Fails if another writer has published meanwhile."""
-        self._record(f"_releases/{self.number:012d}.json")
+        # Three digits to a folder keep every listing short, however many releases there are.
+        self._record(f"_releases/{self.number:011,d}.json".replace(",", "/"))
 
     def _fold_small_folders(self, name: str) -> None:
-        """Now and then, rewrite the small folders that appends leave behind as one."""
+        """When appends have left many folders, rewrite the smaller half of them as one."""
         folders = self.datasets[name]["folders"]
-        if len(folders) % limits.FOLD_EVERY:
-            return
-        paths = dict(zip(folders, self.folders(name)))
-        large = [f for f in folders if self.store.files.size(paths[f]) >= limits.BUCKET_BYTES]
-        if len(folders) - len(large) > 1:
+        if len(folders) >= limits.FOLD_EVERY:
+            large = sorted(folders, key=self._size)[len(folders) // 2 + 1 :]
             small = self.read_except(name, large).hint("rebalance")
-            self._set(name, small, large + self._write(name, small, None, "parquet"), "parquet")
+            self._set(name, small, large + self._write(name, small), "parquet")
+
+    def _fold_changes(self, name: str) -> None:
+        """Rewrite the changes as one folder, or with the rest once they are half its size."""
+        dataset = self.datasets[name]
+
+        def in_key_order(rows: DataFrame) -> DataFrame:
+            return rows.repartitionByRange(*dataset["key"]).sortWithinPartitions(*dataset["key"])
+
+        if 2 * self._size(*dataset["changes"]) >= self._size(*dataset["folders"]):
+            self.replace(name, in_key_order(self.read(name)))
+        else:
+            latest = self._latest(name, self._changes(name))
+            dataset["changes"] = self._write(name, in_key_order(latest))
+
+    def _size(self, *folders: str) -> int:
+        return sum(self.store.files.size(f"{self.store.root}/{folder}") for folder in folders)
 
-    def _write(self, name: str, rows: DataFrame, slice_by: Column | None, format: str) -> list[str]:
+    def _write(
+        self, name: str, rows: DataFrame, slice_by: Column | None = None, format: str = "parquet"
+    ) -> list[str]:
         folder = f"{name}/{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
         if slice_by is None:
@@ -181,7 +255,7 @@ class Store:
 
     def latest(self) -> Release:
         """The newest release. Hold on to it to read several datasets as of one moment."""
-        return Release(self, self._last_state("_releases", "[0-9]*.json"))
+        return Release(self, self._last_state("_releases", "[0-9]*"))
 
     def read(self, name: str, slices: Collection | None = None) -> DataFrame:
         """A dataset of the newest release."""
@@ -189,7 +263,7 @@ class Store:
 
     def draft(self, run_id: str | None = None) -> Draft:
         """Begin the next release, or continue the one that ``run_id`` saved."""
-        state = self._last_state("_releases", "[0-9]*.json")
+        state = self._last_state("_releases", "[0-9]*")
         number = state.get("number", 0) + 1
         saved = run_id and self._last_state(f"_drafts/{run_id}", f"{number:012d}-*.json")
         return Draft(self, saved or state | {"number": number}, run_id)
@@ -209,7 +283,8 @@ class Store:
     def unreferenced(self) -> list[str]:
         """The folders that the newest release no longer uses, for a retention policy to remove."""
         datasets = self.latest().datasets
-        folders = (folder for dataset in datasets.values() for folder in dataset["folders"])
+        lists = (own["folders"] + own.get("changes", []) for own in datasets.values())
+        folders = (folder for listed in lists for folder in listed)
         used = {tuple(folder.split("/")[:2]) for folder in folders}
         return [
             f"{self.root}/{parent}/{entry}"
@@ -219,5 +294,10 @@ class Store:
         ]
 
     def _last_state(self, folder: str, pattern: str) -> dict:
-        name = self.files.last_matching(f"{self.root}/{folder}/{pattern}")
-        return json.loads(self.files.read_text(f"{self.root}/{folder}/{name}")) if name else {}
+        names = self.files.matching(f"{self.root}/{folder}/{pattern}")
+        for name in sorted(names, key=lambda name: (name.isdigit(), name), reverse=True):
+            if name.endswith(".json"):
+                return json.loads(self.files.read_text(f"{self.root}/{folder}/{name}"))
+            if state := self._last_state(f"{folder}/{name}", pattern):
+                return state
+        return {}

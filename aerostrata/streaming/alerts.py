@@ -10,15 +10,15 @@ from aerostrata.feeds import AIRPORTS, OBSTACLES, Feed
 from aerostrata.functions.fields import measure_in_metres
 from aerostrata.functions.sphere import POSITION, haversine_km, is_located
 from aerostrata.layers.documents import located_documents
-from aerostrata.layers.processed import typed
+from aerostrata.layers.processed import latest_per_name, typed
 from aerostrata.layers.records import RECORD_ORDER, message_texts, named_records
-from aerostrata.operators.balanced_join import balanced_join
+from aerostrata.layers.updates import rows_named
 from aerostrata.operators.distance_join import distance_join
-from aerostrata.operators.grouped import latest_per_key
+from aerostrata.operators.grouped import latest_per_key, union_labelled
 from aerostrata.operators.ordered import with_previous
 from aerostrata.scratch import cut_lineage, measured
-from aerostrata.sources.merge import merge
-from aerostrata.sources.store import Draft, Store
+from aerostrata.session import together
+from aerostrata.sources.store import DELETED, Draft, Release, Store
 from aerostrata.sources.tables import MESSAGE_ID
 from aerostrata.streaming.copies import without_local_copies
 from aerostrata.streaming.replay import backfill
@@ -27,6 +27,7 @@ from aerostrata.streaming.sinks import into_store
 ALERTS = "obstacle_alerts"
 MOVES = "airport_moves"
 SIGHTINGS = "airport_sightings"
+LAST_SIGHTINGS = "airport_last_sightings"
 
 
 def _located_records(messages: DataFrame, feed: Feed, *fields: str) -> DataFrame:
@@ -60,41 +61,56 @@ def alerts_stream(
     return into_store(first_reports, store, ALERTS, update)
 
 
+def earlier_sightings(release: Release, arrived: DataFrame) -> DataFrame:
+    """The stored sightings that the arrived ones can follow or precede.
+
+    That is each name's last one. The history is read only for names with a late record.
+    """
+    if SIGHTINGS not in release:
+        return arrived.limit(0)
+    order = F.struct(*RECORD_ORDER)
+    names = measured(arrived.groupBy("name").agg(F.min(order).alias("since")))
+    lasts = cut_lineage(rows_named(release, LAST_SIGHTINGS, names))
+    late = measured(lasts.join(names.rows, "name").where(F.col("since") < order).select("name"))
+    return lasts.unionByName(rows_named(release, SIGHTINGS, late)) if late.count else lasts
+
+
 def moves_stream(messages: DataFrame, store: Store, min_km: float = 1.0) -> DataStreamWriter:
     """Keep the airport records that lie at least ``min_km`` from their name's record before.
 
-    A late record can add, alter or withdraw jumps. So all sightings are stored, and each name is
-    judged again from its earliest new record on.
+    A late record can also add, alter or withdraw the jump of the record after it, so all sightings
+    are stored.
     """
-    order = F.struct(*RECORD_ORDER)
-    is_affected = order >= F.col("since")
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        batch = draft.append(SIGHTINGS, batch)
-        touched = measured(batch.groupBy("name").agg(F.min(order).alias("since")))
-        # All of a name's earlier sightings share the null slot, which keeps the last of them.
-        slotted = balanced_join(draft.read(SIGHTINGS), touched, ["name"])
-        slotted = slotted.select(*batch.columns, F.when(is_affected, order).alias("slot"))
-        recent = latest_per_key(slotted, ["name", "slot"], RECORD_ORDER).drop("slot")
-        jumps = with_previous(recent, ["name"], RECORD_ORDER, POSITION).select(
-            *MESSAGE_ID,
-            "record_no",
-            "name",
-            "msg_time",
-            F.col("previous.msg_time").alias("previous_time"),
-            haversine_km("previous.latitude", "previous.longitude", *POSITION).alias("moved_km"),
+        arrived = cut_lineage(batch)
+        stored = earlier_sightings(draft, arrived)
+        known = union_labelled("is_stored", {False: arrived, True: stored})
+        # A message that is delivered again counts as stored.
+        sightings = measured(latest_per_key(known, ["name", *RECORD_ORDER], ["is_stored"]))
+        new = sightings.rows.where("NOT is_stored").drop("is_stored")
+
+        moved_km = haversine_km("previous.latitude", "previous.longitude", *POSITION)
+        is_new_jump = ~F.col("is_stored") & (moved_km >= min_km)
+        jumps = (
+            with_previous(sightings, ["name"], RECORD_ORDER, [*POSITION, "is_stored"])
+            .where(is_new_jump | F.expr("is_stored AND NOT previous.is_stored"))
+            .select(
+                *MESSAGE_ID,
+                "record_no",
+                "name",
+                "msg_time",
+                F.col("previous.msg_time").alias("previous_time"),
+                moved_km.alias("moved_km"),
+                (moved_km < min_km).alias(DELETED),
+            )
+        )
+        together(
+            store.spark,
+            lambda: draft.upsert(MOVES, jumps, [*MESSAGE_ID, "record_no"]),
+            lambda: draft.append(SIGHTINGS, new.sortWithinPartitions("name")),
+            lambda: draft.upsert(LAST_SIGHTINGS, latest_per_name(new), ["name"], RECORD_ORDER),
         )
-        jumps = jumps.where(F.col("moved_km") >= min_km)
-
-        def corrected(stored: DataFrame) -> DataFrame:
-            judged = balanced_join(stored, touched, ["name"], "left")
-            settled = judged.where(F.isnull("since") | ~is_affected)
-            return settled.select(*jumps.columns).union(jumps)
-
-        if MOVES in draft:
-            merge(draft, MOVES, ["name"], touched.rows, corrected)
-        else:
-            draft.replace(MOVES, jumps)
 
     return into_store(_located_records(messages, AIRPORTS), store, MOVES, update)
 

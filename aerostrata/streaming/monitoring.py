@@ -13,8 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from aerostrata.feeds import FEEDS
 from aerostrata.functions.json_text import records_in, utf8_text
 from aerostrata.functions.times import micros, period_start
-from aerostrata.scratch import cut_lineage
-from aerostrata.sources.merge import merge
+from aerostrata.scratch import cut_lineage, measured
 from aerostrata.sources.store import Draft, Store
 from aerostrata.sources.tables import MESSAGE_ID
 from aerostrata.streaming.copies import first_deliveries
@@ -46,15 +45,17 @@ def throughput_stream(
 
     def update(draft: Draft, batch: DataFrame) -> None:
         start = period_start(F.col("msg_time"), period).alias("period_start")
-        new = cut_lineage(
-            batch.groupBy("feed", start).agg(
-                F.count("*").alias("messages"),
-                F.sum("bytes").alias("bytes"),
-                F.count_if(F.col("held") < 0).alias("corrupt"),
-                F.sum(F.greatest("held", F.lit(0))).alias("records"),
-            )
+        counted = batch.groupBy("feed", start).agg(
+            F.count("*").alias("messages"),
+            F.sum("bytes").alias("bytes"),
+            F.count_if(F.col("held") < 0).alias("corrupt"),
+            F.sum(F.greatest("held", F.lit(0))).alias("records"),
         )
-        merge(draft, THROUGHPUT, key, new, lambda old: added_up(old.unionByName(new)))
+        if THROUGHPUT in draft:
+            new = measured(counted)
+            earlier = draft.read(THROUGHPUT).join(new.for_join, key, "semi")
+            counted = added_up(new.rows.unionByName(earlier))
+        draft.upsert(THROUGHPUT, counted, key)
 
     return into_store(first_deliveries(sizes), store, THROUGHPUT, update)
 
@@ -91,7 +92,8 @@ def sessions_stream(
             F.count("*").alias("messages"),
         )
         new = cut_lineage(stretches.drop("period"))
-        merge(draft, SESSIONS, _LOG, new, lambda old: joined_sessions(old.unionByName(new), gap))
+        known = new.unionByName(draft.read(SESSIONS)) if SESSIONS in draft else new
+        draft.replace(SESSIONS, joined_sessions(known, gap))
 
     places = messages.select("feed", *MESSAGE_ID, "msg_time")
     return into_store(first_deliveries(places), store, SESSIONS, update)

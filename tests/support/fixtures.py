@@ -59,7 +59,8 @@ def as_if_huge(monkeypatch) -> None:
         "TILE_ROWS": 32,
         "RADIUS_LEAF_SITES": 32,
         "GLOBAL_LEAF_SITES": 32,
-        "BUCKET_BYTES": 2000,
+        "FOLD_EVERY": 2,
+        "LOOKUP_KEYS": 0,
     }
     for name, value in lowered.items():
         monkeypatch.setattr(limits, name, value)

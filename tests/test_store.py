@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from aerostrata import limits
 from aerostrata.scratch import measured, shared_root
-from aerostrata.sources.merge import replace_keys
-from aerostrata.sources.store import MissingDataset
+from aerostrata.sources.store import DELETED, MissingDataset
 from tests.support.compare import assert_rows
 
 
@@ -53,7 +52,6 @@ def test_routed_rows_land_in_their_datasets_with_their_columns(spark, store):
 
 def test_small_appends_are_folded_and_large_ones_left_alone(spark, store, monkeypatch):
     monkeypatch.setattr(limits, "FOLD_EVERY", 4)
-    monkeypatch.setattr(limits, "BUCKET_BYTES", 20_000)
     store.replace("a", spark.range(20_000))
     [large] = store.latest().folders("a")
     for value in range(20_000, 20_007):
@@ -63,18 +61,31 @@ def test_small_appends_are_folded_and_large_ones_left_alone(spark, store, monkey
     assert_rows(store.read("a"), [(value,) for value in range(20_007)])
 
 
-def test_merge_rewrites_only_the_buckets_that_change(spark, store, as_if_huge):
-    def put(first: int, end: int, label: str) -> set[str]:
+def test_upserts_leave_a_large_dataset_alone_and_keep_the_release_short(spark, store, monkeypatch):
+    def put(first: int, end: int, label: str, is_deleted: bool = False):
         with store.release() as draft:
-            replace_keys(draft, "a", ["id"], spark.range(first, end).withColumn("v", F.lit(label)))
-        return set(draft.folders("a"))
-
-    put(0, 4000, "first")
-    before, after = put(0, 10, "second"), put(4000, 4001, "third")
-    assert len(before) == len(after) > 4 and len(after - before) == 1
-    assert_rows(
-        store.read("a").groupBy("v").count(), [("first", 3990), ("second", 10), ("third", 1)]
-    )
+            columns = {"v": F.lit(label), DELETED: F.lit(is_deleted)}
+            draft.upsert("a", spark.range(first, end, 1, 1).withColumns(columns), ["id"])
+        assert len(draft.datasets["a"].get("changes", [])) < 3
+        return draft.folders("a")
+
+    monkeypatch.setattr(limits, "FOLD_EVERY", 3)
+    large = put(0, 40_000, "first")
+    for change in [(0, 10, "second"), (5, 20, "", True), (8, 9, "back"), (40_000, 40_001, "new")]:
+        assert put(*change) == large
+    expected = [("first", 39_980), ("second", 5), ("back", 1), ("new", 1)]
+    assert_rows(store.read("a").groupBy("v").count(), expected)
+
+    assert put(50_000, 90_000, "many") != large
+    assert_rows(store.read("a").groupBy("v").count(), [*expected, ("many", 40_000)])
+
+
+def test_newest_release_is_found_across_folders(store):
+    for number in (999, 1000, 1_000_001):
+        draft = store.draft()
+        draft.number = number
+        draft.publish()
+        assert store.latest().number == number
 
 
 def test_measured_size_follows_the_content(spark):

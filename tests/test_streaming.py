@@ -75,7 +75,7 @@ def test_each_alert_is_raised_once(spark, tables):
     )
 
 
-def test_moves_are_corrected_for_late_records(spark, tables):
+def test_moves_are_corrected_for_late_records(spark, tables, any_size):
     steps = [
         (*b.place, name, b.time, a.time, plain.distance(a, b))
         for name, records in tables.by_name("airports").items()
