@@ -1,8 +1,5 @@
-"""Graph steps on one task's share of the edges."""
+"""Graph steps on one task's share of the edges or points."""
 
-import heapq
-import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,36 +28,43 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
 
 
-def improved_routes(edges: pa.Table, known: pa.Table) -> pa.Table:
-    """The nodes whose ``legs`` or ``km`` these edges improve, with both values as they now are."""
-    onward = defaultdict(list)
-    for src, dst, km in zip(*(edges[name].to_numpy().tolist() for name in ("src", "dst", "km"))):
-        onward[src].append((dst, km))
-    nodes = known["node"].to_pylist()
-    old_legs, old_km = (dict(zip(nodes, known[name].to_pylist())) for name in ("legs", "km"))
-    legs, km = _dijkstra(onward, old_legs, by_legs=True), _dijkstra(onward, old_km, by_legs=False)
-    better = [
-        node for node in km if (legs[node], km[node]) != (old_legs.get(node), old_km.get(node))
-    ]
-    return pa.table(
-        {
-            "node": pa.array(better, pa.int64()),
-            "legs": pa.array([legs[node] for node in better], pa.int32()),
-            "km": pa.array([km[node] for node in better], pa.float64()),
-        }
-    )
+def improved_routes(
+    leg_km: float, radius_km: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each row, those of its ``points`` that its ``offers`` lead to more cheaply than before.
 
+    Both are lists of a cost and a unit vector, and the points have their node in front.
+    """
+    for search in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        nodes, known, *axes = search["points"].flatten().flatten()
+        offered, *offered_axes = search["offers"].flatten().flatten()
+        before = known.fill_null(np.inf).to_numpy()
+        costs = np.concatenate([before, offered])
+        vectors = np.concatenate([np.column_stack(axes), np.column_stack(offered_axes)])
+        by_legs = search["by_legs"][0].as_py()
+        via = _dijkstra(vectors, costs, len(nodes), leg_km, radius_km, by_legs)
 
-def _dijkstra(onward: dict, start: dict, by_legs: bool) -> dict:
-    best = dict(start)
-    queue = sorted((cost, node) for node, cost in start.items())
-    while queue:
-        cost, node = heapq.heappop(queue)
-        if cost > best[node]:
-            continue
-        for other, km in onward.get(node, ()):
-            total = cost + (1 if by_legs else km)
-            if total < best.get(other, math.inf):
-                best[other] = total
-                heapq.heappush(queue, (total, other))
-    return best
+        better = np.flatnonzero(costs[: len(nodes)] < before)
+        yield pa.record_batch(
+            {name: pa.repeat(search[name][0], len(better)) for name in ("tile", "by_legs")}
+            | {"node": nodes.take(better), "cost": costs[better]}
+            | {f"_{axis}": values for axis, values in zip("xyz", vectors[better].T)}
+            | {f"via_{axis}": values for axis, values in zip("xyz", vectors[via[better]].T)}
+        )
+
+
+def _dijkstra(
+    vectors: np.ndarray, costs: np.ndarray, own: int, leg_km: float, radius_km: float, by_legs: bool
+) -> np.ndarray:
+    """Lower the first ``own`` costs by routes from the other points; return the last stops."""
+    via = np.zeros(own, np.intp)
+    waiting = np.where(np.arange(len(costs)) < own, np.inf, costs)
+    while waiting[point := waiting.argmin()] < np.inf:
+        waiting[point] = np.inf
+        chords = np.linalg.norm(vectors[:own] - vectors[point], axis=1)
+        km = 2 * radius_km * np.arcsin(np.minimum(chords / 2, 1))
+        onward = costs[point] + (np.ones(own) if by_legs else km)
+        better = np.flatnonzero((km < leg_km) & (onward < costs[:own]))
+        costs[better] = waiting[better] = onward[better]
+        via[better] = point
+    return via

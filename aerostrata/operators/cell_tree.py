@@ -55,10 +55,17 @@ class CellTree:
 
     A block is a *site* (all points at one position) or a *part* (a cube inside a crowded cube).
     Points that differ in the text column ``by`` never share a block, and a probe only finds those
-    that match it there. Without a radius, searches span the globe.
+    that match it there. Without a radius, searches span the globe. A ``fine`` tree takes longer to
+    build, and leaves fewer single sites to be tested along the borders of a search.
     """
 
-    def __init__(self, points: DataFrame, radius_km: float = float("inf"), by: str | None = None):
+    def __init__(
+        self,
+        points: DataFrame,
+        radius_km: float = float("inf"),
+        by: str | None = None,
+        fine: bool = False,
+    ):
         self.radius_km = radius_km
         self._by = [by] if by else []
         self._reach = chord(radius_km) + SLACK
@@ -68,7 +75,8 @@ class CellTree:
 
         self._points = cut_lineage(with_vector(points))
         self.points = self._points.drop(*VECTOR)
-        self._crowded = self._crowded_cubes()
+        usual_sites = limits.GLOBAL_LEAF_SITES if self._is_global else limits.RADIUS_LEAF_SITES
+        self._crowded = self._crowded_cubes(limits.FINE_LEAF_SITES if fine else usual_sites)
         self.depth: int = self._crowded.metrics["depth"]
         self._parts = self._parts_of_crowded_cubes() if self.depth else None
 
@@ -80,13 +88,18 @@ class CellTree:
         return self._at_sites().union(self._in_parts().select(*block, *self.points.columns))
 
     def blocks_within(
-        self, probes: DataFrame, summary: DataFrame, ring_km: float | None = None
+        self,
+        probes: DataFrame,
+        summary: DataFrame,
+        ring_km: float | None = None,
+        on: Sequence[str] = (),
     ) -> DataFrame:
         """Join each probe to the ``summary`` rows of the blocks that make up its neighbourhood.
 
         Every point strictly within the radius is in exactly one of a probe's blocks, and no other
         point is. ``distance_km`` is the distance to the site, or to the middle of the part. With
-        ``ring_km``, that and all of the block's points are in one ring of that width.
+        ``ring_km``, that and all of the block's points are in one ring of that width. A probe only
+        meets the summary rows that equal it in the ``on`` columns.
         """
         nearest, farthest = _nearest_and_farthest()
         is_whole = farthest < chord(self.radius_km)
@@ -111,9 +124,9 @@ class CellTree:
         is_near = is_within(to_site, haversine_km(*POSITION, *_SITE), self.radius_km)
         distance = arc_km(F.coalesce("_to_whole", to_site))
         return (
-            balanced_join(reached, _with_centre(summary), ["_cube"])
+            balanced_join(reached, _with_centre(summary), ["_cube", *on])
             .where(F.isnotnull("_to_whole") | is_near)
-            .select(*probes.columns, *summary.columns, distance.alias("distance_km"))
+            .select(*probes.columns, *summary.drop(*on).columns, distance.alias("distance_km"))
         )
 
     def count_within(self, probes: DataFrame, *probe_key: str) -> DataFrame:
@@ -158,9 +171,8 @@ class CellTree:
         )
         return first_per_key(candidates, [probe_id], ["distance_km", point_id], count)
 
-    def _crowded_cubes(self) -> Measured:
+    def _crowded_cubes(self, leaf_sites: int) -> Measured:
         """The cubes to split. A sample decides that: it shapes the tree, but never a result."""
-        leaf_sites = limits.GLOBAL_LEAF_SITES if self._is_global else limits.RADIUS_LEAF_SITES
         fraction = min(limits.SAMPLED_ROWS / leaf_sites, 1.0)
         sample = self._points.sample(fraction, seed=0).select(*self._by, *VECTOR).distinct()
         return measured(

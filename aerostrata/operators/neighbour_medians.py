@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from aerostrata.functions.sphere import POSITION
 from aerostrata.operators.balanced_join import balanced_join
 from aerostrata.operators.cell_tree import BLOCK, CellTree
-from aerostrata.operators.ordered import with_preceding
+from aerostrata.operators.grouped import union_all
+from aerostrata.scratch import measured
 
 # Values beyond this many bands from zero share the outermost one, which bounds a histogram.
 MOST_BANDS = 500
+# A band is cut into this many, up to so many times. With a power of two, the bands nest exactly.
+PARTS = 32
+NARROWINGS = 8
 
 
 def median_outliers(points: DataFrame, value: str, radius_km: float, limit: float) -> DataFrame:
@@ -17,27 +21,36 @@ def median_outliers(points: DataFrame, value: str, radius_km: float, limit: floa
 
     A point's ``neighbours`` are all others strictly under ``radius_km`` away.
 
-    No neighbourhood is ever gathered. A first search counts it in coarse bands of the value,
-    once per position, which tells the median closely enough to clear most positions. For the
-    rest, a second search counts the distinct values of the middle bands alone.
+    No neighbourhood is ever gathered. Whichever value is left out of one, its median depends on the
+    middle three alone. A first search counts the neighbourhood in coarse bands of the value, once
+    per position, which places those three closely enough to clear most positions. For the rest,
+    further searches look only into the band of each of the three, and narrow it to one value.
     """
-    tree = CellTree(points.where(F.isnotnull(value)), radius_km)
-    width = limit / 2
-    bounded = F.least(F.greatest(F.col(value) / width, F.lit(-MOST_BANDS)), F.lit(MOST_BANDS))
-    members = tree.members().withColumn("band", F.floor(bounded))
-
+    tree = CellTree(points.where(F.isnotnull(value)), radius_km, fine=True)
+    members = tree.members().select(*BLOCK, F.col(value).alias("level"))
     sites = tree.points.groupBy(*POSITION).agg(
         F.min(value).alias("own_lowest"), F.max(value).alias("own_highest")
     )
-    bands = members.groupBy(*BLOCK, "band").agg(
-        F.count("*").alias("count"), F.min(value).alias("lowest"), F.max(value).alias("highest")
-    )
-    widest_gap = F.expr("greatest(highest - own_lowest, own_highest - lowest)")
-    suspects = _middle_bands(tree.blocks_within(sites, bands), sites.columns)
-    suspects = suspects.where(widest_gap >= limit).drop("own_lowest", "own_highest")
+    bands = _histogram(tree, sites, members.withColumn("part", _band(limit, 0)))
 
-    levels = members.groupBy(*BLOCK, F.col(value).alias("level")).count()
-    middles = _middle_values(tree.blocks_within(suspects, levels))
+    site = Window.partitionBy(*sites.columns)
+    widest_gap = F.expr("greatest(highest - own_lowest, own_highest - lowest)")
+    wanted = (
+        bands.withColumn("neighbours", F.sum("count").over(site) - 1)
+        .withColumn("place", F.explode(F.lit([0, 1, 2])))
+        .withColumn("rank", F.expr("(neighbours - 1) DIV 2 + place"))
+    )
+    suspects = (
+        _holding_rank(wanted.where(F.col("neighbours") > 0))
+        .withColumn("gap", F.max(widest_gap).over(site))
+        .where(F.col("gap") >= limit)
+    )
+    middle = F.array(*(F.max(F.when(F.col("place") == no, F.col("lowest"))) for no in range(3)))
+    middles = (
+        _narrowed(tree, suspects, members, limit)
+        .groupBy(*POSITION, "neighbours")
+        .agg(middle.alias("middle"))
+    )
 
     def of_the_others(rank: Column) -> Column:
         """Leaving out a point's own value moves all values from there on down by one rank."""
@@ -52,46 +65,49 @@ def median_outliers(points: DataFrame, value: str, radius_km: float, limit: floa
     )
 
 
-def _holds_middle(first: int = 0, last: int = 2) -> Column:
-    """Whether ``count`` values that follow ``before`` others include some of the middle three.
-
-    Whichever value is left out of a neighbourhood, its median depends on those three alone.
-    """
-    start = F.expr("(neighbours - 1) DIV 2")
-    return (F.col("before") <= start + last) & (F.col("before") + F.col("count") > start + first)
-
-
-def _middle_bands(found: DataFrame, site: list[str]) -> DataFrame:
-    """Each site's ``neighbours``, the range of its middle bands, and the count ``before`` them."""
-    whole = Window.partitionBy(*site)
+def _narrowed(tree: CellTree, found: DataFrame, members: DataFrame, limit: float) -> DataFrame:
+    """Follow each ``rank`` into ever narrower bands, until ``lowest`` is the only value there."""
+    probe = [*POSITION, "neighbours", "place", "rank", "band"]
+    is_open, settled = F.col("lowest") < F.col("highest"), []
+    while True:
+        stored = measured(
+            found.select(*probe, "count", "lowest", "highest"),
+            fullest=F.zeroifnull(F.max(F.when(is_open, F.col("count")))),
+        )
+        settled.append(stored.rows.where(~is_open))
+        if not stored.metrics["fullest"]:
+            return union_all(settled)
+        # Once the bands hold few values, or are as thin as rounding errors, each value is a part.
+        is_last = stored.metrics["fullest"] <= PARTS or len(settled) > NARROWINGS
+        part = F.col("level") if is_last else _band(limit, len(settled))
+        parts = members.withColumns({"band": _band(limit, len(settled) - 1), "part": part})
+        probes = stored.rows.where(is_open).select(*probe)
+        found = _holding_rank(_histogram(tree, probes, parts, "band"))
+
+
+def _band(limit: float, narrowings: int) -> Column:
+    """The band that holds a ``level``. The widest are half as wide as the limit."""
+    scaled = F.col("level") / (limit / 2)
+    bounded = F.least(F.greatest(scaled, F.lit(-MOST_BANDS)), F.lit(MOST_BANDS))
+    return F.floor(bounded * float(PARTS**narrowings))
+
+
+def _histogram(tree: CellTree, probes: DataFrame, members: DataFrame, *on: str) -> DataFrame:
+    """Per probe and ``part``, the ``count`` and range of nearby values, and those ``before``."""
+    summary = members.groupBy(*BLOCK, *on, "part").agg(
+        F.count("*").alias("count"), F.min("level").alias("lowest"), F.max("level").alias("highest")
+    )
     spanned = (F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    upwards = Window.partitionBy(*probes.columns).orderBy("part")
     return (
-        found.groupBy(*site, "band")
+        tree.blocks_within(probes, summary, on=on)
+        .groupBy(*probes.columns, "part")
         .agg(F.sum("count").alias("count"), *spanned)
-        .withColumns(
-            {
-                "before": F.sum("count").over(whole.orderBy("band")) - F.col("count"),
-                "neighbours": F.sum("count").over(whole) - 1,
-            }
-        )
-        .where((F.col("neighbours") > 0) & _holds_middle())
-        .groupBy(*site, "neighbours")
-        .agg(F.min("before").alias("before"), *spanned)
+        .withColumn("before", F.sum("count").over(upwards) - F.col("count"))
     )
 
 
-def _middle_values(found: DataFrame) -> DataFrame:
-    """Each site's ``neighbours`` and, as the array ``middle``, its middle three values."""
-    counts = (
-        found.where(F.col("level").between(F.col("lowest"), F.col("highest")))
-        .groupBy(*POSITION, "neighbours", "before", "level")
-        .agg(F.sum("count").alias("count"))
-    )
-    middle = F.array(*(F.max(F.when(_holds_middle(no, no), F.col("level"))) for no in range(3)))
-    return (
-        with_preceding(counts, POSITION, ["level"], sums={"lower": F.col("count")})
-        .withColumn("before", F.col("before") + F.col("lower"))
-        .where(_holds_middle())
-        .groupBy(*POSITION, "neighbours")
-        .agg(middle.alias("middle"))
-    )
+def _holding_rank(parts: DataFrame) -> DataFrame:
+    """The part that holds each probe's ``rank``, as its new ``band``, and the rank within it."""
+    within = parts.withColumns({"rank": F.col("rank") - F.col("before"), "band": F.col("part")})
+    return within.where((F.col("rank") >= 0) & (F.col("rank") < F.col("count")))

@@ -1,54 +1,121 @@
-"""Shortest routes from many sources at once."""
+"""Shortest routes from many places at once, over legs under a given length.
 
-import math
-from collections.abc import Sequence
+The legs are never listed. Points are cut into tiles of bounded size. In each pass, the points whose
+routes have just improved are *offered* to the tiles within their reach, and a tile follows the
+offers as far as its own points lead. So the passes are as many as the tiles that a route crosses, a
+place that no route reaches costs nothing, and only improvements are written.
+"""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata import limits
+from aerostrata.functions.sphere import EARTH_RADIUS_KM, POSITION, chord
 from aerostrata.kernels.graphs import improved_routes
-from aerostrata.operators.ordered import in_equal_ranges
-from aerostrata.scratch import measured, scratch_table
+from aerostrata.operators.balanced_join import balanced_join, evenly_spread
+from aerostrata.operators.cubes import (
+    CENTRE,
+    CUBE,
+    SLACK,
+    VECTOR,
+    bounding_ball,
+    chord_between,
+    in_cubes_within,
+    own_cube,
+    with_vector,
+)
+from aerostrata.operators.grouped import union_all
+from aerostrata.operators.ordered import with_row_index
+from aerostrata.scratch import Measured, measured, scratch_table
 
+# The vector of the point before a route's last.
+_VIA = ("via_x", "via_y", "via_z")
+_ROUTE = "tile long, by_legs boolean, node long, " + ", ".join(
+    f"{name} double" for name in ("cost", *VECTOR, *_VIA)
+)
 
-def shortest_routes(edges: DataFrame, starts: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
-    """The fewest ``legs`` and, on its own, the least ``km`` to each ``node`` that can be reached.
 
-    ``edges`` lead from ``src`` to ``dst`` over ``km``; ``starts`` has the result's columns.
+def shortest_routes(starts: DataFrame, targets: DataFrame, leg_km: float) -> DataFrame:
+    """The fewest ``legs`` and, on its own, the least ``km`` to each ``node`` that can be reached.
 
-    The edges are cut into tiles of equal size along ``locality``. In each pass, a tile follows
-    routes as far as its own edges go, so the number of passes is the number of tiles that a route
-    crosses and not its number of legs. Only tiles with an improved node take part again.
+    Both tables have a ``node`` and a position. The ``starts`` also have their final ``legs`` and
+    ``km``. A leg joins any two points strictly under ``leg_km`` apart.
     """
-    graph, routes = measured(edges), starts.select("node", "legs", "km")
-    tiles = math.ceil(graph.count / limits.TASK_ROWS)
-    edges = in_equal_ranges(graph.rows, tiles, [*locality, "dst", "src"]).select(
-        F.spark_partition_id().alias("tile"), "src", "dst", "km"
+    points = _tiled(with_vector(union_all([starts, targets])))
+    reach = chord(leg_km) + SLACK
+    patches = measured(
+        points.where(F.isnull("km"))
+        .withColumns(own_cube(2 * reach))
+        .groupBy("tile", *CUBE)
+        .agg(*bounding_ball())
     )
-    if tiles <= 1:
-        return _best(routes, _improved(edges, routes.withColumn("tile", F.lit(0))))
-
-    edges = scratch_table(edges)
-    nodes = scratch_table(
-        edges.select("tile", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    # The two measures are searched side by side, each as the ``cost`` of rows of its own.
+    cost = F.when(F.col("by_legs"), F.col("legs")).otherwise(F.col("km"))
+    frontier = (
+        points.where(F.isnotnull("km"))
+        .withColumn("by_legs", F.explode(F.lit([True, False])))
+        .select("tile", "by_legs", "node", cost.alias("cost"), *VECTOR)
+        .withColumns(dict.fromkeys(_VIA, F.lit(None).cast("double")))
     )
-    active = list(range(tiles))
-    while active:
-        is_active = F.col("tile").isin(active)
-        known = nodes.where(is_active).join(routes, "node")
-        improved = scratch_table(_improved(edges.where(is_active), known))
-        routes = scratch_table(_best(routes, improved))
-        touched = nodes.join(improved, "node", "semi").select("tile").distinct()
-        active = [row.tile for row in touched.collect()]
-    return routes
+    found = [frontier]
+    while not frontier.isEmpty():
+        offers = measured(_offers(frontier, patches, reach))
+        if not offers.count:
+            break
+        frontier = scratch_table(_improvements(offers.rows, points, union_all(found), leg_km))
+        found.append(frontier)
+
+    legs, km = (F.min(F.when(F.col("by_legs") == by, F.col("cost"))) for by in (True, False))
+    return union_all(found).groupBy("node").agg(legs.cast("int").alias("legs"), km.alias("km"))
+
 
+def _tiled(points: DataFrame) -> DataFrame:
+    """Add ``tile``: runs of points that lie close together, all of them starts or all targets."""
+    nested_cubes = (index for level in range(1, 9) for index in own_cube(4.0**-level).values())
+    placed = points.withColumns({"is_start": F.isnotnull("km"), "place": F.array(*nested_cubes)})
+    indexed, _ = with_row_index(placed.drop(*POSITION), ["is_start", "place", "node"])
+    tile = F.expr(f"2 * (row_index DIV {limits.TILE_ROWS}) + int(is_start)")
+    return scratch_table(indexed.select(tile.alias("tile"), "node", "legs", "km", *VECTOR))
 
-def _improved(edges: DataFrame, known: DataFrame) -> DataFrame:
-    by_tile = edges.groupBy("tile").cogroup(known.groupBy("tile"))
-    return by_tile.applyInArrow(improved_routes, "node bigint, legs int, km double")
 
+def _offers(frontier: DataFrame, patches: Measured, reach: float) -> DataFrame:
+    """The routes of the frontier, once for each other ``tile`` that they may improve."""
 
-def _best(routes: DataFrame, improved: DataFrame) -> DataFrame:
-    by_node = routes.union(improved).groupBy("node")
-    return by_node.agg(F.min("legs").alias("legs"), F.min("km").alias("km"))
+    def from_patch(vector: tuple[str, ...]) -> Column:
+        return chord_between(vector, CENTRE)
+
+    # What the point before could reach directly, no detour through this point improves. That spares
+    # a crowded place from offering its routes to itself.
+    is_covered = from_patch(_VIA) + F.col("_radius") < reach - 2 * SLACK
+    reaching = in_cubes_within(frontier.withColumnRenamed("tile", "origin"), reach, 2 * reach)
+    return (
+        balanced_join(reaching, patches, CUBE)
+        .where((F.col("tile") != F.col("origin")) & ~is_covered.eqNullSafe(True))
+        .where(from_patch(VECTOR) - F.col("_radius") <= reach)
+        .select("tile", "by_legs", "origin", "cost", *VECTOR)
+        .distinct()
+    )
+
+
+def _improvements(
+    offers: DataFrame, points: DataFrame, routes: DataFrame, leg_km: float
+) -> DataFrame:
+    """The routes that the offers make cheaper. A search takes one tile and the offers of one."""
+    search = ["tile", "by_legs"]
+    active = offers.select(*search).distinct()
+    costs = routes.join(active, search).groupBy(*search, "node").agg(F.min("cost").alias("cost"))
+    tiles = (
+        points.join(active, "tile")
+        .join(costs, [*search, "node"], "left")
+        .groupBy(*search)
+        .agg(F.collect_list(F.struct("node", "cost", *VECTOR)).alias("points"))
+    )
+    bundles = offers.groupBy(*search, "origin").agg(
+        F.collect_list(F.struct("cost", *VECTOR)).alias("offers")
+    )
+    searches = evenly_spread(bundles.join(tiles, search), *search, "origin")
+    improved = searches.mapInArrow(partial(improved_routes, leg_km, EARTH_RADIUS_KM), _ROUTE)
+    best = F.min(F.struct("cost", *VECTOR, *_VIA)).alias("best")
+    return improved.groupBy(*search, "node").agg(best).select(*search, "node", "best.*")

@@ -80,13 +80,11 @@ def airport_hub_routes(spark: SparkSession, data_dir: str, leg_km: float = 50.0)
     # and the many legs among them in a crowded area are never listed.
     tree = CellTree(hubs.withColumnRenamed("node", "hub"), leg_km)
     direct = cut_lineage(
-        tree.nearest(others, "node", "hub").selectExpr("node", "1 AS legs", "distance_km AS km")
-    )
-    remote = others.join(direct, "node", "anti").withColumnRenamed("node", "dst")
-    legs = distance_join(remote, others.withColumnRenamed("node", "src"), leg_km).selectExpr(
-        "src", "dst", "distance_km AS km", "floor(latitude / 10) AS band", "longitude"
+        tree.nearest(others, "node", "hub").selectExpr(
+            "node", *POSITION, "1 AS legs", "distance_km AS km"
+        )
     )
-    routes = shortest_routes(legs, direct, ["band", "longitude"])
+    routes = shortest_routes(direct, others.join(direct, "node", "anti"), leg_km)
     routes = routes.union(hubs.selectExpr("node", "0", "0D"))
     return balanced_join(airports, sites.join(routes, "node"), site, "left").selectExpr(
         "doc_id", "legs AS min_legs", "km AS min_km"
@@ -121,16 +119,19 @@ def obstacle_distance_rings(spark: SparkSession, data_dir: str, rings: int = 15)
     ``obstacles_within`` shows what each radius would catch, which helps to choose one for gold.
     Empty rings are left out.
     """
-    tree = CellTree(_points(spark, data_dir, OBSTACLES, "height"), rings)
+    airports = cut_lineage(_points(spark, data_dir, AIRPORTS))
+    tree = CellTree(_points(spark, data_dir, OBSTACLES, "height"), rings, fine=True)
     blocks = tree.members().groupBy(*BLOCK)
     summary = blocks.agg(F.count("*").alias("size"), F.max("height_m").alias("tallest"))
-    inwards = Window.partitionBy("airport_id").orderBy("ring_km")
-    return (
-        tree.blocks_within(_points(spark, data_dir, AIRPORTS), summary, ring_km=1.0)
-        .groupBy("airport_id", F.floor("distance_km").cast("int").alias("ring_km"))
+    inwards = Window.partitionBy(*POSITION).orderBy("ring_km")
+    by_position = (
+        tree.blocks_within(airports.select(*POSITION).distinct(), summary, ring_km=1.0)
+        .groupBy(*POSITION, F.floor("distance_km").cast("int").alias("ring_km"))
         .agg(F.sum("size").alias("obstacles"), F.max("tallest").alias("max_height_m"))
         .withColumn("obstacles_within", F.sum("obstacles").over(inwards))
-        .select("airport_id", "ring_km", "obstacles", "obstacles_within", "max_height_m")
+    )
+    return balanced_join(airports, by_position, POSITION).select(
+        "airport_id", "ring_km", "obstacles", "obstacles_within", "max_height_m"
     )
 
 

@@ -1,14 +1,18 @@
 import random
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from aerostrata import limits
 from aerostrata.operators.cell_tree import BLOCK, CellTree
 from aerostrata.operators.neighbour_medians import median_outliers
+from aerostrata.plans.airports import obstacle_distance_rings
+from aerostrata.plans.obstacles import obstacle_elevation_outliers
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
+from tests.support.made_up import write_tables
 from tests.support.points import frame_of, numbered, scattered
 
 # A town on the 180° meridian, a third of all points at one position in it, and some far away.
@@ -56,8 +60,7 @@ def test_tree_without_points_finds_nothing(spark):
     assert tree.count_within(probes, "probe").isEmpty()
 
 
-def test_medians_are_exact_for_ties_and_extreme_values(spark, monkeypatch):
-    monkeypatch.setattr(limits, "RADIUS_LEAF_SITES", 16)
+def test_medians_are_exact_for_ties_and_extreme_values(spark):
     generator = random.Random(0)
     values = [generator.choice([generator.uniform(-300, 300), 50.0, 1e12, -1e300]) for _ in TOWN]
     expected = []
@@ -68,3 +71,65 @@ def test_medians_are_exact_for_ties_and_extreme_values(spark, monkeypatch):
     points = frame_of(spark, TOWN, "id").withColumn("value", F.lit(values)[F.col("id")])
     found = median_outliers(points, "value", 1.2, 20)
     assert_rows(found.select("id", "median", "neighbours"), expected)
+
+
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[int]:
+    """Gets the number of rows that each search of a tree joins."""
+    search, counts = CellTree.blocks_within, []
+
+    def counting(*arguments, **options):
+        found = search(*arguments, **options)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(CellTree, "blocks_within", counting)
+    return counts
+
+
+def write_city(folder, obstacles: int, spread: float) -> tuple[np.ndarray, np.ndarray]:
+    """Write obstacles, every tenth an airport too; return their distances and elevations."""
+    places, generator = scattered(obstacles, 0, 30, spread), random.Random(0)
+    levels = [round(generator.uniform(0, 400), 2) for _ in places]
+    rows = [
+        dict.fromkeys(("lat", "latitude"), str(lat))
+        | dict.fromkeys(("lon", "longitude"), str(lon))
+        | {"doc_id": no, "elevation": f'{{"value":{level},"unit":0}}'}
+        for no, ((lat, lon), level) in enumerate(zip(places, levels))
+    ]
+    write_tables(folder, obstacle_docs=rows, airport_docs=rows[::10])
+    lats, lons = np.array(places).T
+    return plain.distances(lats[:, None], lons[:, None], lats, lons), np.array(levels)
+
+
+def test_rings_in_a_city_cost_far_less_than_its_pairs(spark, tmp_path, joined_rows):
+    for size in (1000, 4000):
+        km, _ = write_city(tmp_path / str(size), size, 0.01)
+        assert_rows(
+            obstacle_distance_rings(spark, str(tmp_path / str(size))).drop("max_height_m"),
+            [
+                (no, ring, int(count), int((km[no] < ring + 1).sum()))
+                for no in range(0, size, 10)
+                for ring, count in enumerate(np.bincount(km[no].astype(int)))
+                if count
+            ],
+        )
+    assert joined_rows[1] < 10 * joined_rows[0] and joined_rows[1] < 400 * 4000 / 4
+
+
+def test_medians_in_a_city_cost_far_less_than_its_pairs(spark, tmp_path, joined_rows):
+    totals = []
+    for size in (750, 3000):
+        km, levels = write_city(tmp_path / str(size), size, 0.007)
+        np.fill_diagonal(km, np.inf)
+        medians = [float(np.median(levels[near])) for near in km < 2]
+        assert_rows(
+            obstacle_elevation_outliers(spark, str(tmp_path / str(size))),
+            [
+                (no, float(level), middle, int((km[no] < 2).sum()))
+                for no, (level, middle) in enumerate(zip(levels, medians))
+                if round(abs(level - middle), 5) > 100
+            ],
+        )
+        totals.append(sum(joined_rows) - sum(totals))
+    assert totals[1] < 11 * totals[0]

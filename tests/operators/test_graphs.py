@@ -1,9 +1,11 @@
 import random
 from itertools import pairwise
 
-from aerostrata.operators import point_clusters, thinning
+import numpy as np
+
+from aerostrata import limits
+from aerostrata.operators import point_clusters, routes, thinning
 from aerostrata.operators.components import connected_components
-from aerostrata.operators.routes import shortest_routes
 from aerostrata.session import small_table
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
@@ -28,13 +30,42 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, any_size):
     assert groups_of(found) == sorted(map(sorted, plain.components(nodes, links)))
 
 
-def test_fewest_legs_and_least_distance_take_different_routes(spark, any_size):
-    edges = [(no, no + 1, 1.0) for no in range(200)] + [(no, no + 2, 3.0) for no in range(199)]
-    found = shortest_routes(
-        small_table(spark, [*edges, (900, 901, 1.0)], "src bigint, dst bigint, km double"),
-        small_table(spark, [(0, 0, 0.0)], "node bigint, legs int, km double"),
+def check_routes(spark, points) -> None:
+    """Routes from the first point equal those of relaxing all legs until nothing changes."""
+    lats, lons = np.array([point.at for point in points]).T
+    km = plain.distances(lats[:, None], lons[:, None], lats, lons)
+    legs = np.where(km < 50, [np.ones_like(km), km], np.inf)
+    best = np.tile(np.where(np.arange(len(points)), np.inf, 0.0), (2, 1))
+    while ((onward := (best[:, :, None] + legs).min(axis=1)) < best).any():
+        best = np.minimum(best, onward)
+
+    nodes = frame_of(spark, points, "node")
+    start = nodes.where("node = 0").selectExpr("*", "0 AS legs", "0D AS km")
+    assert_rows(
+        routes.shortest_routes(start, nodes.where("node > 0"), 50),
+        [(no, int(n), float(length)) for no, (n, length) in enumerate(best.T) if n < np.inf],
     )
-    assert_rows(found, [(no, (no + 1) // 2, float(no)) for no in range(201)])
+
+
+def test_fewest_legs_and_least_distance_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(limits, "TILE_ROWS", 100)
+    check_routes(spark, numbered(scattered(250, 10, 180, 2.2) + scattered(20, -40, 0, 1)))
+
+
+def test_a_city_without_a_start_does_not_list_its_legs(spark, monkeypatch):
+    monkeypatch.setattr(limits, "TILE_ROWS", 100)
+    improvements, offered = routes._improvements, []
+
+    def counting(offers, *rest):
+        offered[-1] += offers.count()
+        return improvements(offers, *rest)
+
+    monkeypatch.setattr(routes, "_improvements", counting)
+    for size in (200, 800):
+        offered.append(0)
+        cities = scattered(size, 0, 0.3, 0.05) + scattered(size, 30, 0, 0.05)
+        check_routes(spark, numbered([(0.0, 0.0), (0.0, 0.65), *cities]))
+    assert offered[1] < 6 * offered[0] and offered[1] < 10 * 800
 
 
 def test_links_that_the_scouts_miss_are_found(spark, monkeypatch):

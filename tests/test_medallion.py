@@ -93,7 +93,7 @@ def test_processed_obstacles(spark, tables):
 
 
 @pytest.mark.parametrize("job", [medallion.airport_airspaces, medallion.airport_obstacles])
-def test_gold_equals_comparing_all_pairs(spark, tables, job):
+def test_gold_equals_comparing_all_pairs(spark, tables, job, any_size):
     assert_rows(job(spark, tables.folder), tables.pairs(job.__name__))
 
 

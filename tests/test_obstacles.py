@@ -20,7 +20,7 @@ def test_duplicates(spark, tables):
     assert_rows(obstacles.duplicate_obstacles(spark, tables.folder), expected)
 
 
-def test_clusters(spark, tables):
+def test_clusters(spark, tables, any_size):
     located = tables.located("obstacles")
     links = ((a.doc_id, b.doc_id) for a, near in neighbours(located, located, 0.5) for _, b in near)
     clusters = map(sorted, plain.components([o.doc_id for o in located], links))
