@@ -11,7 +11,7 @@ from aerostrata.feeds import FEEDS, Feed
 from aerostrata.jobs import JOBS, summary
 from aerostrata.layers.gold import AIRPORT_AIRSPACES, AIRPORT_OBSTACLES
 from aerostrata.operators.grouped import union_labelled
-from aerostrata.plans import flat, medallion, polls, serving
+from aerostrata.plans import document_store, flat, medallion, polls, serving
 from aerostrata.session import STATE_ON_DISK, build_session
 from aerostrata.sources.connectors import Broker, DocumentDatabase
 from aerostrata.sources.landing import read_landing
@@ -57,6 +57,8 @@ def run(options: Namespace) -> None:
             replace(AIRPORT_OBSTACLES, radius_km=options.obstacle_km),
         )
         release = medallion.run_medallion(topics, store, gold=gold, run_id=options.run_id)
+    if options.mongo_database:
+        document_store.load_collections(release, DocumentDatabase(options.mongo_database))
     print(f"published release {release.number} of {store.root}")
 
 
@@ -95,6 +97,14 @@ def export(options: Namespace) -> None:
         print(name, *release.folders(f"{name}_json"))
 
 
+def dump(options: Namespace) -> None:
+    """Export MongoDB collections as they stand, as JSON folders without the database's ids."""
+    store, database = Store(_session(), options.store), DocumentDatabase(options.mongo_database)
+    release = document_store.export_collections(database, options.collections, store)
+    for name in options.collections:
+        print(name, *release.folders(f"{name}_documents"))
+
+
 def show(options: Namespace) -> None:
     """Count the rows of every stored dataset, or show the first rows of a public one."""
     release = Store(_session(), options.store).latest()
@@ -152,6 +162,7 @@ def _parser() -> ArgumentParser:
     add_kafka(own, sources)
     own.add_argument("--flat", action="store_true", help="flat raw documents and no gold layer")
     own.add_argument("--run-id", help="a name under which a stopped run can be continued")
+    own.add_argument("--mongo-database", help="also load every layer into this database")
     own.add_argument("--airspace-km", type=float, default=AIRPORT_AIRSPACES.radius_km)
     own.add_argument("--obstacle-km", type=float, default=AIRPORT_OBSTACLES.radius_km)
 
@@ -169,6 +180,10 @@ def _parser() -> ArgumentParser:
 
     command(export).add_argument("--mongo-database", help="its address is a session setting")
 
+    own = command(dump)
+    own.add_argument("collections", nargs="+", metavar="COLLECTION")
+    own.add_argument("--mongo-database", required=True, help="its address is a session setting")
+
     own = command(show)
     own.add_argument("dataset", nargs="?", choices=serving.SERVED)
     own.add_argument("--rows", type=int, default=5)

@@ -7,9 +7,11 @@ Messages go to an *outbox*: a stored dataset with one folder per topic, in the c
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.feeds import OBSTACLES
+from aerostrata.feeds import FEEDS, OBSTACLES, Feed
 from aerostrata.functions.binding import let, once
 from aerostrata.functions.json_text import objects_under, parse_exact, utf8_text
+from aerostrata.plans.medallion import run_medallion
+from aerostrata.plans.serving import export_served, exported_pairs
 from aerostrata.scratch import cut_lineage
 from aerostrata.session import together
 from aerostrata.sources.connectors import Broker
@@ -70,11 +72,12 @@ def publish_items(responses: DataFrame, store: Store) -> DataFrame:
         )
         messages = (
             pages.where(F.isnull("reason"))
-            .select("response_id", "feed", F.posexplode("items").alias("item_no", "item"))
+            .select("*", F.posexplode("items").alias("item_no", "item"))
             .where(F.isnotnull("item"))
             .select(
                 "response_id",
                 "item_no",
+                "fetched_at",
                 F.col("feed").alias("topic"),
                 F.from_json("item", "name string")["name"].cast("binary").alias("key"),
                 F.col("item").cast("binary").alias("value"),
@@ -89,6 +92,28 @@ def publish_items(responses: DataFrame, store: Store) -> DataFrame:
     return draft.read(ITEM_OUTBOX)
 
 
+def published_topics(outbox: DataFrame) -> dict[Feed, DataFrame]:
+    """The item outbox as the topics that the main job reads.
+
+    Messages rank by time, offset and partition, which here are the fetch, the response and the
+    item.
+    """
+    messages = outbox.selectExpr(
+        "topic",
+        "fetched_at AS msg_time",
+        "response_id AS msg_offset",
+        "bigint(item_no) AS msg_partition",
+        "value AS msg_value",
+    )
+    return {feed: messages.where(F.col("topic") == feed.name) for feed in FEEDS}
+
+
+def run_from_polls(responses: DataFrame, store: Store) -> Release:
+    """Publish the items of new responses, rebuild all layers from the topics, and export them."""
+    run_medallion(published_topics(publish_items(responses, store)), store)
+    return export_served(store)
+
+
 def deliver(store: Store, outbox: str, broker: Broker) -> None:
     """Send an outbox's new messages to the broker.
 
@@ -133,6 +158,15 @@ def poll_split_publish(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def poll_to_gold_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the whole chain from poll responses to served JSON; return the gold documents read back.
+
+    Of a name's items the last fetched counts, even from an incomplete poll. Unusable responses and
+    nameless items are quarantined, and running again into the same ``output`` changes nothing.
+    """
+    return exported_pairs(run_from_polls(read_responses(spark, data_dir), Store(spark, output)))
+
+
 def obstacle_republish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the stored obstacles to refill their topic; return the messages decoded again.
 

@@ -4,12 +4,15 @@ The jobs here serve what the main job has stored in ``output``, and build a data
 topics only if it is not there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.feeds import AIRPORTS, FEEDS, OBSTACLES, Feed
 from aerostrata.functions.binding import once
-from aerostrata.layers.gold import GOLD
+from aerostrata.functions.json_text import json_string, member_json, members_of
+from aerostrata.layers.gold import GOLD, Proximity, stacked_pairs
 from aerostrata.layers.processed import build_processed
 from aerostrata.layers.records import message_texts
 from aerostrata.operators.grouped import union_labelled
@@ -33,15 +36,52 @@ def read_served(release: Release, name: str) -> DataFrame:
     return release.read(name)
 
 
-def export_served(store: Store, names=tuple(SERVED)) -> Release:
-    """Replace ``<name>_json``, a folder of JSON documents, for each of the public datasets."""
+def json_documents(rows: DataFrame, feed: Feed | None, bookkeeping: bool = True) -> DataFrame:
+    """Each row of a public dataset as the text of a JSON object.
+
+    The undeclared fields of a ``feed``'s records become members of their own, with the type and
+    value that they were sent with. With ``bookkeeping``, the columns that the library adds for
+    itself are members too, and win over a field of the same name.
+    """
+    if feed is None or "record" not in rows.columns:
+        return rows.select(F.to_json(F.struct("*")).alias("value"))
+    columns = [column for column in rows.columns if bookkeeping or column in feed.declared]
+    stored = F.to_json(F.struct(*columns))
+    members = F.transform(
+        _other_members(F.col("record"), [*feed.declared, *columns]),
+        lambda member: F.concat_ws(":", json_string(member["field"]), member_json(member)),
+    )
+    opened = F.concat_ws(",", F.regexp_replace(stored, r"\}\z", ""), members)
+    return rows.select(F.concat(opened, F.lit("}")).alias("value"))
+
+
+def _other_members(document: Column, known: Sequence[str]) -> Column:
+    filled = F.filter(members_of(document), lambda member: F.isnotnull(member["kind"]))
+    return F.filter(filled, lambda member: ~member["field"].isin(*known))
+
+
+def export_served(store: Store, names=tuple(SERVED), bookkeeping: bool = True) -> Release:
+    """Replace ``<name>_json``, a folder of ``json_documents``, for each of the public datasets."""
+    feeds = {feed.processed: feed for feed in FEEDS}
     with store.release() as draft:
-        draft.replace_all(
-            {f"{name}_json": read_served(draft, name) for name in names}, format="json"
-        )
+        documents = {
+            f"{name}_json": json_documents(read_served(draft, name), feeds.get(name), bookkeeping)
+            for name in names
+        }
+        draft.replace_all(documents, format="text")
     return draft
 
 
+def exported_pairs(release: Release) -> DataFrame:
+    """Both gold datasets as one, parsed from their exported documents."""
+
+    def parsed(gold: Proximity) -> DataFrame:
+        document = F.from_json("value", release.read(gold.name).schema)
+        return release.read(f"{gold.name}_json").select(once(doc=document)).select("doc.*")
+
+    return stacked_pairs({gold: parsed(gold) for gold in GOLD})
+
+
 def mirror_served(release: Release, database: DocumentDatabase) -> None:
     """Replace a collection of the same name for each of the public datasets."""
     for name in SERVED:
@@ -88,26 +128,58 @@ def _with_datasets(spark: SparkSession, data_dir: str, output: str | None, names
 def dataset_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the public datasets as JSON; return the documents read back, with their key fields.
 
-    ``json`` is the document. The other columns are parsed from it, and are null for the datasets
-    that lack them.
+    ``json`` is the document, with the stored fields and the record's undeclared ones. The other
+    columns are parsed from it, and are null for the datasets that do not declare them.
     """
     release = export_served(_with_datasets(spark, data_dir, output, SERVED))
-    lines = {name: spark.read.text(release.folders(f"{name}_json")) for name in SERVED}
-    names = ("name", "airport_name", *(gold.other_name for gold in GOLD))
-    numbers = ("latitude", "upperLimit_value", "distance_km")
-    schema = ", ".join([f"{name} string" for name in names] + [f"{n} double" for n in numbers])
-    documents = union_labelled("dataset", lines).select("*", once(doc=F.from_json("value", schema)))
-    return documents.select(
-        "dataset",
-        F.coalesce("doc.name", "doc.airport_name").alias("name"),
-        F.coalesce(*(f"doc.{gold.other_name}" for gold in GOLD)).alias("other_name"),
-        "doc.latitude",
-        F.col("doc.upperLimit_value").alias("upper_limit"),
-        "doc.distance_km",
-        F.col("value").alias("json"),
+    airports, airspaces, obstacles = (feed.processed for feed in FEEDS)
+    fields = {
+        **dict.fromkeys((airports, obstacles), {"name": "name", "latitude": "latitude"}),
+        airspaces: {"name": "name", "upperLimit_value": "upper_limit"},
+    }
+    for gold in GOLD:
+        names = {"airport_name": "name", gold.other_name: "other_name"}
+        fields[gold.name] = names | {"distance_km": "distance_km"}
+
+    def parsed(name: str) -> DataFrame:
+        document = F.from_json("value", release.read(name).select(*fields[name]).schema)
+        lines = release.read(f"{name}_json").select("value", once(doc=document))
+        return lines.selectExpr("value AS json", "doc.*").withColumnsRenamed(fields[name])
+
+    return union_labelled("dataset", {name: parsed(name) for name in SERVED}).select(
+        "dataset", "name", "other_name", "latitude", "upper_limit", "distance_km", "json"
     )
 
 
+def served_undeclared_fields(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export the processed datasets for dashboards; return each undeclared field as read back.
+
+    A document holds its declared and its undeclared fields side by side and nothing else, so that a
+    client can address ``runways[0].designator``. ``json`` is a field's value, and ``text_value``
+    the content of a string.
+    """
+    names = [feed.processed for feed in FEEDS]
+    store = _with_datasets(spark, data_dir, output, names)
+    release = export_served(store, names, bookkeeping=False)
+
+    def undeclared(feed: Feed) -> DataFrame:
+        name = F.from_json("value", "name string")["name"]
+        documents = release.read(f"{feed.processed}_json").select("value", once(name=name))
+        member = F.col("member")
+        members = F.explode(_other_members(F.col("value"), feed.declared))
+        return documents.withColumn("member", members).select(
+            "name",
+            "member.field",
+            "member.kind",
+            F.when(member["kind"] == "string", member["text"]).alias("text_value"),
+            member_json(member).alias("json"),
+        )
+
+    return union_labelled("feed", {feed.name: undeclared(feed) for feed in FEEDS})
+
+
 def dataset_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The names in the first five rows of each public dataset.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.json_text import utf8_text
+from aerostrata.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -62,3 +63,23 @@ class DocumentDatabase:
 
     def _options(self, collection: str) -> dict[str, str]:
         return {"database": self.database, "collection": collection} | self.options
+
+
+@dataclass(frozen=True)
+class DocumentFolder:
+    """A folder that serves as a ``DocumentDatabase`` where there is no server."""
+
+    root: str
+
+    def documents(self, spark: SparkSession, collection: str) -> DataFrame:
+        """All documents of a collection as they are stored, each with its unique ``_id``."""
+        return Store(spark, f"{self.root}/{collection}").read(collection)
+
+    def read(self, spark: SparkSession, collection: str) -> DataFrame:
+        """All documents of a collection, without the id."""
+        return self.documents(spark, collection).drop("_id")
+
+    def replace(self, collection: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of a collection's documents, all at once."""
+        documents = rows.select(F.expr("uuid()").alias("_id"), "*")
+        Store(rows.sparkSession, f"{self.root}/{collection}").replace(collection, documents)

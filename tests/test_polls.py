@@ -1,6 +1,9 @@
+import json
+
 from aerostrata.plans import polls
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
+from tests.support.made_up import write_tables
 from tests.support.plain import grouped
 
 
@@ -64,3 +67,30 @@ def test_poll_completeness(spark, tables):
         failed = len(responses) - len(usable)
         expected.append((*poll, len(responses), failed, *found, *announced, found == announced))
     assert_rows(polls.poll_completeness(spark, tables.folder), expected)
+
+
+def test_polls_reach_the_served_gold_documents(spark, tables, tmp_path):
+    pages = [
+        {"feed": feed, "fetched_at": m.msg_time, "body": json.dumps({"items": m.objects})}
+        for feed in plain.FEEDS
+        for m in tables.messages(feed)
+    ]
+    responses = [page | {"response_id": no, "status_code": 200} for no, page in enumerate(pages)]
+    tables = plain.Tables(write_tables(tmp_path, poll_responses=responses + responses[:20]))
+    current = {feed: {} for feed in plain.FEEDS}
+    in_order = sorted(tables.responses(), key=lambda r: (r.fetched_at, r.response_id))
+    for r in filter(page_of, in_order):
+        items = (item for item in page_of(r)["items"] if isinstance(item, dict))
+        for feature in (plain.feature(r.feed, item) for item in items):
+            if feature.name is not None and r.feed in current:
+                current[r.feed][feature.name] = feature
+    airports = current["airports"].values()
+    assert_rows(
+        polls.poll_to_gold_run(spark, tables.folder),
+        [
+            (dataset, airport.name, airport.country, other.name, other.type, km)
+            for dataset, (feed, radius_km) in plain.GOLD.items()
+            for airport, near in plain.neighbours(airports, current[feed].values(), radius_km)
+            for km, other in near
+        ],
+    )

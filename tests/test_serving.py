@@ -1,8 +1,11 @@
 import pytest
 
-from aerostrata.plans import serving
+from aerostrata import feeds
+from aerostrata.plans import document_store, serving
+from aerostrata.sources.connectors import DocumentFolder
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
+from tests.support.made_up import message, write_tables
 from tests.support.plain import FEEDS, grouped
 
 
@@ -64,3 +67,44 @@ def test_exported_documents_lack_only_the_id(spark, tables, store):
     )
     lines = rows_of(spark.read.text(store.latest().folders("airport_docs_json")))
     assert not any("doc_id" in plain.loads(line) for (line,) in lines)
+
+
+def test_undeclared_fields_are_served_with_their_types_and_values(spark, tables):
+    kinds = {str: "string", bool: "boolean", list: "array", dict: "object"}
+    expected = {
+        (feed.name, r.name, field): (kinds.get(type(v), "number"), v if type(v) is str else None, v)
+        for feed in feeds.FEEDS
+        for r in tables.current(feed.name)
+        for field, v in r.fields.items()
+        if field not in feed.declared and v is not None
+    }
+    found = rows_of(serving.served_undeclared_fields(spark, tables.folder))
+    assert {row[:3]: (*row[3:5], plain.loads(row[5])) for row in found} == expected
+    assert len(found) == len(expected)
+
+
+def test_a_client_can_address_any_undeclared_field(spark, tmp_path, store):
+    extras = r'"runways":[{"designator":"09|\"L","length":1.10}],"record":"|1","[é]":1e400'
+    sent = [f'{{"name":"A","lat":"1","[é]":0,{extras},"Name":"4|"}}', '{"name":"B"}']
+    folder = write_tables(tmp_path, airport_messages=[message(*entry) for entry in enumerate(sent)])
+    serving.served_undeclared_fields(spark, folder, store.root)
+    assert_rows(
+        store.read("airports_processed_json"),
+        [(f'{{"name":"A","latitude":1.0,{extras},"Name":"4|"}}',), ('{"name":"B"}',)],
+    )
+
+    exported = serving.export_served(store, ["airports_processed"]).read("airports_processed_json")
+    document = plain.loads(min(rows_of(exported))[0])
+    assert document["runways"][0]["designator"] == '09|"L' and document["record"] == sent[0]
+
+
+def test_document_store_holds_all_layers_of_the_last_load(spark, tables, store):
+    raw = {(f"{feed}_raw", m.text, None, None, None) for feed in FEEDS for m in tables.rows(feed)}
+    served = [(row[0], None, *row[1:3], row[-1]) for row in served_rows(tables)]
+    exported = document_store.document_store_run(spark, tables.folder, store.root)
+    assert_rows(exported, [*raw, *served])
+
+    stored = DocumentFolder(f"{store.root}/_collections").documents(spark, "obstacles_raw")
+    lines = rows_of(spark.read.text(store.latest().folders("obstacles_raw_documents")))
+    assert stored.select("_id").distinct().count() == len(lines)
+    assert not any("_id" in plain.loads(line) for (line,) in lines)
