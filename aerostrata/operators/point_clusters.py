@@ -1,6 +1,7 @@
 """Clusters of points that are connected by chains of close neighbours."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,24 +26,29 @@ from aerostrata.scratch import Measured, cut_lineage, measured
 SCOUTS = 8
 
 
-def chain_clusters(points: DataFrame, point_id: str, link_km: float) -> DataFrame:
+def chain_clusters(
+    points: DataFrame, point_id: str, link_km: float, on: Sequence[str] = ()
+) -> DataFrame:
     """Each located point's id with a ``cluster`` label; links are strictly under ``link_km``.
 
+    Only points that are equal in the ``on`` columns, which must not be null, are linked.
+
     The pairs within a crowded place are never listed. Points are grouped in cubes so small that
     each is a cluster in itself, and cubes are linked through a few *scouts* each. That can only
     miss a link between two full cubes, so those that are still apart then get a closer look.
     """
     if not link_km > 0:
         raise ValueError("the link distance must be positive")
-    cube = F.concat_ws(" ", *own_cube(0.99 * chord(link_km) / math.sqrt(3)).values())
+    cube = F.concat_ws(" ", *own_cube(0.99 * chord(link_km) / math.sqrt(3)).values(), *on)
     located = cut_lineage(with_vector(points).withColumns({"cube": cube, "cluster": cube}))
+    firsts = first_per_key(located, ["cube"], [point_id], SCOUTS)
     scouts = measured(
-        first_per_key(located, ["cube"], [point_id], SCOUTS).select("cube", "place", *POSITION),
+        firsts.select("cube", "place", *POSITION, *on),
         full_cubes=F.count_if(F.col("place") == SCOUTS),
     )
-    sources = scouts.rows.selectExpr("cube AS src", *POSITION)
+    sources = scouts.rows.selectExpr("cube AS src", *POSITION, *on)
     links = (
-        distance_join(sources, located.selectExpr("cube AS dst", *POSITION), link_km)
+        distance_join(sources, located.selectExpr("cube AS dst", *POSITION, *on), link_km, on=on)
         .where("src != dst")
         .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .agg(F.min("latitude").alias("latitude"))
@@ -53,7 +59,7 @@ def chain_clusters(points: DataFrame, point_id: str, link_km: float) -> DataFram
         labelled = cut_lineage(labelled)
         full = scouts.rows.where(F.col("place") == SCOUTS).select("cube")
         crowd = balanced_join(labelled, full, ["cube"])
-        apart = measured(_full_cubes_apart(crowd, link_km))
+        apart = measured(_full_cubes_apart(crowd, link_km, on))
         if apart.count:
             labelled = _relabelled(labelled, connected_components(_touching(apart, crowd, link_km)))
     return labelled.select(point_id, "cluster")
@@ -64,10 +70,10 @@ def _relabelled(points: DataFrame, roots: DataFrame) -> DataFrame:
     return merged.withColumn("cluster", F.coalesce("root", "cluster")).drop("root")
 
 
-def _full_cubes_apart(points: DataFrame, link_km: float) -> DataFrame:
+def _full_cubes_apart(points: DataFrame, link_km: float, on: Sequence[str]) -> DataFrame:
     """Each full ``cube`` with every full cube of another cluster ``facing`` it, and its ball."""
     full = cut_lineage(
-        points.groupBy("cube", "cluster")
+        points.groupBy("cube", "cluster", *on)
         .agg(F.count("*").alias("size"), F.min(F.struct(*POSITION)).alias("at"), *bounding_ball())
         .where(F.col("size") > SCOUTS)
         .select("*", "at.*")
@@ -75,8 +81,8 @@ def _full_cubes_apart(points: DataFrame, link_km: float) -> DataFrame:
     )
     facing = full.withColumnsRenamed({"cube": "facing", "cluster": "facing_cluster"})
     # Any two points of a cube are under one link apart, so those of linked cubes under three.
-    near = distance_join(full.select("cube", "cluster", *POSITION), facing, 3 * link_km)
-    return near.where("cluster != facing_cluster").drop("cluster", "distance_km", *POSITION)
+    near = distance_join(full.select("cube", "cluster", *POSITION, *on), facing, 3 * link_km, on=on)
+    return near.where("cluster != facing_cluster").drop("cluster", "distance_km", *POSITION, *on)
 
 
 def _touching(apart: Measured, points: DataFrame, link_km: float) -> DataFrame:
