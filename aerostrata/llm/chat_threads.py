@@ -1,9 +1,9 @@
 """Formatting chats by quotation linking.
 
-The sentences that a message quotes are hashed and joined to the earlier messages of its conversation
-that said them. That tells which message it answers; one that quotes nothing answers the message
-before it. The quotes are then dropped, and the messages are put in reply order: each is followed by
-its answers, oldest first, each of those with all that follows from it.
+The sentences that a message quotes are hashed and joined to the earlier messages of its
+conversation that said them. That tells which message it answers; one that quotes nothing answers
+the message before it. The quotes are then dropped, and the messages are put in reply order: each is
+followed by its answers, oldest first, each of those with all that follows from it.
 
 A message stays a row throughout, so no task ever holds a whole conversation, and the texts are
 shuffled once.
@@ -71,7 +71,7 @@ def thread_messages(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
 
 
 def _message_key() -> tuple[Column, Column]:
-    """Keys that are never null: the ``chat``, and the ``message``, which sorts in order of writing."""
+    """Keys that are never null: ``chat``, and ``message``, which sorts in order of writing."""
     message = F.struct(
         F.isnull("turn").alias("is_unplaced"),
         "turn",

@@ -45,10 +45,10 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     nodes. The wrappers are induced from the pages themselves unless earlier ones are given.
 
     Null or empty markup, or a page without an article, gives an empty text. Pages of any length or
-    depth are read whole. Pages without a URL count as one host. A host with one page, or only copies
-    of one, has no template. Repeated rows each give a row, and ids may be null or shared. Of equally
-    likely articles the first is taken. Other columns are ignored, and an empty table gives an empty
-    result.
+    depth are read whole. Pages without a URL count as one host. A host with one page, or only
+    copies of one, has no template. Repeated rows each give a row, and ids may be null or shared. Of
+    equally likely articles the first is taken. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     wrapped = looked_up(_hosted(pages), wrappers, ["host"], "page_id", "left")
@@ -58,7 +58,7 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Per ``host``: its ``sample`` page and the keys of its ``constant`` and ``site_wide`` nodes."""
+    """Per ``host``: its ``sample`` page and its ``constant`` and ``site_wide`` nodes."""
     hosted = _hosted(pages).where(F.col("html") != "")
     is_odd = ~F.octet_length("html").between(*_ORDINARY_BYTES)
     sample = F.min_by("html", F.struct(is_odd, F.xxhash64("html")))

@@ -29,7 +29,8 @@ UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
 MIN_SCORE = 0.4
 PREDICTION = (
-    "lang string, score double, letters long, spans array<struct<start long, end long, lang string>>"
+    "lang string, score double, letters long,"
+    " spans array<struct<start long, end long, lang string>>"
 )
 # The part of a language's n-gram frequencies that is taken from all languages together.
 _SMOOTHING = 0.01
@@ -141,7 +142,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _word_scores(
     words: pa.Array, model: LanguageModel, scripts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each word: its score per language, its number of letters, and whether it has candidates."""
+    """Each word's score per language, its number of letters, and whether it has candidates."""
     letters = letters_of(words, scripts)
     by_script = np.bincount(
         letters.word * SCRIPT_COUNT + letters.script, minlength=len(words) * SCRIPT_COUNT

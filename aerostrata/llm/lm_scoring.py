@@ -86,13 +86,10 @@ def learn_models(
         "long",
         min_count=2,
     )
-    weighted = pairs.select(
-        "key",
-        F.col("background").alias("count"),
-        *((F.greatest(F.col(m) - 1, F.lit(0)) * scale).alias(m) for m, scale in zip(MODELS, scales)),
-    )
-    context_loss = _context_loss(weighted, size)
-    return ModelPair(vocabulary, -np.log2(shares), context_loss, _gains(weighted, shares), totals[1])
+    weights = {m: F.greatest(F.col(m) - 1, F.lit(0)) * scale for m, scale in zip(MODELS, scales)}
+    weighted = pairs.withColumns({"count": F.col("background"), **weights})
+    context_loss, bigrams = _context_loss(weighted, size), _gains(weighted, shares)
+    return ModelPair(vocabulary, -np.log2(shares), context_loss, bigrams, totals[1])
 
 
 def cross_entropy_difference(docs: DataFrame, models: ModelPair) -> DataFrame:
@@ -203,9 +200,8 @@ class _Scorer:
             for loss, gains in zip(self.token_loss, self.gains)
         ]
         rare = pa.ListArray.from_arrays(running_total(places < 0)[starts], keys[places < 0])
-        return pa.record_batch(
-            [batch["doc_id"], np.diff(starts), *losses, rare], ["doc_id", "n_tokens", *MODELS, "rare"]
-        )
+        columns = [batch["doc_id"], np.diff(starts), *losses, rare]
+        return pa.record_batch(columns, ["doc_id", "n_tokens", *MODELS, "rare"])
 
 
 def _tokens(words: pa.Array) -> pa.Array:

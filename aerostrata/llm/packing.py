@@ -102,7 +102,7 @@ def _pieces(documents: DataFrame, max_length: int) -> DataFrame:
 
 
 def _bucketed(pieces: DataFrame, folder: str) -> DataFrame:
-    """Store the pieces by length, and add each one's ``place`` in its bucket and ``sequence_id``."""
+    """Store the pieces by length, and add their ``place`` in the bucket and ``sequence_id``."""
     # A task's pieces of one length get consecutive serial numbers.
     numbered = pieces.sortWithinPartitions("length", "doc_id", "start").withColumns(
         {"task": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}

@@ -109,7 +109,7 @@ def _judged(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: float)
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    """Add a hash per word: of it (``singles``), of its end (``endings``), and of it and the next."""
+    """Add the hashes of the ``singles``, ``pairs`` and ``endings`` of words, one per word."""
     singles = F.transform("words", lambda word: F.xxhash64(word))
     endings = F.transform("words", lambda word: F.xxhash64(F.substring(word, -2, 2), F.lit(0)))
     following = F.slice("singles", 2, F.size("singles"))

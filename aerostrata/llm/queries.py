@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the one that stays of its exact copies, and a digest of what was compared."""
+    """Every document with the one of its exact copies that stays, and a digest of its text."""
     docs = read_table(spark, data_dir, "documents")
     digests = docs.select(document_key(), F.sha2(normalised("text"), 256).alias("text_sha256"))
     groups = exact_duplicates(docs).join(digests.distinct().hint("merge"), "doc")
@@ -55,7 +55,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of the corpus's size takes from every document, in three epochs at most."""
+    """The words that a mix as large as the corpus takes from every document."""
     allotted = allot(read_table(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS))
     return allotted.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
@@ -84,7 +84,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threaded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of every conversation in reply order, without quotes and formatted for training."""
+    """Every message in reply order, without quotes and formatted for training."""
     return thread_messages(read_table(spark, data_dir, "conversations"))
 
 

@@ -1,4 +1,4 @@
-"""Reading the quotations in a message, which mail and chat mark with ``>`` at the start of a line."""
+"""Reading quotations, which mail and chat mark with ``>`` at the start of a line."""
 
 import re
 from collections.abc import Iterator
@@ -26,7 +26,7 @@ def passages(texts: pa.Array) -> pa.Array:
 
 
 def own_texts(texts: pa.Array) -> pa.Array:
-    """Each text without its quotes and the lines that introduce them. Other texts stay as they are."""
+    """Each text without its quotes and the lines that introduce them. Others stay unchanged."""
     return pa.array([_own_text(text.as_py()) for text in texts], pa.string())
 
 

@@ -12,7 +12,7 @@ Pairs = list[tuple[int, int]]
 
 
 class TreeMatcher:
-    """Matches the trees of one page and its sample, remembering the score of each pair of shapes."""
+    """Matches one page with its sample, remembering the score of each pair of shapes."""
 
     def __init__(self) -> None:
         self._scores: dict[tuple[int, int], int] = {}

@@ -3,8 +3,9 @@
 A host's paths form a tree of segments. Segments that vary from page to page (numbers, identifiers,
 and any segment that few pages share) become wildcards. Sibling branches whose labelled pages are
 bad about equally often are then merged, level by level, so that they pool their labels. What is
-left are templates like ``/*/tag/{n}``. A template is rejected if its purity, the share of good pages
-among its labelled ones, is low after smoothing towards its host and, through that, the whole crawl.
+left are templates like ``/*/tag/{n}``. A template is rejected if its purity, the share of good
+pages among its labelled ones, is low after smoothing towards its host and, through that, the whole
+crawl.
 """
 
 from collections.abc import Sequence
@@ -56,8 +57,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path, and is judged with its like.
     Paths of any length and depth are used whole. Without labels all purities are 1, and a purity
-    right at the threshold is allowed. Repeated rows each give a row and a label, and ids may be null
-    or shared. Other columns are ignored, and an empty table gives an empty result.
+    right at the threshold is allowed. Repeated rows each give a row and a label, and ids may be
+    null or shared. Other columns are ignored, and an empty table gives an empty result.
     """
     located = pages.select(
         "page_id", url_host("url").alias("host"), url_path("url").alias("path"), "is_good"
