@@ -33,7 +33,9 @@ from aerostrata.scratch import scratch_table
 # A word is in the vocabulary if the target has it twice and in this share of its tokens, which
 # also bounds the vocabulary by the inverse. All other words are scored as one unknown word.
 MIN_WORD_SHARE = 2.0**-18
-PRIOR = 500.0
+# How many bigrams the single-word model is worth after each context. With far fewer, the background
+# learns by heart any document that has a copy, and such documents score like junk.
+PRIOR = 10_000.0
 MODELS = ("target", "background")
 # The first ids: the boundary, which precedes and ends every text, and the unknown word.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
