@@ -25,6 +25,8 @@ _DESCRIPTIVE = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Several links that make up this share of an element's text are a menu.
 _MENU_LINK_SHARE = 0.7
+# A block with this much text outside links is prose, whatever its tag.
+_PROSE_CHARS = 80
 # When the article is sought, text under the headline counts more and template text far less.
 _HEADLINED_WEIGHT = 5.0
 _CONSTANT_WEIGHT = 0.001
@@ -39,23 +41,30 @@ def article_texts(root: Node, constant: Container[Node], site_wide: Container[No
     leaves = [leaf for leaf in _unmarked_leaves(root, root) if leaf not in site_wide]
     if not leaves:
         return []
-    headlines = [leaf for leaf in leaves if leaf.parent.tag == "h1"]
-    headlines = [leaf for leaf in headlines if leaf not in constant] or headlines
-    box = _heaviest_box(leaves, headlines, constant)
-    inside = {node for element in box for node in element.walk()}
+    headline = _headline(leaves, root.text, constant)
+    inside = {node for part in _heaviest_box(leaves, headline, constant) for node in part.walk()}
     article = [leaf for leaf in leaves if leaf in inside]
 
     varying = [leaf for leaf in article if leaf not in constant]
     if any(leaf.parent.tag not in HEADINGS for leaf in varying) and len(varying) < len(article):
         styles = set(map(_style, varying))
         article = [leaf for leaf in article if _style(leaf) in styles]
-    if not any(leaf.parent.tag == "h1" for leaf in article):
-        before = set(leaves[: leaves.index(article[0])])
-        above = [leaf for leaf in headlines if leaf in before and leaf not in constant]
-        article = above[-1:] + article
+    if headline and headline not in constant and leaves.index(headline) < leaves.index(article[0]):
+        article.insert(0, headline)
     return [leaf.text for leaf in article]
 
 
+def _headline(leaves: list[Node], title: str, constant: Container[Node]) -> Node | None:
+    """The longest heading that the title repeats, or else the first ``h1``; varying ones first."""
+    headings = (leaf for leaf in leaves if leaf.parent.tag in HEADINGS)
+    candidates = [leaf for leaf in headings if leaf.parent.tag == "h1" or leaf.text in title]
+
+    def claim(leaf: Node) -> tuple:
+        return leaf not in constant, _home(leaf).tag == "article", (leaf.text in title) * leaf.chars
+
+    return max(candidates, key=claim, default=None)
+
+
 def _unmarked_leaves(node: Node, root: Node) -> Iterator[Node]:
     """The leaves that no element marks as furniture. Of an article's header, the headings stay."""
     for child in node.children:
@@ -84,10 +93,15 @@ def _name_words(node: Node) -> set[str]:
 def _is_menu(node: Node) -> bool:
     is_linked = node.links > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars
     return is_linked and not any(
-        below.tag in ("p", "h1") and below.link_chars < below.chars / 2 for below in node.walk()
+        _is_prose(below) or (below.tag in ("p", "h1") and below.link_chars < below.chars / 2)
+        for below in node.walk()
     )
 
 
+def _is_prose(node: Node) -> bool:
+    return node.tag == TEXT and node.chars - node.link_chars >= _PROSE_CHARS
+
+
 def _wraps_page(node: Node, root: Node) -> bool:
     """Whether an element holds the headline and most of the page's prose, whatever it is called."""
     is_most = 2 * (node.chars - node.link_chars) > root.chars - root.link_chars
@@ -102,28 +116,36 @@ def _belongs_to_article(header: Node, words: set[str]) -> bool:
     return is_named_so or any(above.tag in ("article", "main") for above in header.ancestors())
 
 
-def _heaviest_box(leaves: list[Node], headlines: list[Node], constant: Container[Node]) -> set[Node]:
-    """The layout elements that hold most of the varying prose. Like siblings count together."""
+def _heaviest_box(
+    leaves: list[Node], headline: Node | None, constant: Container[Node]
+) -> set[Node]:
+    """The elements that hold most of the varying prose. Like siblings count together."""
+    if headline and _home(headline).tag == "article":
+        return {_home(headline)}
     homes = [_home(leaf) for leaf in leaves]
     boxes = [
         (home.parent, home.label) if home.names or home.tag == "section" else home for home in homes
     ]
     headlined = set()
-    if headlines:
-        first = next((h for h in headlines if _home(h).tag == "article"), headlines[0])
-        if _home(first).tag == "article":
-            return {_home(first)}
-        place = leaves.index(first)
-        headlined = set(boxes[place : place + 2])
+    if headline:
+        place = leaves.index(headline)
+        below = (boxes[no] for no in range(place + 1, len(leaves)) if _is_prose(leaves[no]))
+        headlined = {*boxes[place : place + 2], next(below, None)}
 
     weights: Counter = Counter()
     for leaf, home, box in zip(leaves, homes, boxes):
         is_likely = box in headlined or home.tag in ("article", "main")
         weight = _HEADLINED_WEIGHT if is_likely else 1.0
-        weight *= _CONSTANT_WEIGHT if leaf in constant or leaf.parent.tag == "h1" else 1.0
+        weight *= _CONSTANT_WEIGHT if leaf in constant or leaf is headline else 1.0
         weights[box] += weight * (leaf.chars - leaf.link_chars)
     heaviest = max(weights, key=weights.get)
-    return {home for home, box in zip(homes, boxes) if box == heaviest}
+    parts = {home for home, box in zip(homes, boxes) if box == heaviest}
+
+    # Subheadings and lead paragraphs may stand beside the parts and not in them.
+    around = next(iter(parts)).parent
+    if around and (around.parent or len(parts) > 1) and around.tag != "tr":
+        parts |= {child for child in around.children if child.tag in PROSE_TAGS}
+    return parts
 
 
 def _home(leaf: Node) -> Node:

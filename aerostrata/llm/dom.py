@@ -105,7 +105,7 @@ def parse(html: str) -> Node:
         elif tag not in unended and not attributes.endswith("/"):
             if end := _END_TAGS[tag].search(html, place):
                 if tag == "title":
-                    builder.root.text = html[place : end.start()]
+                    builder.root.text = " ".join(unescape(html[place : end.start()]).split())
                 place = end.end()
             elif tag in ("script", "style"):
                 place = len(html)
