@@ -6,8 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-# The text that a task works on at once. Only a single longer text makes a larger portion.
+# The text that a task works on at once. Only its last text makes a portion larger.
 PORTION_BYTES = 4_000_000
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -24,10 +25,20 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand tasks about one portion at a time, unless the session names its own size.
+
+    By default a batch is 10,000 texts, and an executor holds several copies of it outside its heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, PORTION_BYTES)
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive slices that hold all the texts, about ``size`` bytes each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    firsts = np.unique(ends // size, return_index=True)[1].tolist()
+    starts = running_total(pc.binary_length(texts).to_numpy())[:-1]
+    firsts = np.unique(starts // size, return_index=True)[1].tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 

@@ -12,6 +12,7 @@ shuffled once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.llm.batches import keep_batches_small
 from aerostrata.llm.quotes import PASSAGES, own_texts, passages
 from aerostrata.llm.salting import salted_join
 from aerostrata.llm.text import valid_text, whole_text
@@ -40,6 +41,7 @@ def thread_messages(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
     messages that share a turn are ordered by role and a hash of the text. Repeated rows count once.
     Other columns are ignored, and an empty table gives an empty result.
     """
+    keep_batches_small(messages.sparkSession)
     keyed = messages.select(*_message_key(), valid_text("text").alias("text"))
     parsed = keyed.select("chat", "message", F.arrow_udf(passages, PASSAGES)("text").alias("said"))
     said = scratch_table(parsed.dropDuplicates(["chat", "message"]))

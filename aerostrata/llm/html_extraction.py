@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.llm.article import article_texts
+from aerostrata.llm.batches import keep_batches_small
 from aerostrata.llm.dom import HEADINGS, TEXT, Node, parse
 from aerostrata.llm.salting import looked_up
 from aerostrata.llm.text import url_host, valid_text
@@ -90,6 +91,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
+    keep_batches_small(pages.sparkSession)
     return pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),

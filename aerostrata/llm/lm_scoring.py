@@ -25,7 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata import limits
-from aerostrata.llm.batches import WHITE_SPACE, portions, running_total, split_words
+from aerostrata.llm.batches import (
+    WHITE_SPACE,
+    keep_batches_small,
+    portions,
+    running_total,
+    split_words,
+)
 from aerostrata.llm.sharing import broadcast
 from aerostrata.llm.text import valid_text
 from aerostrata.scratch import scratch_table
@@ -65,6 +71,7 @@ def learn_models(
 
     Tokens are what white space separates, in lower case. Without target text every word is unknown.
     """
+    keep_batches_small(background.sparkSession)
     words = _counted(target, background, _count_words, "string")
     totals = [total or 0 for total in words.agg(*map(F.sum, MODELS)).first()]
     is_known = F.col("target") >= max(2.0, min_word_share * totals[0])
@@ -104,6 +111,7 @@ def cross_entropy_difference(docs: DataFrame, models: ModelPair) -> DataFrame:
     that share an id, or have none, are scored together, so repeated rows add tokens but leave the
     score as it is. Other columns are ignored, and an empty table gives an empty result.
     """
+    keep_batches_small(docs.sparkSession)
     # No more than ``room`` bigrams can each make up one ``room``-th of the background.
     room = limits.BROADCAST_BYTES // _ENTRY_BYTES
     is_frequent = F.col("count").cast("double") * room > models.background_tokens
