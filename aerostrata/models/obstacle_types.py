@@ -54,9 +54,16 @@ def fit_types(training: DataFrame, draft: Draft) -> None:
     indexer = StringIndexer(inputCol="label", outputCol="class").fit(training)
     labels, folder = list(indexer.labels), f"_models/{MODEL}/{uuid.uuid4().hex}"
     if len(labels) > 1:
-        # The trees must be deep enough to have leaves for every type. Spark allows 30 levels.
-        depth = min(max(8, 2 * len(labels).bit_length()), 30)
-        forest = RandomForestClassifier(labelCol="class", numTrees=10, maxDepth=depth, seed=0)
+        # Every type needs leaves of its own. So the splits are balanced, the depth follows the
+        # types up to Spark's 30 levels, and a node sees enough features to find a useful one.
+        forest = RandomForestClassifier(
+            labelCol="class",
+            numTrees=10,
+            maxDepth=min(max(8, 2 * len(labels).bit_length()), 30),
+            impurity="entropy",
+            featureSubsetStrategy="0.75",
+            seed=0,
+        )
         forest.fit(indexer.transform(training)).save(f"{draft.store.root}/{folder}")
     draft.progress[MODEL] = {"labels": labels, "folder": folder}
 
