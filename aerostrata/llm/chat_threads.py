@@ -85,7 +85,7 @@ def _message_key() -> tuple[Column, Column]:
 
 def _quoted_parents(said: DataFrame) -> DataFrame:
     """For each message with quotes, its counts of passages and the ``parent`` they point to."""
-    sentences = said.select("chat", "message", F.inline(F.array_distinct("said")))
+    sentences = said.select("chat", "message", F.inline("said"))
     wanted = sentences.where("level > 0").select("chat", "hash").distinct()
     met = salted_join(sentences, wanted, ["chat", "hash"], "message")
     # A running maximum pairs each quote with one original, however often a sentence was said.

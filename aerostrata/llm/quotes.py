@@ -17,12 +17,12 @@ _UNSPOKEN = re.compile(r"[\W_]+")
 
 
 def passages(texts: pa.Array) -> pa.Array:
-    """Each text's sentences, as their quote ``level`` (0 for its own), ``hash`` and ``weight``.
+    """Each text's distinct sentences, as quote ``level`` (0: its own), ``hash`` and ``weight``.
 
     Only letters and digits count, without case, so a quote may be wrapped anew or cut down to some
     of its sentences and still match.
     """
-    return pa.array([list(_passages(text.as_py())) for text in texts], pa.list_(_PASSAGE))
+    return pa.array([sorted(set(_passages(text.as_py()))) for text in texts], pa.list_(_PASSAGE))
 
 
 def own_texts(texts: pa.Array) -> pa.Array:
