@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aerostrata.feeds import FEEDS, Feed
 from aerostrata.layers.inference import as_columns, infer_fields
 from aerostrata.layers.processed import latest_per_name, typed
+from aerostrata.layers.raw import replace_raw
 from aerostrata.layers.records import message_texts, verbatim_records, with_fields
 from aerostrata.operators.grouped import union_labelled
 from aerostrata.scratch import cut_lineage
@@ -33,8 +34,8 @@ def run_flat(topics: dict[Feed, DataFrame], store: Store) -> Release:
     """Replace each feed's flat raw dataset and the processed dataset built from it."""
 
     def write(feed: Feed) -> None:
-        raw = draft.replace(feed.raw, flat_documents(topics[feed], feed))
-        draft.replace(feed.processed, typed(raw, feed))
+        replace_raw(draft, feed, flat_documents(topics[feed], feed))
+        draft.replace(feed.processed, typed(draft.read(feed.raw), feed))
 
     with store.release() as draft:
         in_parallel(store.spark, write, topics)

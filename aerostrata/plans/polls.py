@@ -1,7 +1,8 @@
 """The producer's side: poll responses and stored documents become messages.
 
 Messages go to an *outbox*: a stored dataset with one folder per topic, in the columns that
-``deliver`` sends on to a broker (``topic``, and binary ``key`` and ``value``).
+``deliver`` sends on to a broker (``topic``, and binary ``key`` and ``value``), and with the
+``release_no`` that added them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,7 @@ def publish_pages(responses: DataFrame, store: Store) -> DataFrame:
             F.col("feed").alias("topic"),
             F.lit(None).cast("binary").alias("key"),
             F.col("body").cast("binary").alias("value"),
+            F.lit(draft.number).alias("release_no"),
         )
         draft.append(PAGE_OUTBOX, messages, slice_by=F.col("topic"))
     return draft.read(PAGE_OUTBOX)
@@ -81,6 +83,7 @@ def publish_items(responses: DataFrame, store: Store) -> DataFrame:
                 F.col("feed").alias("topic"),
                 F.from_json("item", "name string")["name"].cast("binary").alias("key"),
                 F.col("item").cast("binary").alias("value"),
+                F.lit(draft.number).alias("release_no"),
             )
         )
         rejected = pages.where(F.isnotnull("reason")).select(*responses.columns, "reason")
@@ -120,9 +123,9 @@ def deliver(store: Store, outbox: str, broker: Broker) -> None:
     What was sent is noted afterwards, so a run that stops in between sends it again.
     """
     with store.release() as draft:
-        sent = draft.progress.get(f"deliver:{outbox}", [])
-        broker.publish(draft.read_except(outbox, sent))
-        draft.progress[f"deliver:{outbox}"] = draft.datasets[outbox]["folders"]
+        sent = draft.progress.get(f"deliver:{outbox}", 0)
+        broker.publish(draft.read(outbox).where(F.col("release_no") > sent))
+        draft.progress[f"deliver:{outbox}"] = draft.number
 
 
 def as_messages(documents: DataFrame, topic: str) -> DataFrame:

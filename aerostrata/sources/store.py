@@ -77,11 +77,6 @@ class Release:
         untouched = rows.join(changes, key, "anti")
         return untouched.select(rows.columns).union(winners.select(rows.columns))
 
-    def read_except(self, name: str, left_out: Collection[str]) -> DataFrame:
-        """A dataset without some of its folders, which are named relative to the root."""
-        skipped = {f"{self.store.root}/{folder}" for folder in left_out}
-        return self._load(name, [folder for folder in self.folders(name) if folder not in skipped])
-
     def _changes(self, name: str) -> DataFrame:
         folders = [f"{self.store.root}/{folder}" for folder in self.datasets[name]["changes"]]
         return self._load(name, folders, (DELETED, "boolean"), ("_change_no", "long"))
@@ -129,8 +124,7 @@ class Draft(Release):
     def append(self, name: str, rows: DataFrame, *, slice_by: Column | None = None) -> DataFrame:
         """Add ``rows`` to a dataset, which need not exist yet, and return them as stored."""
         added = self.replace_slices(name, rows, slice_by, ())
-        if slice_by is None:
-            self._fold_small_folders(name)
+        self._fold_small_folders(name, slice_by)
         return added
 
     def upsert(
@@ -201,13 +195,14 @@ class Draft(Release):
         # Three digits to a folder keep every listing short, however many releases there are.
         self._record(f"_releases/{self.number:011,d}.json".replace(",", "/"))
 
-    def _fold_small_folders(self, name: str) -> None:
+    def _fold_small_folders(self, name: str, slice_by: Column | None = None) -> None:
         """When appends have left many folders, rewrite the smaller half of them as one."""
         folders = self.datasets[name]["folders"]
         if len(folders) >= limits.FOLD_EVERY:
-            large = sorted(folders, key=self._size)[len(folders) // 2 + 1 :]
-            small = self.read_except(name, large).hint("rebalance")
-            self._set(name, small, large + self._write(name, small), "parquet")
+            by_size, half = sorted(folders, key=self._size), len(folders) // 2 + 1
+            small = self._load(name, [f"{self.store.root}/{folder}" for folder in by_size[:half]])
+            folded = self._write(name, small.hint("rebalance"), slice_by)
+            self._set(name, small, by_size[half:] + folded, "parquet")
 
     def _fold_changes(self, name: str) -> None:
         """Rewrite the changes as one folder, or with the rest once they are half its size."""

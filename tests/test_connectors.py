@@ -34,7 +34,7 @@ def test_topic_is_read_from_its_earliest_message(spark, broker, monkeypatch):
     assert_rows(messages.drop("msg_time"), [(3, 7, "A", b"{}")])
 
 
-def test_outbox_messages_are_delivered_once(spark, odd, store, broker):
+def test_outbox_messages_are_delivered_once_even_if_folded(spark, odd, store, broker, as_if_huge):
     responses = read_responses(spark, odd.folder)
     for visible in (responses.where("response_id < 20"), responses):
         outbox = polls.publish_pages(visible, store)
@@ -42,7 +42,7 @@ def test_outbox_messages_are_delivered_once(spark, odd, store, broker):
     polls.deliver(store, polls.PAGE_OUTBOX, broker)
     assert_rows(
         spark.read.parquet(broker.options["path"]),
-        [(f"test_{topic}", key, value) for _, topic, key, value in rows_of(outbox)],
+        [(f"test_{topic}", key, value) for _, topic, key, value, _ in rows_of(outbox)],
     )
 
 
