@@ -15,10 +15,12 @@ _FURNITURE_TAGS = frozenset("nav aside footer menu dialog".split())
 _HEADER_WORDS = frozenset("header masthead".split())
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pagination pager"
-    " footer foot contentinfo copyright sidebar side aside complementary widget related recommended"
+    " footer foot contentinfo copyright disclaimer byline"
+    " sidebar side aside rail complementary widget related recommended popular trending"
     " ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner"
-    " cookie cookies consent gdpr notice alert dialog popup modal newsletter subscribe signup login"
-    " search share sharing social comment comments commentlist reply replies respond".split()
+    " cookie cookies consent gdpr notice notices announcement alert dialog popup modal overlay"
+    " newsletter subscribe subscription signup login search share sharing social"
+    " comment comments commentlist disqus reply replies respond responses"
 )
 # Classes that describe an element's state or topic, like ``has-sidebar``, and not what it is.
 _DESCRIPTIVE = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
