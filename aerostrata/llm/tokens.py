@@ -1,12 +1,12 @@
 """Texts as token ids, stored as training jobs read them: little-endian unsigned 32-bit integers."""
 
 import os
+import re
+import string
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from pathlib import Path
 from struct import pack
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,8 +21,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A worker remembers the ids of so many words of up to so many characters.
 _KNOWN_WORDS = 600_000
 _KNOWN_WORD_LENGTH = 40
-# The tokenizer needs about a hundred times the size of a text, so it gets this much at a time.
-_ENCODED_BYTES = 100_000
+# All versions of Unicode in use agree on which characters below this one are letters.
+_SETTLED_LETTERS = "\u0500"
+# Byte-level models write each byte that does not print as one of the characters from U+0100 on.
+_UNPRINTED_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTED_BYTES)}
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -46,46 +49,58 @@ def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id long, ids binary")
 
 
-@dataclass
 class Encoder:
     """A tokenizer that is asked about a word only once, if that cannot change the ids."""
 
-    tokenizer: Tokenizer
-    known: dict[str, bytes] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.tokenizer = tokenizer
+        self._known: dict[str, bytes] = {}
+        self._symbols = [_BYTE_SYMBOLS.get(byte, byte) for byte in range(256)]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
         if not self._works_word_by_word():
-            return pa.array(self._ask(texts), pa.binary())
+            return pa.array([self._text_ids(text.as_py()) for text in texts], pa.binary())
         words = split_words(texts)
-        spellings = words.distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self.known.get, spellings))
-        unknown = np.array([place for place, found in enumerate(ids) if found is None], np.int64)
-        for place, found in zip(unknown.tolist(), self._ask(words.distinct.take(unknown))):
-            ids[place] = found
-            if len(self.known) < _KNOWN_WORDS and len(spellings[place]) <= _KNOWN_WORD_LENGTH:
-                self.known[spellings[place]] = found
-        in_order = pa.array(ids, pa.binary()).take(words.codes)
-        return pc.binary_join(pa.ListArray.from_arrays(words.starts, in_order), b"")
-
-    def _ask(self, texts: pa.Array) -> Iterator[bytes]:
-        for rows in portions(texts, _ENCODED_BYTES):
-            spellings = texts[rows].to_numpy(zero_copy_only=False).tolist()
-            for encoding in self.tokenizer.encode_batch_fast(spellings, add_special_tokens=False):
-                yield pack(f"<{len(encoding)}I", *encoding.ids)
+        spellings, known = words.distinct.to_numpy(zero_copy_only=False).tolist(), self._known.get
+        ids = pa.array([known(word) or self._word_ids(word) for word in spellings], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.starts, ids.take(words.codes)), b"")
+
+    def _text_ids(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        stem = word.rstrip(string.punctuation)
+        letters = stem.removeprefix(" ")
+        if not letters.isalpha() or not (letters.isascii() or max(letters) < _SETTLED_LETTERS):
+            ids = self._text_ids(word)
+        elif stem != word:
+            parts = (stem, word[len(stem) :])
+            ids = b"".join([self._known.get(part) or self._word_ids(part) for part in parts])
+        else:
+            # Letters are never split up before the merges, so the model can have them directly.
+            spelled = word.encode().decode("latin-1").translate(self._symbols)
+            ids = _packed([token.id for token in self.tokenizer.model.tokenize(spelled)])
+        if len(self._known) < _KNOWN_WORDS and len(word) <= _KNOWN_WORD_LENGTH:
+            self._known[word] = ids
+        return ids
 
     def _works_word_by_word(self) -> bool:
-        """Plain byte-level tokenizers never join a word with the white space that follows it."""
+        """Plain byte-level tokenizers never join letters with punctuation or white space after."""
         splitter = self.tokenizer.pre_tokenizer
-        added = self.tokenizer.get_added_tokens_decoder().values()
         return (
             self.tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+            and all(
+                re.fullmatch(r"[<\[]\S*", token.content) and not (token.rstrip or token.single_word)
+                for token in self.tokenizer.get_added_tokens_decoder().values()
+            )
         )
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)

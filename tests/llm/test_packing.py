@@ -38,6 +38,12 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, texts):
     assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_letter_that_takes_the_short_way_gets_the_tokenizers_ids():
+    texts, plain = [f"x {chr(code)}y{chr(code)}'." for code in range(0x520)], tokenizer()
+    found = map(decoded, Encoder(tokenizer()).encode(pa.array(texts)).to_pylist())
+    assert list(found) == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_sequences_are_powers_of_two_and_add_up_to_the_documents(spark, tmp_path):
     texts = [None, "", " ", "日本語 😀", " a" * 2047, " a" * 2046, " a" * 2048, prose(0, 60_000)]
     rows = list(enumerate(texts + [prose(n, 7 * n) for n in range(60)]))
