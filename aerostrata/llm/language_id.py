@@ -19,7 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.llm.batches import PORTION_BYTES, portions, running_total, split_words
+from aerostrata.llm.batches import (
+    PORTION_BYTES,
+    keep_batches_small,
+    portions,
+    running_total,
+    split_words,
+)
 from aerostrata.llm.letters import BUCKETS, SCRIPT_COUNT, letters_of, script_table
 from aerostrata.llm.sharing import broadcast
 from aerostrata.llm.text import valid_text
@@ -56,6 +62,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
     Repeated rows count as often as they occur, and an empty table gives a model of no languages.
     """
+    keep_batches_small(docs.sparkSession)
     labelled = docs.where(F.isnotnull("lang")).select(
         F.col("lang").cast("string"), valid_text("text").alias("text")
     )
@@ -94,9 +101,11 @@ def predicted_language(
     spans, as is every text if the model knows no language. A text in unknown scripts alone gets the
     commonest language, also with a score of 0. Ties go to the language that sorts first.
     """
-    shared = broadcast(SparkSession.active(), (model, script_table()))
+    spark = SparkSession.active()
+    keep_batches_small(spark)
+    shared = broadcast(spark, (model, script_table()))
     # Scores take room for every word and language.
-    portion_bytes = PORTION_BYTES * 4 // max(len(model.languages), 4)
+    portion_bytes = PORTION_BYTES * 2 // max(len(model.languages), 4)
 
     @F.arrow_udf(PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:

@@ -12,14 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from aerostrata.llm.batches import portions, split_words
+from aerostrata.llm.batches import keep_batches_small, portions, split_words
 from aerostrata.llm.sharing import broadcast
 from aerostrata.llm.text import valid_text
 
 ID_BYTES = 4
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A worker remembers the ids of so many words of up to so many characters.
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 400_000
 _KNOWN_WORD_LENGTH = 40
 # All versions of Unicode in use agree on which characters below this one are letters.
 _SETTLED_LETTERS = "\u0500"
@@ -34,6 +34,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     The file is in the format of the ``tokenizers`` library, and only the machine that plans the job
     reads it. It defaults to ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
     """
+    keep_batches_small(docs.sparkSession)
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     shared = broadcast(docs.sparkSession, Encoder(Tokenizer.from_file(str(file))))
 
