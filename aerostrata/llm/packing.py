@@ -78,10 +78,7 @@ def _pieces(documents: DataFrame, max_length: int) -> DataFrame:
     tokens = F.col("doc_tokens")
     lengths = F.concat(
         F.array_repeat(F.lit(max_length), F.expr(f"int(doc_tokens DIV {max_length})")),
-        F.filter(
-            F.lit([max_length >> halvings for halvings in range(1, max_length.bit_length() + 1)]),
-            lambda length: tokens.bitwiseAND(length) > 0,
-        ),
+        F.lit([max_length >> halvings for halvings in range(1, max_length.bit_length() + 1)]),
     )
     length = F.col("length").cast("long")
     # A shorter piece starts where the higher bits of the document's length end.
@@ -91,6 +88,7 @@ def _pieces(documents: DataFrame, max_length: int) -> DataFrame:
     return (
         documents.withColumn("doc_tokens", F.expr(f"length(ids) DIV {ID_BYTES}"))
         .select("*", F.posexplode(lengths).alias("number", "length"))
+        .where((length == max_length) | (tokens.bitwiseAND(length) > 0))
         .select(
             "doc_id",
             start.alias("start"),
