@@ -20,7 +20,7 @@ _FURNITURE_WORDS = frozenset(
     " ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner"
     " cookie cookies consent gdpr notice notices announcement alert dialog popup modal overlay"
     " newsletter subscribe subscription signup login search share sharing social"
-    " comment comments commentlist disqus reply replies respond responses"
+    " comment comments commentlist disqus reply replies respond responses".split()
 )
 # Classes that describe an element's state or topic, like ``has-sidebar``, and not what it is.
 _DESCRIPTIVE = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
