@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.binding import let, once
-from aerostrata.llm.text import BLANKS, WORD, replaced, whole_text, words
+from aerostrata.llm.text import WORD, whole_text, words
 
-BUCKETS = 16_384
+BUCKET_BITS = 14
 # In nats per n-gram: a document goes if its n-grams are, on average, under 0.6 times as likely
 # among trusted texts as in the corpus.
 MIN_LOG_RATIO = -0.5
@@ -28,28 +28,15 @@ SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 5
 
 
-def learn_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> list[float]:
+def learn_log_ratios(trusted: DataFrame, raw: DataFrame, bits: int = BUCKET_BITS) -> list[float]:
     """Per bucket, the log of its probability in the ``text`` of ``trusted`` over that in ``raw``.
 
     Every row counts, repeated ones too. The trusted counts are smoothed towards the raw ones, so
     with little trusted text the ratios stay near zero, and with none they are zero.
     """
-    parts = [
-        _hashed(docs.select(whole_text("text").alias("text"))).select(
-            F.lit(is_trusted).alias("is_trusted"), F.explode(_ngrams()).alias("ngram")
-        )
-        for is_trusted, docs in ((True, trusted), (False, raw))
-    ]
-    counted = (
-        parts[0]
-        .union(parts[1])
-        .groupBy(_bucket(F.col("ngram"), buckets))
-        .agg(F.count_if("is_trusted"), F.count_if(~F.col("is_trusted")))
-    )
-    in_trusted, in_raw = [0] * buckets, [1] * buckets
-    for bucket, trusted_count, raw_count in counted.collect():
-        in_trusted[bucket] += trusted_count
-        in_raw[bucket] += raw_count
+    buckets = 1 << bits
+    in_trusted = _bucket_counts(trusted, buckets)
+    in_raw = [count + 1 for count in _bucket_counts(raw, buckets)]
     trusted_total, raw_total = sum(in_trusted), sum(in_raw)
     return [
         math.log((found * raw_total / usual + buckets) / (trusted_total + buckets))
@@ -90,8 +77,8 @@ def _judged(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: float)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size("singles"),
-        "word_chars": F.length(text) - _occurrences(text, BLANKS),
-        "n_symbols": _occurrences(text, SYMBOLS),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         "n_dup_lines": let(lines, _surplus),
         "n_repeat_words": let(_windows(), _repeated_words),
     }
@@ -108,40 +95,46 @@ def _judged(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: float)
     )
 
 
+def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
+    """Count the hashes of ``_hashed``. A row per word, unlike a lambda, runs as compiled code."""
+    placed = docs.select(once(words=words(whole_text("text")))).select("*", F.posexplode("words"))
+    word, following = F.col("col"), F.get("words", F.col("pos") + 1)
+    pair = F.xxhash64(F.xxhash64(word), F.when(F.isnotnull(following), F.xxhash64(following)))
+    ngrams = placed.select(F.explode(F.array(F.xxhash64(word), pair, _ending(word))).alias("ngram"))
+    counts = dict(ngrams.groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
+    return [counts.get(bucket, 0) for bucket in range(buckets)]
+
+
 def _hashed(rows: DataFrame) -> DataFrame:
     """Add the hashes of the ``singles``, ``pairs`` and ``endings`` of words, one per word."""
     singles = F.transform("words", lambda word: F.xxhash64(word))
-    endings = F.transform("words", lambda word: F.xxhash64(F.substring(word, -2, 2), F.lit(0)))
     following = F.slice("singles", 2, F.size("singles"))
-    pairs = F.zip_with("singles", following, lambda one, two: F.xxhash64(one, two))
     return (
         rows.withColumn("words", words(F.col("text")))
-        .withColumns({"singles": singles, "endings": endings})
-        .withColumn("pairs", pairs)
+        .withColumns({"singles": singles, "endings": F.transform("words", _ending)})
+        .withColumn("pairs", F.zip_with("singles", following, lambda a, b: F.xxhash64(a, b)))
     )
 
 
-def _ngrams() -> Column:
-    return F.concat("singles", "pairs", "endings")
+def _ending(word: Column) -> Column:
+    return F.xxhash64(F.substring(word, -2, 2), F.lit(0))
 
 
 def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets))
+    return ngram.bitwiseAND(buckets - 1)
 
 
 def _mean_ratio(log_ratios: Sequence[float]) -> Column:
     # The optimizer folds this into one constant; a literal per bucket would take long to build.
     table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")
     total = F.aggregate(
-        _ngrams(), F.lit(0.0), lambda sum_, ngram: sum_ + table[_bucket(ngram, len(log_ratios))]
+        F.concat("singles", "pairs", "endings"),
+        F.lit(0.0),
+        lambda so_far, ngram: so_far + table[_bucket(ngram, len(log_ratios))],
     )
     return total / F.greatest(3 * F.size("singles").cast("long"), F.lit(1))
 
 
-def _occurrences(text: Column, ascii_characters: str) -> Column:
-    return F.octet_length(text) - F.octet_length(replaced(text, ascii_characters))
-
-
 def _surplus(values: Column) -> Column:
     """How many values equal an earlier one."""
     return F.size(values) - F.size(F.array_distinct(values))

@@ -64,4 +64,4 @@ def test_the_score_does_not_grow_with_length_and_needs_no_python(spark, log_rati
 
 
 def test_without_trusted_text_only_the_rules_decide(spark):
-    assert set(learn_log_ratios(table(spark, []), table(spark, [(1, junk(1))]), 64)) == {0}
+    assert set(learn_log_ratios(table(spark, []), table(spark, [(1, junk(1))]), 6)) == {0}
