@@ -105,7 +105,7 @@ def parse(html: str) -> Node:
         elif tag not in unended and not attributes.endswith("/"):
             if end := _END_TAGS[tag].search(html, place):
                 if tag == "title":
-                    builder.root.text = " ".join(unescape(html[place : end.start()]).split())
+                    builder.root.text = _collapsed(unescape(html[place : end.start()]))
                 place = end.end()
             elif tag in ("script", "style"):
                 place = len(html)
@@ -151,7 +151,7 @@ class _Builder:
             self._end_text()
             if self._flattened.get(tag):
                 self._flattened[tag] -= 1
-            elif any(node.tag == tag for node in reversed(self._open)):
+            elif self._open[-1].tag == tag or any(node.tag == tag for node in self._open):
                 while self._close() != tag:
                     pass
 
@@ -182,13 +182,18 @@ class _Builder:
         return node.tag
 
     def _end_text(self) -> None:
-        if self._parts and (text := " ".join("".join(self._parts).split())):
+        if self._parts and (text := _collapsed("".join(self._parts))):
             leaf = Node(TEXT, self._open[-1], text=text)
             leaf.link_chars, leaf.links = min(self._link_chars, len(text)), self._links
             leaf.parent.adopt(leaf)
         self._parts, self._link_chars, self._links, self._hidden_inline = [], 0, 0, ""
 
 
+def _collapsed(text: str) -> str:
+    """The text trimmed, with one space for each run of white space."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _is_block(tag: str) -> bool:
     return tag in PROSE_TAGS or tag in _LAYOUT_TAGS or "-" in tag
 

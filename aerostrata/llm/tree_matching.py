@@ -37,6 +37,8 @@ class TreeMatcher:
         """
         left, right = one.children, other.children
         rows, columns, pairs = range(len(left)), range(len(right)), []
+        if one.shape == other.shape:
+            return list(zip(rows, columns))
         for key, step in (("content", 1), ("content", -1), ("shape", 1), ("shape", -1)):
             alike = list(_alike(left, right, rows[::step], columns[::step], attrgetter(key)))
             rows, columns = (places[::step][len(alike) :][::step] for places in (rows, columns))
