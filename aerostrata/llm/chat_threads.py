@@ -6,7 +6,7 @@ the message before it. The quotes are then dropped, and the messages are put in
 followed by its answers, oldest first, each of those with all that follows from it.
 
 A message stays a row throughout, so no task ever holds a whole conversation, and the texts are
-shuffled once.
+shuffled once. The quotes are gathered first: while they are few, no other sentence leaves its task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.batches import keep_batches_small
 from aerostrata.llm.quotes import PASSAGES, own_texts, passages
-from aerostrata.llm.salting import salted_join
+from aerostrata.llm.salting import looked_up, salted_join
 from aerostrata.llm.text import valid_text, whole_text
 from aerostrata.operators.ordered import with_preceding_in_chunks
-from aerostrata.scratch import scratch_table
+from aerostrata.scratch import measured, scratch_table
 
 # A message in the ChatML format, from its role and its text.
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -43,9 +43,7 @@ def thread_messages(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
     """
     keep_batches_small(messages.sparkSession)
     keyed = messages.select(*_message_key(), valid_text("text").alias("text"))
-    parsed = keyed.select("chat", "message", F.arrow_udf(passages, PASSAGES)("text").alias("said"))
-    said = scratch_table(parsed.dropDuplicates(["chat", "message"]))
-    linked = said.drop("said").join(_quoted_parents(said), ["chat", "message"], "left")
+    linked = keyed.drop("text").distinct().join(_quoted_parents(keyed), ["chat", "message"], "left")
     numbered = with_preceding_in_chunks(
         scratch_table(linked),
         ["chat"],
@@ -83,11 +81,18 @@ def _message_key() -> tuple[Column, Column]:
     return F.struct("conv_id").alias("chat"), message.alias("message")
 
 
-def _quoted_parents(said: DataFrame) -> DataFrame:
+def _sentences(keyed: DataFrame) -> DataFrame:
+    parsed = keyed.withColumn("said", F.arrow_udf(passages, PASSAGES)("text"))
+    return parsed.select("chat", "message", F.inline_outer("said"))
+
+
+def _quoted_parents(keyed: DataFrame) -> DataFrame:
     """For each message with quotes, its counts of passages and the ``parent`` they point to."""
-    sentences = said.select("chat", "message", F.inline("said"))
-    wanted = sentences.where("level > 0").select("chat", "hash").distinct()
-    met = salted_join(sentences, wanted, ["chat", "hash"], "message")
+    quoted = _sentences(keyed.where(F.col("text").contains(">"))).where("level > 0")
+    wanted = measured(quoted.select("chat", "hash").distinct())
+    # A salted join reads its rows twice, and parsing costs more than storing.
+    sentences = _sentences(keyed) if wanted.is_small else scratch_table(_sentences(keyed))
+    met = looked_up(sentences, wanted, ["chat", "hash"], "message").distinct()
     # A running maximum pairs each quote with one original, however often a sentence was said.
     quotes = with_preceding_in_chunks(
         scratch_table(met.withColumn("is_original", F.col("level") == 0)),

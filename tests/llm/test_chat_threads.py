@@ -43,7 +43,7 @@ THREAD, PARENTS = random_thread(300)
 
 @pytest.fixture(scope="module")
 def chats(spark) -> dict:
-    found = thread_messages(table(spark, [*THREAD, *MAIL, *ODD], SCHEMA)).collect()
+    found = thread_messages(table(spark, [*THREAD, *MAIL, MAIL[3], *ODD], SCHEMA)).collect()
     chats = {}
     for row in sorted(found, key=lambda row: row.position):
         chats.setdefault(row.conv_id, []).append(row)
@@ -86,3 +86,13 @@ def test_nulls_ties_and_repeated_rows(chats):
 def test_quotes_link_neither_across_conversations_nor_forwards(chats):
     for row in (chats[2][1], chats[None][0]):
         assert (row.quoted_passages, row.linked_passages) == (1, 0)
+
+
+def test_quotes_that_are_too_many_to_broadcast_link_alike(spark, as_if_huge):
+    found = thread_messages(table(spark, [MAIL[0], MAIL[2], MAIL[3], MAIL[3]], SCHEMA))
+    links = found.select("position", "turn", "parent_turn", "quoted_passages", "linked_passages")
+    assert sorted(map(tuple, links.collect())) == [
+        (0, 0, None, 0, 0),
+        (1, 2, 0, 1, 1),
+        (2, 3, 2, 3, 3),
+    ]
