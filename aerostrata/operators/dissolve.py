@@ -17,6 +17,8 @@ from aerostrata.scratch import cut_lineage, measured
 
 # How many shapes are united in one step.
 FAN_IN = 16
+# Shapes that hold the same point are united no further once their outline has so many vertices.
+STACK_VERTICES = 2048
 
 
 def dissolve(shapes: DataFrame, tile_degrees: float) -> DataFrame:
@@ -26,13 +28,8 @@ def dissolve(shapes: DataFrame, tile_degrees: float) -> DataFrame:
     continent, so it is never built whole: it comes as one row per ``tile`` (``x``, ``y``) that it
     covers, each with the outline's least id and the sum of its members. A single airspace that
     meets no other stays as it is, with a null tile.
-
-    Shapes that hold the same point of a coarse grid are merged first, with no need to compare
-    them. That shrinks a crowded place to a few outlines before any pairs are looked for.
     """
-    witness = let(F.get("polygons", 0), _witness)
-    stack = let(witness, lambda at: F.struct("group", at, F.when(at.isNull(), F.col("id"))))
-    stacks = _unite_by_key(shapes.withColumn("key", F.to_json(stack)))
+    stacks = stacked(shapes)
     links = meeting_shapes(stacks.drop("members"), "id", on=["group"]).toDF("src", "dst")
     roots = connected_components(links).withColumnRenamed("node", "id")
     linked = stacks.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -48,6 +45,18 @@ def dissolve(shapes: DataFrame, tile_degrees: float) -> DataFrame:
     return union_all([merged, outlined.where("outline.members = 1").select(stacks.columns)])
 
 
+def stacked(shapes: DataFrame) -> DataFrame:
+    """Merge shapes that hold the same point of a coarse grid, with no need to compare them.
+
+    That shrinks a crowded place to a few outlines before any pairs are looked for. An outline that
+    grows intricate stays in several rows, which meet like any other shapes.
+    """
+    witness = let(F.get("polygons", 0), _witness)
+    stack = let(witness, lambda at: F.struct("group", at, F.when(at.isNull(), F.col("id"))))
+    vertices = F.size(F.flatten(F.flatten("polygons")))
+    return _unite_by_key(shapes.withColumn("key", F.to_json(stack)), vertices >= STACK_VERTICES)
+
+
 def _cut_into_tiles(shapes: DataFrame, degrees: float) -> DataFrame:
     """Each polygon's part in each ``tile`` of which it covers some area."""
 
@@ -92,8 +101,8 @@ def _map_order(polygons: Column) -> Column:
     return F.array(*(F.floor(vertex[axis] / side) for side in sides for axis in "xy"))
 
 
-def _unite_by_key(shapes: DataFrame) -> DataFrame:
-    """One united shape per ``key``.
+def _unite_by_key(shapes: DataFrame, is_full: Column | None = None) -> DataFrame:
+    """One united shape per ``key``, besides each partial union that ``is_full``.
 
     A large group goes up a tree of small unions. Neighbours are united first, so inner borders
     vanish early and the last union sees only outlines.
@@ -120,7 +129,10 @@ def _unite_by_key(shapes: DataFrame) -> DataFrame:
                 F.flatten(F.sort_array(F.collect_list("polygons"))).alias("polygons"),
             )
         )
-        levels.append(cut_lineage(gathered.withColumn("polygons", unite("polygons"))))
+        united = gathered.withColumn("polygons", unite("polygons"))
+        if is_full is not None:
+            united = united.withColumn("parts", F.when(is_full, 1).otherwise(F.col("parts")))
+        levels.append(cut_lineage(united))
         open_parts, largest = levels[-1].where("parts > 1"), math.ceil(largest / FAN_IN)
     columns = ("group", "id", "members", "polygons")
     return union_all(level.where("parts = 1").select(*columns) for level in levels)
