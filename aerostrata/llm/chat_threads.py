@@ -53,7 +53,9 @@ def thread_messages(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
     )
     replies = scratch_table(numbered.withColumn("parent", F.coalesce("parent", "previous")))
 
-    texts = keyed.groupBy("chat", "message").agg(F.min("text").alias("text"))
+    # A stored key has nullable fields. Left to the join, that cast would shuffle the texts again.
+    stored_key = F.col("message").cast(replies.schema["message"].dataType).alias("message")
+    texts = keyed.groupBy("chat", stored_key).agg(F.min("text").alias("text"))
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE))
     return (
         texts.join(_in_reply_order(replies).hint("merge"), ["chat", "message"])

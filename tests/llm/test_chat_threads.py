@@ -96,3 +96,8 @@ def test_quotes_that_are_too_many_to_broadcast_link_alike(spark, as_if_huge):
         (1, 2, 0, 1, 1),
         (2, 3, 2, 3, 3),
     ]
+
+
+def test_texts_and_their_places_are_each_shuffled_once(spark, capsys):
+    thread_messages(table(spark, MAIL[:2], SCHEMA)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
