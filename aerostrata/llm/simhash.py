@@ -6,11 +6,13 @@ bits as a wildcard, an equality join brings the candidates together, and the ful
 verified. A wildcard is written as a zero. Where the bit is zero anyway the variant is the segment
 itself, so only set bits need a variant, and variants need to meet only whole segments.
 
-Copies are collapsed to one fingerprint first, crowded signatures are cut into blocks that go to
-different tasks, and a task passes on only a spanning forest of the links that it verifies.
+Copies are collapsed to one fingerprint first. Where near copies crowd a signature, the bits in
+which they differ are cut and indexed in the same way, until every signature has few members. The
+comparisons thus grow with the number of fingerprints and not with its square, and no close pair is
+missed. A task passes on only a spanning forest of the links that it verifies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise, repeat
 
@@ -23,18 +25,21 @@ from pyspark.sql import functions as F
 from aerostrata.kernels.graphs import local_roots
 from aerostrata.llm.batches import keep_batches_small
 from aerostrata.llm.documents import document_key, kept_rows
-from aerostrata.llm.salting import salted_join, with_totals
+from aerostrata.llm.salting import looked_up, salted_join, with_totals
 from aerostrata.llm.text import whole_text
 from aerostrata.operators.components import connected_components
+from aerostrata.operators.grouped import union_all
 from aerostrata.scratch import scratch_table
-from aerostrata.session import shuffle_partitions
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 _BITS = 64
-# About so many fingerprints of one segment make a block.
-_BLOCK_SIZE = 128
+_SINGLE_BITS = [1 << place for place in range(_BITS)]
+# A signature is the bits that it covers, and their values once its wildcards are flipped.
+_SIGNATURE = ["mask", "variant"]
+# A signature is made longer if more fingerprints than these have it without a wildcard.
+_MOST_MEMBERS = 512
 # A long text is hashed in runs of so many words.
 _RUN_WORDS = 100_000
 
@@ -97,35 +102,16 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Edges (``src``, ``dst``) that connect what all close pairs of distinct fingerprints would."""
-    signature = ["segment", "variant"]
-    fingerprint, wildcard = F.col("fingerprint"), F.col("wildcard")
-    variants = (
-        prints.select("fingerprint", F.inline(_wildcards(max_distance // 2 + 1)))
-        .where(fingerprint.bitwiseAND(wildcard) == wildcard)
-        .select(
-            "segment",
-            fingerprint.bitwiseAND(F.col("mask")).bitwiseXOR(wildcard).alias("variant"),
-            "fingerprint",
-            (wildcard == 0).alias("is_whole"),
-        )
-    )
-    sizes = variants.where("is_whole").groupBy(*signature).agg(F.count("*").alias("members"))
-    # Few variants are anyone's whole segment. Adaptive execution splits a signature that is hot.
-    met = scratch_table(variants.join(scratch_table(sizes).hint("merge"), signature))
-
-    block_count = F.ceil(F.col("members") / _BLOCK_SIZE)
-    blocks = (
-        met.where("is_whole")
-        .groupBy(*signature, F.pmod(F.xxhash64(fingerprint), block_count).alias("block"))
-        .agg(F.collect_list(fingerprint).alias("candidates"))
-    )
-    probes = (
-        met.where("NOT is_whole OR members > 1")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), block_count - 1)))
-        .repartition(shuffle_partitions(prints.sparkSession), *signature, "block")
+    entries = signature_index(prints, max_distance)
+    member = F.when(_wildcard_count() == 0, F.col("fingerprint"))
+    shared = (
+        entries.groupBy(*_SIGNATURE)
+        .agg(F.collect_list(member).alias("candidates"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
+        .drop("entries")
     )
     return (
-        probes.join(blocks.hint("merge"), [*signature, "block"])
+        looked_up(entries, shared, _SIGNATURE, "fingerprint")
         .select("fingerprint", "candidates")
         .mapInArrow(partial(_verified_forest, max_distance), "node long, root long")
         .where("node <> root")
@@ -134,20 +120,85 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     )
 
 
-def _wildcards(segments: int) -> Column:
-    """Each ``segment`` with its ``mask`` and, in turn, no ``wildcard`` and each of its bits."""
-    edges = [_BITS * segment // segments for segment in range(segments + 1)]
-    entries = [
-        f"named_struct('segment', {segment}Y, 'mask', {_signed((1 << end) - (1 << start))}L,"
-        f" 'wildcard', {_signed(wildcard)}L)"
-        for segment, (start, end) in enumerate(pairwise(edges))
-        for wildcard in (0, *(1 << bit for bit in range(start, end)))
-    ]
-    return F.expr(f"array({', '.join(entries)})")
+def signature_index(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Each distinct ``fingerprint`` under its signatures (``mask``, ``variant``) that have members.
+
+    The members of a signature are the fingerprints that have it without a wildcard, and their
+    number is bounded. Of any two close fingerprints, one is a member of a signature of the other.
+    """
+    count = max_distance // 2 + 1
+    edges = [1 << (_BITS * number // count) for number in range(count + 1)]
+    pending = prints.selectExpr("fingerprint", "0L AS mask", "0L AS variant").withColumn(
+        "segments", _masks(end - start for start, end in pairwise(edges))
+    )
+    is_crowded, settled = F.isnotnull("split"), []
+    while True:
+        variants = _lengthened(pending, max_distance)
+        signatures = scratch_table(_signatures_with_members(variants, count))
+        # Few variants have a member. Adaptive execution splits a signature that is hot.
+        met = scratch_table(variants.join(signatures.hint("merge"), _SIGNATURE))
+        settled.append(met.where(~is_crowded).drop("split"))
+        if signatures.where(is_crowded).isEmpty():
+            return union_all(settled)
+        pending = met.where(is_crowded).select("fingerprint", "split.*").distinct()
+
+
+def _lengthened(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Each entry with each of its ``segments`` added, as it is and with one wildcard."""
+    fingerprint, segment, wildcard = map(F.col, ("fingerprint", "segment", "wildcard"))
+    spent = _wildcard_count()
+    # With fewer differences left than segments, one segment has none. Each further difference calls
+    # for wildcards in one more segment.
+    needs_none = max_distance - spent < F.size("segments") + F.col("number")
+    # Two members meet if the one with the set bit clears it. Others have to flip either kind.
+    flippable = F.when(needs_none, 0).when(spent == 0, fingerprint).otherwise(-1)
+    added = fingerprint.bitwiseAND(segment).bitwiseXOR(wildcard)
+    return (
+        entries.where(spent <= max_distance)
+        .select("*", F.posexplode("segments").alias("number", "segment"))
+        .withColumn("flippable", flippable.bitwiseAND(segment))
+        .withColumn("wildcard", F.explode(_masks([0, *_SINGLE_BITS])))
+        .where(F.col("flippable").bitwiseAND(wildcard) == wildcard)
+        .select(
+            "fingerprint",
+            F.col("mask").bitwiseOR(segment).alias("mask"),
+            F.col("variant").bitwiseOR(added).alias("variant"),
+        )
+    )
+
+
+def _signatures_with_members(variants: DataFrame, segment_count: int) -> DataFrame:
+    """A crowded one has a ``split``: all that its members share, and the other bits in segments."""
+    common, varying = F.col("common"), F.col("seen").bitwiseXOR(F.col("common"))
+    bits = F.filter(_masks(_SINGLE_BITS), lambda bit: varying.bitwiseAND(bit) != 0)
+
+    def segment(number: int) -> Column:
+        own = F.filter(bits, lambda _, place: place % segment_count == number)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    split = F.struct(
+        F.bitwise_not(varying).alias("mask"),
+        common.alias("variant"),
+        F.array(*map(segment, range(segment_count))).alias("segments"),
+    )
+    is_crowded = (F.col("members") > _MOST_MEMBERS) & (F.bit_count(varying) >= segment_count)
+    return (
+        variants.where(_wildcard_count() == 0)
+        .groupBy(*_SIGNATURE)
+        .agg(F.count("*"), F.bit_and("fingerprint"), F.bit_or("fingerprint"))
+        .toDF(*_SIGNATURE, "members", "common", "seen")
+        .select(*_SIGNATURE, F.when(is_crowded, split).alias("split"))
+    )
+
+
+def _wildcard_count() -> Column:
+    return F.expr("bit_count((fingerprint & mask) ^ variant)")
 
 
-def _signed(bits: int) -> int:
-    return int.from_bytes(bits.to_bytes(8), signed=True)
+def _masks(masks: Iterable[int]) -> Column:
+    """Unsigned 64-bit numbers as an array of longs."""
+    signed = (int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks)
+    return F.expr(f"array({', '.join(f'{mask}L' for mask in signed)})")
 
 
 def _verified_forest(

@@ -1,10 +1,11 @@
 import random
+from collections import defaultdict
 
 import pytest
 import xxhash
 
 from aerostrata.llm import simhash
-from aerostrata.llm.simhash import fingerprint_links, near_duplicates
+from aerostrata.llm.simhash import fingerprint_links, near_duplicates, signature_index
 from aerostrata.session import small_table
 from tests.llm.corpus import prose, table, words_of
 
@@ -56,7 +57,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
 
 @pytest.mark.parametrize("distance", [1, 3, 4])
 def test_links_connect_what_all_close_pairs_do_without_listing_them(spark, monkeypatch, distance):
-    monkeypatch.setattr(simhash, "_BLOCK_SIZE", 16)
+    monkeypatch.setattr(simhash, "_MOST_MEMBERS", 16)
     chance, prints = random.Random(distance), set(range(512))
     for flips in list(range(1, 7)) * 40:
         centre = chance.getrandbits(64)
@@ -67,3 +68,23 @@ def test_links_connect_what_all_close_pairs_do_without_listing_them(spark, monke
     edges, pairs = fingerprint_links(frame, distance).collect(), close_pairs(prints, distance)
     assert classes(prints, edges) == classes(prints, pairs)
     assert len(edges) < 4 * len(prints)
+
+
+def test_a_crowd_of_near_copies_is_split_without_losing_a_close_pair(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_MOST_MEMBERS", 16)
+    chance = random.Random(0)
+    centre, prints = chance.getrandbits(64), set()
+    for _ in range(2000):
+        flips = chance.sample(range(32), chance.randint(1, 4)) + chance.choice([[], [], [40], [63]])
+        prints.add(signed(centre ^ sum(1 << bit for bit in flips)))
+
+    frame = small_table(spark, [(bits,) for bits in prints], "fingerprint long")
+    entries = signature_index(frame).select("fingerprint", "mask", "variant").collect()
+    members = defaultdict(list)
+    for bits, mask, variant in entries:
+        if bits & mask == variant:
+            members[mask, variant].append(bits)
+    compared = {(bits, other) for bits, *key in entries for other in members[tuple(key)]}
+    assert all(pair in compared or pair[::-1] in compared for pair in close_pairs(prints, 3))
+    assert max(map(len, members.values())) <= 16
+    assert len(compared) < len(prints) ** 2 / 8
