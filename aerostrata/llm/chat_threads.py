@@ -6,7 +6,8 @@ the message before it. The quotes are then dropped, and the messages are put in
 followed by its answers, oldest first, each of those with all that follows from it.
 
 A message stays a row throughout, so no task ever holds a whole conversation, and the texts are
-shuffled once. The quotes are gathered first: while they are few, no other sentence leaves its task.
+shuffled at most once. The quotes are gathered first: while they are few, no other sentence leaves
+its task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ UNKNOWN_ROLE = "unknown"
 
 
 def thread_messages(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataFrame:
-    """Link, order and format ``messages`` (``conv_id``, ``turn``, ``role``, ``text``).
+    """Link, order and format ``messages`` (``conv_id``, integer ``turn``, ``role``, ``text``).
 
     Returns one row per message: ``conv_id``, its ``position`` in reply order from 0, ``turn``,
     ``role``, the ``parent_turn`` that it answers, ``text`` without quotes, the numbers of
@@ -43,7 +44,8 @@ def thread_messages(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
     """
     keep_batches_small(messages.sparkSession)
     keyed = messages.select(*_message_key(), valid_text("text").alias("text"))
-    linked = keyed.drop("text").distinct().join(_quoted_parents(keyed), ["chat", "message"], "left")
+    distinct = keyed.groupBy("chat", "message").agg(F.count("*").alias("repeats"))
+    linked = distinct.join(_quoted_parents(keyed), ["chat", "message"], "left")
     numbered = with_preceding_in_chunks(
         scratch_table(linked),
         ["chat"],
@@ -53,25 +55,55 @@ def thread_messages(messages: DataFrame, template: str = CHAT_TEMPLATE) -> DataF
     )
     replies = scratch_table(numbered.withColumn("parent", F.coalesce("parent", "previous")))
 
-    # A stored key has nullable fields. Left to the join, that cast would shuffle the texts again.
-    stored_key = F.col("message").cast(replies.schema["message"].dataType).alias("message")
-    texts = keyed.groupBy("chat", stored_key).agg(F.min("text").alias("text"))
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE))
     return (
-        texts.join(_in_reply_order(replies).hint("merge"), ["chat", "message"])
+        _with_places(keyed, _in_reply_order(replies))
         .select(
             "chat.conv_id",
-            "position",
+            "place.position",
             "message.turn",
             "message.role",
-            F.col("parent.turn").alias("parent_turn"),
+            "place.parent_turn",
             F.arrow_udf(own_texts, "string")("text").alias("text"),
-            *(F.zeroifnull(name).alias(name) for name in ("quoted_passages", "linked_passages")),
+            "place.quoted_passages",
+            "place.linked_passages",
         )
         .withColumn("formatted", F.format_string(template, role, "text"))
     )
 
 
+def _with_places(keyed: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Each distinct message's text with the ``place`` that it has among the ``ordered`` ones.
+
+    A message usually quotes nothing, answers the turn before and stands where its turn says. Only
+    the others are joined back, so the texts are not shuffled if those are few and none repeats.
+    """
+
+    def place(position: Column, parent_turn: Column, quoted: Column, linked: Column) -> Column:
+        return F.struct(
+            position.cast("long").alias("position"),
+            parent_turn.alias("parent_turn"),
+            F.zeroifnull(quoted).cast("long").alias("quoted_passages"),
+            F.zeroifnull(linked).cast("long").alias("linked_passages"),
+        )
+
+    turn, is_repeated = F.col("message.turn"), F.col("repeats") > 1
+    usual = place(turn, F.when(turn > 0, turn - 1), F.lit(0), F.lit(0))
+    found = place(*map(F.col, ("position", "parent.turn", "quoted_passages", "linked_passages")))
+    unusual = ordered.where(is_repeated | ~found.eqNullSafe(usual))
+    exceptions = measured(
+        unusual.select("chat", "message", "repeats", found.alias("place")),
+        repeated=F.count_if(is_repeated),
+    )
+    # A stored key has nullable fields. Left to the join, that cast would shuffle the texts again.
+    texts = keyed.withColumn("message", F.col("message").cast(ordered.schema["message"].dataType))
+    if exceptions.metrics["repeated"]:
+        texts = texts.groupBy("chat", "message").agg(F.min("text").alias("text"))
+    places = exceptions.for_join if exceptions.is_small else exceptions.rows.hint("merge")
+    joined = texts.join(places, ["chat", "message"], "left")
+    return joined.withColumn("place", F.coalesce("place", usual))
+
+
 def _message_key() -> tuple[Column, Column]:
     """Keys that are never null: ``chat``, and ``message``, which sorts in order of writing."""
     message = F.struct(

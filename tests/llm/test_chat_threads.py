@@ -88,7 +88,7 @@ def test_quotes_link_neither_across_conversations_nor_forwards(chats):
         assert (row.quoted_passages, row.linked_passages) == (1, 0)
 
 
-def test_quotes_that_are_too_many_to_broadcast_link_alike(spark, as_if_huge):
+def test_quotes_too_many_to_broadcast_link_alike_and_shuffle_texts_once(spark, as_if_huge, capsys):
     found = thread_messages(table(spark, [MAIL[0], MAIL[2], MAIL[3], MAIL[3]], SCHEMA))
     links = found.select("position", "turn", "parent_turn", "quoted_passages", "linked_passages")
     assert sorted(map(tuple, links.collect())) == [
@@ -96,8 +96,13 @@ def test_quotes_that_are_too_many_to_broadcast_link_alike(spark, as_if_huge):
         (1, 2, 0, 1, 1),
         (2, 3, 2, 3, 3),
     ]
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
-def test_texts_and_their_places_are_each_shuffled_once(spark, capsys):
-    thread_messages(table(spark, MAIL[:2], SCHEMA)).explain()
-    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+def test_texts_are_not_shuffled_while_few_messages_are_out_of_place(spark, capsys):
+    found = thread_messages(table(spark, [*MAIL[:2], MAIL[5]], SCHEMA))
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    places = found.select("position", "turn", "parent_turn").collect()
+    assert sorted(map(tuple, places)) == [(0, 0, None), (1, 1, 0), (2, 5, 1)]
