@@ -10,95 +10,85 @@ the background model, so lower scores are more like the target (Moore and Lewis,
 A bigram's weight is its scaled count less one. A text that was counted thus gets no credit for
 predicting itself, and bigrams that were seen once need not be stored.
 
-The bigram table grows with the corpus and stays distributed. Its frequent bigrams, which would
-crowd a join, are broadcast; every other occurrence is joined with it.
+The vocabulary and the bigram table grow with the corpus and stay distributed. Their frequent
+entries, which would crowd a join, are broadcast; all others are reached by joins.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata import limits
-from aerostrata.llm.batches import (
-    WHITE_SPACE,
-    keep_batches_small,
-    portions,
-    running_total,
-    split_words,
-)
+from aerostrata.llm.batches import keep_batches_small, portions, running_total
 from aerostrata.llm.sharing import broadcast
 from aerostrata.llm.text import valid_text
+from aerostrata.llm.vocabulary import BOUNDARY, FIRST_WORD, UNKNOWN, Tokens, Vocabulary, count_words
 from aerostrata.scratch import scratch_table
+from aerostrata.session import small_table
 
-# A word is in the vocabulary if the target has it twice and in this share of its tokens, which
-# also bounds the vocabulary by the inverse. All other words are scored as one unknown word.
-MIN_WORD_SHARE = 2.0**-18
+# A word is in the vocabulary if the target has it so often, however large the target is. All other
+# words are scored as one unknown word.
+MIN_WORD_COUNT = 2
 # How many bigrams the single-word model is worth after each context. With far fewer, the background
 # learns by heart any document that has a copy, and such documents score like junk.
 PRIOR = 10_000.0
 MODELS = ("target", "background")
-# The first ids: the boundary, which precedes and ends every text, and the unknown word.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 # A broadcast bigram is a key and two floats.
 _ENTRY_BYTES = 16
+# A word's id and shares in a broadcast join, with their part of its hash table.
+_SHARES_BYTES = 64
 
 
 @dataclass(frozen=True)
 class ModelPair:
-    """Both models. The arrays have a row per model and a column per token id; losses are in bits.
+    """Both models. The tables have a column per model, in bits; token ids lie below ``size``.
 
-    A token's loss is its ``word_loss``, plus the ``context_loss`` of the token before it, less the
-    gain that ``bigrams`` lists for the two, if any.
+    ``vocabulary`` lists each token's loss as a single word plus the cost of falling back on single
+    words after it. A text's loss is that of its tokens, less the gains that ``bigrams`` lists.
     """
 
-    vocabulary: pa.Array
-    word_loss: np.ndarray
-    context_loss: np.ndarray
+    vocabulary: DataFrame
+    size: int
     bigrams: DataFrame
     background_tokens: int
 
 
-def learn_models(
-    target: DataFrame, background: DataFrame, min_word_share: float = MIN_WORD_SHARE
-) -> ModelPair:
+def learn_models(target: DataFrame, background: DataFrame) -> ModelPair:
     """Count both models over the ``text`` of all rows, repeated ones too.
 
     Tokens are what white space separates, in lower case. Without target text every word is unknown.
     """
     keep_batches_small(background.sparkSession)
-    words = _counted(target, background, _count_words, "string")
-    totals = [total or 0 for total in words.agg(*map(F.sum, MODELS)).first()]
-    is_known = F.col("target") >= max(2.0, min_word_share * totals[0])
-    known = words.where(is_known | (F.col("key") == "")).toArrow().sort_by("key")
-    vocabulary = known["key"][1:].combine_chunks()
-    size = len(vocabulary) + _FIRST_WORD
-
-    counts = np.zeros((len(MODELS), size))
-    listed = np.delete(np.arange(size), _UNKNOWN)[: len(known)]
-    counts[:, listed] = [known[model].to_numpy() for model in MODELS]
-    counts[:, _UNKNOWN] = totals - counts.sum(axis=1)
-    scales = [min(totals) / max(total, 1) for total in totals]
-    smoothed = counts * np.array(scales)[:, None] + 1
-    shares = smoothed / smoothed.sum(axis=1, keepdims=True)
-
-    shared = broadcast(background.sparkSession, vocabulary)
-    pairs = _counted(
-        target,
-        background,
-        lambda texts: np.unique(_bigrams(texts, shared.value)[0], return_counts=True),
-        "long",
-        min_count=2,
+    texts = [docs.select(valid_text("text").alias("text")) for docs in (target, background)]
+    counted = _summed(*(own.mapInArrow(_count_words, "key string, n long") for own in texts))
+    words, size, totals = _known_words(counted)
+    scales = {model: min(totals) / max(total, 1) for model, total in zip(MODELS, totals)}
+    shares = {m: (F.col(m) * scale + 1) / (min(totals) + size) for m, scale in scales.items()}
+    words = words.select(
+        "word",
+        "id",
+        (F.col("target") + F.col("background")).alias("count"),
+        *(share.alias(f"{model}_share") for model, share in shares.items()),
     )
-    weights = {m: F.greatest(F.col(m) - 1, F.lit(0)) * scale for m, scale in zip(MODELS, scales)}
+
+    def count_bigrams(tokens: Tokens) -> pa.RecordBatch:
+        keys, counts = np.unique(_bigrams(tokens, size), return_counts=True)
+        return pa.record_batch([keys, counts], ["key", "n"])
+
+    ids = Vocabulary(words.select("word", "count", "id"))
+    pairs = _summed(
+        *(ids.map_tokens(own, count_bigrams, "key long, n long") for own in texts), min_count=2
+    )
+    weights = {m: F.greatest(F.col(m) - 1, F.lit(0)) * scale for m, scale in scales.items()}
     weighted = pairs.withColumns({"count": F.col("background"), **weights})
-    context_loss, bigrams = _context_loss(weighted, size), _gains(weighted, shares)
-    return ModelPair(vocabulary, -np.log2(shares), context_loss, bigrams, totals[1])
+    vocabulary = scratch_table(_token_losses(weighted, words, size))
+    return ModelPair(vocabulary, size, _gains(weighted, words, size, sum(totals)), totals[1])
 
 
 def cross_entropy_difference(docs: DataFrame, models: ModelPair) -> DataFrame:
@@ -117,20 +107,18 @@ def cross_entropy_difference(docs: DataFrame, models: ModelPair) -> DataFrame:
     is_frequent = F.col("count").cast("double") * room > models.background_tokens
     frequent = models.bigrams.where(is_frequent).select("key", *MODELS).toArrow()
     scorer = _Scorer(
-        models.vocabulary,
-        models.word_loss + models.context_loss,
+        models.size,
         pd.Index(frequent["key"].to_numpy()),
         np.array([np.append(frequent[model].to_numpy(), np.float32(0)) for model in MODELS]),
     )
     shared = broadcast(docs.sparkSession, scorer)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (shared.value.score(batch[rows]) for rows in portions(batch["text"]))
+    def score(tokens: Tokens) -> pa.RecordBatch:
+        return shared.value.score(tokens)
 
     texts = docs.select(docs["doc_id"].cast("long"), valid_text("text").alias("text"))
     schema = "doc_id long, n_tokens long, target double, background double, rare array<long>"
-    partial = scratch_table(texts.mapInArrow(score, schema))
+    partial = scratch_table(Vocabulary(models.vocabulary).map_tokens(texts, score, schema))
     corrections = (
         partial.select("doc_id", F.explode("rare").alias("key"))
         .join(models.bigrams.where(~is_frequent).hint("merge"), "key")
@@ -146,22 +134,14 @@ def cross_entropy_difference(docs: DataFrame, models: ModelPair) -> DataFrame:
     )
 
 
-def _counted(
-    target: DataFrame, background: DataFrame, count: Callable, key_type: str, min_count: int = 1
-) -> DataFrame:
-    """Store how often each model has each ``key``. ``count`` does that for a portion of texts."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in portions(batch["text"]):
+            yield pa.record_batch(list(count_words(batch["text"][rows])), ["key", "n"])
 
-    def count_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(batch["text"]):
-                yield pa.record_batch(list(count(batch["text"][rows])), ["key", "n"])
 
-    in_target, in_background = (
-        docs.select(valid_text("text").alias("text")).mapInArrow(
-            count_portions, f"key {key_type}, n long"
-        )
-        for docs in (target, background)
-    )
+def _summed(in_target: DataFrame, in_background: DataFrame, min_count: int = 1) -> DataFrame:
+    """Store how often each model has each ``key``, from the counts ``n`` of its portions."""
     return scratch_table(
         in_target.selectExpr("key", "n AS target", "0L AS background")
         .union(in_background.selectExpr("key", "0L", "n"))
@@ -171,70 +151,79 @@ def _counted(
     )
 
 
-def _context_loss(weighted: DataFrame, size: int) -> np.ndarray:
-    """What it costs to fall back on single words after each token."""
-    sums = weighted.groupBy(F.expr(f"key DIV {size}")).agg(*map(F.sum, MODELS)).toArrow()
-    contexts, *weights = (column.to_numpy() for column in sums.columns)
-    loss = np.zeros((len(MODELS), size))
-    loss[:, contexts] = np.log2(1 + np.array(weights) / PRIOR)
-    return loss
+def _known_words(counted: DataFrame) -> tuple[DataFrame, int, list[int]]:
+    """Each token's ``word``, ``id`` and counts; the number of ids; and each model's total."""
+    is_rare = F.col("target") < MIN_WORD_COUNT
+    kind = F.when(F.col("key") == "", BOUNDARY).when(is_rare, UNKNOWN).otherwise(FIRST_WORD)
+    sums = dict.fromkeys((BOUNDARY, UNKNOWN), (0, 0))
+    sums |= {row[0]: row[1:] for row in counted.groupBy(kind).agg(*map(F.sum, MODELS)).collect()}
+
+    # A serial number has its partition in the upper bits and counts from zero in the lower 33.
+    serial = F.monotonically_increasing_id()
+    known = scratch_table(counted.where(kind == FIRST_WORD).withColumn("serial", serial))
+    known = known.withColumn("part", F.shiftright("serial", 33))
+    parts = dict(known.groupBy("part").count().collect())
+    *firsts, size = accumulate(parts.values(), initial=FIRST_WORD)
+    if size**2 > 2**63:
+        raise OverflowError(f"the bigrams of {size} words do not fit 64-bit keys")
+
+    spark = counted.sparkSession
+    offsets = small_table(spark, list(zip(parts, firsts)), "part long, first long")
+    numbered = known.join(F.broadcast(offsets), "part").select(
+        "key", F.col("first") + F.col("serial") % 2**33, *MODELS
+    )
+    special = [("", token, *sums[token]) for token in (BOUNDARY, UNKNOWN)]
+    words = small_table(spark, special, "word string, id long, target long, background long")
+    return words.union(numbered), size, [sum(counts) for counts in zip(*sums.values())]
+
+
+def _token_losses(weighted: DataFrame, words: DataFrame, size: int) -> DataFrame:
+    """Each token's loss as a single word, plus the cost of falling back on those after it."""
+    contexts = weighted.groupBy(F.expr(f"key DIV {size}").alias("id")).agg(
+        *(F.log2(1 + F.sum(model) / PRIOR).alias(model) for model in MODELS)
+    )
+    losses = ((F.zeroifnull(m) - F.log2(f"{m}_share")).alias(m) for m in MODELS)
+    return words.join(contexts.hint("merge"), "id", "left").select("word", "count", "id", *losses)
 
 
-def _gains(weighted: DataFrame, shares: np.ndarray) -> DataFrame:
+def _gains(weighted: DataFrame, words: DataFrame, size: int, tokens: int) -> DataFrame:
     """The bits that each model saves on a word by knowing the bigram."""
-    size = shares.shape[1]
-    columns = {f"{model}_share": share for model, share in zip(MODELS, shares)}
-    words = weighted.sparkSession.createDataFrame(pa.table({"word": np.arange(size), **columns}))
+    room = limits.BROADCAST_BYTES // _SHARES_BYTES
+    is_frequent = F.col("count").cast("double") * room > tokens
+    frequent = F.broadcast(words.where(is_frequent).drop("word", "count"))
+    others = words.where(~is_frequent).drop("word", "count").hint("merge")
+    pairs = weighted.withColumn("id", F.col("key") % size)
+    with_others = pairs.join(frequent, "id", "anti").join(others, "id")
+    with_shares = pairs.join(frequent, "id").unionByName(with_others)
     gains = (F.log2(1 + F.col(m) / (PRIOR * F.col(f"{m}_share"))) for m in MODELS)
-    return weighted.join(F.broadcast(words), F.col("key") % size == F.col("word")).select(
+    return with_shares.select(
         "key", "count", *(gain.cast("float").alias(model) for model, gain in zip(MODELS, gains))
     )
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The part of the models that tasks hold. The last column of ``gains`` is zero."""
+    """The bigrams that tasks hold. The last column of ``gains`` is zero."""
 
-    vocabulary: pa.Array
-    token_loss: np.ndarray
+    size: int
     frequent: pd.Index
     gains: np.ndarray
 
-    def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def score(self, tokens: Tokens) -> pa.RecordBatch:
         """Each text's losses as far as they are known here, and its bigrams that are not."""
-        keys, starts = _bigrams(batch["text"], self.vocabulary)
+        keys, starts = _bigrams(tokens, self.size), tokens.starts
+        places = self.frequent.get_indexer(keys)
         # Every token is a context once, with the end of a text standing in for its beginning.
-        tokens, places = keys % self.token_loss.shape[1], self.frequent.get_indexer(keys)
         losses = [
-            np.add.reduceat(loss[tokens] - gains[places], starts[:-1])
-            for loss, gains in zip(self.token_loss, self.gains)
+            np.add.reduceat(tokens.entries[model].to_numpy() - gains[places], starts[:-1])
+            for model, gains in zip(MODELS, self.gains)
         ]
         rare = pa.ListArray.from_arrays(running_total(places < 0)[starts], keys[places < 0])
-        columns = [batch["doc_id"], np.diff(starts), *losses, rare]
+        columns = [tokens.docs["doc_id"], np.diff(starts), *losses, rare]
         return pa.record_batch(columns, ["doc_id", "n_tokens", *MODELS, "rare"])
 
 
-def _tokens(words: pa.Array) -> pa.Array:
-    """Words as the models know them. What is only white space becomes the empty string."""
-    return pc.utf8_lower(pc.utf8_ltrim(words, WHITE_SPACE)).cast(pa.string())
-
-
-def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Tokens and their counts. The empty string stands for the boundary."""
-    words = split_words(texts)
-    tokens = _tokens(words.distinct)
-    counts = np.bincount(words.codes) * (pc.binary_length(tokens).to_numpy() > 0)
-    return pa.concat_arrays([tokens, pa.array([""])]), np.append(counts, len(texts))
-
-
-def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each token together with the one before it, and where each text's keys start."""
-    words = split_words(texts)
-    tokens = _tokens(words.distinct)
-    places = pc.index_in(tokens, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-    is_word = (pc.binary_length(tokens).to_numpy() > 0)[words.codes]
-    starts = running_total(is_word)[words.starts]
-    ids = places[words.codes[is_word]].astype(np.int64) + _FIRST_WORD
-    ids = np.insert(ids, starts[1:], _BOUNDARY)
-    keys = np.roll(ids, 1) * (len(vocabulary) + _FIRST_WORD) + ids
-    return keys, starts + np.arange(len(starts))
+def _bigrams(tokens: Tokens, size: int) -> np.ndarray:
+    """A key for each token together with the one before it."""
+    ids = tokens.entries["id"].to_numpy()
+    return np.roll(ids, 1) * size + ids

@@ -71,6 +71,27 @@ def test_scores_equal_plain_models_however_much_is_broadcast(
     assert max(alike) < 0 < min(unlike)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 5_000])
+def test_models_are_the_same_when_the_vocabulary_outgrows_a_broadcast(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", broadcast_bytes)
+    docs, (in_target, in_background) = table(spark, CORPUS), plain_losses()
+    scored = cross_entropy_difference(docs, learn_models(table(spark, TARGET), docs))
+    expected = {doc_id: in_target(text) - in_background(text) for doc_id, text in CORPUS}
+    assert {row.doc_id: row.score for row in scored.collect()} == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    target = table(spark, [(0, "filler " * 600_000), (1, "twice once twice")])
+    docs = table(spark, list(enumerate(["twice", "once", "never"])))
+    scored = cross_entropy_difference(docs, learn_models(target, target))
+    twice, once, never = (row.target_entropy for row in sorted(scored.collect()))
+    assert once == never
+    assert once - twice == pytest.approx(math.log2(3 / 2) / 2)
+
+
 def test_without_a_target_no_document_stands_out(spark):
     docs = table(spark, CORPUS[:5])
     scored = cross_entropy_difference(docs, learn_models(table(spark, []), docs))
