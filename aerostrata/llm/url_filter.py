@@ -9,22 +9,20 @@ crawl.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.llm.salting import looked_up
 from aerostrata.llm.text import url_host, url_path
-from aerostrata.scratch import scratch_table
+from aerostrata.scratch import measured, scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 MIN_PURITY = 0.35
 # A segment is variable if fewer pages of its host have it at the same depth.
 MIN_PAGES = 3
-# A path is variable throughout if a smaller share of its host's pages have its template. However
-# large a host is, its tree thus has a bounded number of leaves.
-MIN_LEAF_SHARE = 1e-4
 # The tree has so many levels. The last one holds all the rest of a deeper path.
 LEVELS = 8
 # How many labels the share of a host, or of the crawl, is worth to what lies below it.
@@ -85,18 +83,8 @@ def path_templates(urls: DataFrame, min_pages: int) -> DataFrame:
     )
     generalised = scratch_table(_generalised(shapes, min_pages))
 
-    host_pages = _summed(shapes).select("host", F.col("pages").alias("host_pages"))
-    is_rare = F.col("pages") < MIN_LEAF_SHARE * F.col("host_pages")
-    anything = F.array_repeat(F.lit(_WILDCARD), F.size("pattern"))
-    patterns = scratch_table(
-        looked_up(_summed(generalised, "pattern"), host_pages, ["host"], "pattern").withColumn(
-            "leaf", F.when(is_rare, anything).otherwise(F.col("pattern"))
-        )
-    )
-    labels, good = (total or 0 for total in patterns.agg(F.sum("labels"), F.sum("good")).first())
-    templates = _templates(_summed(patterns, "leaf"), (good + 1) / (labels + 1))
-    by_pattern = looked_up(patterns, templates, ["host", "leaf"], "pattern")
-    by_pattern = by_pattern.select("host", "pattern", "template", "purity")
+    labels, good = (total or 0 for total in shapes.agg(F.sum("labels"), F.sum("good")).first())
+    by_pattern = _templates(_branches(_summed(generalised, "pattern")), (good + 1) / (labels + 1))
     by_shape = looked_up(generalised, by_pattern, ["host", "pattern"], "shape")
     return by_shape.select("host", "shape", "template", "purity")
 
@@ -123,22 +111,59 @@ def _generalised(shapes: DataFrame, min_pages: int) -> DataFrame:
     return marked.groupBy(*shapes.columns).agg(F.sort_array(steps)["name"].alias("pattern"))
 
 
-def _templates(leaves: DataFrame, crawl_purity: float) -> DataFrame:
-    """The ``template`` that each ``leaf`` is merged into, and its smoothed ``purity``."""
-    branches = leaves.repartition("host").withColumn("branch", F.col("leaf"))
-    for level in range(LEVELS):
-        branches = _merged(branches, level)
+def _branches(patterns: DataFrame) -> DataFrame:
+    """Add the ``branch`` that each ``pattern`` is merged into, from the root downwards.
+
+    Only paths of one host and ``depth`` can merge. Each pass takes every such group to its next
+    ``level`` that has siblings, and sets the group aside once there is none.
+    """
+    start = {"branch": F.col("pattern"), "depth": F.size("pattern"), "level": F.lit(-1)}
+    merging, settled = scratch_table(patterns.withColumns(start)), []
+    while (levels := measured(_next_levels(merging))).count:
+        placed = looked_up(merging.drop("level"), levels, ["host", "depth"], "pattern", "left")
+        placed = scratch_table(placed)
+        settled.append(placed.where(F.isnull("level")))
+        merging = scratch_table(_merged(placed.where(F.isnotnull("level"))))
+    return reduce(DataFrame.unionByName, settled, merging)
+
+
+def _next_levels(branches: DataFrame) -> DataFrame:
+    """Per ``host`` and ``depth``, the next ``level`` at which alone some two branches differ.
+
+    Hashes stand for the rest of a branch. If they collide, a pass finds nothing to merge.
+    """
+    marks = F.transform("branch", lambda name, at: F.xxhash64(name, at))
+    whole = F.aggregate(marks, F.lit(0).cast("long"), lambda so_far, mark: so_far.bitwiseXOR(mark))
+    rest = F.col("whole").bitwiseXOR(F.xxhash64("name", "at"))
+    return (
+        branches.withColumn("whole", whole)
+        .select("host", "depth", "level", "whole", F.posexplode("branch").alias("at", "name"))
+        .where(F.col("at") > F.col("level"))
+        .groupBy("host", "depth", "at", rest)
+        .agg((F.min("name") < F.max("name")).alias("has_siblings"))
+        .where("has_siblings")
+        .groupBy("host", "depth")
+        .agg(F.min("at").alias("level"))
+    )
+
+
+def _templates(branches: DataFrame, crawl_purity: float) -> DataFrame:
+    """The ``template`` that each ``pattern`` is merged into, and its smoothed ``purity``."""
     purity = F.lit(crawl_purity)
-    for group in ((), ("branch",)):
-        _, labels, good = _totals(*group)
+    for group in ("host", "branch"):
+        _, labels, good = _totals(group)
         purity = (good + _PRIOR_LABELS * purity) / (labels + _PRIOR_LABELS)
     template = F.concat(F.lit("/"), F.array_join("branch", "/"))
-    return branches.select("host", "leaf", template.alias("template"), purity.alias("purity"))
+    return _with_totals(branches, "host", "branch").select(
+        "host", "pattern", template.alias("template"), purity.alias("purity")
+    )
 
 
-def _merged(branches: DataFrame, level: int) -> DataFrame:
-    """Put a wildcard at ``level`` of each branch that is like those that differ only there."""
+def _merged(branches: DataFrame) -> DataFrame:
+    """Put a wildcard at the ``level`` of each branch that is like those that differ only there."""
+    level = F.col("level")
     family = F.transform("branch", lambda name, at: F.when(at == level, _WILDCARD).otherwise(name))
+    counted = _with_totals(branches.withColumn("family", family), "branch", "family")
     (pages, labels, good), (all_pages, all_labels, all_good) = _totals("branch"), _totals("family")
     # Pearson's test of the branch against its siblings. Without labels on both sides it is null.
     contrast = F.try_divide(
@@ -147,13 +172,21 @@ def _merged(branches: DataFrame, level: int) -> DataFrame:
     )
     is_alike = (all_pages > pages) & (F.zeroifnull(contrast) < _DIFFERENT)
     merged = F.when(is_alike, F.col("family")).otherwise(F.col("branch"))
-    return branches.withColumn("family", family).withColumn("branch", merged).drop("family")
+    return counted.withColumn("branch", merged).select(branches.columns)
+
+
+def _with_totals(branches: DataFrame, *groups: str) -> DataFrame:
+    """Add the pages, labels and good labels of each of a row's groups within its host."""
+    counted = branches
+    for group in groups:
+        keys = sorted({"host", group})
+        sums = (F.sum(name).alias(f"{group}_{name}") for name in _COUNTS)
+        counted = looked_up(counted, branches.groupBy(*keys).agg(*sums), keys, "pattern")
+    return counted
 
 
-def _totals(*group: str) -> list[Column]:
-    """The pages, labels and good labels of each row's group within its host."""
-    window = Window.partitionBy("host", *group)
-    return [F.sum(name).over(window).cast("double") for name in _COUNTS]
+def _totals(group: str) -> list[Column]:
+    return [F.col(f"{group}_{name}").cast("double") for name in _COUNTS]
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

@@ -77,3 +77,12 @@ def test_few_labels_are_smoothed_towards_the_host(judged):
     assert judged[f"{FARM}/about"].purity == pytest.approx(host_purity)
     assert judged[f"{FARM}/win/0"].purity == pytest.approx(5 * host_purity / 25)
     assert judged[f"{SHOP}/about"].verdict == "allow"
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_small_bad_branch_of_a_huge_host_is_blocked(spark):
+    section = "translate(string(id DIV 20), '0123456789', 'ghijklmnop')"
+    url = f"concat('{SHOP}/', if(id < 20, 'casino', {section}), '/', id)"
+    pages = spark.range(210_000).selectExpr("id AS page_id", f"{url} AS url", "id >= 20 AS is_good")
+    found = judge_urls(pages).groupBy("template", "verdict").count().collect()
+    assert sorted(map(tuple, found)) == [("/*/{n}", "allow", 209_980), ("/casino/{n}", "block", 20)]
