@@ -23,8 +23,6 @@ ALLOW, BLOCK = "allow", "block"
 MIN_PURITY = 0.35
 # A segment is variable if fewer pages of its host have it at the same depth.
 MIN_PAGES = 3
-# The tree has so many levels. The last one holds all the rest of a deeper path.
-LEVELS = 8
 # How many labels the share of a host, or of the crawl, is worth to what lies below it.
 _PRIOR_LABELS = 5.0
 # The chi-squared value from which two shares differ, at the 5% level.
@@ -79,7 +77,10 @@ def path_templates(urls: DataFrame, min_pages: int) -> DataFrame:
     """The ``template`` and ``purity`` of each ``host`` and ``shape`` of the URLs."""
     counts = F.count("*"), F.count("is_good"), F.count_if("is_good")
     shapes = scratch_table(
-        urls.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS)
+        urls.groupBy("host", "shape")
+        .agg(*counts)
+        .toDF("host", "shape", *_COUNTS)
+        .withColumn("shape_id", F.monotonically_increasing_id())
     )
     generalised = scratch_table(_generalised(shapes, min_pages))
 
@@ -93,7 +94,7 @@ def _shape(path: Column) -> Column:
     """A path's segments, with long hexadecimal identifiers and numbers replaced by wildcards."""
     plain = F.regexp_replace(path, r"\b[0-9a-fA-F-]{16,}+\b", "{id}")
     plain = F.regexp_replace(plain, r"\d+", "{n}")
-    return F.array_remove(F.split(F.btrim(plain, F.lit("/")), "/+", LEVELS), "")
+    return F.array_remove(F.split(F.btrim(plain, F.lit("/")), "/+"), "")
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
@@ -102,13 +103,16 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _generalised(shapes: DataFrame, min_pages: int) -> DataFrame:
     """Add each shape's ``pattern``: the shape with a wildcard for every rare segment."""
-    segments = shapes.select("*", F.posexplode_outer("shape").alias("level", "segment"))
+    # Segments carry only their shape's id, or a path would cost the square of its depth.
+    carried = ["host", "shape_id", *_COUNTS]
+    segments = shapes.select(*carried, F.posexplode_outer("shape").alias("level", "segment"))
     common = _summed(segments, "level", "segment").where(F.col("pages") >= min_pages)
     literals = common.select("host", "level", "segment", F.col("segment").alias("literal"))
-    marked = looked_up(segments, literals, ["host", "level", "segment"], "shape", "left")
-    step = F.struct("level", F.coalesce("literal", F.lit(_WILDCARD)).alias("name"))
-    steps = F.collect_list(F.when(F.isnotnull("level"), step))
-    return marked.groupBy(*shapes.columns).agg(F.sort_array(steps)["name"].alias("pattern"))
+    marked = looked_up(segments, literals, ["host", "level", "segment"], "shape_id", "left")
+    step = F.struct("level", "segment", F.coalesce("literal", F.lit(_WILDCARD)).alias("name"))
+    steps = F.sort_array(F.collect_list(F.when(F.isnotnull("level"), step)))
+    shape, pattern = steps["segment"].alias("shape"), steps["name"].alias("pattern")
+    return marked.groupBy(*carried).agg(shape, pattern)
 
 
 def _branches(patterns: DataFrame) -> DataFrame:

@@ -86,3 +86,16 @@ def test_a_small_bad_branch_of_a_huge_host_is_blocked(spark):
     pages = spark.range(210_000).selectExpr("id AS page_id", f"{url} AS url", "id >= 20 AS is_good")
     found = judge_urls(pages).groupBy("template", "verdict").count().collect()
     assert sorted(map(tuple, found)) == [("/*/{n}", "allow", 209_980), ("/casino/{n}", "block", 20)]
+
+
+def test_deep_segments_are_told_apart_and_merged_like_any_other(spark):
+    stem = "/a/b/c/d/e/f/g/h/i"
+    sections = ["spam", "news", "sport"] * 12
+    rows = [(n, f"{SHOP}{stem}/{own}/{slug(n)}", own != "spam") for n, own in enumerate(sections)]
+    rows += [(100 + n, f"{FARM}{stem}/{own}/{slug(n)}", True) for n, own in enumerate(sections)]
+    found = {row.page_id: row for row in judge_urls(table(spark, rows, SCHEMA)).collect()}
+    assert [(found[n].template, found[n].verdict) for n in (0, 1, 100)] == [
+        (f"{stem}/spam/*", "block"),
+        (f"{stem}/news/*", "allow"),
+        (f"{stem}/*/*", "allow"),
+    ]
