@@ -3,10 +3,15 @@
 from collections.abc import Callable, Iterator, Sequence
 from operator import attrgetter
 
+import numpy as np
+
 from aerostrata.llm.dom import Node
 
-# Longer lists of differing children are matched stretch by stretch, which keeps the work linear.
-_STRETCH = 64
+# These sizes affect speed and memory, never the mapping: the rows of an alignment's table that are
+# held at once, the columns beyond which NumPy fills a row, and the scores that are remembered.
+_HELD_ROWS = 64
+_NARROW_COLUMNS = 32
+_KEPT_SCORES = 500_000
 
 Pairs = list[tuple[int, int]]
 
@@ -26,6 +31,8 @@ class TreeMatcher:
         if (one.shape, other.shape) not in self._scores:
             pairs = self.matched_children(one, other)
             below = sum(self.score(one.children[i], other.children[j]) for i, j in pairs)
+            if len(self._scores) >= _KEPT_SCORES:
+                self._scores.clear()
             self._scores[one.shape, other.shape] = 1 + below
         return self._scores[one.shape, other.shape]
 
@@ -43,32 +50,61 @@ class TreeMatcher:
             alike = list(_alike(left, right, rows[::step], columns[::step], attrgetter(key)))
             rows, columns = (places[::step][len(alike) :][::step] for places in (rows, columns))
             pairs += alike
-        for start in range(0, min(len(rows), len(columns)), _STRETCH):
-            stretch = slice(start, start + _STRETCH)
-            pairs += self._heaviest_alignment(left, right, rows[stretch], columns[stretch])
+        if rows and columns:
+            alignment = _Alignment(self.score, left, [right[column] for column in columns])
+            alignment.trace(rows, [0] * (len(columns) + 1))
+            pairs += [(row, columns[place]) for row, place in alignment.pairs]
         return pairs
 
-    def _heaviest_alignment(
-        self, left: Sequence[Node], right: Sequence[Node], rows: range, columns: range
-    ) -> Pairs:
-        best = [[0] * (len(columns) + 1)]
+
+class _Alignment:
+    """The heaviest ``pairs`` in order between two lists of siblings, however long they are."""
+
+    def __init__(self, score: Callable, left: Sequence[Node], right: Sequence[Node]):
+        self._score, self._left, self._right = score, left, right
+        self.pairs: Pairs = []
+        if len(right) > _NARROW_COLUMNS:
+            shapes = np.unique_all([node.shape for node in right])
+            self._kinds = [right[place] for place in shapes.indices]
+            self._kind_of = shapes.inverse_indices
+
+    def trace(self, rows: range, above: Sequence[int]) -> int:
+        """Pair ``rows`` backwards from the last column, and return the column where that ends.
+
+        ``above`` is the table's row before them. A long table is halved and partly filled again.
+        """
+        if len(rows) > _HELD_ROWS:
+            half, middle = len(rows) // 2, above
+            for row in rows[:half]:
+                middle = self._next_row(middle, self._left[row])
+            return self.trace(rows[:half], above[: self.trace(rows[half:], middle) + 1])
+
+        best = [above]
         for row in rows:
-            above, current = best[-1], [0]
-            for j, column in enumerate(columns):
-                paired = above[j] + self.score(left[row], right[column])
-                current.append(max(paired, above[j + 1], current[j]))
-            best.append(current)
-
-        pairs, i, j = [], len(rows), len(columns)
-        while best[i][j]:
+            best.append(self._next_row(best[-1], self._left[row]))
+        i, j = len(rows), len(above) - 1
+        while i and best[i][j]:
             if best[i][j] == best[i - 1][j]:
                 i -= 1
             elif best[i][j] == best[i][j - 1]:
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                pairs.append((rows[i], columns[j]))
-        return pairs
+                self.pairs.append((rows[i], j))
+        return j if best[i][j] else 0
+
+    def _next_row(self, above: Sequence[int], node: Node) -> Sequence[int]:
+        width = len(above) - 1
+        if width > _NARROW_COLUMNS:
+            scores = np.array([self._score(node, kind) for kind in self._kinds])
+            current = np.array(above)
+            current[1:] = np.maximum(current[1:], current[:-1] + scores[self._kind_of[:width]])
+            return np.maximum.accumulate(current)
+        current = [0]
+        for j in range(width):
+            paired = above[j] + self._score(node, self._right[j])
+            current.append(max(paired, above[j + 1], current[j]))
+        return current
 
 
 def _alike(
