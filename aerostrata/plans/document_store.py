@@ -29,11 +29,16 @@ def run_into_database(topics: dict[Feed, DataFrame], store: Store, database: Dat
     load_collections(run_medallion(topics, store), database)
 
 
-def export_collections(database: Database, names: Sequence[str], store: Store) -> Release:
-    """Replace ``<name>_documents``, a folder of JSON, with each collection less its ids."""
+def export_collections(
+    database: Database, names: Sequence[str], store: Store, compression: str = "gzip"
+) -> Release:
+    """Replace ``<name>_documents``, a folder of JSON, with each collection less its ids.
+
+    A ``compression`` of 'none' gives plain files, which take several times the space.
+    """
     with store.release() as draft:
         documents = {f"{name}_documents": database.read(store.spark, name) for name in names}
-        draft.replace_all(documents, format="json")
+        draft.replace_all(documents, format="json", compression=compression)
     return draft
 
 

@@ -4,6 +4,7 @@ Both need their connector on the classpath (``spark-submit --packages``). Addres
 credentials come from the caller's options or from the session's settings.
 """
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,5 +82,7 @@ class DocumentFolder:
 
     def replace(self, collection: str, rows: DataFrame) -> None:
         """Put ``rows`` in place of a collection's documents, all at once."""
-        documents = rows.select(F.expr("uuid()").alias("_id"), "*")
+        # Only the prefix of a load is random: wholly random ids would not compress.
+        prefix, serial = F.lit(f"{uuid.uuid4().hex}-"), F.hex(F.monotonically_increasing_id())
+        documents = rows.select(F.concat(prefix, serial).alias("_id"), "*")
         Store(rows.sparkSession, f"{self.root}/{collection}").replace(collection, documents)

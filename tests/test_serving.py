@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from aerostrata import feeds
@@ -108,3 +110,30 @@ def test_document_store_holds_all_layers_of_the_last_load(spark, tables, store):
     lines = rows_of(spark.read.text(store.latest().folders("obstacles_raw_documents")))
     assert stored.select("_id").distinct().count() == len(lines)
     assert not any("_id" in plain.loads(line) for (line,) in lines)
+
+
+def bytes_in(*folders: str) -> int:
+    return sum(file.stat().st_size for folder in folders for file in Path(folder).rglob("part-*"))
+
+
+def test_document_ids_are_unique_across_loads_and_take_little_space(spark, tmp_path):
+    database, ids = DocumentFolder(str(tmp_path)), set()
+    for _ in range(2):
+        database.replace("masts", spark.range(0, 20_000, 1, 4).selectExpr("'MAST' AS type"))
+        ids.update(rows_of(database.documents(spark, "masts").select("_id")))
+    assert len(ids) == 40_000 and bytes_in(database.root) < 5 * len(ids)
+
+
+def test_exported_collections_are_compressed_unless_asked_otherwise(spark, store, tmp_path):
+    database = DocumentFolder(str(tmp_path / "collections"))
+    database.replace("masts", spark.range(0, 5000, 1, 2).selectExpr("id", "'MAST' AS type"))
+    lines = [f'{{"id":{no},"type":"MAST"}}' for no in range(5000)]
+    plain_bytes = sum(len(line) + 1 for line in lines)
+
+    def exported_bytes(**options) -> int:
+        release = document_store.export_collections(database, ["masts"], store, **options)
+        assert_rows(spark.read.text(release.folders("masts_documents")), zip(lines))
+        return bytes_in(*release.folders("masts_documents"))
+
+    assert exported_bytes() < plain_bytes / 4
+    assert exported_bytes(compression="none") == plain_bytes

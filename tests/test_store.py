@@ -80,6 +80,16 @@ def test_upserts_leave_a_large_dataset_alone_and_keep_the_release_short(spark, s
     assert_rows(store.read("a").groupBy("v").count(), [*expected, ("many", 40_000)])
 
 
+@pytest.mark.parametrize("is_sliced", [False, True])
+def test_json_texts_are_stored_compactly(spark, store, tmp_path, is_sliced):
+    record = F.struct(F.col("id").alias("name"), F.round(F.rand(0) * 90, 5).alias("latitude"))
+    texts = spark.range(0, 20_000, 1, 1).select(F.to_json(record).alias("json"))
+    texts.write.parquet(str(tmp_path / "snappy"), compression="snappy")
+    stored = store.replace("a", texts, slice_by=F.lit(0) if is_sliced else None)
+    assert_rows(stored, texts.collect())
+    assert store.files.size(store.root) < 0.7 * store.files.size(str(tmp_path / "snappy"))
+
+
 def test_newest_release_is_found_across_folders(store):
     for number in (999, 1000, 1_000_001):
         draft = store.draft()
