@@ -132,8 +132,9 @@ def replay_envelopes(store: Store) -> DataFrame:
         envelopes = draft.read(feed.rejected).where(F.col("reason") == "envelope")
         recovered = processed_rows(envelope_records(envelopes), feed)
         action = F.when(F.isnull("before"), "inserted").otherwise("replaced").alias("action")
+        labels = ("after.type", "after.country")
         return merge_processed(draft, feed, recovered).rows.select(
-            "name", action, "msg_partition", "msg_offset", "record_no", "type", "country"
+            "name", action, "msg_partition", "msg_offset", "record_no", *labels
         )
 
     with store.release() as draft:

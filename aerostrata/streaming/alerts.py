@@ -70,9 +70,9 @@ def earlier_sightings(release: Release, arrived: DataFrame) -> DataFrame:
         return arrived.limit(0)
     order = F.struct(*RECORD_ORDER)
     names = measured(arrived.groupBy("name").agg(F.min(order).alias("since")))
-    lasts = cut_lineage(rows_named(release, LAST_SIGHTINGS, names))
+    lasts = cut_lineage(rows_named(release.read(LAST_SIGHTINGS), names))
     late = measured(lasts.join(names.rows, "name").where(F.col("since") < order).select("name"))
-    return lasts.unionByName(rows_named(release, SIGHTINGS, late)) if late.count else lasts
+    return lasts.unionByName(rows_named(release.read(SIGHTINGS), late)) if late.count else lasts
 
 
 def moves_stream(messages: DataFrame, store: Store, min_km: float = 1.0) -> DataStreamWriter:

@@ -2,16 +2,20 @@
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from aerostrata.feeds import AIRPORTS, OBSTACLES
+from aerostrata.layers import gold, updates
+from aerostrata.layers.processed import build_processed
+from aerostrata.layers.records import message_texts
 from aerostrata.plans.medallion import write_processed
 from aerostrata.plans.raw_loads import append_new_messages, compact_raw
 from aerostrata.sources.store import Release
 from aerostrata.sources.tables import MESSAGE_SCHEMA, read_all_messages, read_messages
 from aerostrata.streaming import alerts, ingest
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.made_up import message, write_tables
 
 
@@ -97,6 +101,50 @@ def test_a_small_scattered_increment_rewrites_nothing(store, deliver, datasets_r
     )
 
 
+def test_texts_are_grouped_where_the_state_left_them(store, deliver):
+    sent = [obstacle(0, "a", 1), obstacle(1, "a", 1), obstacle(2, "b", 1)]
+    with patch.object(ingest, "measured", wraps=ingest.measured) as measured:
+        deliver(ingest.raw_stream, obstacle_messages=sent)
+    assert "Exchange" not in plan_of(measured.call_args.args[0])
+    assert_rows(store.read(OBSTACLES.raw).select("msg_offset"), [(1,), (2,)])
+
+
+def test_a_merge_compares_versions_without_their_whole_records(spark, store, tmp_path_factory):
+    def merge(*sent: tuple[int, str]):
+        rows = [message(no, {"name": name, "remarks": "x" * 10_000}, no) for no, name in sent]
+        folder = write_tables(tmp_path_factory.mktemp("merge"), obstacle_messages=rows)
+        arrived = build_processed(message_texts(read_messages(spark, folder, OBSTACLES)), OBSTACLES)
+        with store.release() as draft:
+            return updates.merge_processed(draft, OBSTACLES, arrived)
+
+    merge((5, "late"), (6, "repeated"), (7, "changed"))
+    newer = merge((4, "late"), (6, "repeated"), (8, "changed"), (9, "new"))
+    assert_rows(newer.rows.select("name"), [("changed",), ("new",)])
+    assert newer.size < 1000
+    assert_rows(
+        store.read(OBSTACLES.processed).select("name", "msg_offset"),
+        [("late", 5), ("repeated", 6), ("changed", 8), ("new", 9)],
+    )
+
+
+def test_an_unchanged_partner_enters_the_distance_join_once(store, deliver):
+    deliver(
+        ingest.medallion_stream,
+        airport_messages=[airport(0, "A", 1)],
+        obstacle_messages=[obstacle(0, "left", 1), obstacle(1, "met", 2), obstacle(2, "swap", 2)],
+    )
+    with patch.object(gold, "distance_join", wraps=gold.distance_join) as join:
+        deliver(
+            ingest.medallion_stream,
+            airport_messages=[airport(1, "A", 2)],
+            obstacle_messages=[obstacle(3, "swap", 1), obstacle(4, "new", 2)],
+        )
+    sides = [side for call in join.call_args_list for side in call.args[:2]]
+    obstacles = [side for side in sides if "obstacle_name" in side.columns]
+    assert sum(side.where("obstacle_name = 'met'").count() for side in obstacles) == 1
+    assert_rows(store.read("airport_obstacles").select("obstacle_name"), [("met",), ("new",)])
+
+
 def test_upserts_read_nothing_that_is_stored(store, deliver, datasets_read):
     job = partial(ingest.processed_stream, feed=OBSTACLES)
     deliver(job, obstacle_messages=[obstacle(5, "a", 1), obstacle(6, "b", 1)])

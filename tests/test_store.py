@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from aerostrata import limits
 from aerostrata.scratch import measured, shared_root
 from aerostrata.sources.store import DELETED, MissingDataset
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 
 
 def test_release_that_fails_is_never_seen(spark, store):
@@ -80,6 +80,20 @@ def test_upserts_leave_a_large_dataset_alone_and_keep_the_release_short(spark, s
     assert_rows(store.read("a").groupBy("v").count(), [*expected, ("many", 40_000)])
 
 
+@pytest.mark.parametrize("order", [[], ["place"]])
+def test_changes_are_resolved_without_the_columns_that_nobody_reads(spark, store, order):
+    def put(first: int, end: int, place: str) -> None:
+        rows = spark.range(first, end).selectExpr("id", f"{place} AS place", "'long' AS remarks")
+        with store.release() as draft:
+            draft.upsert("a", rows, ["id"], order)
+
+    put(0, 3, "15L")
+    put(1, 4, "id * 10")
+    narrow = store.read("a").select("id", "place")
+    assert "remarks" not in plan_of(narrow)
+    assert_rows(narrow, [(0, 15), (1, 15 if order else 10), (2, 20), (3, 30)])
+
+
 @pytest.mark.parametrize("is_sliced", [False, True])
 def test_json_texts_are_stored_compactly(spark, store, tmp_path, is_sliced):
     record = F.struct(F.col("id").alias("name"), F.round(F.rand(0) * 90, 5).alias("latitude"))
